@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv import without_carriage_return
+from forecourt.functions.sales import checksum
 from forecourt.functions.text import ascii_lower, null_if_empty
 from forecourt.operators.joins import lookup
 from forecourt.runtime.scratch import materialise
 from forecourt.schemas import CSV_HEADER
 from forecourt.sources.csv_files import file_headers
 
-_HASH_SEEDS = (1, 2, 3)
-
 
 def header_drift(lines: DataFrame) -> DataFrame:
     """Per file: which of the usual header names are missing, which are extra, and whether they moved."""
@@ -37,17 +36,16 @@ def header_drift(lines: DataFrame) -> DataFrame:
 def redelivered_files(lines: DataFrame) -> DataFrame:
     """Point each file to the first one with the same header and the same data lines, in any order.
 
-    Files are compared by their header, their line count and three sums of 64-bit line hashes. Sums do
-    not depend on order, do count repeats, and are formed where the lines lie, so no file is sorted or
-    gathered. The header line is part of the sums, which does no harm as headers must be equal anyway.
+    Files are compared by their header, their line count and a checksum, so no file is sorted or
+    gathered. The header line is part of the checksum, which does no harm as headers must be equal anyway.
     """
-    text = null_if_empty(without_carriage_return(F.col("line_text")))
-    hashes = [F.when(F.isnotnull("text"), F.xxhash64(F.lit(seed), "text")) for seed in _HASH_SEEDS]
     header = F.min_by("text", "line_no")
-    content = F.struct(header.alias("header"), F.array(*[F.sum(each.cast("decimal(20, 0)")) for each in hashes]))
+    content = F.struct(header.alias("header"), checksum("text", where=F.isnotnull("text")).alias("checksum"))
     data_lines = F.count("text") - header.isNotNull().cast("int")
     files = materialise(
-        lines.withColumn("text", text).groupBy("file_name").agg(data_lines.alias("data_lines"), content.alias("content"))
+        lines.withColumn("text", null_if_empty(without_carriage_return(F.col("line_text"))))
+        .groupBy("file_name")
+        .agg(data_lines.alias("data_lines"), content.alias("content"))
     )
     originals = files.groupBy("data_lines", "content").agg(F.min("file_name").alias("first_file"))
     return lookup(files, originals, ["data_lines", "content"]).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sales import row_count, sum_or_zero, sums, totals
+from forecourt.functions.sales import checksum, row_count, sum_or_zero, sums, totals
 from forecourt.functions.text import embedded_number
 from forecourt.operators.merge import stack
 from forecourt.reports.star import totals_by_date_id
@@ -57,6 +57,27 @@ def missed_rows(sales: DataFrame, bronze: DataFrame, watermark: str | None) -> D
     return balance.where(F.col("missing_count") > 0)
 
 
+def drifted_date_ids(sales: DataFrame, bronze: DataFrame, watermark: str | None) -> DataFrame:
+    """The loaded date ids whose rows in bronze are no longer those of the source, with the kind of ``drift``.
+
+    Unlike :func:`missed_rows` this shuffles no sale, only one checksum per date id, so it is cheap enough
+    to run after every load. It tells how far back a lookback has to reach.
+    """
+
+    def summary(rows: DataFrame, layer: str) -> DataFrame:
+        loaded = rows.where(~Start.above(watermark).reached()).groupBy("date_id")
+        return loaded.agg(row_count(f"{layer}_rows"), checksum(*SALES_COLUMNS).alias(f"{layer}_checksum"))
+
+    drift = (
+        F.when(F.isnull("bronze_rows"), "not_in_bronze")
+        .when(F.isnull("source_rows"), "not_in_source")
+        .when(F.col("source_rows") != F.col("bronze_rows"), "row_count")
+        .when(F.col("source_checksum") != F.col("bronze_checksum"), "content")
+    )
+    both = summary(sales, "source").join(summary(bronze, "bronze"), "date_id", "full")
+    return both.select("date_id", drift.alias("drift"), "source_rows", "bronze_rows").dropna(subset="drift").fillna(0)
+
+
 def reconcile_layers(sales: DataFrame, bronze: DataFrame, star: Star) -> DataFrame:
     """Rows and revenue of the source, bronze and the fact side by side for each date id."""
     layers = {"source": _per_date_id(sales), "bronze": _per_date_id(bronze), "fact": totals_by_date_id(star)}

@@ -57,3 +57,14 @@ def totals() -> list[Column]:
 def combined_totals() -> list[Column]:
     """:func:`totals` of a group whose rows are already totals."""
     return sums("row_count", "revenue", "units_sold")
+
+
+def checksum(*values: Column | str, where: Column | None = None) -> Column:
+    """A fingerprint of a group's rows that ignores their order but not their repeats.
+
+    It consists of three sums of 64-bit hashes, which are formed where the rows lie: none is shuffled.
+    """
+    # A hash skips nulls, so their places are hashed as well.
+    hashes = [F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)) for seed in (1, 2, 3)]
+    counted = hashes if where is None else [F.when(where, each) for each in hashes]
+    return F.array(*[F.sum(each.cast("decimal(20, 0)")) for each in counted])

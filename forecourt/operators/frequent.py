@@ -1,31 +1,38 @@
-"""The most frequent combinations of values, without shuffling the long tail of rare ones."""
+"""The most frequent values and combinations of values."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sales import row_count
+from forecourt.functions.sales import row_count, sums
 
 _BUCKETS_PER_RESULT = 32
 
 
+def frequent_values(rows: DataFrame, value: Column, min_share: float) -> tuple[dict[int, int], int]:
+    """How often each value occurs that holds at least ``min_share`` of ``rows``, and the number of all rows.
+
+    ``value`` must never be null. There are at most ``1 / min_share`` such values, so no more are fetched.
+    """
+    counts = rows.groupBy(value.alias("value")).agg(row_count()).rollup("value").agg(*sums("row_count"))
+    # The rollup's grand total has a null value and sorts first.
+    largest = dict(counts.orderBy(F.desc("row_count"), "value").take(math.ceil(1 / min_share) + 1))
+    total = largest.pop(None, 0)
+    return {found: count for found, count in largest.items() if count >= total * min_share}, total
+
+
 def frequent_groups(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The groups that hold at least ``min_share`` of ``rows``, with their ``row_count``.
 
     A first pass counts rows in a fixed number of hash buckets, like one row of a count-min sketch. A
-    frequent group can only lie in a frequent bucket, and there are at most ``1 / min_share`` of those.
-    The second pass counts the groups of these buckets alone, so no group is missed or miscounted.
+    frequent group can only lie in a frequent bucket, so the second pass counts the groups of these
+    buckets alone. No group is missed or miscounted, and the long tail of rare ones is never shuffled.
     """
-    most_results = math.ceil(1 / min_share)
-    bucket = F.pmod(F.xxhash64(*columns), F.lit(most_results * _BUCKETS_PER_RESULT))
-    counted = rows.groupBy(bucket.alias("bucket")).agg(row_count()).rollup("bucket").agg(F.sum("row_count").alias("size"))
-    # The rollup's grand total has a null bucket and sorts first.
-    sizes = dict(counted.orderBy(F.desc("size"), "bucket").take(most_results + 1))
-    threshold = sizes.pop(None, 0) * min_share
-    frequent = ", ".join(str(number) for number, size in sizes.items() if size >= threshold) or "NULL"
-    candidates = rows.withColumn("bucket", bucket).where(f"bucket IN ({frequent})")
-    return candidates.groupBy(*columns).agg(row_count()).where(F.col("row_count") >= threshold)
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(math.ceil(_BUCKETS_PER_RESULT / min_share)))
+    buckets, total = frequent_values(rows, bucket, min_share)
+    candidates = rows.where(bucket.isin(list(buckets)))
+    return candidates.groupBy(*columns).agg(row_count()).where(F.col("row_count") >= total * min_share)

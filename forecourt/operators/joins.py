@@ -8,17 +8,19 @@ feeds one, which is the usual case here.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.frequent import frequent_values
 from forecourt.runtime.scratch import materialise
 
-HOT_KEYS = 200
-"""How many keys are salted. Every other key holds at most about 1/200 of the rows."""
 _PROFILE_FRACTION = 0.01
-_SALT = "_salt"
+# A hot key is cut into pieces of at most a quarter of an average shuffle partition.
+_PIECES_PER_PARTITION = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -33,6 +35,22 @@ def sized(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialise(table)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The ``_hash`` of each key that would crowd its task, and the ``_pieces`` to cut it into; None without any.
+
+    The result has at most four rows per shuffle partition, whatever the size of ``rows``. It comes from
+    a sample, which only steers where rows go: every row is joined.
+    """
+    spark = rows.sparkSession
+    all_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    sample = rows.select(*keys).sample(_PROFILE_FRACTION, seed=0)
+    counts, total = frequent_values(sample, F.xxhash64(*keys), 1 / all_pieces)
+    if not counts:
+        return None
+    pieces = [math.ceil(count * all_pieces / total) for count in counts.values()]
+    return spark.createDataFrame(pa.table({"_hash": list(counts), "_pieces": pieces}))
+
+
 class KeyJoin:
     """How to join rows to a table that is unique on the join columns.
 
@@ -43,25 +61,24 @@ class KeyJoin:
     def __init__(self, rows: DataFrame, table: DataFrame, on: str | Sequence[str], null_safe: bool = False):
         self._keys = [on] if isinstance(on, str) else list(on)
         self._null_safe = null_safe
-        self.broadcasts = fits_broadcast(table)
-        self._hot_hashes = [] if self.broadcasts else self._most_frequent(rows)
+        self._broadcasts = fits_broadcast(table)
+        self._hot_keys = None if self._broadcasts or fits_broadcast(rows) else hot_keys(rows, self._keys)
 
     def __call__(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join; ``how`` is one of ``left``, ``inner``, ``left_semi`` and ``left_anti``."""
-        if self.broadcasts:
+        if self._broadcasts:
             return self._join(rows, F.broadcast(table), self._keys, how)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = F.xxhash64(*self._keys).isin(self._hot_hashes)
+        if self._hot_keys is None:
+            return self._join(rows, table, self._keys, how)
+        pieces = F.coalesce("_pieces", F.lit(1))
         # The input partition tells identical rows apart and, unlike a random number, survives a retry.
-        salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-        return self._join(salted, copied, [*self._keys, _SALT], how).drop(_SALT)
-
-    def _most_frequent(self, rows: DataFrame) -> list[int]:
-        """Hashes of the keys to salt. The sample only steers where rows go; every row is joined."""
-        hashes = rows.select(F.xxhash64(*self._keys).alias("hash")).sample(_PROFILE_FRACTION, seed=0)
-        repeated = hashes.groupBy("hash").count().where(F.col("count") > 1)
-        return [row.hash for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]
+        spread = self._salted(rows, F.spark_partition_id() % pieces)
+        copied = self._salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return self._join(spread, copied, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(F.broadcast(self._hot_keys), F.xxhash64(*self._keys) == F.col("_hash"), "left")
+        return counted.withColumn("_salt", salt).drop("_hash", "_pieces")
 
     def _join(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
         theirs = {key: f"_their_{key}" for key in keys}

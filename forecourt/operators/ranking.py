@@ -1,42 +1,43 @@
-"""Ranks and running totals over a whole table, without sending it through one task."""
+"""Ranks and running totals over a whole table, without sending it through one task.
+
+Rows are cut into ranges that are counted or summed separately; each range then starts from the subtotals
+of those before it. Only one subtotal per shuffle partition is collected. The ranges are written out first
+because their boundaries come from a sample and must not move between the two steps.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from forecourt.runtime.scratch import materialise
 
 _RANGE = "_range"
+# The lower 33 bits of a monotonically increasing id count the rows of a partition from 0.
+_IDS_PER_PARTITION = 2**33
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]) -> DataFrame:
     """Add, for each of ``totals``, its sum over this row and all rows before it in ``order``.
 
-    Rows are cut into ranges that are summed separately; each range then starts from the subtotals of
-    those before it. Only one subtotal per shuffle partition is collected. The ranges are written out
-    first because their boundaries come from a sample and must not move between the two steps. The
-    values must be integers or decimals.
+    The values must be integers or decimals.
     """
     ranged = materialise(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
-    summed = ranged.groupBy(_RANGE).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-    subtotals = {row[_RANGE]: row for row in summed.collect()}
+    subtotals = ranged.groupBy(_RANGE).agg(*[F.sum(value).alias(name) for name, value in totals.items()]).collect()
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def before_range(name: str) -> Column:
-        sizes = [subtotals[number][name] or 0 if number in subtotals else 0 for number in range(max(subtotals, default=0))]
-        return F.expr(f"array({', '.join(map(str, accumulate(sizes, initial=0)))})")[F.col(_RANGE)]
-
-    running = {name: before_range(name) + F.sum(value).over(so_far) for name, value in totals.items()}
+    running = {name: _before_range(subtotals, name) + F.sum(value).over(so_far) for name, value in totals.items()}
     return ranged.withColumns(running).drop(_RANGE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Number rows ``after + 1``, ``after + 2`` and so on, whatever their partitioning."""
-    return running_totals(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + after)
+    """Number rows ``after + 1``, ``after + 2`` and so on, whatever their partitioning, with one shuffle."""
+    place_in_range = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    ranged = materialise(rows.orderBy(*order).withColumns({_RANGE: F.spark_partition_id(), name: place_in_range}))
+    sizes = ranged.groupBy(_RANGE).count().collect()
+    return ranged.withColumn(name, F.col(name) + _before_range(sizes, "count") + (after + 1)).drop(_RANGE)
 
 
 def top_per_group(
@@ -49,3 +50,10 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= count)
+
+
+def _before_range(subtotals: Sequence[Row], name: str) -> Column:
+    """The sum of the subtotal ``name`` over the ranges before a row's own."""
+    by_range = {row[_RANGE]: row[name] for row in subtotals}
+    starts = accumulate((by_range.get(number) or 0 for number in range(max(by_range, default=0))), initial=0)
+    return F.expr(f"array({', '.join(map(str, starts))})")[F.col(_RANGE)]

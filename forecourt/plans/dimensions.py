@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.sales import with_derived
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import number_rows
-from forecourt.runtime.scratch import materialise
+from forecourt.runtime.scratch import materialise, scratch_scope
 from forecourt.schemas import Dimension
 from forecourt.sources.tables import Mark
 from forecourt.sources.warehouse import Warehouse
@@ -48,9 +48,18 @@ def stored_members(stored: DataFrame, dimension: Dimension) -> DataFrame:
     return by_id.agg(F.min(dimension.key).alias(dimension.key), *names)
 
 
-def greatest_key(stored: DataFrame, dimension: Dimension) -> int:
-    """The key above which new ones are assigned: the greatest stored one, and at least 0."""
-    return max(stored.agg(F.max(dimension.key)).first()[0] or 0, 0)
+def greatest_used_key(warehouse: Warehouse, dimension: Dimension) -> int:
+    """The key above which new ones are assigned: the greatest in the dimension or the fact, and at least 0.
+
+    An inherited fact may hold keys that its dimension has lost, and a new member must not take over
+    those sales. The filter lets Parquet's statistics skip every part of the fact that has no such key.
+    """
+    greatest = 0
+    for table in (warehouse.dimension(dimension), warehouse.fact):
+        if table.exists():
+            above = table.read().where(F.col(dimension.key) > greatest)
+            greatest = above.agg(F.max(dimension.key)).first()[0] or greatest
+    return greatest
 
 
 def with_new_keys(members: DataFrame, dimension: Dimension, after: int) -> DataFrame:
@@ -58,8 +67,8 @@ def with_new_keys(members: DataFrame, dimension: Dimension, after: int) -> DataF
     return number_rows(members, [dimension.id], dimension.key, after)
 
 
-def merge_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """All stored rows, renamed where ``members`` has their id, plus the new members under new keys."""
+def merge_members(stored: DataFrame, members: DataFrame, dimension: Dimension, after: int) -> DataFrame:
+    """All stored rows, renamed where ``members`` has their id, plus the new members with keys above ``after``."""
     known = stored.select(dimension.key, *dimension.base_columns)
     new = members.join(known.select(dimension.id).distinct(), dimension.id, "left_anti")
     if dimension.label:
@@ -67,7 +76,7 @@ def merge_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -
         names = members.select(dimension.id, F.struct(dimension.label).alias("incoming"))
         name = F.coalesce("incoming", F.struct(dimension.label))[dimension.label]
         known = lookup(known, names, dimension.id).withColumn(dimension.label, name).drop("incoming")
-    return known.unionByName(with_new_keys(new, dimension, greatest_key(stored, dimension)))
+    return known.unionByName(with_new_keys(new, dimension, after))
 
 
 def store_members(
@@ -78,13 +87,11 @@ def store_members(
     mark: Mark | None = None,
 ) -> None:
     """Create the gold dimension from ``members``, or merge them into the stored one."""
-    table = warehouse.dimension(dimension)
-    if not table.exists():
-        rows = with_new_keys(members, dimension, after=0)
-    elif mode is RunMode.INITIAL:
-        rows = with_new_keys(members, dimension, after=greatest_key(table.read(), dimension))
+    table, after = warehouse.dimension(dimension), greatest_used_key(warehouse, dimension)
+    if mode is RunMode.INCREMENTAL and table.exists():
+        rows = merge_members(table.read(), members, dimension, after)
     else:
-        rows = merge_members(table.read(), members, dimension)
+        rows = with_new_keys(members, dimension, after)
     table.overwrite(with_derived(rows, *dimension.derived), mark)
 
 
@@ -96,7 +103,8 @@ def upsert_dimension(
     mark: Mark | None = None,
 ) -> None:
     """Bring one gold dimension up to date with ``sales``, which are scanned once."""
-    members = members_of(sales, dimension)
-    if dimension.label and warehouse.dimension(dimension).exists():
-        members = materialise(members)
-    store_members(warehouse, dimension, members, mode, mark)
+    with scratch_scope(warehouse.spark):
+        members = members_of(sales, dimension)
+        if dimension.label and warehouse.dimension(dimension).exists():
+            members = materialise(members)
+        store_members(warehouse, dimension, members, mode, mark)

@@ -12,7 +12,7 @@ from forecourt.functions.sales import row_count, sums, with_derived
 from forecourt.operators.joins import lookup_all
 from forecourt.operators.merge import stack, upsert
 from forecourt.plans.dimensions import stored_members
-from forecourt.runtime.scratch import materialise
+from forecourt.runtime.scratch import materialise, scratch_scope
 from forecourt.schemas import BOOKING_DATE, FACT_KEYS, LONG, MEASURES, Dimension, schema_of
 from forecourt.sources.tables import Mark
 from forecourt.sources.warehouse import Warehouse
@@ -31,6 +31,8 @@ class FactMode(Enum):
 
     OVERWRITE = "overwrite"
     """One row per sale; nothing of the stored fact remains."""
+    APPEND = "append"
+    """One more row per sale. For sales that the fact has not seen."""
     MERGE = "merge"
     """Sum the sales that share all four keys, and let each sum replace the stored rows with those keys."""
     STRICT_MERGE = "strict_merge"
@@ -73,11 +75,19 @@ def load_fact(
     if mode is FactMode.OVERWRITE:
         fact.overwrite(stored_form(keyed), mark)
         return
+    if mode is FactMode.APPEND:
+        fact.append(stored_form(keyed), mark)
+        return
     if mode is FactMode.STRICT_MERGE:
         conflicts = materialise(merge_conflicts(keyed, fact.read()))
         if not conflicts.isEmpty():
             raise MergeConflict(conflicts)
-    fact.merge(stored_form(materialise(summed_by_keys(keyed))), _added if mode is FactMode.ADD else _replaced, mark)
+    if not fact.exists():
+        fact.overwrite(stored_form(summed_by_keys(keyed)), mark)
+        return
+    with scratch_scope(warehouse.spark):
+        incoming = stored_form(materialise(summed_by_keys(keyed)))
+        fact.merge(incoming, _added if mode is FactMode.ADD else _replaced, mark)
 
 
 def _replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.csv import field_value, split_fields, strict_integer, without_carriage_return
 from forecourt.operators.joins import lookup, sized
-from forecourt.runtime.scratch import materialise
-from forecourt.runtime.session import concurrently
-from forecourt.schemas import CSV_MAPPING, CSV_QUARANTINE, LANDED, SALES, SALES_COLUMNS, TEXT
+from forecourt.runtime import files
+from forecourt.schemas import CSV_MAPPING, SALES, SALES_COLUMNS, TEXT
 from forecourt.sources.csv_files import read_csv_files
 from forecourt.sources.database import SalesDatabase
-from forecourt.sources.tables import Table
+from forecourt.sources.tables import Mark, Table, new_write_folder
 from forecourt.sources.warehouse import Warehouse
 
+HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
 _NUMBERS = {name: column for name, column in CSV_MAPPING.items() if SALES[column].dataType != TEXT}
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Parse and judge lines from :mod:`forecourt.sources.csv_files`. Empty data lines are skipped.
 
-    Adds the typed sales columns and ``reason``, which is null for a good line and otherwise the first of
-    ``header`` (a mapped name is missing or repeated), ``field_count`` and ``number``. For the last,
-    ``bad_field`` names the first field that is not an integer in range. ``line_text`` is kept only for
-    lines with a reason. Header lines stay in the result, so that files without data are judged too.
+    Adds the typed sales columns, the ``outcome`` and its ``reason``. That is null for a good line and
+    otherwise the first of ``header`` (a mapped name is missing or repeated), ``field_count`` and
+    ``number``. For the last, ``bad_field`` names the first field that is not an integer in range.
+    ``line_text`` is kept only for lines with a reason. Header lines stay in the result, so that files
+    without data are judged too.
     """
     split = (
         lines.where(F.col("is_header") | ~F.col("line_text").isin("", "\r"))
@@ -51,7 +52,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return judged.select(
         "file_name",
         "line_no",
-        "is_header",
+        F.when(F.col("is_header"), HEADER).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED).alias("outcome"),
         "reason",
         F.when(F.col("reason") == "number", F.col("bad_field")).alias("bad_field"),
         F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
@@ -59,38 +60,51 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The good data lines of :func:`check_lines`, as rows of the source table."""
-    return checked.where(~F.col("is_header") & F.isnull("reason")).select(LANDED.fieldNames())
-
-
-def rejected(checked: DataFrame) -> DataFrame:
-    """The bad data lines of :func:`check_lines`, as rows of the quarantine."""
-    return checked.where(~F.col("is_header") & F.isnotnull("reason")).select(CSV_QUARANTINE.fieldNames())
-
-
 def file_verdicts(checked: DataFrame) -> DataFrame:
     """Per file: ``data_lines``, ``bad_lines`` and ``is_clean``, which also requires a good header."""
-    is_data, is_good = ~F.col("is_header"), F.isnull("reason")
     return checked.groupBy("file_name").agg(
-        F.count_if(is_data).alias("data_lines"),
-        F.count_if(is_data & ~is_good).alias("bad_lines"),
-        F.every(is_good).alias("is_clean"),
+        F.count_if(F.col("outcome") != HEADER).alias("data_lines"),
+        F.count_if(F.col("outcome") == REJECTED).alias("bad_lines"),
+        F.every(F.isnull("reason")).alias("is_clean"),
     )
 
 
-def land_files(
-    warehouse: Warehouse, path: str, target: Table | SalesDatabase, all_or_nothing: bool = False
+def land_lines(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    target: Table | SalesDatabase,
+    all_or_nothing: bool = False,
+    mark: Mark | None = None,
 ) -> DataFrame:
-    """Append the good lines of the deliveries at ``path`` to ``target`` and quarantine the bad ones.
+    """Append the good ``lines`` to ``target`` and quarantine the bad ones. Returns :func:`file_verdicts`.
 
-    With ``all_or_nothing``, a file that is not clean adds no row at all. Returns :func:`file_verdicts`.
-    Every call appends; :func:`forecourt.streaming.ingest.land_arriving_files` lands each file only once.
+    Each line is parsed once and written once, to a folder for its outcome. These folders then join the
+    target and the quarantine in one step. With ``all_or_nothing``, a file that is not clean adds no row.
     """
-    checked = materialise(check_lines(read_csv_files(warehouse.spark, path)))
-    verdicts, sales = file_verdicts(checked), accepted(checked)
+    spark, folder = warehouse.spark, new_write_folder(f"{warehouse.root}/landing/checked_lines")
+    checked = check_lines(lines)
+    checked.write.partitionBy("outcome").parquet(folder)
+    checked = spark.read.schema(checked.schema).parquet(folder)
+    verdicts, sales = file_verdicts(checked), checked.where(F.col("outcome") == ACCEPTED)
     if all_or_nothing:
         verdicts = sized(verdicts)
         sales = lookup(sales, verdicts.where("is_clean").select("file_name"), "file_name", how="left_semi")
-    concurrently(warehouse.spark, lambda: target.append(sales), lambda: warehouse.quarantine.append(rejected(checked)))
+
+    quarantine = warehouse.quarantine.extended_by(files.matching(spark, f"{folder}/outcome={REJECTED}"), mark)
+    if isinstance(target, SalesDatabase):
+        target.append(sales)
+        warehouse.store.publish(quarantine)
+    else:
+        landed = target.write(sales) if all_or_nothing else files.matching(spark, f"{folder}/outcome={ACCEPTED}")
+        warehouse.store.publish(target.extended_by(landed, mark), quarantine)
     return verdicts
+
+
+def land_files(
+    warehouse: Warehouse, path: str, target: Table | SalesDatabase, all_or_nothing: bool = False
+) -> DataFrame:
+    """:func:`land_lines` for the file at ``path``, or for all deliveries below that folder.
+
+    Every call appends; :func:`forecourt.streaming.ingest.land_arriving_files` lands each file only once.
+    """
+    return land_lines(warehouse, read_csv_files(warehouse.spark, path), target, all_or_nothing)

@@ -40,7 +40,7 @@ def preview(rows: DataFrame, count: int = 5) -> DataFrame:
 
 def monthly_silver(warehouse: Warehouse) -> Table:
     """Silver partitioned by the year and month of the sale, as written, for readers of single periods."""
-    return warehouse.table("silver_monthly", "car_sales", SILVER, ["sale_year", "sale_month"])
+    return warehouse.table("silver_monthly", "car_sales", SILVER, ["sale_year", "sale_month"], appendable=True)
 
 
 def add_to_monthly_silver(warehouse: Warehouse, sales: DataFrame, load_no: int) -> None:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from forecourt.operators.merge import stack
 from forecourt.plans.bronze import load_increment
 from forecourt.plans.dimensions import RunMode, upsert_dimension
 from forecourt.plans.fact import FactMode, load_fact, stored_form
-from forecourt.plans.silver import rebuild_silver
+from forecourt.plans.silver import enrich, rebuild_silver
 from forecourt.runtime.session import concurrently
 from forecourt.schemas import DIMENSIONS, Dimension
 from forecourt.sources.sales import SalesSource
@@ -22,6 +23,9 @@ from forecourt.sources.star import Star
 from forecourt.sources.tables import Mark, Table, empty_frame
 from forecourt.sources.warehouse import Warehouse
 
+_FEED = "bronze"
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StarLoad:
@@ -38,18 +42,27 @@ class StarLoad:
     fact_mode: FactMode = FactMode.OVERWRITE
     lookback: int = 0
     """How many of the loaded date ids to copy again; see :func:`~forecourt.plans.bronze.load_increment`."""
+    only_new: bool = False
+    """Give each table only the batches that it lacks, so that a run costs the load and not the history.
+
+    The tables end up as after a full run. One is still rebuilt from all of bronze if rows that it was
+    built from have changed since, as they do in a lookback or a compaction.
+    """
     force: bool = False
-    """Rebuild silver and gold even if they are up to date, for instance to apply another mode."""
+    """Rebuild silver and gold in full even if they are up to date, for instance to apply another mode."""
 
     def __post_init__(self) -> None:
-        if self.fact_mode is FactMode.ADD:
-            raise ValueError("A load passes all of silver to the fact; adding it would count old sales again.")
-        if self.mode is RunMode.INITIAL and self.fact_mode is not FactMode.OVERWRITE:
-            raise ValueError("An initial run assigns new keys, so the fact has to be overwritten.")
+        if self.fact_mode in (FactMode.ADD, FactMode.APPEND):
+            raise ValueError("A load may pass all of silver to the fact; adding it would count old sales again.")
+        if self.mode is RunMode.INITIAL and (self.only_new or self.fact_mode is not FactMode.OVERWRITE):
+            raise ValueError("An initial run assigns new keys, so the whole fact has to be overwritten.")
 
     def run(self) -> None:
         self.warehouse.set_up()
         self.load_bronze()
+        self.build_from_bronze()
+
+    def build_from_bronze(self) -> None:
         self.build_silver()
         self.build_dimensions()
         self.build_fact()
@@ -58,22 +71,56 @@ class StarLoad:
         load_increment(self.warehouse, self.source, self.lookback)
 
     def build_silver(self) -> None:
-        if self._is_due(self.warehouse.silver):
+        silver = self.warehouse.silver
+        if not self._is_due(silver):
+            return
+        new = self._new_sales(silver)
+        if new is None:
             rebuild_silver(self.warehouse, self._mark())
+        else:
+            silver.append(new, self._mark())
 
     def build_dimensions(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
-        """Upsert the dimensions side by side. Each reads only its own two or three columns of silver."""
-        silver, mark = self.warehouse.silver.read(), self._mark()
-        due = [dimension for dimension in dimensions if self._is_due(self.warehouse.dimension(dimension))]
-        jobs = [partial(upsert_dimension, self.warehouse, dimension, silver, self.mode, mark) for dimension in due]
-        concurrently(self.warehouse.spark, *jobs)
+        """Upsert the dimensions side by side. Each reads only its own one to three columns of the sales."""
+        self._require(self.warehouse.silver)
+        concurrently(self.warehouse.spark, *[partial(self._build_dimension, each) for each in dimensions])
 
     def build_fact(self) -> None:
-        if self._is_due(self.warehouse.fact):
+        self._require(self.warehouse.silver, *map(self.warehouse.dimension, DIMENSIONS))
+        if not self._is_due(self.warehouse.fact):
+            return
+        new = self._new_sales(self.warehouse.fact)
+        if new is None:
             load_fact(self.warehouse, self.warehouse.silver.read(), self.fact_mode, self._mark())
+        else:
+            mode = FactMode.APPEND if self.fact_mode is FactMode.OVERWRITE else self.fact_mode
+            load_fact(self.warehouse, new, mode, self._mark())
+
+    def _build_dimension(self, dimension: Dimension) -> None:
+        table = self.warehouse.dimension(dimension)
+        if self._is_due(table):
+            new = self._new_sales(table)
+            sales = self.warehouse.silver.read() if new is None else new
+            upsert_dimension(self.warehouse, dimension, sales, self.mode, self._mark())
+
+    def _new_sales(self, table: Table) -> DataFrame | None:
+        """The sales that ``table`` lacks, or None if it has to be built from all of them.
+
+        Their date ids are above all earlier ones, so their names are the latest and they share no fact
+        keys with earlier sales.
+        """
+        bronze = self.warehouse.bronze
+        batches = bronze.added_since(table.last_load(_FEED)) if self.only_new and not self.force else None
+        _log.info("Building %s.%s from %s sales", table.layer, table.name, "all" if batches is None else "the new")
+        return None if batches is None else enrich(bronze.read(batches))
+
+    def _require(self, *tables: Table) -> None:
+        """Refuse to build on stale tables, since the result would count as up to date."""
+        if stale := [table.name for table in tables if not table.has(self._mark())]:
+            raise RuntimeError(f"Run the earlier stages first; not up to date: {', '.join(stale)}.")
 
     def _mark(self) -> Mark:
-        return Mark("bronze", self.warehouse.bronze.revision())
+        return Mark(_FEED, self.warehouse.bronze.revision())
 
     def _is_due(self, table: Table) -> bool:
         return self.force or not table.has(self._mark())
@@ -84,7 +131,9 @@ def import_star(warehouse: Warehouse, star: Star) -> None:
     contents = [(warehouse.dimension(dimension), rows) for dimension, rows in star.dimensions.items()]
     contents.append((warehouse.fact, stored_form(star.fact)))
     warehouse.set_up()
-    warehouse.store.publish(*concurrently(warehouse.spark, *[partial(table.stage, rows) for table, rows in contents]))
+    staged = concurrently(warehouse.spark, *[partial(table.stage, rows) for table, rows in contents])
+    # Whatever loads the replaced tables had seen, these have not.
+    warehouse.store.publish(*[replace(version, marks={}) for version in staged])
 
 
 def star_inventory(warehouse: Warehouse) -> DataFrame:

@@ -62,6 +62,18 @@ LATE_ROWS_MISSED = f"""
           EXCEPT ALL SELECT {SALES_COLUMNS} FROM bronze_rows)
     GROUP BY ALL"""
 
+BRONZE_DRIFT_AUDIT = f"""
+    WITH copies AS (
+        SELECT {SALES_COLUMNS}, count(*) FILTER (is_source) AS in_source, count(*) FILTER (NOT is_source) AS in_bronze
+        FROM (SELECT {SALES_COLUMNS}, true AS is_source FROM car_source
+              UNION ALL SELECT {SALES_COLUMNS}, false FROM bronze_rows)
+        WHERE date_id <= {WATERMARK} GROUP BY ALL)
+    SELECT date_id,
+           CASE WHEN sum(in_bronze) = 0 THEN 'not_in_bronze' WHEN sum(in_source) = 0 THEN 'not_in_source'
+                WHEN sum(in_source) <> sum(in_bronze) THEN 'row_count' ELSE 'content' END AS drift,
+           sum(in_source)::BIGINT AS source_rows, sum(in_bronze)::BIGINT AS bronze_rows
+    FROM copies GROUP BY date_id HAVING bool_or(in_source <> in_bronze)"""
+
 LAYER_RECONCILIATION = f"""
     SELECT date_id, count(*) FILTER (layer = 1) AS source_count, count(*) FILTER (layer = 2) AS bronze_count,
            count(*) FILTER (layer = 3) AS fact_count,

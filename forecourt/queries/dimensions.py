@@ -60,11 +60,12 @@ def dim_date_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_branch_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's name history, built from the sales up to the watermark and then from the rest."""
-    snapshot, warehouse = Snapshot(spark, folder), empty_warehouse(spark)
-    start = Start.above(snapshot.watermark())
-    for load in (start.not_reached(), start.reached()):
-        merge_history(warehouse, BRANCH, snapshot.sales().where(load))
-    return history_table(warehouse, BRANCH).read()
+    return _history(Snapshot(spark, folder), BRANCH)
+
+
+def dim_dealer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dealer's name history, built from the sales up to the watermark and then from the rest."""
+    return _history(Snapshot(spark, folder), DEALER)
 
 
 def dim_branch_rekey(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +107,10 @@ def _upserted(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
     warehouse = restored_warehouse(snapshot, dimensions=[dimension])
     upsert_dimension(warehouse, dimension, snapshot.sales(), RunMode.INCREMENTAL)
     return with_prior_keys(warehouse.dimension(dimension).read(), snapshot.dimension(dimension), dimension)
+
+
+def _history(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
+    warehouse, start = empty_warehouse(snapshot.spark), Start.above(snapshot.watermark())
+    for load in (start.not_reached(), start.reached()):
+        merge_history(warehouse, dimension, snapshot.sales().where(load))
+    return history_table(warehouse, dimension).read()

@@ -33,16 +33,18 @@ DIM_MODEL_UPSERT = f"""
     SELECT dim_model_key, model_id, {CATEGORY} AS model_category, prior_key FROM ({_upserted("model", named=False)})"""
 DIM_DATE_UPSERT = _upserted("date", named=False)
 
-DIM_BRANCH_HISTORY = """
+_HISTORY = """
     WITH days AS (
-        SELECT branch_id, date_id, max(branch_name) AS branch_name FROM car_source
-        WHERE branch_id IS NOT NULL AND date_id IS NOT NULL AND branch_name IS NOT NULL GROUP BY branch_id, date_id),
+        SELECT #_id, date_id, max(#_name) AS #_name FROM car_source
+        WHERE #_id IS NOT NULL AND date_id IS NOT NULL AND #_name IS NOT NULL GROUP BY #_id, date_id),
     changes AS (
-        SELECT * FROM days
-        QUALIFY branch_name IS DISTINCT FROM lag(branch_name) OVER (PARTITION BY branch_id ORDER BY date_id))
-    SELECT branch_id, (row_number() OVER w)::INT AS version_no, branch_name, date_id AS valid_from,
+        SELECT * FROM days QUALIFY #_name IS DISTINCT FROM lag(#_name) OVER (PARTITION BY #_id ORDER BY date_id))
+    SELECT #_id, (row_number() OVER w)::INT AS version_no, #_name, date_id AS valid_from,
            lead(date_id) OVER w AS valid_to, valid_to IS NULL AS is_current
-    FROM changes WINDOW w AS (PARTITION BY branch_id ORDER BY date_id)"""
+    FROM changes WINDOW w AS (PARTITION BY #_id ORDER BY date_id)"""
+
+DIM_BRANCH_HISTORY = _HISTORY.replace("#", "branch")
+DIM_DEALER_HISTORY = _HISTORY.replace("#", "dealer")
 
 DIM_BRANCH_REKEY = """
     WITH members AS (

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.audits.deliveries import header_drift, redelivered_files
 from forecourt.functions.sales import row_count, sums
-from forecourt.plans.landing import check_lines, land_files, rejected
+from forecourt.plans.landing import land_files, land_lines
 from forecourt.queries.rehearsal import csv_inbox, empty_warehouse
-from forecourt.runtime.scratch import materialise
 from forecourt.schemas import SALES_COLUMNS
 from forecourt.sources.csv_files import from_line_table
 from forecourt.sources.snapshot import Snapshot
@@ -36,10 +35,9 @@ def land_csv_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine: every line that cannot be landed, with its place and the reason."""
-    checked = check_lines(from_line_table(Snapshot(spark, folder).csv_lines()))
-    quarantine = empty_warehouse(spark).quarantine
-    quarantine.append(rejected(materialise(checked.drop(*SALES_COLUMNS))))
-    return quarantine.read()
+    warehouse = empty_warehouse(spark)
+    land_lines(warehouse, from_line_table(Snapshot(spark, folder).csv_lines()), warehouse.source_table())
+    return warehouse.quarantine.read()
 
 
 def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from forecourt.plans.star import StarLoad, import_star, star_inventory
 from forecourt.queries.rehearsal import csv_inbox, empty_warehouse, reopened, restored_warehouse
 from forecourt.reports.star import dealer_totals, totals_by_date_id, wide_sales
 from forecourt.schemas import DIMENSIONS
-from forecourt.sources.sales import FrameSource
+from forecourt.sources.sales import FrameSource, Start
 from forecourt.sources.snapshot import Snapshot
 
 
@@ -37,6 +37,21 @@ def star_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     return wide_sales(warehouse.star())
 
 
+def star_append_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The flattened star after a load that takes only its new batch through silver and gold.
+
+    A snapshot has no silver, so the warehouse is first built up from the finished batches.
+    """
+    snapshot = Snapshot(spark, folder)
+    warehouse = restored_warehouse(snapshot, bronze=True, dimensions=DIMENSIONS)
+    warehouse.bronze.discard(Start.above(warehouse.watermark()))
+    load = StarLoad(warehouse, FrameSource(snapshot.sales()), only_new=True)
+    load.build_from_bronze()
+
+    load.run()
+    return wide_sales(warehouse.star())
+
+
 def star_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The merged fact per date id after a run that stopped twice: past the watermark and past two dimensions."""
     snapshot = Snapshot(spark, folder)

@@ -35,6 +35,8 @@ STAR_FIRST_RUN = _flattened("(SELECT * FROM car_source WHERE date_id IS NOT NULL
 
 STAR_INCREMENTAL_RUN = _flattened(LOADED_SALES)
 
+STAR_APPEND_RUN = STAR_INCREMENTAL_RUN
+
 _STORED_KEYS = ", ".join(
     f"(SELECT min(dim_{name}_key) FROM prior_dim_{name} d WHERE d.{name}_id = s.{name}_id) AS dim_{name}_key"
     for name in DIMENSION_NAMES

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
@@ -18,6 +18,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(target).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, target = _resolve(spark, path)
+    return storage.exists(target)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     storage, target = _resolve(spark, pattern)

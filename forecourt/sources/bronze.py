@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import datetime, timezone
 from functools import reduce
+from itertools import takewhile
+from operator import eq
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.schemas import BRONZE
 from forecourt.runtime import files
+from forecourt.schemas import BRONZE
 from forecourt.sources.manifest import Manifest
 from forecourt.sources.sales import Start
 from forecourt.sources.tables import empty_frame
@@ -25,6 +27,8 @@ class Batch(NamedTuple):
     last: str | None = None
     superseded_from: Start | None = None
     """Rows from here on were copied again later and no longer count."""
+    revision: int | None = None
+    """The revision at which bronze consisted of this batch and those before it, exactly as they are now."""
 
     @classmethod
     def from_record(cls, record: dict) -> Batch:
@@ -61,6 +65,12 @@ class Bronze:
         """The batches that count, oldest first."""
         return [Batch.from_record(record) for record in self._manifest.read().get("bronze_batches", [])]
 
+    def added_since(self, revision: int) -> list[Batch] | None:
+        """The batches that came after ``revision``; None if the rows of that revision have changed too."""
+        batches = self.batches()
+        revisions = [batch.revision for batch in batches]
+        return batches[revisions.index(revision) + 1 :] if revision in revisions else None
+
     def read(self, batches: list[Batch] | None = None) -> DataFrame:
         """The rows that count, of all batches or of the given ones."""
         paths = defaultdict(list)
@@ -75,7 +85,7 @@ class Bronze:
         batch = Batch(f"{self.folder}/{name}", start, last)
         _write(sales.withColumn("batch_name", F.lit(name)), batch.path)
         self._store([*self._before(start), batch])
-        return batch
+        return self.batches()[-1]
 
     def discard(self, start: Start) -> None:
         """Stop counting the rows from ``start`` on."""
@@ -101,8 +111,11 @@ class Bronze:
         return rows.where(superseded_from.not_reached()) if superseded_from else rows
 
     def _store(self, batches: list[Batch]) -> None:
-        records = [batch._asdict() for batch in batches]
-        self._manifest.update({"bronze_batches": records, "bronze_revision": self.revision() + 1})
+        stored, revision = self.batches(), self.revision() + 1
+        unchanged = sum(takewhile(bool, map(eq, batches, stored)))
+        changed = [batch._replace(revision=revision if batch is batches[-1] else None) for batch in batches[unchanged:]]
+        records = [batch._asdict() for batch in batches[:unchanged] + changed]
+        self._manifest.update({"bronze_batches": records, "bronze_revision": revision})
 
 
 def _new_batch_name() -> str:

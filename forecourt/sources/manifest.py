@@ -26,14 +26,24 @@ class Manifest:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self._folder = f"{self.root}/_manifest"
+        self._last_read: dict[str, Any] | None = None
 
     def read(self) -> dict[str, Any]:
-        latest = files.last_matching(self.spark, f"{self._folder}/*.json")
-        return json.loads(files.read_text(self.spark, latest)) if latest else {}
+        """The current state. The folder is listed only if it has a newer file than the one read last."""
+        state = self._last_read
+        if state is None or files.exists(self.spark, self._path(state["serial"] + 1)):
+            latest = files.last_matching(self.spark, f"{self._folder}/*.json")
+            state = self._last_read = json.loads(files.read_text(self.spark, latest)) if latest else {"serial": 0}
+        return state
 
     def update(self, changes: Mapping[str, Any]) -> None:
         """Store all of ``changes`` or none of them."""
         with _updating:
             state = {**self.read(), **changes}
-            state["serial"] = state.get("serial", 0) + 1
-            files.create_text(self.spark, f"{self._folder}/{state['serial']:012d}.json", json.dumps(state, indent=1))
+            state["serial"] += 1
+            text = json.dumps(state, indent=1)
+            files.create_text(self.spark, self._path(state["serial"]), text)
+            self._last_read = json.loads(text)
+
+    def _path(self, serial: int) -> str:
+        return f"{self._folder}/{serial:012d}.json"

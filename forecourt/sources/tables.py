@@ -20,12 +20,19 @@ from forecourt.runtime import files
 from forecourt.sources import catalog
 from forecourt.sources.manifest import Manifest
 
+WRITE_ID = "write_id"
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed result without rows. The limit lets the optimizer fold it out of joins and unions."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def new_write_folder(parent: str) -> str:
+    """An unused path below ``parent``, named like a partition so that the catalog can list it as one."""
+    return f"{parent}/{WRITE_ID}=w{uuid4().hex}"
+
+
 class Mark(NamedTuple):
     """A numbered load of some feed. It is stored with the rows it wrote, which makes retries harmless."""
 
@@ -40,8 +47,9 @@ class Version:
     layer: str
     name: str
     columns: str
-    partition_by: list[str]
     folders: list[str]
+    partition_by: list[str] = field(default_factory=list)
+    appendable: bool = False
     marks: dict[str, int] = field(default_factory=dict)
 
 
@@ -73,71 +81,79 @@ class TableStore:
         catalog.register(self.spark, [self._external(each) for each in versions if each.layer in self.sql_schemas])
 
     def _external(self, version: Version) -> catalog.ExternalTable:
+        # The catalog allows one folder per partition, so each appended write is a partition of its own.
         return catalog.ExternalTable(
             schema=self.sql_schemas[version.layer],
             name=version.name,
-            columns=version.columns,
-            partition_by=version.partition_by,
+            columns=f"{version.columns}, {WRITE_ID} STRING" if version.appendable else version.columns,
+            partition_by=[WRITE_ID, *version.partition_by] if version.appendable else version.partition_by,
             root=f"{self.root}/{version.layer}/{version.name}",
             folders=version.folders,
         )
 
 
+@dataclass(frozen=True)
 class Table:
     """A handle on one table. It holds no state, so it always reflects what is stored."""
 
-    def __init__(self, store: TableStore, layer: str, name: str, schema: StructType, partition_by: Sequence[str] = ()):
-        self.layer = layer
-        self.name = name
-        self.schema = schema
-        self.partition_by = list(partition_by)
-        self._store = store
-        self._spark = store.spark
-        self._root = f"{store.root}/{layer}/{name}"
+    store: TableStore = field(repr=False)
+    layer: str
+    name: str
+    schema: StructType = field(repr=False)
+    partition_by: Sequence[str] = ()
+    appendable: bool = False
+    """Whether rows can be added as new folders. SQL then shows the ``write_id`` of every row."""
 
     def exists(self) -> bool:
         return self._current() is not None
 
+    def last_load(self, feed: str) -> int:
+        """The number of the last load of ``feed`` that reached the table; -1 before the first."""
+        current = self._current()
+        return current.marks.get(feed, -1) if current else -1
+
     def has(self, mark: Mark | None) -> bool:
         """Whether the load ``mark``, or a later one of its feed, is already in the table."""
-        current = self._current() if mark else None
-        return current is not None and current.marks.get(mark.feed, -1) >= mark.number
+        return mark is not None and self.last_load(mark.feed) >= mark.number
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the table now."""
         current = self._current()
-        return current.folders if current else []
+        return list(current.folders) if current else []
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The current rows, or those of a staged version. A missing table reads as empty."""
         version = version or self._current()
         if version is None or not version.folders:
-            return empty_frame(self._spark, self.schema)
-        reader = self._spark.read.schema(self.schema)
+            return empty_frame(self.store.spark, self.schema)
+        reader = self.store.spark.read.schema(self.schema)
         if version.partition_by:
-            return reader.option("basePath", self._root).parquet(*version.folders).select(self.schema.fieldNames())
+            return reader.option("basePath", self._root).parquet(*version.folders).drop(WRITE_ID).to(self.schema)
         return reader.parquet(*version.folders)
 
     def adopt(self, path: str) -> None:
         """Take existing Parquet data as the table's content, where it lies. It is never written to."""
-        columns = self._spark.read.parquet(path).schema.toDDL()
-        self._store.publish(Version(self.layer, self.name, columns, [], [files.qualified(self._spark, path)]))
+        self.store.publish(Version(self.layer, self.name, self._columns, [files.qualified(self.store.spark, path)]))
 
     def stage(self, rows: DataFrame, mark: Mark | None = None) -> Version:
         """Write a full replacement that stays invisible until :meth:`TableStore.publish`."""
-        return self._version(self._write(rows), mark)
+        return self._version(self.write(rows), mark)
+
+    def extended_by(self, folders: Sequence[str], mark: Mark | None = None) -> Version:
+        """The table with further, already written folders, ready for :meth:`TableStore.publish`."""
+        current = self._current()
+        if not self.appendable or (current and current.partition_by != list(self.partition_by)):
+            raise ValueError(f"Folders cannot be added to {self.name} as it is laid out; merge or overwrite it.")
+        return self._version([*self.folders(), *folders], mark)
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Create the table or replace all its rows. ``rows`` may be derived from the table itself."""
-        self._store.publish(self.stage(rows, mark))
+        self.store.publish(self.stage(rows, mark))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add rows without touching a stored file, unless the table already has ``mark``."""
-        if self.layer in self._store.sql_schemas:
-            raise ValueError(f"{self.name} is in the catalog, which allows one folder per partition; use merge.")
         if not self.has(mark):
-            written = self._write(rows)
-            self._store.publish(self._version(self.folders() + written, mark))
+            self.store.publish(self.extended_by(self.write(rows), mark))
 
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], mark: Mark | None = None
@@ -154,35 +170,44 @@ class Table:
         if current is None or not current.partition_by:
             self.overwrite(combine(self.read(), incoming), mark)
             return
-        written = self._write(combine(self.read().where(self._partitions_of(incoming)), incoming))
-        by_partition = {self._partition_name(folder): folder for folder in current.folders + written}
-        self._store.publish(self._version(list(by_partition.values()), mark))
-
-    def _current(self) -> Version | None:
-        return self._store.current(self.layer, self.name)
-
-    def _version(self, folders: list[str], mark: Mark | None) -> Version:
-        current = self._current()
-        marks = {**(current.marks if current else {}), **({mark.feed: mark.number} if mark else {})}
-        return Version(self.layer, self.name, self.schema.toNullable().toDDL(), self.partition_by, folders, marks)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write ``rows`` to a new folder and return it, or its partition folders."""
-        folder = f"{self._root}/write_id=w{uuid4().hex}"
+        written = self.write(combine(self.read().where(self._partitions_of(incoming)), incoming))
+        replaced = set(map(self._partition_name, written))
+        kept = [folder for folder in current.folders if self._partition_name(folder) not in replaced]
+        self.store.publish(self._version(kept + written, mark))
+
+    def write(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to a new folder, without publishing it, and return it or its partition folders."""
+        folder = new_write_folder(self._root)
         rows = rows.to(self.schema)
         if not self.partition_by:
             rows.write.parquet(folder)
             return [folder]
         # Unlike repartition, rebalance splits a partition that is too large for one task.
         rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(folder)
-        return files.matching(self._spark, folder + "/*=*" * len(self.partition_by))
+        return files.matching(self.store.spark, folder + "/*=*" * len(self.partition_by))
+
+    @property
+    def _root(self) -> str:
+        return f"{self.store.root}/{self.layer}/{self.name}"
+
+    @property
+    def _columns(self) -> str:
+        return ", ".join(f"{catalog.identifier(each.name)} {each.dataType.simpleString()}" for each in self.schema)
+
+    def _current(self) -> Version | None:
+        return self.store.current(self.layer, self.name)
+
+    def _version(self, folders: list[str], mark: Mark | None) -> Version:
+        current = self._current()
+        marks = {**(current.marks if current else {}), **({mark.feed: mark.number} if mark else {})}
+        return Version(self.layer, self.name, self._columns, folders, list(self.partition_by), self.appendable, marks)
 
     def _partition_name(self, folder: str) -> tuple[str, ...]:
         return tuple(folder.split("/")[-len(self.partition_by) :])
 
     def _partitions_of(self, rows: DataFrame) -> Column:
         """A filter of literals, which prunes at planning time, covering the partitions of ``rows``."""
-        touched = rows.select(self.partition_by).distinct().collect()
+        touched = rows.select(*self.partition_by).distinct().collect()
         condition = F.lit(True)
         for name in self.partition_by:
             values = {row[name] for row in touched}

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.runtime import files
 from forecourt.schemas import CSV_QUARANTINE, DIMENSIONS, FACT, INT, LANDED, SILVER, Dimension, schema_of
 from forecourt.sources import catalog
 from forecourt.sources.bronze import Bronze
 from forecourt.sources.manifest import Manifest
 from forecourt.sources.star import Star
-from forecourt.sources.tables import Table, TableStore
+from forecourt.sources.tables import WRITE_ID, Table, TableStore
 
 SQL_LAYERS = ("silver", "gold")
 SOURCE_TABLE = "car_sales"
@@ -31,10 +32,10 @@ class Warehouse:
         self._manifest = Manifest(spark, root)
         self.root = self._manifest.root
         self.store = TableStore(self._manifest, {layer: schema_prefix + layer for layer in SQL_LAYERS})
-        self.quarantine = self.table("landing", "rejected_lines", CSV_QUARANTINE)
+        self.quarantine = self.table("landing", "rejected_lines", CSV_QUARANTINE, appendable=True)
         self.bronze = Bronze(self._manifest)
-        self.silver = self.table("silver", "car_sales", SILVER)
-        self.fact = self.table("gold", "fact_sales", schema_of(FACT, date_block=INT), ["date_block"])
+        self.silver = self.table("silver", "car_sales", SILVER, appendable=True)
+        self.fact = self.table("gold", "fact_sales", schema_of(FACT, date_block=INT), ["date_block"], appendable=True)
 
     def set_up(self) -> None:
         """Create the schemas if missing and register the stored tables. Safe to repeat."""
@@ -46,12 +47,14 @@ class Warehouse:
         """The qualified name under which SQL finds a silver or gold table."""
         return f"{catalog.identifier(self.store.sql_schemas[layer])}.{catalog.identifier(table)}"
 
-    def table(self, layer: str, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.store, layer, name, schema, partition_by)
+    def table(
+        self, layer: str, name: str, schema: StructType, partition_by: Sequence[str] = (), appendable: bool = False
+    ) -> Table:
+        return Table(self.store, layer, name, schema, partition_by, appendable)
 
     def source_table(self, name: str = SOURCE_TABLE) -> Table:
         """A table of landed sales, which remember the file that they came from."""
-        return self.table("source", name, LANDED)
+        return self.table("source", name, LANDED, appendable=True)
 
     def dimension(self, dimension: Dimension) -> Table:
         return self.table("gold", dimension.table, dimension.schema)
@@ -78,3 +81,21 @@ class Warehouse:
         stored = self.watermark()
         if date_id is not None and (stored is None or date_id > stored):
             self._manifest.update({"watermark": date_id})
+
+    def unused_folders(self) -> list[str]:
+        """The folders that jobs wrote here and that no table or batch uses any more.
+
+        Ask between runs, as a write under way is not in use yet either. Deleting them is left to the
+        owner, who knows how long old readers may last.
+        """
+        in_use = {folder for version in self.store.all_current() for folder in version.folders}
+        in_use |= {batch.path for batch in self.bronze.batches()}
+        partly_used = {folder[:end] for folder in in_use for end, character in enumerate(folder) if character == "/"}
+        unused, pending = [], files.matching(self.spark, f"{self.root}/{{*/*/{WRITE_ID}=*,bronze/*/run_*}}")
+        while pending:
+            folder = pending.pop()
+            if folder in partly_used:
+                pending += files.matching(self.spark, f"{folder}/*=*")
+            elif folder not in in_use:
+                unused.append(folder)
+        return sorted(unused)

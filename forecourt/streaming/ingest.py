@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.sales import with_derived
-from forecourt.plans.landing import accepted, check_lines, rejected
-from forecourt.runtime.scratch import materialise
-from forecourt.runtime.session import concurrently
+from forecourt.plans.landing import land_lines
+from forecourt.runtime.session import session_settings
 from forecourt.schemas import ENRICHMENT, SALES_COLUMNS
 from forecourt.sources.csv_files import number_lines, scan_text
 from forecourt.sources.tables import Mark, Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import append_to_folder, file_reader, for_each_batch
 
+# For state that grows with the data: keep it on disk, and checkpoint only what each batch changes.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def land_arriving_files(
     warehouse: Warehouse, inbox: str, target: Table, files_per_batch: int | None = None, every: str | None = None
@@ -22,12 +30,8 @@ def land_arriving_files(
     """Land each CSV file that appears below ``inbox`` exactly once. Files must be moved in whole."""
 
     def land(scanned: DataFrame, mark: Mark) -> None:
-        checked = materialise(check_lines(number_lines(scanned, inbox)))
-        concurrently(
-            warehouse.spark,
-            lambda: target.append(accepted(checked), mark),
-            lambda: warehouse.quarantine.append(rejected(checked), mark),
-        )
+        if not target.has(mark):
+            land_lines(warehouse, number_lines(scanned, inbox), target, mark=mark)
 
     arriving = scan_text(file_reader(warehouse.spark, files_per_batch), inbox)
     return for_each_batch(warehouse, f"landing_{target.name}", arriving, land, every)
@@ -56,4 +60,5 @@ def pass_on_distinct_sales(warehouse: Warehouse, bronze: DataFrame, every: str |
     ``spark.sql.shuffle.partitions`` of the first start, so size that setting for the full history.
     """
     first_seen = bronze.select(SALES_COLUMNS).dropDuplicates()
-    return append_to_folder(warehouse, "distinct_sales", first_seen, distinct_sales_folder(warehouse), every)
+    with session_settings(warehouse.spark, _LARGE_STATE):
+        return append_to_folder(warehouse, "distinct_sales", first_seen, distinct_sales_folder(warehouse), every)
