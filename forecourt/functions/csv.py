@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from forecourt.functions.text import ascii_lower, null_if_empty
+from forecourt.functions.text import ascii_lower
 from forecourt.schemas import CSV_MAPPING
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -29,16 +29,16 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted. Lines without quotes skip the regular expression."""
-    quoted_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted_aware).otherwise(F.split(line, ","))
+    """The fields of a line, without quotes and escapes. Lines that have no quote skip the regular expressions."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """A field without its quotes and escapes; null if it is empty."""
+def _unquoted(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inside = F.regexp_replace(F.substr(field, F.lit(2), F.length(field) - 2), _ESCAPED, "$1")
-    return null_if_empty(F.when(is_quoted, inside).otherwise(field))
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    unescaped = F.when(field.contains("\\"), F.regexp_replace(inside, _ESCAPED, "$1")).otherwise(inside)
+    return F.when(is_quoted, unescaped).otherwise(field)
 
 
 def strict_integer(text: Column, data_type: DataType) -> Column:
@@ -52,7 +52,7 @@ def header_layout(header: Column) -> Column:
     ``field_count`` is the number of fields. ``positions`` holds the place, from 0, of each mapped name
     in the order of ``CSV_MAPPING``. ``is_valid`` says that each of them occurs once, ignoring case.
     """
-    names = F.transform(split_fields(without_carriage_return(header)), lambda field: ascii_lower(field_value(field)))
+    names = F.transform(split_fields(without_carriage_return(header)), ascii_lower)
     wanted = F.lit([name.lower() for name in CSV_MAPPING])
     mapped_names = F.filter(names, lambda name: F.array_contains(wanted, name))
     return F.struct(

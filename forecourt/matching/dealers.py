@@ -50,8 +50,10 @@ def resolve_dealers(sales: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("account") == normalised("master_dealer_id"), "id")
         .otherwise("name_and_branch")
     )
-    return lookup(_with_business_by_name(records), masters, "business").select(
-        "dealer_id", "dealer_name", "sale_rows", "master_dealer_id", "master_dealer_name", matched_by.alias("matched_by")
+    return (
+        lookup(_with_business_by_name(records), masters, "business")
+        .withColumn("matched_by", matched_by)
+        .select("dealer_id", "dealer_name", "sale_rows", "master_dealer_id", "master_dealer_name", "matched_by")
     )
 
 
@@ -104,8 +106,8 @@ def _with_business_by_name(records: DataFrame) -> DataFrame:
 
 def _master_records(records: DataFrame) -> DataFrame:
     """Per business, the most used record among those with its most recently used name."""
-    best_record = F.max(F.struct("sale_rows", "dealer_id", "dealer_name"))
-    names = records.groupBy("business", "name").agg(F.max("last_date_id").alias("last_use"), best_record.alias("record"))
+    best_record = F.max(F.struct("sale_rows", "dealer_id", "dealer_name")).alias("record")
+    names = records.groupBy("business", "name").agg(F.max("last_date_id").alias("last_use"), best_record)
     master = F.max(F.struct(F.isnotnull("name"), "last_use", "record"))["record"]
     return names.groupBy("business").agg(
         master["dealer_id"].alias("master_dealer_id"), master["dealer_name"].alias("master_dealer_name")

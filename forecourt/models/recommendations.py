@@ -26,4 +26,5 @@ def recommend_models(sales: DataFrame, before_year: int, count: int = 5) -> Data
 
 def _weight(source: str, target: str) -> Column:
     share = F.col("baskets_both") / (F.col(f"baskets_{source}") + PRIOR_BRANCHES)
-    return F.struct(F.col(f"item_{source}").alias("source"), F.col(f"item_{target}").alias("item"), share.alias("weight"))
+    ends = [F.col(f"item_{source}").alias("source"), F.col(f"item_{target}").alias("item")]
+    return F.struct(*ends, share.alias("weight"))

@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sales import sells_cars, sums, with_derived
+from forecourt.functions.sales import model_category, sells_cars, sums
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import number_rows
 from forecourt.runtime.scratch import materialise
@@ -22,10 +22,10 @@ SEGMENTS = schema_of(dealer_id=TEXT, units_sold=LONG, segment=INT, distance=DOUB
 
 def category_mixes(sales: DataFrame) -> DataFrame:
     """Per dealer: ``units_sold`` and ``mix``, each category's share of them in order of category name."""
-    sold = with_derived(sales.where(F.isnotnull("dealer_id") & F.isnotnull("model_id") & sells_cars()), "model_category")
-    cells = materialise(sold.groupBy("dealer_id", "model_category").agg(*sums("units_sold")))
-    categories = number_rows(cells.select("model_category").distinct(), ["model_category"], "place")
-    places = F.sequence(F.lit(1).cast("long"), F.lit(max(categories.count(), 1)))
+    sold = sales.where(F.isnotnull("dealer_id") & F.isnotnull("model_id") & sells_cars())
+    cells = materialise(sold.groupBy("dealer_id", model_category().alias("model_category")).agg(*sums("units_sold")))
+    categories, category_count = number_rows(cells.select("model_category").distinct(), ["model_category"], "place")
+    places = F.sequence(F.lit(1).cast("long"), F.lit(max(category_count, 1)))
     mix = F.transform(places, lambda place: F.coalesce(F.col("by_place")[place], F.lit(0)) / F.col("units_sold"))
     return (
         lookup(cells, categories, "model_category")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 
@@ -19,6 +20,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     return untouched.unionByName(incoming)
 
 
+def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of ``incoming`` that ``stored`` lacks. Copies are folded before the only shuffle."""
+    both = stack([incoming.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))])
+    return both.groupBy(incoming.columns).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
+def is_among(column: str, values: Collection) -> Column:
+    """``isin`` for values that may include null, as a filter that a scan can apply."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return (listed | F.isnull(column)) if None in values else listed
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with nulls where a frame lacks a column.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ _RANGE = "_range"
 _IDS_PER_PARTITION = 2**33
 
 
+class Numbered(NamedTuple):
+    """Rows with their numbers, and the greatest number that is taken now."""
+
+    rows: DataFrame
+    last: int
+
+
 def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]) -> DataFrame:
     """Add, for each of ``totals``, its sum over this row and all rows before it in ``order``.
 
@@ -32,12 +40,13 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mappi
     return ranged.withColumns(running).drop(_RANGE)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> Numbered:
     """Number rows ``after + 1``, ``after + 2`` and so on, whatever their partitioning, with one shuffle."""
     place_in_range = F.monotonically_increasing_id() % _IDS_PER_PARTITION
     ranged = materialise(rows.orderBy(*order).withColumns({_RANGE: F.spark_partition_id(), name: place_in_range}))
     sizes = ranged.groupBy(_RANGE).count().collect()
-    return ranged.withColumn(name, F.col(name) + _before_range(sizes, "count") + (after + 1)).drop(_RANGE)
+    numbered = ranged.withColumn(name, F.col(name) + _before_range(sizes, "count") + (after + 1))
+    return Numbered(numbered.drop(_RANGE), after + sum(size["count"] for size in sizes))
 
 
 def top_per_group(

@@ -21,22 +21,24 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     So they are counted rather than listed: among n waiting copies, the next arrives n times as fast.
     """
     # A hash skips nulls, so their places are hashed as well.
-    identity = F.xxhash64(F.lit(seed), *rows.columns, *[F.isnull(name) for name in rows.columns])
-
-    def wait_for_copy(copy_no: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("identity", copy_no), 64 - _UNIFORM_BITS)
-        return -F.log((bits + 0.5) / 2.0**_UNIFORM_BITS) / (F.col("copies") - copy_no + 1)
-
-    arrival = F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), lambda time, no: time + wait_for_copy(no))
-    candidates = (
-        rows.groupBy(rows.columns)
-        .agg(row_count("copies"))
-        .withColumn("identity", identity)
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("arrival", arrival)
-    )
-    drawn = top_per_group(candidates, strata, ["arrival", "identity"], size, "draw_no").select(*rows.columns, "draw_no")
+    identity = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    distinct = rows.groupBy(rows.columns).agg(row_count("_copies")).withColumn("_identity", identity)
+    in_turn = ["_arrival", "_identity"]
+    # No copy of a row is drawn unless its first copy is among the earliest first copies.
+    earliest = top_per_group(distinct.withColumn("_arrival", _wait_for(F.lit(1))), strata, in_turn, size, "draw_no")
+
+    arrival = F.aggregate(F.sequence(F.lit(1), "_copy_no"), F.lit(0.0), lambda time, no: time + _wait_for(no))
+    copies = earliest.withColumn("_copy_no", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
+    drawn = top_per_group(copies.withColumn("_arrival", arrival), strata, in_turn, size, "draw_no")
+
     sizes = rows.groupBy(*strata).agg(row_count("stratum_rows"))
     # Structs are equal when their fields are, nulls included.
-    stratum = F.struct(*strata).alias("stratum")
-    return drawn.select("*", stratum).join(sizes.select(stratum, "stratum_rows"), "stratum").drop("stratum")
+    stratum = F.struct(*strata).alias("_stratum")
+    sized = drawn.select("*", stratum).join(sizes.select(stratum, "stratum_rows"), "_stratum")
+    return sized.select(*rows.columns, "draw_no", "stratum_rows")
+
+
+def _wait_for(copy_no: Column) -> Column:
+    """The time from the previous copy of a row, or from the start, to the copy with this number."""
+    bits = F.shiftrightunsigned(F.xxhash64("_identity", copy_no.cast("long")), 64 - _UNIFORM_BITS)
+    return -F.log((bits + 0.5) / 2.0**_UNIFORM_BITS) / (F.col("_copies") - copy_no + 1)

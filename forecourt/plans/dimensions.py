@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.sales import with_derived
 from forecourt.operators.joins import lookup
-from forecourt.operators.ranking import number_rows
+from forecourt.operators.ranking import Numbered, number_rows
 from forecourt.runtime.scratch import materialise, scratch_scope
 from forecourt.schemas import Dimension
 from forecourt.sources.tables import Mark
@@ -49,7 +50,7 @@ def stored_members(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def greatest_used_key(warehouse: Warehouse, dimension: Dimension) -> int:
-    """The key above which new ones are assigned: the greatest in the dimension or the fact, and at least 0.
+    """The greatest key in the stored dimension or in the fact, and at least 0.
 
     An inherited fact may hold keys that its dimension has lost, and a new member must not take over
     those sales. The filter lets Parquet's statistics skip every part of the fact that has no such key.
@@ -62,21 +63,25 @@ def greatest_used_key(warehouse: Warehouse, dimension: Dimension) -> int:
     return greatest
 
 
-def with_new_keys(members: DataFrame, dimension: Dimension, after: int) -> DataFrame:
+def with_new_keys(members: DataFrame, dimension: Dimension, after: int) -> Numbered:
     """Assign dense keys in id order, so that a rerun or a retried task assigns the same ones."""
     return number_rows(members, [dimension.id], dimension.key, after)
 
 
-def merge_members(stored: DataFrame, members: DataFrame, dimension: Dimension, after: int) -> DataFrame:
-    """All stored rows, renamed where ``members`` has their id, plus the new members with keys above ``after``."""
+def new_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members whose id no stored row has."""
+    return members.join(stored.select(dimension.id).distinct(), dimension.id, "left_anti")
+
+
+def with_current_names(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """All stored rows with their keys, renamed where ``members`` has their id."""
     known = stored.select(dimension.key, *dimension.base_columns)
-    new = members.join(known.select(dimension.id).distinct(), dimension.id, "left_anti")
-    if dimension.label:
-        # The struct tells a member whose latest name is null from one without sales.
-        names = members.select(dimension.id, F.struct(dimension.label).alias("incoming"))
-        name = F.coalesce("incoming", F.struct(dimension.label))[dimension.label]
-        known = lookup(known, names, dimension.id).withColumn(dimension.label, name).drop("incoming")
-    return known.unionByName(with_new_keys(new, dimension, after))
+    if not dimension.label:
+        return known
+    # The struct tells a member whose latest name is null from one without sales.
+    names = members.select(dimension.id, F.struct(dimension.label).alias("incoming"))
+    name = F.coalesce("incoming", F.struct(dimension.label))[dimension.label]
+    return lookup(known, names, dimension.id).withColumn(dimension.label, name).drop("incoming")
 
 
 def store_members(
@@ -86,13 +91,26 @@ def store_members(
     mode: RunMode = RunMode.INCREMENTAL,
     mark: Mark | None = None,
 ) -> None:
-    """Create the gold dimension from ``members``, or merge them into the stored one."""
-    table, after = warehouse.dimension(dimension), greatest_used_key(warehouse, dimension)
-    if mode is RunMode.INCREMENTAL and table.exists():
-        rows = merge_members(table.read(), members, dimension, after)
+    """Create the gold dimension from ``members``, or merge them into the stored one.
+
+    The greatest key is stored with the table, so only the first merge into an inherited star searches for it.
+    """
+    table = warehouse.dimension(dimension)
+    current = table.current()
+    knows_keys = current is not None and current.greatest_key is not None
+    after = current.greatest_key if knows_keys else greatest_used_key(warehouse, dimension)
+
+    if current is None or mode is RunMode.INITIAL:
+        rows, greatest = with_new_keys(members, dimension, after)
+        is_unchanged = False
     else:
-        rows = with_new_keys(members, dimension, after)
-    table.overwrite(with_derived(rows, *dimension.derived), mark)
+        stored = table.read()
+        added, greatest = with_new_keys(new_members(stored, members, dimension), dimension, after)
+        rows = with_current_names(stored, members, dimension).unionByName(added)
+        is_unchanged = knows_keys and greatest == after and not dimension.label
+
+    version = table.unchanged(mark) if is_unchanged else table.stage(with_derived(rows, *dimension.derived), mark)
+    warehouse.store.publish(replace(version, greatest_key=greatest))
 
 
 def upsert_dimension(

@@ -38,18 +38,14 @@ def extend_history(history: DataFrame, sales: DataFrame, dimension: Dimension) -
     is_stored = F.isnotnull("stored_no")
     in_time = Window.partitionBy(member).orderBy("valid_from")
     current_since = F.max(F.when(is_stored, F.col("valid_from"))).over(Window.partitionBy(member))
+    version_no = F.coalesce(F.first("stored_no").over(in_time) - 1, F.lit(0)) + F.row_number().over(in_time)
     versions = (
         stack([current, named_days])
         .withColumn("is_later", F.coalesce(F.col("valid_from") > current_since, F.lit(True)))
         .where(is_stored | F.col("is_later"))
         .withColumn("previous_name", F.lag(name).over(in_time))
         .where(~F.equal_null(name, "previous_name"))
-        .withColumns(
-            {
-                "version_no": F.coalesce(F.first("stored_no").over(in_time) - 1, F.lit(0)) + F.row_number().over(in_time),
-                "valid_to": F.lead("valid_from").over(in_time),
-            }
-        )
+        .withColumns({"version_no": version_no, "valid_to": F.lead("valid_from").over(in_time)})
         .withColumn("is_current", F.isnull("valid_to"))
     )
     return history.where(~F.col("is_current")).unionByName(versions.select(history.columns))

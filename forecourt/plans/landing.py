@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv import field_value, split_fields, strict_integer, without_carriage_return
+from forecourt.functions.csv import split_fields, strict_integer, without_carriage_return
+from forecourt.functions.text import null_if_empty
 from forecourt.operators.joins import lookup, sized
 from forecourt.runtime import files
 from forecourt.schemas import CSV_MAPPING, SALES, SALES_COLUMNS, TEXT
-from forecourt.sources.csv_files import read_csv_files
+from forecourt.sources.csv_files import open_csv_files
 from forecourt.sources.database import SalesDatabase
 from forecourt.sources.tables import Mark, Table, new_write_folder
 from forecourt.sources.warehouse import Warehouse
@@ -33,9 +34,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("fields")))
     )
     positions = F.col("layout.positions")
-    texts = split.withColumns(
-        {column: field_value(F.get("fields", positions[place])) for place, column in enumerate(CSV_MAPPING.values())}
-    ).withColumnsRenamed({column: f"{column}_text" for column in _NUMBERS.values()})
+    mapped = {column: null_if_empty(F.get("fields", positions[no])) for no, column in enumerate(CSV_MAPPING.values())}
+    texts = split.withColumns(mapped).withColumnsRenamed({column: f"{column}_text" for column in _NUMBERS.values()})
     typed = texts.withColumns(
         {column: strict_integer(F.col(f"{column}_text"), SALES[column].dataType) for column in _NUMBERS.values()}
     )
@@ -107,4 +107,5 @@ def land_files(
 
     Every call appends; :func:`forecourt.streaming.ingest.land_arriving_files` lands each file only once.
     """
-    return land_lines(warehouse, read_csv_files(warehouse.spark, path), target, all_or_nothing)
+    with open_csv_files(warehouse.spark, path) as lines:
+        return land_lines(warehouse, lines, target, all_or_nothing)

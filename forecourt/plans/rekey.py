@@ -16,19 +16,21 @@ from forecourt.sources.warehouse import Warehouse
 def rekey_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Leave one member per id, number the members from 1 in id order, and repoint the fact.
 
-    Fact rows whose key led to no id get a null key. Both tables are written first and then published
-    together, so no reader meets new keys in one and old keys in the other. Returns the key map, which is
-    also stored for consumers that hold old keys: each ``old_key`` with its member and ``new_key``.
+    Fact rows whose key led to no id get a null key. Returns the key map, which is also stored for
+    consumers that hold old keys: each ``old_key`` with its member and ``new_key``. All three tables are
+    written first and then published together, so no reader meets new keys in one and old keys in another.
     """
     table, key = warehouse.dimension(dimension), dimension.key
     stored = table.read()
-    members = with_new_keys(stored_members(stored, dimension).drop(key), dimension, after=0)
-    repaired = table.stage(with_derived(members, *dimension.derived))
+    members = with_new_keys(stored_members(stored, dimension).drop(key), dimension, after=0).rows
+    new_dimension = table.stage(with_derived(members, *dimension.derived))
 
     old = stored.select(F.col(key).alias("old_key"), dimension.id)
-    new = table.read(repaired).withColumnRenamed(key, "new_key")
-    key_map = warehouse.save("repairs", f"{dimension.table}_key_map", lookup(old, new, dimension.id))
-
-    fact = lookup(warehouse.fact.read(), key_map.select(F.col("old_key").alias(key), "new_key"), key)
-    warehouse.store.publish(repaired, warehouse.fact.stage(stored_form(fact.withColumn(key, F.col("new_key")))))
-    return key_map
+    mapped = lookup(old, table.read(new_dimension).withColumnRenamed(key, "new_key"), dimension.id)
+    key_map = warehouse.table("repairs", f"{dimension.table}_key_map", mapped.schema.toNullable())
+    new_map = key_map.stage(mapped)
+
+    fact = lookup(warehouse.fact.read(), key_map.read(new_map).select(F.col("old_key").alias(key), "new_key"), key)
+    new_fact = warehouse.fact.stage(stored_form(fact.withColumn(key, F.col("new_key"))))
+    warehouse.store.publish(new_dimension, new_map, new_fact)
+    return key_map.read()

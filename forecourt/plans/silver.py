@@ -23,9 +23,11 @@ def rebuild_silver(warehouse: Warehouse, mark: Mark | None = None) -> None:
 
 
 def silver_by_path(warehouse: Warehouse) -> DataFrame:
-    """Query the current silver folder in SQL by its path, as a consumer without the catalog would."""
-    (folder,) = warehouse.silver.folders()
-    return warehouse.spark.sql(f"SELECT * FROM parquet.{identifier(folder)}")
+    """Query silver in SQL by its paths, as a consumer without the catalog would. A rebuild leaves just one."""
+    scans = [f"SELECT * FROM parquet.{identifier(folder)}" for folder in warehouse.silver.folders()]
+    if not scans:
+        raise FileNotFoundError(f"{warehouse.root} has no silver yet.")
+    return warehouse.spark.sql(" UNION ALL ".join(scans))
 
 
 def units_as_text(silver: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ from forecourt.sources.star import Star
 from forecourt.sources.tables import Mark, Table, empty_frame
 from forecourt.sources.warehouse import Warehouse
 
+FACT_MODES = (FactMode.OVERWRITE, FactMode.MERGE, FactMode.STRICT_MERGE)
+"""The modes in which the fact may be given sales that it has already seen."""
+
 _FEED = "bronze"
 _log = logging.getLogger(__name__)
 
@@ -52,25 +55,31 @@ class StarLoad:
     """Rebuild silver and gold in full even if they are up to date, for instance to apply another mode."""
 
     def __post_init__(self) -> None:
-        if self.fact_mode in (FactMode.ADD, FactMode.APPEND):
+        if self.fact_mode not in FACT_MODES:
             raise ValueError("A load may pass all of silver to the fact; adding it would count old sales again.")
         if self.mode is RunMode.INITIAL and (self.only_new or self.fact_mode is not FactMode.OVERWRITE):
             raise ValueError("An initial run assigns new keys, so the whole fact has to be overwritten.")
 
     def run(self) -> None:
+        """Create the schemas if need be and run every stage."""
         self.warehouse.set_up()
         self.load_bronze()
         self.build_from_bronze()
 
     def build_from_bronze(self) -> None:
+        """Bring silver and gold up to date without looking at the source, as after a backfill."""
         self.build_silver()
         self.build_dimensions()
         self.build_fact()
 
     def load_bronze(self) -> None:
+        """Copy the source's new rows to bronze, then advance the watermark."""
         load_increment(self.warehouse, self.source, self.lookback)
+        if self.force:
+            self.warehouse.bronze.mark_as_changed()
 
     def build_silver(self) -> None:
+        """Enrich bronze into silver."""
         silver = self.warehouse.silver
         if not self._is_due(silver):
             return
@@ -86,6 +95,7 @@ class StarLoad:
         concurrently(self.warehouse.spark, *[partial(self._build_dimension, each) for each in dimensions])
 
     def build_fact(self) -> None:
+        """Give the sales their keys and write the fact. All four dimensions have to be up to date."""
         self._require(self.warehouse.silver, *map(self.warehouse.dimension, DIMENSIONS))
         if not self._is_due(self.warehouse.fact):
             return
@@ -110,7 +120,7 @@ class StarLoad:
         keys with earlier sales.
         """
         bronze = self.warehouse.bronze
-        batches = bronze.added_since(table.last_load(_FEED)) if self.only_new and not self.force else None
+        batches = bronze.added_since(table.last_load(_FEED)) if self.only_new else None
         _log.info("Building %s.%s from %s sales", table.layer, table.name, "all" if batches is None else "the new")
         return None if batches is None else enrich(bronze.read(batches))
 
@@ -123,7 +133,7 @@ class StarLoad:
         return Mark(_FEED, self.warehouse.bronze.revision())
 
     def _is_due(self, table: Table) -> bool:
-        return self.force or not table.has(self._mark())
+        return not table.has(self._mark())
 
 
 def import_star(warehouse: Warehouse, star: Star) -> None:

@@ -8,13 +8,12 @@ from contextlib import closing, contextmanager, suppress
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.runtime import files
 from forecourt.runtime.scratch import scratch_path
 from forecourt.schemas import Dimension
-from forecourt.sources.csv_files import file_headers
 from forecourt.sources.database import SalesDatabase
 from forecourt.sources.snapshot import Snapshot
 from forecourt.sources.warehouse import Warehouse
@@ -62,31 +61,45 @@ def reopened(warehouse: Warehouse) -> Warehouse:
 
 def csv_inbox(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
     """Unpack archived lines into a folder of real deliveries, large ones in several parts."""
+    part = ["file_name", "part"]
     parts = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
     # Every part after the first repeats its file's header.
     headers = (
-        parts.groupBy("file_name", "part")
-        .agg(F.min("line_no").alias("first_no"))
-        .join(file_headers(lines), "file_name")
-        .where(F.col("first_no") > F.col("header_no"))
-        .select("file_name", F.col("header_no").alias("line_no"), F.col("header").alias("line_text"), "part")
+        parts.groupBy(part)
+        .agg(F.min(F.struct("line_no", "line_text")).alias("first_line"))
+        .withColumn("header", F.min("first_line").over(Window.partitionBy("file_name")))
+        .where(F.col("first_line") != F.col("header"))
+        .select(*part, "header.*")
     )
     inbox = scratch_path(lines.sparkSession)
-    in_order = parts.unionByName(headers).repartition("file_name", "part").sortWithinPartitions("file_name", "part", "line_no")
-    in_order.drop("line_no").write.partitionBy("file_name", "part").option("maxRecordsPerFile", 0).text(inbox)
+    in_order = parts.unionByName(headers).repartition(*part).sortWithinPartitions(*part, "line_no")
+    in_order.drop("line_no").write.partitionBy(part).option("maxRecordsPerFile", 0).text(inbox)
     return inbox
 
 
-def files_per_batch(spark: SparkSession, pattern: str) -> int:
-    """How many of the matching files a stream must take at a time to need about ``MICRO_BATCHES`` batches."""
-    return max(math.ceil(len(files.matching(spark, pattern)) / MICRO_BATCHES), 1)
+def files_per_batch(file_count: int) -> int:
+    """How many files a stream must take at a time to need about ``MICRO_BATCHES`` batches."""
+    return max(math.ceil(file_count / MICRO_BATCHES), 1)
 
 
-def as_stream(rows: DataFrame) -> DataFrame:
-    """All of ``rows``, as a file stream that delivers them in several batches."""
-    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MICRO_BATCHES)).parquet(folder)
-    return parquet_stream(spark, folder, rows.schema, files_per_batch(spark, f"{folder}/*.parquet"))
+def sales_stream(snapshot: Snapshot) -> DataFrame:
+    """The whole operational sales table, as a file stream that delivers it in several batches."""
+    return _as_stream(snapshot.sales(), snapshot.path(snapshot.SALES_TABLE))
+
+
+def bronze_stream(snapshot: Snapshot) -> DataFrame:
+    """All of bronze, as a file stream that delivers it in several batches."""
+    return _as_stream(snapshot.bronze(), snapshot.path(snapshot.BRONZE_TABLE))
+
+
+def _as_stream(table: DataFrame, path: str) -> DataFrame:
+    """A table is streamed where it lies, unless it has too few files to arrive in batches."""
+    spark, file_count = table.sparkSession, len(table.inputFiles())
+    if file_count < MICRO_BATCHES:
+        path = scratch_path(spark)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / MICRO_BATCHES)).parquet(path)
+        file_count = len(files.matching(spark, f"{path}/*.parquet"))
+    return parquet_stream(spark, path, table.schema, files_per_batch(file_count))
 
 
 @contextmanager

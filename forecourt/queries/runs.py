@@ -19,7 +19,10 @@ def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Which tables each schema has, and their sizes, after the stored star was published in a new warehouse."""
     warehouse = empty_warehouse(spark)
     import_star(warehouse, Snapshot(spark, folder).star())
-    return star_inventory(warehouse)
+
+    restarted = reopened(warehouse)
+    restarted.set_up()
+    return star_inventory(restarted)
 
 
 def star_first_run(spark: SparkSession, folder: str) -> DataFrame:

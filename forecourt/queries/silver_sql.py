@@ -36,7 +36,8 @@ SOURCE_QUALITY_GATE = f"""
 
 SOURCE_COLUMN_PROFILE = for_each(
     """
-    WITH top AS (SELECT # AS value, count(*) AS n FROM car_source WHERE # IS NOT NULL GROUP BY # ORDER BY n DESC, # LIMIT 1)
+    WITH top AS (
+        SELECT # AS value, count(*) AS n FROM car_source WHERE # IS NOT NULL GROUP BY # ORDER BY n DESC, # LIMIT 1)
     SELECT '#' AS column_name, count(*) - count(#) AS null_count, count(DISTINCT #) AS distinct_count,
            min(#)::VARCHAR AS min_value, max(#)::VARCHAR AS max_value, max(length(#::VARCHAR))::INT AS max_length,
            (SELECT value::VARCHAR FROM top) AS top_value, coalesce((SELECT n FROM top), 0) AS top_count

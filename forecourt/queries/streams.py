@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.audits.star import with_prior_keys
-from forecourt.queries.rehearsal import as_stream, csv_inbox, empty_warehouse, files_per_batch, restored_warehouse
-from forecourt.schemas import BRONZE, DEALER, DIMENSIONS, ENRICHMENT, IDS, MEASURES, SALES, schema_of
+from forecourt.queries.rehearsal import (
+    bronze_stream,
+    csv_inbox,
+    empty_warehouse,
+    files_per_batch,
+    restored_warehouse,
+    sales_stream,
+)
+from forecourt.runtime import files
+from forecourt.schemas import BRONZE, DEALER, DIMENSIONS, ENRICHMENT, IDS, MEASURES, schema_of
 from forecourt.sources.snapshot import Snapshot
 from forecourt.streaming import ingest, star, totals
 
@@ -14,49 +22,49 @@ from forecourt.streaming import ingest, star, totals
 def stream_land_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The source table after a stream has landed every delivery in it."""
     warehouse, inbox = empty_warehouse(spark), csv_inbox(Snapshot(spark, folder).csv_lines())
-    source = warehouse.source_table()
-    ingest.land_arriving_files(warehouse, inbox, source, files_per_batch(spark, f"{inbox}/*/*")).awaitTermination()
+    source, part_count = warehouse.source_table(), len(files.matching(spark, f"{inbox}/*/*"))
+    ingest.land_arriving_files(warehouse, inbox, source, files_per_batch(part_count)).awaitTermination()
     return source.read()
 
 
 def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as a stream builds it from arriving bronze batches."""
     warehouse = empty_warehouse(spark)
-    ingest.enrich_arriving_batches(warehouse, as_stream(Snapshot(spark, folder).bronze())).awaitTermination()
+    ingest.enrich_arriving_batches(warehouse, bronze_stream(Snapshot(spark, folder))).awaitTermination()
     return spark.read.schema(schema_of(BRONZE, ENRICHMENT)).parquet(ingest.streamed_silver_folder(warehouse))
 
 
 def stream_distinct_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct sale of bronze, passed on once however often it arrived."""
     warehouse = empty_warehouse(spark)
-    ingest.pass_on_distinct_sales(warehouse, as_stream(Snapshot(spark, folder).bronze())).awaitTermination()
-    return spark.read.schema(SALES).parquet(ingest.distinct_sales_folder(warehouse))
+    ingest.pass_on_distinct_sales(warehouse, bronze_stream(Snapshot(spark, folder))).awaitTermination()
+    return ingest.distinct_sales(warehouse).read()
 
 
 def stream_dim_dealer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored dealer dimension after all sales were streamed into it."""
     snapshot = Snapshot(spark, folder)
     warehouse = restored_warehouse(snapshot, dimensions=[DEALER])
-    star.maintain_dimension(warehouse, as_stream(snapshot.sales()), DEALER).awaitTermination()
+    star.maintain_dimension(warehouse, sales_stream(snapshot), DEALER).awaitTermination()
     return with_prior_keys(warehouse.dimension(DEALER).read(), snapshot.dimension(DEALER), DEALER)
 
 
 def stream_star_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The fact, with ids for keys, after all sales were streamed into an empty star."""
     warehouse = empty_warehouse(spark)
-    star.maintain_star(warehouse, as_stream(Snapshot(spark, folder).sales())).awaitTermination()
+    star.maintain_star(warehouse, sales_stream(Snapshot(spark, folder))).awaitTermination()
     return warehouse.star().fact_with_ids(*DIMENSIONS).select(*IDS, *MEASURES, "revenue_per_unit")
 
 
 def stream_weekly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly sales per model category, as a stream keeps them."""
     warehouse = empty_warehouse(spark)
-    totals.maintain_category_weeks(warehouse, as_stream(Snapshot(spark, folder).sales())).awaitTermination()
+    totals.maintain_category_weeks(warehouse, sales_stream(Snapshot(spark, folder))).awaitTermination()
     return totals.category_weeks(warehouse).read()
 
 
 def stream_branch_selling_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's unbroken selling periods, as a stream keeps them."""
     warehouse = empty_warehouse(spark)
-    totals.maintain_selling_spells(warehouse, as_stream(Snapshot(spark, folder).sales())).awaitTermination()
+    totals.maintain_selling_spells(warehouse, sales_stream(Snapshot(spark, folder))).awaitTermination()
     return totals.selling_spells(warehouse).read()

@@ -99,6 +99,10 @@ class Bronze:
         _write(rows, batch.path)
         self._store([batch])
 
+    def mark_as_changed(self) -> None:
+        """Start a revision that owes nothing to earlier ones, so that every table is built again in full."""
+        self._store(self.batches(), rewritten=True)
+
     def adopt(self, path: str) -> None:
         """Count existing Parquet data as the oldest batch, where it lies. It is never written to."""
         self._store([Batch(files.qualified(self._spark, path)), *self.batches()])
@@ -110,11 +114,14 @@ class Bronze:
         rows = self._spark.read.schema(BRONZE).parquet(*paths)
         return rows.where(superseded_from.not_reached()) if superseded_from else rows
 
-    def _store(self, batches: list[Batch]) -> None:
-        stored, revision = self.batches(), self.revision() + 1
-        unchanged = sum(takewhile(bool, map(eq, batches, stored)))
-        changed = [batch._replace(revision=revision if batch is batches[-1] else None) for batch in batches[unchanged:]]
-        records = [batch._asdict() for batch in batches[:unchanged] + changed]
+    def _store(self, batches: list[Batch], rewritten: bool = False) -> None:
+        """Make ``batches`` the next revision. Earlier revisions stay known as far as their batches are intact."""
+        revision = self.revision() + 1
+        intact = 0 if rewritten else sum(takewhile(bool, map(eq, batches, self.batches())))
+        changed = [batch._replace(revision=None) for batch in batches[intact:]]
+        if changed:
+            changed[-1] = changed[-1]._replace(revision=revision)
+        records = [batch._asdict() for batch in batches[:intact] + changed]
         self._manifest.update({"bronze_batches": records, "bronze_revision": revision})
 
 

@@ -9,6 +9,9 @@ The functions here return ``file_name``, ``line_no``, ``line_text``, ``is_header
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,11 +20,21 @@ from forecourt.functions.csv import header_layout
 from forecourt.functions.sales import row_count
 from forecourt.operators.joins import lookup, sized
 from forecourt.runtime import files
+from forecourt.runtime.session import session_settings
+
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the file at ``path``, or of all deliveries below that folder."""
-    return number_lines(scan_text(spark.read, path), path)
+@contextmanager
+def open_csv_files(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The lines of the file at ``path``, or of all deliveries below that folder, for use inside the block.
+
+    Numbering takes two scans, which have to cut the files alike. Spark sizes splits by the cores that it
+    has at the moment, so the block pins that number against executors that come and go.
+    """
+    least_splits = spark.conf.get(_LEAST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {_LEAST_SPLITS: least_splits}):
+        yield number_lines(scan_text(spark.read, path), path)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -55,7 +68,8 @@ def number_lines(scanned: DataFrame, path: str) -> DataFrame:
         .agg(row_count(), F.min("row_id").alias("first_id"), F.min_by("line_text", "row_id").alias("first_line"))
         .withColumn("file_name", _delivery_name(F.col("path"), files.qualified(scanned.sparkSession, path)))
         .withColumns({"lines_before": F.sum("row_count").over(earlier_splits), "header": header})
-        .select("path", "split_start", "file_name", "first_id", "lines_before", header_layout(F.col("header")).alias("layout"))
+        .withColumn("layout", header_layout(F.col("header")))
+        .select("path", "split_start", "file_name", "first_id", "lines_before", "layout")
     )
     place_in_split = F.col("row_id") - F.col("first_id")
     return lookup(lines, sized(splits), ["path", "split_start"]).select(

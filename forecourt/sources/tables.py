@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.merge import is_among
 from forecourt.runtime import files
 from forecourt.sources import catalog
 from forecourt.sources.manifest import Manifest
@@ -51,6 +53,8 @@ class Version:
     partition_by: list[str] = field(default_factory=list)
     appendable: bool = False
     marks: dict[str, int] = field(default_factory=dict)
+    greatest_key: int | None = None
+    """For a dimension that a load wrote: the greatest surrogate key that was ever handed out."""
 
 
 class TableStore:
@@ -104,12 +108,16 @@ class Table:
     appendable: bool = False
     """Whether rows can be added as new folders. SQL then shows the ``write_id`` of every row."""
 
+    def current(self) -> Version | None:
+        """What is stored about the table now; None if it does not exist."""
+        return self.store.current(self.layer, self.name)
+
     def exists(self) -> bool:
-        return self._current() is not None
+        return self.current() is not None
 
     def last_load(self, feed: str) -> int:
         """The number of the last load of ``feed`` that reached the table; -1 before the first."""
-        current = self._current()
+        current = self.current()
         return current.marks.get(feed, -1) if current else -1
 
     def has(self, mark: Mark | None) -> bool:
@@ -118,12 +126,12 @@ class Table:
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the table now."""
-        current = self._current()
+        current = self.current()
         return list(current.folders) if current else []
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The current rows, or those of a staged version. A missing table reads as empty."""
-        version = version or self._current()
+        version = version or self.current()
         if version is None or not version.folders:
             return empty_frame(self.store.spark, self.schema)
         reader = self.store.spark.read.schema(self.schema)
@@ -139,9 +147,13 @@ class Table:
         """Write a full replacement that stays invisible until :meth:`TableStore.publish`."""
         return self._version(self.write(rows), mark)
 
+    def unchanged(self, mark: Mark | None = None) -> Version:
+        """The table as it is, for a load that had nothing to change but its mark."""
+        return self._version(self.folders(), mark)
+
     def extended_by(self, folders: Sequence[str], mark: Mark | None = None) -> Version:
         """The table with further, already written folders, ready for :meth:`TableStore.publish`."""
-        current = self._current()
+        current = self.current()
         if not self.appendable or (current and current.partition_by != list(self.partition_by)):
             raise ValueError(f"Folders cannot be added to {self.name} as it is laid out; merge or overwrite it.")
         return self._version([*self.folders(), *folders], mark)
@@ -166,7 +178,7 @@ class Table:
         """
         if self.has(mark):
             return
-        current = self._current()
+        current = self.current()
         if current is None or not current.partition_by:
             self.overwrite(combine(self.read(), incoming), mark)
             return
@@ -194,11 +206,8 @@ class Table:
     def _columns(self) -> str:
         return ", ".join(f"{catalog.identifier(each.name)} {each.dataType.simpleString()}" for each in self.schema)
 
-    def _current(self) -> Version | None:
-        return self.store.current(self.layer, self.name)
-
     def _version(self, folders: list[str], mark: Mark | None) -> Version:
-        current = self._current()
+        current = self.current()
         marks = {**(current.marks if current else {}), **({mark.feed: mark.number} if mark else {})}
         return Version(self.layer, self.name, self._columns, folders, list(self.partition_by), self.appendable, marks)
 
@@ -208,9 +217,4 @@ class Table:
     def _partitions_of(self, rows: DataFrame) -> Column:
         """A filter of literals, which prunes at planning time, covering the partitions of ``rows``."""
         touched = rows.select(*self.partition_by).distinct().collect()
-        condition = F.lit(True)
-        for name in self.partition_by:
-            values = {row[name] for row in touched}
-            listed = F.col(name).isin(list(values - {None}))
-            condition &= (listed | F.col(name).isNull()) if None in values else listed
-        return condition
+        return reduce(and_, [is_among(name, {row[name] for row in touched}) for name in self.partition_by])

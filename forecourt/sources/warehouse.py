@@ -40,7 +40,8 @@ class Warehouse:
     def set_up(self) -> None:
         """Create the schemas if missing and register the stored tables. Safe to repeat."""
         for layer, name in self.store.sql_schemas.items():
-            catalog.create_schema(self.spark, name, f"{self.root}/{layer}")
+            # Dropping a schema deletes its folder, so that is kept apart from the tables' folders.
+            catalog.create_schema(self.spark, name, f"{self.root}/_schemas/{layer}")
         self.store.register(self.store.all_current())
 
     def sql_name(self, layer: str, table: str) -> str:

@@ -3,25 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.sales import with_derived
+from forecourt.operators.merge import is_among, unseen_rows
 from forecourt.plans.landing import land_lines
-from forecourt.runtime.session import session_settings
-from forecourt.schemas import ENRICHMENT, SALES_COLUMNS
+from forecourt.schemas import ENRICHMENT, SALES, SALES_COLUMNS
 from forecourt.sources.csv_files import number_lines, scan_text
 from forecourt.sources.tables import Mark, Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import append_to_folder, file_reader, for_each_batch
 
-# For state that grows with the data: keep it on disk, and checkpoint only what each batch changes.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+LISTED_DATE_IDS = 100
+"""Up to this many date ids of a batch are named in a filter; beyond that their whole range is read."""
 
 
 def land_arriving_files(
@@ -48,17 +43,31 @@ def enrich_arriving_batches(warehouse: Warehouse, bronze: DataFrame, every: str
     return append_to_folder(warehouse, "silver", enriched, streamed_silver_folder(warehouse), every)
 
 
-def distinct_sales_folder(warehouse: Warehouse) -> str:
-    """Where :func:`pass_on_distinct_sales` writes."""
-    return f"{warehouse.root}/streamed/distinct_sales"
+def distinct_sales(warehouse: Warehouse) -> Table:
+    """Each sale that :func:`pass_on_distinct_sales` has seen, once."""
+    return warehouse.table("streamed", "distinct_sales", SALES, appendable=True)
 
 
 def pass_on_distinct_sales(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each sale when it is first seen and drop every later copy, however late it comes.
 
-    That takes one state entry per distinct sale, for good. The state is spread over the
-    ``spark.sql.shuffle.partitions`` of the first start, so size that setting for the full history.
+    The table itself is the memory. A streaming ``dropDuplicates`` would keep a second copy of all sales in
+    its state store for good, and would send all copies of one sale to the same task.
     """
-    first_seen = bronze.select(SALES_COLUMNS).dropDuplicates()
-    with session_settings(warehouse.spark, _LARGE_STATE):
-        return append_to_folder(warehouse, "distinct_sales", first_seen, distinct_sales_folder(warehouse), every)
+    table = distinct_sales(warehouse)
+
+    def append_unseen(batch: DataFrame, mark: Mark) -> None:
+        seen = _with_date_ids_of(batch, table.read()) if table.exists() else table.read()
+        table.append(unseen_rows(batch, seen), mark)
+
+    return for_each_batch(warehouse, table.name, bronze.select(SALES_COLUMNS), append_unseen, every)
+
+
+def _with_date_ids_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored sales that ``batch`` could repeat. Parquet skips the files of all other date ids."""
+    date_ids = batch.select("date_id").distinct()
+    listed = [date_id for (date_id,) in date_ids.take(LISTED_DATE_IDS + 1)]
+    if len(listed) <= LISTED_DATE_IDS:
+        return stored.where(is_among("date_id", listed))
+    first, last = batch.agg(F.min("date_id"), F.max("date_id")).first()
+    return stored.where(F.col("date_id").between(first, last) | F.isnull("date_id"))
