@@ -14,7 +14,7 @@ from forecourt.operators.joins import lookup, lookup_all, sized
 from forecourt.operators.merge import stack
 from forecourt.plans.dimensions import members_of, stored_members
 from forecourt.runtime.scratch import materialise
-from forecourt.schemas import DIMENSIONS, Dimension
+from forecourt.schemas import DIMENSIONS, IDS, Dimension
 from forecourt.sources.star import Star
 
 
@@ -93,9 +93,10 @@ def lookup_fanout(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -
         counts = dimensions[dimension].groupBy(dimension.id).agg(row_count(f"{dimension.name}_rows"))
         return sized(counts.where(F.col(f"{dimension.name}_rows") > 1))
 
+    repeats = {dimension.id: repeated_ids(dimension) for dimension in dimensions}
     copies = reduce(mul, [F.coalesce(f"{dimension.name}_rows", F.lit(1)) for dimension in dimensions])
     return (
-        lookup_all(sales, {dimension.id: repeated_ids(dimension) for dimension in dimensions})
+        lookup_all(sales.select(*IDS, "revenue"), repeats)
         .where(copies > 1)
         .groupBy("dealer_id")
         .agg(

@@ -101,7 +101,9 @@ def _status(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a report, audit or model on a snapshot, or rehearse a job on it."""
-    result = QUERIES[options.name](build_session(), options.snapshot)
+    # A rehearsal creates schemas, which should not outlive it in a shared catalog.
+    spark = build_session(settings={"spark.sql.catalogImplementation": "in-memory"})
+    result = QUERIES[options.name](spark, options.snapshot)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -29,6 +29,11 @@ def week_start(date: Column) -> Column:
     return F.trunc(date, "week")
 
 
+def quarter_number(date: Column | str) -> Column:
+    """Quarters from the start of year 0 to ``date``."""
+    return F.year(date) * 4 + F.quarter(date) - 1
+
+
 def month_number(year: int, month: int) -> int:
     """Months since January of year 0, so that month arithmetic is plain subtraction."""
     return year * 12 + month - 1

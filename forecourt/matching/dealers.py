@@ -19,6 +19,7 @@ from forecourt.functions.sales import row_count, sum_or_zero, sums
 from forecourt.functions.text import normalised
 from forecourt.operators.components import group_by_shared_values
 from forecourt.operators.edit_distance import one_edit_pairs
+from forecourt.operators.grouping import aggregate_text
 from forecourt.operators.joins import lookup
 from forecourt.operators.merge import stack
 from forecourt.runtime.scratch import materialise
@@ -68,9 +69,8 @@ def master_list(resolved: DataFrame) -> DataFrame:
 
 def _sightings(sales: DataFrame, stored: DataFrame) -> DataFrame:
     """Each record at each of its branches, with its ``account`` and its normalised, corrected ``name``."""
-    sold = sales.groupBy("dealer_id", "dealer_name", "branch_id").agg(
-        row_count("sale_rows"), F.max("date_id").alias("last_date_id")
-    )
+    record_at_branch = ["dealer_id", "dealer_name", "branch_id"]
+    sold = aggregate_text(sales, record_at_branch, row_count("sale_rows"), F.max("date_id").alias("last_date_id"))
     cleaned = {"account": "dealer_id", "name": "dealer_name", "branch_id": "branch_id"}
     sightings = materialise(
         stack([sold, stored.select("dealer_id", "dealer_name")]).withColumns(

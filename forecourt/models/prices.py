@@ -55,7 +55,7 @@ def fit_effects(prices: DataFrame, passes: int, shrinkage: float = 0.0) -> tuple
 
 def dealer_price_factors(sales: DataFrame, passes: int = 10) -> DataFrame:
     """How much dearer (above 1) or cheaper each dealer sells, net of the models that it sells."""
-    _, dealers = fit_effects(_log_prices(sales, "dealer_id", "model_id"), passes)
+    _, dealers = fit_effects(_log_prices(sales), passes)
     return dealers.select("dealer_id", "row_count", F.exp("dealer_effect").alias("price_factor"))
 
 
@@ -74,7 +74,7 @@ class PriceModel:
         Keying errors, far from their model's median, are left out. The remaining prices are carried
         forward to ``year`` along the common yearly trend before the effects are fitted.
         """
-        history = _log_prices(sales, "dealer_id", "model_id").where(F.col("sale_year") < year)
+        history = _log_prices(sales).where(F.col("sale_year") < year)
         medians = history.groupBy("model_id").agg(F.percentile_approx("log_price", 0.5, 1000).alias("median"))
         deviation, age = F.col("log_price") - F.col("median"), year - F.col("sale_year").cast("long")
         plausible = lookup(history, materialise(medians), "model_id").where(F.abs(deviation) < math.log(OUTLIER_FACTOR))
@@ -107,8 +107,9 @@ def predict_year(sales: DataFrame, year: int) -> DataFrame:
     return PriceModel.fit(sales, year).predict(held_out.groupBy("dealer_id", "model_id").agg(row_count("test_rows")))
 
 
-def _log_prices(sales: DataFrame, *required: str) -> DataFrame:
-    return priced_sales(sales, *required).withColumn("log_price", F.log("revenue_per_unit"))
+def _log_prices(sales: DataFrame) -> DataFrame:
+    priced = priced_sales(sales, "dealer_id", "model_id")
+    return priced.select("dealer_id", "model_id", "sale_year", F.log("revenue_per_unit").alias("log_price"))
 
 
 def _mean_model_effect() -> Column:

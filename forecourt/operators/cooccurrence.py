@@ -20,8 +20,10 @@ from forecourt.functions.sales import row_count, sum_or_zero
 from forecourt.operators.joins import lookup_all
 from forecourt.operators.ranking import top_per_group
 from forecourt.runtime.scratch import materialise
+from forecourt.runtime.session import shuffle_partitions
 
 SHARD_ROWS = 500_000
+"""The most pairs of basket and item in a shard. Shards shrink to a tenth of this rather than leave tasks idle."""
 BLOCK_CELLS = 2**20
 
 
@@ -44,7 +46,8 @@ class Baskets:
         pairs = materialise(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
         support = materialise(pairs.groupBy("item").agg(row_count("baskets")))
         item_count, pair_count = support.agg(row_count(), sum_or_zero("baskets")).first()
-        return cls(pairs, support, item_count, _parts(pair_count, shard_rows), block_cells)
+        busy_tasks = min(shuffle_partitions(rows.sparkSession), _parts(pair_count * 10, shard_rows))
+        return cls(pairs, support, item_count, max(_parts(pair_count, shard_rows), busy_tasks), block_cells)
 
     def basket_count(self) -> int:
         return self.pairs.select("basket").distinct().count()
@@ -77,7 +80,9 @@ class Baskets:
         """
         tiles = _parts(self.item_count**2, self.block_cells)
         held = self.pairs.withColumn("shard", _part_of("basket", self.shards)).withColumn("tile", _every_part(tiles))
-        offered = weights.withColumn("tile", _part_of("item", tiles)).withColumn("shard", _every_part(self.shards))
+        # Every shard gets the weights. They are spread out first, or a few tasks would make all the copies.
+        spread = weights.repartition(min(self.shards, shuffle_partitions(weights.sparkSession)), "source", "item")
+        offered = spread.withColumn("tile", _part_of("item", tiles)).withColumn("shard", _every_part(self.shards))
         best_of_tiles = (
             held.groupBy("shard", "tile")
             .cogroup(offered.groupBy("shard", "tile"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frequent import frequent_values
 from forecourt.runtime.scratch import materialise
+from forecourt.runtime.session import shuffle_partitions
 
 _PROFILE_FRACTION = 0.01
 # A hot key is cut into pieces of at most a quarter of an average shuffle partition.
@@ -42,7 +43,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     a sample, which only steers where rows go: every row is joined.
     """
     spark = rows.sparkSession
-    all_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    all_pieces = shuffle_partitions(spark) * _PIECES_PER_PARTITION
     sample = rows.select(*keys).sample(_PROFILE_FRACTION, seed=0)
     counts, total = frequent_values(sample, F.xxhash64(*keys), 1 / all_pieces)
     if not counts:
@@ -71,8 +72,8 @@ class KeyJoin:
         if self._hot_keys is None:
             return self._join(rows, table, self._keys, how)
         pieces = F.coalesce("_pieces", F.lit(1))
-        # The input partition tells identical rows apart and, unlike a random number, survives a retry.
-        spread = self._salted(rows, F.spark_partition_id() % pieces)
+        # The input partition tells identical rows apart. Unlike a random number, this salt survives a retry.
+        spread = self._salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces))
         copied = self._salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return self._join(spread, copied, [*self._keys, "_salt"], how).drop("_salt")
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 
+LISTED_VALUES = 200
+
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update all columns where the keys match and insert the rest.
@@ -26,10 +29,22 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return both.groupBy(incoming.columns).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
-def is_among(column: str, values: Collection) -> Column:
-    """``isin`` for values that may include null, as a filter that a scan can apply."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return (listed | F.isnull(column)) if None in values else listed
+def covering(rows: DataFrame, columns: Sequence[str], listed: int = LISTED_VALUES) -> Column:
+    """A filter that passes every row whose ``columns`` equal those of one of ``rows``, and perhaps others.
+
+    It consists of literals, so a scan can skip files by it. Up to ``listed`` values are named; beyond
+    that the filter takes their whole range.
+    """
+    found = rows.select(*columns).distinct().take(listed + 1)
+    if len(found) <= listed:
+        return reduce(and_, [_is_among(name, {row[name] for row in found}) for name in columns])
+    ranges = rows.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns]).first()
+    return reduce(and_, [F.col(name).between(*ranges[name]) | F.isnull(name) for name in columns])
+
+
+def _is_among(column: str, values: set) -> Column:
+    is_listed = F.col(column).isin(values - {None})
+    return (is_listed | F.isnull(column)) if None in values else is_listed
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

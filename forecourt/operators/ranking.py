@@ -37,7 +37,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], totals: Mappi
     subtotals = ranged.groupBy(_RANGE).agg(*[F.sum(value).alias(name) for name, value in totals.items()]).collect()
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: _before_range(subtotals, name) + F.sum(value).over(so_far) for name, value in totals.items()}
-    return ranged.withColumns(running).drop(_RANGE)
+    return ranged.repartitionById(max(len(subtotals), 1), _RANGE).withColumns(running).drop(_RANGE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> Numbered:

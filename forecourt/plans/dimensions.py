@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import with_derived
+from forecourt.operators.grouping import aggregate_text
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import Numbered, number_rows
 from forecourt.runtime.scratch import materialise, scratch_scope
@@ -32,7 +33,7 @@ def latest_names(sales: DataFrame, dimension: Dimension) -> DataFrame:
     The result has the id, ``date_id`` and the name, so it can be fed in again together with later sales.
     """
     latest = F.max(F.struct("date_id", dimension.label)).alias("latest")
-    return sales.dropna(subset=dimension.id).groupBy(dimension.id).agg(latest).select(dimension.id, "latest.*")
+    return aggregate_text(sales.dropna(subset=dimension.id), [dimension.id], latest).select(dimension.id, "latest.*")
 
 
 def members_of(sales: DataFrame, dimension: Dimension) -> DataFrame:

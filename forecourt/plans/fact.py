@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import row_count, sums, with_derived
 from forecourt.operators.joins import lookup_all
-from forecourt.operators.merge import stack, upsert
+from forecourt.operators.merge import covering, stack, upsert
 from forecourt.plans.dimensions import stored_members
-from forecourt.runtime.scratch import materialise, scratch_scope
+from forecourt.runtime.scratch import materialise
 from forecourt.schemas import BOOKING_DATE, FACT_KEYS, LONG, MEASURES, Dimension, schema_of
 from forecourt.sources.tables import Mark
 from forecourt.sources.warehouse import Warehouse
@@ -82,12 +82,13 @@ def load_fact(
         conflicts = materialise(merge_conflicts(keyed, fact.read()))
         if not conflicts.isEmpty():
             raise MergeConflict(conflicts)
-    if not fact.exists():
-        fact.overwrite(stored_form(summed_by_keys(keyed)), mark)
-        return
-    with scratch_scope(warehouse.spark):
-        incoming = stored_form(materialise(summed_by_keys(keyed)))
-        fact.merge(incoming, _added if mode is FactMode.ADD else _replaced, mark)
+    combine = _added if mode is FactMode.ADD else _replaced
+    fact.merge(stored_form(summed_by_keys(keyed)), combine, mark, affected=_has_dates_of)
+
+
+def _has_dates_of(incoming: DataFrame) -> Column:
+    """Only rows of the same dates can match, so a load of new dates rewrites nothing."""
+    return covering(incoming, ["date_block", BOOKING_DATE.key])
 
 
 def _replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from forecourt.operators.grouping import aggregate_text
 from forecourt.operators.merge import stack
 from forecourt.schemas import INT, TEXT, Dimension, schema_of
 from forecourt.sources.tables import Table
@@ -28,11 +29,8 @@ def extend_history(history: DataFrame, sales: DataFrame, dimension: Dimension) -
     member's window has no more rows than there are booking days.
     """
     member, name = dimension.id, dimension.label
-    named_days = (
-        sales.dropna(subset=[member, "date_id", name])
-        .groupBy(member, F.col("date_id").alias("valid_from"))
-        .agg(F.max(name).alias(name))
-    )
+    named = sales.select(member, F.col("date_id").alias("valid_from"), name).dropna()
+    named_days = aggregate_text(named, [member, "valid_from"], F.max(name).alias(name))
     current = history.where("is_current").select(member, "valid_from", name, F.col("version_no").alias("stored_no"))
 
     is_stored = F.isnotnull("stored_no")

@@ -6,12 +6,15 @@ repeated counts once.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from forecourt.functions.sales import combined_totals, row_count, sums, totals, with_derived
-from forecourt.runtime.scratch import materialise
+from forecourt.operators.grouping import aggregate_text
+from forecourt.operators.merge import covering
 from forecourt.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from forecourt.sources.tables import Mark, Table
 from forecourt.sources.warehouse import Warehouse
@@ -36,19 +39,21 @@ _SKETCH_BITS = 14
 
 def dealer_months(warehouse: Warehouse) -> Table:
     """Totals per dealer, year and month. Null is a value of its own in all three."""
-    return warehouse.table("gold", "dealer_months", DEALER_MONTHS, ["sale_year"])
+    return warehouse.table("gold", "dealer_months", DEALER_MONTHS, ["sale_year"], appendable=True)
 
 
 def merge_dealer_months(warehouse: Warehouse, sales: DataFrame, load_no: int) -> None:
     """Add one load to :func:`dealer_months`, rewriting only the years in which it has sales."""
 
+    def summarised(rows: DataFrame, measures: list[Column], date_id: str) -> DataFrame:
+        months = aggregate_text(rows, _DEALER_MONTH, *measures, F.max(date_id).alias("last_date_id"))
+        return with_derived(months, "revenue_per_unit")
+
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.select(incoming.columns).unionByName(incoming).groupBy(_DEALER_MONTH)
-        merged = both.agg(*combined_totals(), F.max("last_date_id").alias("last_date_id"))
-        return with_derived(merged, "revenue_per_unit")
+        return summarised(stored.unionByName(incoming), combined_totals(), "last_date_id")
 
-    summary = sales.groupBy(_DEALER_MONTH).agg(*totals(), F.max("date_id").alias("last_date_id"))
-    dealer_months(warehouse).merge(materialise(summary), combine, Mark("load", load_no))
+    same_years = partial(covering, columns=["sale_year"])
+    dealer_months(warehouse).merge(summarised(sales, totals(), "date_id"), combine, Mark("load", load_no), same_years)
 
 
 def branch_sketches(warehouse: Warehouse) -> Table:

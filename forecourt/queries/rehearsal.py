@@ -20,7 +20,7 @@ from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import parquet_stream
 
 MICRO_BATCHES = 3
-LINES_PER_PART = 200_000
+LINES_PER_PART = 50_000
 WATERMARK_TABLE = "load_watermark"
 
 # Text is CLOB, which has no length limit, except where the database has to compare it.

@@ -67,4 +67,4 @@ def stream_branch_selling_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's unbroken selling periods, as a stream keeps them."""
     warehouse = empty_warehouse(spark)
     totals.maintain_selling_spells(warehouse, sales_stream(Snapshot(spark, folder))).awaitTermination()
-    return totals.selling_spells(warehouse).read()
+    return totals.selling_spells(warehouse).read().select(totals.SELLING_SPELLS.fieldNames())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import has_calendar_month, has_month, sale_date, sale_month_number
 from forecourt.functions.sales import combined_totals, row_count, sells_cars, sum_or_zero, sums, totals, with_derived
 from forecourt.operators.frequent import frequent_groups
+from forecourt.operators.grouping import aggregate_text
 from forecourt.operators.sampling import stratified_sample
 
 MONTHS = range(1, 13)
@@ -102,10 +103,9 @@ def sales_by_name_at_booking(sales: DataFrame) -> DataFrame:
     A dealer's name at a date id is the greatest one on its sales there, or else the last earlier one.
     """
     so_far = Window.partitionBy("dealer_id").orderBy("date_id")
+    booked = sales.where(F.isnotnull("dealer_id") & F.isnotnull("date_id"))
     return (
-        sales.where(F.isnotnull("dealer_id") & F.isnotnull("date_id"))
-        .groupBy("dealer_id", "date_id")
-        .agg(F.max("dealer_name").alias("name"), *totals())
+        aggregate_text(booked, ["dealer_id", "date_id"], F.max("dealer_name").alias("name"), *totals())
         .withColumn("name_as_of", F.last("name", ignorenulls=True).over(so_far))
         .groupBy("dealer_id", "name_as_of")
         .agg(F.min("date_id").alias("first_date_id"), F.max("date_id").alias("last_date_id"), *combined_totals())

@@ -44,7 +44,8 @@ class Snapshot:
 
     def watermark(self) -> str | None:
         """The greatest date id of the last finished load; None before the first."""
-        return self.watermark_table().agg(F.max("last_load")).first()[0]
+        greatest = self.watermark_table().orderBy(F.desc("last_load")).first()
+        return greatest.last_load if greatest else None
 
     def bronze(self) -> DataFrame:
         return self._read(self.BRONZE_TABLE, BRONZE)

@@ -8,17 +8,17 @@ deleted here; folders that fall out of use are left to the owner's retention pol
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
-from operator import and_
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.merge import is_among
 from forecourt.runtime import files
+from forecourt.runtime.scratch import materialise, scratch_scope
 from forecourt.sources import catalog
 from forecourt.sources.manifest import Manifest
 
@@ -168,24 +168,30 @@ class Table:
             self.store.publish(self.extended_by(self.write(rows), mark))
 
     def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], mark: Mark | None = None
+        self,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        mark: Mark | None = None,
+        affected: Callable[[DataFrame], Column] | None = None,
     ) -> None:
         """Replace stored rows by ``combine(stored, incoming)``, unless the table already has ``mark``.
 
-        Only the partitions for which ``incoming`` has rows are read and rewritten; ``combine`` must
-        not empty one. ``incoming`` is read more than once, so it should be materialised. Adopted data
-        is rewritten whole by its first merge, which gives it the table's own layout.
+        ``affected(incoming)`` is a filter that passes every stored row that the merge could change. An
+        appendable table then rewrites only the folders with such rows. Where there are none, or there is
+        no table yet, ``incoming`` is stored as it is. Adopted data is rewritten whole by its first merge.
         """
         if self.has(mark):
             return
         current = self.current()
-        if current is None or not current.partition_by:
-            self.overwrite(combine(self.read(), incoming), mark)
+        if current is None:
+            self.overwrite(incoming, mark)
             return
-        written = self.write(combine(self.read().where(self._partitions_of(incoming)), incoming))
-        replaced = set(map(self._partition_name, written))
-        kept = [folder for folder in current.folders if self._partition_name(folder) not in replaced]
-        self.store.publish(self._version(kept + written, mark))
+        with scratch_scope(self.store.spark):
+            incoming = materialise(incoming)
+            touched = self._folders_with(affected(incoming)) if affected and current.appendable else current.folders
+            rows = combine(self.read(replace(current, folders=touched)), incoming) if touched else incoming
+            written = self.write(rows)
+        self.store.publish(self._version([*sorted(set(current.folders) - set(touched)), *written], mark))
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder, without publishing it, and return it or its partition folders."""
@@ -211,10 +217,9 @@ class Table:
         marks = {**(current.marks if current else {}), **({mark.feed: mark.number} if mark else {})}
         return Version(self.layer, self.name, self._columns, folders, list(self.partition_by), self.appendable, marks)
 
-    def _partition_name(self, folder: str) -> tuple[str, ...]:
-        return tuple(folder.split("/")[-len(self.partition_by) :])
-
-    def _partitions_of(self, rows: DataFrame) -> Column:
-        """A filter of literals, which prunes at planning time, covering the partitions of ``rows``."""
-        touched = rows.select(*self.partition_by).distinct().collect()
-        return reduce(and_, [is_among(name, {row[name] for row in touched}) for name in self.partition_by])
+    def _folders_with(self, condition: Column) -> list[str]:
+        """The folders that hold a row for which ``condition`` is true. They are told apart by their endings."""
+        ending = F.regexp_extract(F.input_file_name(), f".*(/{WRITE_ID}=.*)/", 1)
+        found = self.read().where(condition).select(ending).distinct().collect()
+        endings = tuple(unquote(row[0]) for row in found)
+        return [folder for folder in self.folders() if folder.endswith(endings)]

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.sales import with_derived
-from forecourt.operators.merge import is_among, unseen_rows
+from forecourt.operators.merge import covering, unseen_rows
 from forecourt.plans.landing import land_lines
 from forecourt.schemas import ENRICHMENT, SALES, SALES_COLUMNS
 from forecourt.sources.csv_files import number_lines, scan_text
@@ -15,9 +14,6 @@ from forecourt.sources.tables import Mark, Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import append_to_folder, file_reader, for_each_batch
 
-LISTED_DATE_IDS = 100
-"""Up to this many date ids of a batch are named in a filter; beyond that their whole range is read."""
-
 
 def land_arriving_files(
     warehouse: Warehouse, inbox: str, target: Table, files_per_batch: int | None = None, every: str | None = None
@@ -51,23 +47,14 @@ def distinct_sales(warehouse: Warehouse) -> Table:
 def pass_on_distinct_sales(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each sale when it is first seen and drop every later copy, however late it comes.
 
-    The table itself is the memory. A streaming ``dropDuplicates`` would keep a second copy of all sales in
-    its state store for good, and would send all copies of one sale to the same task.
+    The table itself is the memory, and a batch reads only the files with its own date ids. A streaming
+    ``dropDuplicates`` would keep a second copy of all sales in its state store for good, and would send
+    all copies of one sale to the same task.
     """
     table = distinct_sales(warehouse)
 
     def append_unseen(batch: DataFrame, mark: Mark) -> None:
-        seen = _with_date_ids_of(batch, table.read()) if table.exists() else table.read()
+        seen = table.read().where(covering(batch, ["date_id"])) if table.exists() else table.read()
         table.append(unseen_rows(batch, seen), mark)
 
     return for_each_batch(warehouse, table.name, bronze.select(SALES_COLUMNS), append_unseen, every)
-
-
-def _with_date_ids_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored sales that ``batch`` could repeat. Parquet skips the files of all other date ids."""
-    date_ids = batch.select("date_id").distinct()
-    listed = [date_id for (date_id,) in date_ids.take(LISTED_DATE_IDS + 1)]
-    if len(listed) <= LISTED_DATE_IDS:
-        return stored.where(is_among("date_id", listed))
-    first, last = batch.agg(F.min("date_id"), F.max("date_id")).first()
-    return stored.where(F.col("date_id").between(first, last) | F.isnull("date_id"))

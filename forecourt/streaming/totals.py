@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.dates import sale_date, week_start
+from forecourt.functions.dates import quarter_number, sale_date, week_start
 from forecourt.functions.sales import model_category, row_count, sums, totals
 from forecourt.operators.merge import upsert
-from forecourt.runtime.scratch import materialise
-from forecourt.schemas import DATE, LONG, TEXT, schema_of
+from forecourt.schemas import DATE, INT, LONG, TEXT, schema_of
 from forecourt.sources.tables import Mark, Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import for_each_batch
@@ -41,14 +40,15 @@ def maintain_category_weeks(warehouse: Warehouse, sales: DataFrame, every: str |
     )
 
     def store(batch: DataFrame, _: Mark) -> None:
-        table.merge(materialise(batch), partial(upsert, keys=keys))
+        table.merge(batch, partial(upsert, keys=keys))
 
     return for_each_batch(warehouse, table.name, changed, store, every, output_mode="update")
 
 
 def selling_spells(warehouse: Warehouse) -> Table:
-    """Each branch's unbroken periods of selling."""
-    return warehouse.table("gold", "selling_spells", SELLING_SPELLS)
+    """Each branch's unbroken periods of selling, partitioned by the quarter in which they end."""
+    schema = schema_of(SELLING_SPELLS, last_quarter=INT)
+    return warehouse.table("gold", "selling_spells", schema, ["last_quarter"], appendable=True)
 
 
 def unite_spells(spells: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
@@ -64,6 +64,7 @@ def unite_spells(spells: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
             F.max("last_date").alias("last_date"),
             *sums("row_count", "revenue"),
         )
+        .withColumn("last_quarter", quarter_number("last_date"))
         .drop("spell_no")
     )
 
@@ -73,15 +74,28 @@ def maintain_selling_spells(
 ) -> StreamingQuery:
     """Keep :func:`selling_spells` current. A late sale may extend a spell or unite two.
 
-    The stored spells are all the state there is. A batch enters as one-day spells, so a branch brings at
-    most one row per calendar day to its window, however many sales it has.
+    The stored spells are all the state there is, and a batch rewrites only the quarters with spells near
+    its own dates. It enters as one-day spells, so a branch brings at most one row per calendar day to its
+    window, however many sales it has.
     """
     table = selling_spells(warehouse)
 
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return unite_spells(stored.unionByName(incoming), quiet_days)
+
+    def is_near(incoming: DataFrame) -> Column:
+        (quarters,) = incoming.select(F.explode(_quarters_spanned()).alias("no")).agg(F.collect_set("no")).first()
+        return F.arrays_overlap(_quarters_spanned(margin=quiet_days), F.lit(quarters))
+
     def merge(batch: DataFrame, mark: Mark) -> None:
         days = batch.groupBy("branch_id", "first_date").agg(row_count(), *sums("revenue"))
-        days = days.withColumn("last_date", F.col("first_date"))
-        table.merge(days, lambda stored, new: unite_spells(stored.unionByName(new), quiet_days), mark)
+        spells = unite_spells(days.withColumn("last_date", F.col("first_date")), quiet_days)
+        table.merge(spells, combine, mark, affected=is_near)
 
     dated = sales.select("branch_id", sale_date().alias("first_date"), "revenue")
     return for_each_batch(warehouse, table.name, dated.dropna(subset=["branch_id", "first_date"]), merge, every)
+
+
+def _quarters_spanned(margin: int = 0) -> Column:
+    """The quarters from ``margin`` days before a spell to as many days after it."""
+    return F.sequence(quarter_number(F.date_sub("first_date", margin)), quarter_number(F.date_add("last_date", margin)))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import fits_broadcast, hot_keys, lookup, sized
-from forecourt.operators.merge import unseen_rows, upsert
+from forecourt.operators.merge import covering, unseen_rows, upsert
 from forecourt.runtime.session import session_settings
 from tests.support import bag, frame, plan_of
 
@@ -80,3 +80,13 @@ def test_unseen_rows_are_a_set_difference_in_which_nulls_are_equal(spark):
     incoming, stored, schema = random_rows(3, 100), random_rows(4, 40), "a int, b int, c int"
     unseen = unseen_rows(frame(spark, incoming, schema), frame(spark, stored, schema))
     assert bag(unseen) == Counter(set(incoming) - set(stored))
+
+
+@pytest.mark.parametrize(
+    ("wanted", "listed", "passed"),
+    [([2, 4, 4], 2, {2, 4}), ([2, None], 2, {2, None}), ([], 2, set()), ([2, 4, None], 2, {2, 3, 4, None})],
+)
+def test_a_covering_filter_lists_a_few_values_and_takes_the_range_of_many(spark, wanted, listed, passed):
+    stored = frame(spark, [(value,) for value in [None, 1, 2, 3, 4, 5]], "x int")
+    condition = covering(frame(spark, [(value,) for value in wanted], "x int"), ["x"], listed)
+    assert {row.x for row in stored.where(condition).collect()} == passed

@@ -52,12 +52,13 @@ def test_a_first_run_builds_the_star_and_a_second_changes_nothing(warehouse, loa
 @pytest.mark.parametrize("fact_mode", [FactMode.OVERWRITE, FactMode.MERGE])
 def test_taking_only_new_batches_gives_the_star_of_one_full_run(warehouse, load_of, fact_mode):
     load_of(*EARLY, fact_mode=fact_mode, only_new=True).run()
-    silver_files = data_files(warehouse.silver.read())
+    silver_files, fact_files = data_files(warehouse.silver.read()), data_files(warehouse.fact.read())
     load_of(*EARLY, *LATE, fact_mode=fact_mode, only_new=True).run()
 
     assert flattened(warehouse) == STAR
     assert bag(warehouse.star().ids(BRANCH)) == Counter([(1, "BR1"), (2, "BR0")])
     assert silver_files.items() < data_files(warehouse.silver.read()).items()
+    assert fact_files.items() < data_files(warehouse.fact.read()).items()
 
 
 def test_a_lookback_reaches_gold_even_if_only_new_batches_were_asked_for(warehouse, load_of):

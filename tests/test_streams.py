@@ -14,7 +14,7 @@ from forecourt.schemas import BRONZE, DEALER, DIMENSIONS
 from forecourt.sources.tables import TableStore
 from forecourt.streaming import ingest, star, totals
 from forecourt.streaming.runner import parquet_stream
-from tests.support import HEADER, arrow_table, bag, csv_line, frame, sale, values
+from tests.support import HEADER, arrow_table, bag, csv_line, data_files, frame, sale, values
 
 
 @pytest.fixture
@@ -75,11 +75,7 @@ def test_silver_takes_up_where_it_left_off(spark, warehouse, stream, arrive):
     assert bag(silver, "model_category", "revenue_per_unit") == {("Van", 1.0): 2, ("Van", 2.0): 2}
 
 
-@pytest.mark.parametrize("listed_date_ids", [1, ingest.LISTED_DATE_IDS])
-def test_earlier_sales_are_recognised_after_a_restart(
-    warehouse, stream, arrive, run_with_a_stop, monkeypatch, listed_date_ids
-):
-    monkeypatch.setattr(ingest, "LISTED_DATE_IDS", listed_date_ids)
+def test_earlier_sales_are_recognised_after_a_restart(warehouse, stream, arrive, run_with_a_stop):
     table = ingest.distinct_sales(warehouse)
     arrive(sale(), sale(), sale(date_id=None), sale(date_id="DT003"))
     ingest.pass_on_distinct_sales(warehouse, stream).awaitTermination()
@@ -118,15 +114,23 @@ def test_a_late_sale_corrects_its_week(warehouse, stream, arrive, run_with_a_sto
     assert bag(table.read()) == Counter(expected)
 
 
-def test_a_late_sale_unites_two_spells(warehouse, stream, arrive, run_with_a_stop):
+def test_a_late_sale_unites_two_spells_across_quarters_and_leaves_old_ones_alone(
+    warehouse, stream, arrive, run_with_a_stop
+):
     table = totals.selling_spells(warehouse)
-    arrive(*[sale(sale_month=month, sale_day=day) for month, day in [(1, 1), (3, 2), (4, 2)]])
+    arrive(sale(sale_year=2021), *[sale(sale_month=month, sale_day=day) for month, day in [(3, 2), (5, 1), (6, 1)]])
     totals.maintain_selling_spells(warehouse, stream).awaitTermination()
-    assert table.read().count() == 3
+    assert table.read().count() == 4
+    before = data_files(table.read())
 
-    arrive(sale(sale_month=1, sale_day=31))
+    arrive(sale(sale_month=4, sale_day=1))
     run_with_a_stop(lambda: totals.maintain_selling_spells(warehouse, stream), table)
+    arrive(sale(sale_month=13))
+    totals.maintain_selling_spells(warehouse, stream).awaitTermination()
+
     assert bag(table.read(), "first_date", "last_date", "row_count") == {
-        (date(2023, 1, 1), date(2023, 3, 2), 3): 1,
-        (date(2023, 4, 2), date(2023, 4, 2), 1): 1,
+        (date(2021, 6, 15), date(2021, 6, 15), 1): 1,
+        (date(2023, 3, 2), date(2023, 5, 1), 3): 1,
+        (date(2023, 6, 1), date(2023, 6, 1), 1): 1,
     }
+    assert len(data_files(table.read()).items() & before.items()) == 1

@@ -7,10 +7,11 @@ from functools import partial
 
 import pytest
 
-from forecourt.operators.merge import upsert
+from forecourt.operators.merge import covering, upsert
 from forecourt.queries.rehearsal import reopened
 from forecourt.schemas import INT, TEXT, schema_of
 from forecourt.sources.tables import Mark
+from forecourt.sources.warehouse import Warehouse
 from tests.support import bag, data_files, failing, frame
 
 SCHEMA = schema_of(name=TEXT, amount=INT, year=INT)
@@ -61,13 +62,14 @@ def test_each_load_of_each_feed_is_appended_once(warehouse, rows):
     assert bag(table.read()) == through_sql(warehouse) == expected
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(warehouse, rows):
-    table = warehouse.table("gold", "things", SCHEMA, ["year"])
+def test_a_merge_rewrites_only_the_folders_with_affected_rows(warehouse, rows):
+    table = warehouse.table("gold", "things", SCHEMA, ["year"], appendable=True)
     table.overwrite(rows(("a", 1, 2022), ("b", 1, 2023), ("c", 1, 2023), ("d", 1, None), ("e", 1, None)))
     before = data_files(table.read())
-    table.merge(rows(("b", 2, 2023), ("d", 2, None), ("f", 2, -1)), partial(upsert, keys=["name"]))
+    incoming = [("b", 2, 2023), ("d", 2, None), ("f", 2, -1), ("g", 2, 2022)]
+    table.merge(rows(*incoming), partial(upsert, keys=["name"]), affected=partial(covering, columns=["name"]))
 
-    expected = [("a", 1, 2022), ("b", 2, 2023), ("c", 1, 2023), ("d", 2, None), ("e", 1, None), ("f", 2, -1)]
+    expected = [("a", 1, 2022), ("c", 1, 2023), ("e", 1, None), *incoming]
     assert bag(table.read()) == through_sql(warehouse) == Counter(expected)
     ((kept, _),) = data_files(table.read()).items() & before.items()
     assert "year=2022" in kept
@@ -75,6 +77,13 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(warehouse, rows):
     assert unused == ["year=2023", "year=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_a_merge_may_empty_a_partition_whatever_its_path_looks_like(spark, rows, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "a b%41+")).table("other", "things", SCHEMA, ["name"], appendable=True)
+    table.overwrite(rows(("50% a/b+c", 1, 2022), ("kept", 1, 2023)))
+    table.merge(rows(("moved", 2, 2022)), partial(upsert, keys=["year"]), affected=partial(covering, columns=["year"]))
+    assert bag(table.read()) == Counter([("moved", 2, 2022), ("kept", 1, 2023)])
+
+
 def test_adopted_data_is_never_written_to(warehouse, rows, tmp_path):
     rows(("a", 1, 2022)).write.parquet(str(tmp_path / "inherited"))
     table = warehouse.table("gold", "things", SCHEMA, ["year"])
