@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv import without_carriage_return
-from forecourt.functions.sales import checksum
-from forecourt.functions.text import ascii_lower, null_if_empty
+from forecourt.functions.text import ascii_lower
 from forecourt.operators.joins import lookup
 from forecourt.runtime.scratch import materialise
 from forecourt.schemas import CSV_HEADER
-from forecourt.sources.csv_files import file_headers
+from forecourt.sources.csv_files import file_fingerprints, file_headers
 
 
 def header_drift(lines: DataFrame) -> DataFrame:
@@ -34,20 +33,9 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
 
 def redelivered_files(lines: DataFrame) -> DataFrame:
-    """Point each file to the first one with the same header and the same data lines, in any order.
-
-    Files are compared by their header, their line count and a checksum, so no file is sorted or
-    gathered. The header line is part of the checksum, which does no harm as headers must be equal anyway.
-    """
-    header = F.min_by("text", "line_no")
-    content = F.struct(header.alias("header"), checksum("text", where=F.isnotnull("text")).alias("checksum"))
-    data_lines = F.count("text") - header.isNotNull().cast("int")
-    files = materialise(
-        lines.withColumn("text", null_if_empty(without_carriage_return(F.col("line_text"))))
-        .groupBy("file_name")
-        .agg(data_lines.alias("data_lines"), content.alias("content"))
-    )
-    originals = files.groupBy("data_lines", "content").agg(F.min("file_name").alias("first_file"))
-    return lookup(files, originals, ["data_lines", "content"]).select(
+    """Point each file to the first one with the same header and the same data lines, in any order."""
+    files = materialise(file_fingerprints(lines))
+    originals = files.groupBy("fingerprint").agg(F.min("file_name").alias("first_file"))
+    return lookup(files, originals, "fingerprint").select(
         "file_name", "data_lines", "first_file", (F.col("first_file") != F.col("file_name")).alias("is_repeat")
     )

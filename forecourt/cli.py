@@ -9,21 +9,32 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from forecourt.audits.warehouse import findings
 from forecourt.plans.bronze import backfill, compact_bronze
 from forecourt.plans.dimensions import RunMode
 from forecourt.plans.fact import FactMode, MergeConflict
-from forecourt.plans.landing import land_files
+from forecourt.plans.landing import land_files, land_new_files
 from forecourt.plans.star import FACT_MODES, StarLoad
 from forecourt.queries.registry import QUERIES
+from forecourt.runtime.scratch import materialise
 from forecourt.runtime.session import build_session
-from forecourt.schemas import SALES
+from forecourt.schemas import BRONZE, SALES
 from forecourt.sources.database import SalesDatabase
 from forecourt.sources.sales import FrameSource, SalesSource
 from forecourt.sources.warehouse import SOURCE_TABLE, Warehouse
-from forecourt.streaming.ingest import land_arriving_files
+from forecourt.streaming import ingest, star, totals
+from forecourt.streaming.runner import parquet_stream
 
 REFUSED = 3
-"""The exit status of a job that ran but turned data away: a failed file or an ambiguous merge."""
+"""The exit status of a job that ran but turned data away or found it faulty."""
+
+STREAMS = {
+    "silver": ingest.enrich_arriving_batches,
+    "distinct-sales": ingest.pass_on_distinct_sales,
+    "star": star.maintain_star,
+    "category-weeks": totals.maintain_category_weeks,
+    "selling-spells": totals.maintain_selling_spells,
+}
 
 Command = Callable[[Namespace], int | None]
 
@@ -38,9 +49,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _land(options: Namespace) -> int | None:
     """Append the good lines of CSV files to the source table and quarantine the bad ones."""
+    if options.skip_redelivered and options.jdbc_url:
+        raise SystemExit("--skip-redelivered needs a source table in the warehouse.")
     warehouse = _warehouse(options)
     target = _database(warehouse, options) if options.jdbc_url else warehouse.source_table(options.table)
-    faulty = land_files(warehouse, options.path, target, options.all_or_nothing).where("NOT is_clean")
+    land = land_new_files if options.skip_redelivered else land_files
+    faulty = land(warehouse, options.path, target, options.all_or_nothing).where("NOT is_clean")
     if faulty.isEmpty():
         return None
     print("Files with a bad header or bad lines:")
@@ -52,11 +66,21 @@ def _watch(options: Namespace) -> None:
     """Land each CSV file of a folder exactly once, across runs."""
     warehouse = _warehouse(options)
     target = warehouse.source_table(options.table)
-    land_arriving_files(warehouse, options.inbox, target, options.files_per_batch, options.every).awaitTermination()
+    stream = ingest.land_arriving_files(warehouse, options.inbox, target, options.files_per_batch, options.every)
+    stream.awaitTermination()
+
+
+def _stream(options: Namespace) -> None:
+    """Keep tables current from Parquet files of sales as they arrive, counting each file once."""
+    warehouse = _warehouse(options)
+    arriving = parquet_stream(warehouse.spark, options.inbox, BRONZE, options.files_per_batch)
+    STREAMS[options.job](warehouse, arriving, options.every).awaitTermination()
 
 
 def _load(options: Namespace) -> int | None:
     """Take the source's new sales through bronze and silver to the star. Safe to repeat after a stop."""
+    if options.watermark_table and not options.jdbc_url:
+        raise SystemExit("--watermark-table needs --jdbc-url.")
     warehouse = _warehouse(options)
     load = StarLoad(
         warehouse,
@@ -73,9 +97,24 @@ def _load(options: Namespace) -> int | None:
         print(refusal, file=sys.stderr)
         refusal.conflicts.show(truncate=False)
         return REFUSED
+    if options.watermark_table:
+        _database(warehouse, options).record_watermark(options.watermark_table, warehouse.watermark())
     return None
 
 
+def _check(options: Namespace) -> int | None:
+    """Compare the source, bronze and the star, and show the first rows of every kind of fault."""
+    warehouse, status = _warehouse(options), None
+    for title, rows in findings(warehouse, _source(warehouse, options)).items():
+        faults = materialise(rows)
+        count = faults.count()
+        print(f"{title}: {count}")
+        if count:
+            faults.orderBy(faults.columns[0]).show(truncate=False)
+            status = REFUSED
+    return status
+
+
 def _backfill(options: Namespace) -> None:
     """Copy a long history to bronze a window at a time. The next load builds the star from it."""
     warehouse = _warehouse(options)
@@ -151,13 +190,16 @@ def _parser() -> ArgumentParser:
     land = add("land", _land)
     land.add_argument("path", help="a CSV file or a folder of them")
     land.add_argument("--all-or-nothing", action="store_true", help="let one bad line fail its whole file")
+    land.add_argument("--skip-redelivered", action="store_true", help="skip content that such a call landed before")
     _add_source_options(land, parquet=False)
 
     watch = add("watch", _watch)
-    watch.add_argument("inbox", help="the folder that files are moved into")
     watch.add_argument("--table", default=SOURCE_TABLE, help="the source table (default: %(default)s)")
-    watch.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
-    watch.add_argument("--files-per-batch", type=_positive)
+    _add_stream_options(watch)
+
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=STREAMS)
+    _add_stream_options(stream)
 
     load = add("load", _load)
     load.add_argument("--mode", choices=[mode.value for mode in RunMode], default=RunMode.INCREMENTAL.value)
@@ -165,12 +207,14 @@ def _parser() -> ArgumentParser:
     load.add_argument("--lookback", type=_positive, default=0, help="copy this many loaded date ids again")
     load.add_argument("--only-new", action="store_true", help="take only the new batch through silver and gold")
     load.add_argument("--force", action="store_true", help="rebuild silver and gold even if they are up to date")
+    load.add_argument("--watermark-table", help="a table of the database in which to record the watermark as well")
     _add_source_options(load)
 
     history = add("backfill", _backfill)
     history.add_argument("--windows", type=_positive, required=True, help="the number of batches")
     _add_source_options(history)
 
+    _add_source_options(add("check", _check))
     add("compact", _compact)
     add("status", _status)
 
@@ -182,6 +226,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("inbox", help="the folder that whole files are moved into")
+    parser.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    parser.add_argument("--files-per-batch", type=_positive)
+
+
 def _add_source_options(parser: ArgumentParser, parquet: bool = True) -> None:
     source = parser.add_argument_group("source table", "It lies in the warehouse unless another place is named.")
     source.add_argument("--table", default=SOURCE_TABLE, help="its name (default: %(default)s)")

@@ -50,6 +50,7 @@ class Baskets:
         return cls(pairs, support, item_count, max(_parts(pair_count, shard_rows), busy_tasks), block_cells)
 
     def basket_count(self) -> int:
+        """The number of baskets."""
         return self.pairs.select("basket").distinct().count()
 
     def together(self, at_least: int = 1) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from forecourt.functions.csv import split_fields, strict_integer, without_carria
 from forecourt.functions.text import null_if_empty
 from forecourt.operators.joins import lookup, sized
 from forecourt.runtime import files
-from forecourt.schemas import CSV_MAPPING, SALES, SALES_COLUMNS, TEXT
-from forecourt.sources.csv_files import open_csv_files
+from forecourt.runtime.scratch import materialise
+from forecourt.schemas import CSV_MAPPING, DELIVERIES, SALES, SALES_COLUMNS, TEXT
+from forecourt.sources.csv_files import file_fingerprints, open_csv_files
 from forecourt.sources.database import SalesDatabase
-from forecourt.sources.tables import Mark, Table, new_write_folder
+from forecourt.sources.tables import Mark, Table, Version, new_write_folder
 from forecourt.sources.warehouse import Warehouse
 
 HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
@@ -75,11 +78,13 @@ def land_lines(
     target: Table | SalesDatabase,
     all_or_nothing: bool = False,
     mark: Mark | None = None,
+    together_with: Sequence[Version] = (),
 ) -> DataFrame:
     """Append the good ``lines`` to ``target`` and quarantine the bad ones. Returns :func:`file_verdicts`.
 
     Each line is parsed once and written once, to a folder for its outcome. These folders then join the
-    target and the quarantine in one step. With ``all_or_nothing``, a file that is not clean adds no row.
+    target and the quarantine in one step, which also publishes ``together_with``. With ``all_or_nothing``,
+    a file that is not clean adds no row.
     """
     spark, folder = warehouse.spark, new_write_folder(f"{warehouse.root}/landing/checked_lines")
     checked = check_lines(lines)
@@ -93,10 +98,10 @@ def land_lines(
     quarantine = warehouse.quarantine.extended_by(files.matching(spark, f"{folder}/outcome={REJECTED}"), mark)
     if isinstance(target, SalesDatabase):
         target.append(sales)
-        warehouse.store.publish(quarantine)
+        warehouse.store.publish(quarantine, *together_with)
     else:
         landed = target.write(sales) if all_or_nothing else files.matching(spark, f"{folder}/outcome={ACCEPTED}")
-        warehouse.store.publish(target.extended_by(landed, mark), quarantine)
+        warehouse.store.publish(target.extended_by(landed, mark), quarantine, *together_with)
     return verdicts
 
 
@@ -105,7 +110,24 @@ def land_files(
 ) -> DataFrame:
     """:func:`land_lines` for the file at ``path``, or for all deliveries below that folder.
 
-    Every call appends; :func:`forecourt.streaming.ingest.land_arriving_files` lands each file only once.
+    Every call appends, whatever was landed before; :func:`land_new_files` does not.
     """
     with open_csv_files(warehouse.spark, path) as lines:
         return land_lines(warehouse, lines, target, all_or_nothing)
+
+
+def land_new_files(warehouse: Warehouse, path: str, target: Table, all_or_nothing: bool = False) -> DataFrame:
+    """:func:`land_files`, without the files that are delivered again, under whatever name.
+
+    The fingerprints of the landed files are stored together with their rows, so a call can be repeated.
+    Of several new files with the same content, the first by name is landed.
+    """
+    deliveries = warehouse.table("landing", f"{target.name}_deliveries", DELIVERIES, appendable=True)
+    with open_csv_files(warehouse.spark, path) as lines:
+        # Into how many parts a delivery is cut, each with a header, is no part of its content.
+        content = lines.where(~F.col("is_header") | (F.col("line_no") == 1))
+        originals = file_fingerprints(content).groupBy("fingerprint").agg(F.min("file_name").alias("file_name"))
+        new = materialise(originals.join(deliveries.read(), "fingerprint", "left_anti"))
+        new_lines = lookup(lines, new.select("file_name"), "file_name", how="left_semi")
+        recorded = deliveries.extended_by(deliveries.write(new))
+        return land_lines(warehouse, new_lines, target, all_or_nothing, together_with=[recorded])

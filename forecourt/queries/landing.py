@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.audits.deliveries import header_drift, redelivered_files
 from forecourt.functions.sales import row_count, sums
-from forecourt.plans.landing import land_files, land_lines
+from forecourt.plans.landing import land_files, land_lines, land_new_files
 from forecourt.queries.rehearsal import csv_inbox, empty_warehouse
 from forecourt.schemas import SALES_COLUMNS
 from forecourt.sources.csv_files import from_line_table
@@ -33,6 +33,14 @@ def land_csv_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.withColumn("status", status).drop("is_clean").join(landed, "file_name", "left").fillna(0)
 
 
+def land_csv_skip_redelivered(spark: SparkSession, folder: str) -> DataFrame:
+    """An empty source table after all deliveries were landed in it, except those that repeat another."""
+    warehouse = empty_warehouse(spark)
+    source = warehouse.source_table()
+    land_new_files(warehouse, csv_inbox(Snapshot(spark, folder).csv_lines()), source)
+    return source.read()
+
+
 def land_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine: every line that cannot be landed, with its place and the reason."""
     warehouse = empty_warehouse(spark)

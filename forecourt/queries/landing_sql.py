@@ -79,3 +79,6 @@ CSV_REDELIVERED_FILES = f"""
     SELECT file_name, len(content) AS data_lines, min(file_name) OVER (PARTITION BY header, content) AS first_file,
            first_file <> file_name AS is_repeat
     FROM files"""
+
+LAND_CSV_SKIP_REDELIVERED = f"""
+    SELECT * FROM {ACCEPTED_LINES} WHERE file_name IN (SELECT first_file FROM ({CSV_REDELIVERED_FILES}))"""

@@ -23,6 +23,8 @@ MICRO_BATCHES = 3
 LINES_PER_PART = 50_000
 WATERMARK_TABLE = "load_watermark"
 
+# More connections only wait for each other inside an embedded database.
+_DATABASE_CONNECTIONS = 2
 # Text is CLOB, which has no length limit, except where the database has to compare it.
 _DATABASE_TABLES = [
     f"""CREATE TABLE {Snapshot.SALES_TABLE} (
@@ -117,7 +119,7 @@ def embedded_database(sales: DataFrame, watermarks: DataFrame) -> Iterator[Sales
         for statement in _DATABASE_TABLES:
             connection.createStatement().execute(statement)
     try:
-        database = SalesDatabase(spark, url, Snapshot.SALES_TABLE)
+        database = SalesDatabase(spark, url, Snapshot.SALES_TABLE, readers=_DATABASE_CONNECTIONS)
         database.append(sales.where(F.isnotnull("date_id")))
         # Spark sends a null string to Derby as a CLOB, which a VARCHAR refuses; an omitted column is null too.
         sales.where(F.isnull("date_id")).drop("date_id").write.jdbc(url, database.table, mode="append")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.audits.profile import profile_columns
 from forecourt.functions.sales import row_count, sum_or_zero, sums

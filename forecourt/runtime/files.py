@@ -19,6 +19,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     storage, target = _resolve(spark, path)
     return storage.exists(target)
 
@@ -68,7 +69,9 @@ class OwnFolder:
         self._storage.mkdirs(self._target)
 
     def remove(self) -> None:
+        """Delete the folder and what was written to it."""
         self._storage.delete(self._target, True)
 
     def remove_on_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
         self._storage.deleteOnExit(self._target)

@@ -27,6 +27,7 @@ class Dimension:
 
     @property
     def table(self) -> str:
+        """The name of the gold table."""
         return f"dim_{self.name}"
 
     @property
@@ -46,6 +47,7 @@ class Dimension:
 
     @property
     def schema(self) -> StructType:
+        """The columns of the gold table."""
         return schema_of(**{self.key: LONG}, **dict.fromkeys([*self.base_columns, *self.derived], TEXT))
 
 
@@ -92,6 +94,7 @@ CSV_HEADER = [*CSV_MAPPING, "Product_Name"]
 
 CSV_LINES = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT)
 CSV_QUARANTINE = schema_of(file_name=TEXT, line_no=LONG, reason=TEXT, bad_field=TEXT, line_text=TEXT)
+DELIVERIES = schema_of(file_name=TEXT, fingerprint=TEXT)
 LANDED = schema_of(schema_of(file_name=TEXT), SALES)
 WATERMARK = schema_of(last_load=TEXT)
 BRONZE = schema_of(SALES, batch_name=TEXT)

@@ -32,6 +32,7 @@ class Batch(NamedTuple):
 
     @classmethod
     def from_record(cls, record: dict) -> Batch:
+        """A batch from the manifest, where JSON has turned its starts into lists."""
         return cls(**{name: Start(*value) if isinstance(value, list) else value for name, value in record.items()})
 
     def before(self, start: Start) -> Batch | None:

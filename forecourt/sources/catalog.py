@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +30,7 @@ class ExternalTable:
     folders: Sequence[str]
 
     def sql_name(self, suffix: str = "") -> str:
+        """The quoted, qualified name."""
         return f"{identifier(self.schema)}.{identifier(self.name + suffix)}"
 
     @property
@@ -59,6 +60,22 @@ def register(spark: SparkSession, tables: Sequence[ExternalTable]) -> None:
         spark.sql(f"ALTER TABLE {table.sql_name('__next')} RENAME TO {table.sql_name()}")
 
 
+def alter(spark: SparkSession, old: ExternalTable, new: ExternalTable) -> bool:
+    """Turn the entry for ``old`` into one for ``new`` if a single statement can, and say whether it could.
+
+    That is so for another location and for further partitions. The table stays readable and keeps its grants.
+    """
+    only_adds = not new.partition_by or set(old.folders) <= set(new.folders)
+    if replace(old, folders=new.folders) != new or not only_adds or not _is_current(spark, old):
+        return False
+    if new.partition_by:
+        _add_partitions(spark, new.sql_name(), set(new.folders) - set(old.folders), len(new.partition_by))
+    else:
+        spark.sql(f"ALTER TABLE {new.sql_name()} SET LOCATION {_literal(new.folders[0])}")
+    spark.sql(f"ALTER TABLE {new.sql_name()} SET TBLPROPERTIES ('comment' = {_literal(new.comment)})")
+    return True
+
+
 def _is_current(spark: SparkSession, table: ExternalTable) -> bool:
     name = table.sql_name()
     return spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == table.comment
@@ -80,9 +97,13 @@ def _create(spark: SparkSession, table: ExternalTable, name: str) -> None:
         spark.sql(f"{create} LOCATION {_literal(table.folders[0])}")
         return
     spark.sql(f"{create} PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {_literal(table.root)}")
-    if table.folders:
-        partitions = " ".join(_partition_clause(folder, len(table.partition_by)) for folder in table.folders)
-        spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+    _add_partitions(spark, name, table.folders, len(table.partition_by))
+
+
+def _add_partitions(spark: SparkSession, name: str, folders: Collection[str], depth: int) -> None:
+    if folders:
+        partitions = " ".join(_partition_clause(folder, depth) for folder in folders)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
 
 def _partition_clause(folder: str, depth: int) -> str:

@@ -3,7 +3,7 @@
 A delivery is a file, or a folder called ``file_name=NAME`` whose part files each begin with a header,
 which is how a distributed exporter writes a large one. Large files are read in parallel splits.
 
-The functions here return ``file_name``, ``line_no``, ``line_text``, ``is_header`` and ``layout``
+Numbered lines have ``file_name``, ``line_no``, ``line_text``, ``is_header`` and ``layout``
 (see :func:`~forecourt.functions.csv.header_layout`).
 """
 
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from forecourt.functions.csv import header_layout
-from forecourt.functions.sales import row_count
+from forecourt.functions.csv import header_layout, without_carriage_return
+from forecourt.functions.sales import checksum, row_count
+from forecourt.functions.text import null_if_empty
 from forecourt.operators.joins import lookup, sized
 from forecourt.runtime import files
 from forecourt.runtime.session import session_settings
@@ -88,6 +89,19 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """``file_name``, its number of ``data_lines`` and a ``fingerprint`` of its content.
+
+    Files with the same header and the same non-empty lines, equally often and in any order, have the same
+    fingerprint. It is built from a checksum, so no file is sorted or gathered.
+    """
+    header = F.min_by("text", "line_no")
+    data_lines = (F.count("text") - header.isNotNull().cast("int")).alias("data_lines")
+    content = F.struct(header.alias("header"), data_lines, checksum("text", where=F.isnotnull("text")).alias("sum"))
+    texts = lines.withColumn("text", null_if_empty(without_carriage_return(F.col("line_text"))))
+    return texts.groupBy("file_name").agg(data_lines, F.sha2(F.to_json(content), 256).alias("fingerprint"))
+
+
 def from_line_table(lines: DataFrame) -> DataFrame:
     """Attach headers to deliveries that are archived as rows of ``file_name``, ``line_no`` and ``line_text``."""
     headers = file_headers(lines).select("file_name", "header_no", header_layout(F.col("header")).alias("layout"))

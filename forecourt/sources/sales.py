@@ -52,8 +52,10 @@ class FrameSource:
         self._sales = sales.select(SALES_COLUMNS)
 
     def greatest_date_id(self, start: Start) -> str | None:
+        """The greatest date id from ``start`` on. The filter spares the files of older sales."""
         return self.rows(start).agg(F.max("date_id")).first()[0]
 
     def rows(self, start: Start, last: str | None = None) -> DataFrame:
+        """The sales from ``start`` up to ``last``."""
         rows = self._sales.where(start.reached())
         return rows if last is None else rows.where(F.col("date_id") <= last)

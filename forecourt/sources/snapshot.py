@@ -26,9 +26,11 @@ class Snapshot:
 
     @staticmethod
     def dimension_table(dimension: Dimension) -> str:
+        """The name under which a dimension is exported."""
         return f"prior_{dimension.table}"
 
     def path(self, table: str) -> str:
+        """The file or folder of a table."""
         return f"{self.folder}/{table}.parquet"
 
     def sales(self) -> DataFrame:
@@ -40,6 +42,7 @@ class Snapshot:
         return self._read("csv_lines", CSV_LINES)
 
     def watermark_table(self) -> DataFrame:
+        """The control table, whose greatest ``last_load`` is the watermark."""
         return self._read("load_watermark", WATERMARK)
 
     def watermark(self) -> str | None:
@@ -48,6 +51,7 @@ class Snapshot:
         return greatest.last_load if greatest else None
 
     def bronze(self) -> DataFrame:
+        """All bronze batches, those of unfinished loads included."""
         return self._read(self.BRONZE_TABLE, BRONZE)
 
     def dimension(self, dimension: Dimension) -> DataFrame:

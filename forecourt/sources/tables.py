@@ -69,16 +69,22 @@ class TableStore:
         self._manifest = manifest
 
     def current(self, layer: str, name: str) -> Version | None:
+        """What is stored about one table; None if it does not exist."""
         record = self._manifest.read().get(f"{self._PREFIX}{layer}/{name}")
         return Version(**record) if record else None
 
     def all_current(self) -> list[Version]:
+        """What is stored about every table."""
         return [Version(**record) for key, record in self._manifest.read().items() if key.startswith(self._PREFIX)]
 
     def publish(self, *versions: Version) -> None:
         """Make the given versions current, all in the same instant."""
+        listed = [each for each in versions if each.layer in self.sql_schemas]
+        # Entries are altered one at a time, so tables that change together are registered anew instead.
+        old = self.current(listed[0].layer, listed[0].name) if len(listed) == 1 else None
         self._manifest.update({f"{self._PREFIX}{each.layer}/{each.name}": asdict(each) for each in versions})
-        self.register(versions)
+        if old is None or not catalog.alter(self.spark, self._external(old), self._external(listed[0])):
+            self.register(listed)
 
     def register(self, versions: Sequence[Version]) -> None:
         """Bring the catalog in line with the given versions."""
@@ -113,6 +119,7 @@ class Table:
         return self.store.current(self.layer, self.name)
 
     def exists(self) -> bool:
+        """Whether the table was ever written, with or without rows."""
         return self.current() is not None
 
     def last_load(self, feed: str) -> int:

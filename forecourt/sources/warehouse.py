@@ -51,6 +51,7 @@ class Warehouse:
     def table(
         self, layer: str, name: str, schema: StructType, partition_by: Sequence[str] = (), appendable: bool = False
     ) -> Table:
+        """A handle on any table of the warehouse, whether or not it exists yet."""
         return Table(self.store, layer, name, schema, partition_by, appendable)
 
     def source_table(self, name: str = SOURCE_TABLE) -> Table:
@@ -58,6 +59,7 @@ class Warehouse:
         return self.table("source", name, LANDED, appendable=True)
 
     def dimension(self, dimension: Dimension) -> Table:
+        """The gold table of one dimension."""
         return self.table("gold", dimension.table, dimension.schema)
 
     def dimensions(self) -> dict[Dimension, DataFrame]:
@@ -65,6 +67,7 @@ class Warehouse:
         return {dimension: self.dimension(dimension).read() for dimension in DIMENSIONS}
 
     def star(self) -> Star:
+        """The current fact with its dimensions."""
         return Star(self.fact.read().select(FACT.fieldNames()), self.dimensions())
 
     def save(self, layer: str, name: str, rows: DataFrame) -> DataFrame:

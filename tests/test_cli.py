@@ -19,7 +19,7 @@ def run(warehouse):
     return run_command
 
 
-def test_files_are_landed_and_loaded(warehouse, run, tmp_path, capsys):
+def test_files_are_landed_loaded_and_checked(warehouse, run, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "sales.csv").write_text("\n".join([HEADER, csv_line(revenue=1), csv_line(revenue=2), "?"]))
     assert run("land", tmp_path / "inbox", "--all-or-nothing") == REFUSED
@@ -28,8 +28,13 @@ def test_files_are_landed_and_loaded(warehouse, run, tmp_path, capsys):
     assert run("load", "--fact", "strict_merge") == REFUSED
     assert run("load", "--fact", "merge") == 0
     assert values(warehouse.fact.read(), "revenue") == [3]
+    assert run("check") == 0
+
+    (tmp_path / "late.csv").write_text("\n".join([HEADER, csv_line()]))
+    assert run("land", tmp_path / "late.csv", "--skip-redelivered") == 0
+    assert run("check") == REFUSED
+    assert "changed in the source after loading: 1" in capsys.readouterr().out
 
-    capsys.readouterr()
     assert run("status") == 0
     status = json.loads(capsys.readouterr().out)
     assert status["watermark"] == "DT001"
@@ -44,6 +49,12 @@ def test_a_parquet_source_is_backfilled_and_compacted(spark, warehouse, run, tmp
     assert len(warehouse.bronze.batches()) == 1
 
 
+def test_a_stream_works_off_what_has_arrived(spark, warehouse, run, tmp_path):
+    sales_frame(spark, sale(), sale(revenue=1)).write.parquet(str(tmp_path / "inbox"))
+    assert run("stream", "category-weeks", tmp_path / "inbox") == 0
+    assert values(spark.table(warehouse.sql_name("gold", "category_weeks")), "revenue") == [1001]
+
+
 def test_a_load_from_a_table_that_was_never_landed_is_refused(run):
     with pytest.raises(SystemExit, match="misspelt"):
         run("load", "--table", "misspelt")

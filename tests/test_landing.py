@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from forecourt.plans.landing import land_files
+from forecourt.plans.landing import land_files, land_new_files
 from forecourt.runtime.session import session_settings
 from forecourt.sources.csv_files import open_csv_files
 from tests.support import HEADER, bag, csv_line, sale, values
@@ -49,6 +49,21 @@ def test_a_strict_landing_takes_nothing_from_a_file_with_a_bad_line(warehouse, i
     assert bag(warehouse.quarantine.read(), "file_name", "line_no") == Counter([("faulty.csv", 3)])
 
 
+def test_content_that_was_landed_before_is_skipped_under_any_name(warehouse, inbox):
+    first, second, source = csv_line(revenue=1), csv_line(revenue=2), warehouse.source_table()
+    deliver(inbox / "b.csv", HEADER, first, second)
+    deliver(inbox / "c.csv", HEADER, second, "", first)
+    land_new_files(warehouse, str(inbox), source)
+    assert values(source.read(), "file_name") == ["b.csv", "b.csv"]
+
+    (inbox / "file_name=a.csv").mkdir()
+    deliver(inbox / "file_name=a.csv" / "part-0", HEADER, first)
+    deliver(inbox / "file_name=a.csv" / "part-1", HEADER, second)
+    deliver(inbox / "cut.csv", HEADER, first)
+    land_new_files(warehouse, str(inbox), source)
+    assert values(source.read(), "file_name") == ["b.csv", "b.csv", "cut.csv"]
+
+
 def test_single_files_append_even_if_compressed_or_opened_by_a_byte_order_mark(warehouse, inbox):
     deliver(inbox / "marked.csv", "\ufeff" + HEADER, csv_line())
     (inbox / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line()}\n".encode()))

@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from forecourt.plans.dimensions import RunMode
 from forecourt.plans.fact import FactMode
@@ -81,6 +82,17 @@ def test_a_stopped_run_is_finished_without_redoing_a_stage(warehouse, load_of):
     assert all(version in warehouse.store.all_current() for version in finished)
 
 
+def test_tasks_that_die_halfway_and_are_tried_again_double_no_row(spark, warehouse):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned loss")
+
+    sales = sales_frame(spark, *EARLY, *LATE)
+    StarLoad(warehouse, FrameSource(sales.mapInArrow(lost_on_first_attempt, sales.schema))).run()
+    assert flattened(warehouse) == STAR
+
+
 def test_an_ordinary_run_finishes_a_forced_one_that_stopped_after_new_keys_were_assigned(warehouse, load_of):
     load = load_of(*EARLY, *LATE)
     load.run()

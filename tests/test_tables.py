@@ -97,6 +97,19 @@ def test_adopted_data_is_never_written_to(warehouse, rows, tmp_path):
     assert warehouse.unused_folders() == []
 
 
+@pytest.mark.parametrize("appendable", [False, True])
+def test_a_catalog_entry_is_altered_in_place_and_keeps_what_others_set(spark, warehouse, rows, appendable):
+    table, name = warehouse.table("gold", "things", SCHEMA, appendable=appendable), warehouse.sql_name("gold", "things")
+    table.overwrite(rows(("a", 1, 2023)))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (team = 'sales')")
+    assert through_sql(warehouse) == Counter([("a", 1, 2023)])
+
+    (table.append if appendable else table.overwrite)(rows(("b", 2, 2024)))
+    assert ("b", 2, 2024) in through_sql(warehouse) == bag(table.read())
+    reopened(warehouse).set_up()
+    assert ("team", "sales") in bag(spark.sql(f"SHOW TBLPROPERTIES {name}"))
+
+
 def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, warehouse, rows):
     warehouse.table("gold", "things", SCHEMA).overwrite(rows(("a", 1, 2023)))
     spark.sql(f"DROP TABLE {warehouse.sql_name('gold', 'things')}")
