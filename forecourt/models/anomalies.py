@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import sale_date, week_start
 from forecourt.functions.sales import has_price, model_category, revenue_per_unit, row_count, sum_or_zero, sums
 from forecourt.operators.joins import lookup, sized
-from forecourt.operators.merge import stack
 from forecourt.operators.ranking import running_totals
 from forecourt.runtime.scratch import materialise
 
@@ -119,6 +118,22 @@ def _with_mix_scores(cells: DataFrame, total_sales: int) -> DataFrame:
     )
 
 
+def _with_silent_weeks(weeks: DataFrame) -> DataFrame:
+    """Follow each week after which a dealer sold nothing by a week of zeros."""
+    next_start = F.lead("week_start").over(Window.partitionBy("dealer_id").orderBy("week_start"))
+    is_own = F.col("days_on") == 0
+    return (
+        weeks.withColumn("sells_on", F.datediff(next_start, "week_start") == 7)
+        .withColumn("days_on", F.explode(F.when(F.col("sells_on"), F.lit([0])).otherwise(F.lit([0, 7]))))
+        .select(
+            "dealer_id",
+            F.date_add("week_start", "days_on").alias("week_start"),
+            F.when(is_own, F.col("unusual_category")).alias("unusual_category"),
+            *[F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in ["sales", "mix_score", *_PRICE_SUMS]],
+        )
+    )
+
+
 def _with_volume_scores(weeks: DataFrame) -> DataFrame:
     """Add the silent weeks, and expect of each week the dealer's usual share of that week's market.
 
@@ -127,15 +142,12 @@ def _with_volume_scores(weeks: DataFrame) -> DataFrame:
     """
     market = weeks.groupBy("week_start").agg(F.sum("sales").alias("market"))
     market = running_totals(market, ["week_start"], {"market_so_far": F.col("market")})
-    following = weeks.select("dealer_id", F.date_add("week_start", 7).alias("week_start"))
-    all_weeks = stack([weeks, following.join(weeks, _WEEK, "left_anti")]).fillna(0)
-
     market_before = F.col("market_so_far") - F.col("market")
     market_elsewhere = _of_dealer(F.max("market_so_far")) - _of_dealer(F.min(market_before)) - F.col("market")
     # One made-up sale in one more week keeps the expectation positive for a dealer without history.
     expected = F.col("market") * (_in_other_weeks("sales") + 1) / (market_elsewhere + F.col("market"))
     return (
-        lookup(all_weeks, market, "week_start", how="inner")
+        lookup(_with_silent_weeks(weeks), market, "week_start", how="inner")
         .withColumn("expected_rows", expected)
         .withColumn("volume_score", _count_score(F.col("sales"), F.col("expected_rows")))
     )

@@ -28,7 +28,8 @@ def fit_effects(prices: DataFrame, passes: int, shrinkage: float = 0.0) -> tuple
     that with a small catalogue a pass shuffles only one row per model and task.
     """
     cells = materialise(prices.groupBy("dealer_id", "model_id").agg(row_count(), F.sum("log_price").alias("total")))
-    cells = cells.repartition("dealer_id").sortWithinPartitions("dealer_id").persist()
+    # Spark does not fit cached partitions to the data, so they are as many as it chose to write.
+    cells = cells.repartition(len(cells.inputFiles()), "dealer_id").sortWithinPartitions("dealer_id").persist()
     dealer = Window.partitionBy("dealer_id")
     rows = F.sum("row_count")
 

@@ -21,8 +21,9 @@ def one_edit_pairs(texts: DataFrame, column: str, chunk: int = CHUNK) -> DataFra
 
     Every column appears twice, with the suffixes ``_a`` for the smaller text and ``_b`` for the greater.
     """
-    # The rebalance spreads the texts over tasks before each is expanded into its many patterns.
-    numbered = materialise(texts.hint("rebalance", column).withColumn("text_no", F.monotonically_increasing_id()))
+    # The texts are spread over all cores before each is expanded into its many patterns.
+    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, F.xxhash64(column))
+    numbered = materialise(spread.withColumn("text_no", F.monotonically_increasing_id()))
     patterns = _patterns(numbered, F.col(column), chunk)
     matches = (
         patterns.toDF("text_no_a", "pattern")

@@ -110,7 +110,8 @@ def store_members(
         rows = with_current_names(stored, members, dimension).unionByName(added)
         is_unchanged = knows_keys and greatest == after and not dimension.label
 
-    version = table.unchanged(mark) if is_unchanged else table.stage(with_derived(rows, *dimension.derived), mark)
+    rows = with_derived(rows, *dimension.derived)
+    version = table.made_of(current.folders, mark) if is_unchanged else table.stage(rows, mark)
     warehouse.store.publish(replace(version, greatest_key=greatest))
 
 

@@ -8,12 +8,15 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forecourt.functions.dates import sale_date
 from forecourt.functions.sales import row_count
+from forecourt.functions.text import null_if_empty
 from forecourt.operators.merge import stack
-from forecourt.runtime.session import concurrently
-from forecourt.schemas import IDS, MEASURES
+from forecourt.runtime import files
+from forecourt.schemas import IDS, MEASURES, SALES, TEXT, schema_of
+from forecourt.sources.tables import Table, new_write_folder
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -29,23 +32,34 @@ def quality_rules() -> dict[str, Column]:
     }
 
 
+def passed_sales(warehouse: Warehouse) -> Table:
+    """The sales that met every rule when the gate last ran."""
+    return warehouse.table("quality", "passed_sales", SALES)
+
+
+def failed_sales(warehouse: Warehouse) -> Table:
+    """All other sales, with their ``failed_rules``."""
+    return warehouse.table("quality", "failed_sales", schema_of(SALES, failed_rules=ArrayType(TEXT)))
+
+
 def apply_quality_gate(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Write ``passed_sales``, and ``failed_sales`` with their ``failed_rules``, to the quality layer.
+    """Split ``sales`` into :func:`passed_sales` and :func:`failed_sales`, in one scan and without a shuffle.
 
     Returns how many of the written rows fail and pass each rule, and ``any`` rule.
     """
     rules = quality_rules()
-    fails = F.coalesce(reduce(or_, rules.values()), F.lit(False))
-    failed_rules = F.array_compact(F.array(*[F.when(failure, name) for name, failure in rules.items()]))
-    written = concurrently(
-        warehouse.spark,
-        lambda: warehouse.save("quality", "passed_sales", sales.where(~fails)),
-        lambda: warehouse.save("quality", "failed_sales", sales.where(fails).withColumn("failed_rules", failed_rules)),
-    )
+    names = F.concat_ws(",", *[F.when(failure, name) for name, failure in rules.items()])
+    judged = sales.withColumn("failed_rules", F.split(null_if_empty(names), ","))
+    folder = new_write_folder(f"{warehouse.root}/quality/judged_sales")
+    judged.withColumn("passed", F.isnull("failed_rules")).write.partitionBy("passed").parquet(folder)
+
+    sides = {f"{folder}/passed=true": passed_sales(warehouse), f"{folder}/passed=false": failed_sales(warehouse)}
+    warehouse.store.publish(*[table.made_of(files.matching(warehouse.spark, path)) for path, table in sides.items()])
+
     failures = {name: F.count_if(F.array_contains("failed_rules", name)) for name in rules}
     failures["any"] = F.count("failed_rules")
     return (
-        stack(written)
+        stack(table.read() for table in sides.values())
         .agg(row_count(), *[count.alias(name) for name, count in failures.items()])
         .unpivot("row_count", list(failures), "rule_name", "failed_rows")
         .select("rule_name", "failed_rows", (F.col("row_count") - F.col("failed_rows")).alias("passed_rows"))

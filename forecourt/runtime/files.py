@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(target).toString()
 
 
+def without_scheme(path: str) -> PurePosixPath:
+    """A qualified path in a form that can be compared, however many slashes follow its scheme."""
+    return PurePosixPath(path.split(":", 1)[1].lstrip("/"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     storage, target = _resolve(spark, path)

@@ -113,7 +113,7 @@ def from_line_table(lines: DataFrame) -> DataFrame:
 def _delivery_name(uri: Column, root: str) -> Column:
     """The NAME of a ``file_name=NAME`` folder, else the path below ``root``, else the file's own name."""
     path = _percent_decoded(uri)
-    folder = "/" + root.split(":", 1)[1].strip("/") + "/"
+    folder = f"/{files.without_scheme(root)}/"
     position = F.instr(path, folder)
     relative = F.when(position > 0, F.substr(path, position + len(folder))).otherwise(F.substring_index(path, "/", -1))
     named = _percent_decoded(F.regexp_extract(path, "/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/", 1))

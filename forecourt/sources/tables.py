@@ -152,18 +152,20 @@ class Table:
 
     def stage(self, rows: DataFrame, mark: Mark | None = None) -> Version:
         """Write a full replacement that stays invisible until :meth:`TableStore.publish`."""
-        return self._version(self.write(rows), mark)
+        return self.made_of(self.write(rows), mark)
 
-    def unchanged(self, mark: Mark | None = None) -> Version:
-        """The table as it is, for a load that had nothing to change but its mark."""
-        return self._version(self.folders(), mark)
+    def made_of(self, folders: list[str], mark: Mark | None = None) -> Version:
+        """The table as the given, already written folders, ready for :meth:`TableStore.publish`."""
+        current = self.current()
+        marks = {**(current.marks if current else {}), **({mark.feed: mark.number} if mark else {})}
+        return Version(self.layer, self.name, self._columns, folders, list(self.partition_by), self.appendable, marks)
 
     def extended_by(self, folders: Sequence[str], mark: Mark | None = None) -> Version:
-        """The table with further, already written folders, ready for :meth:`TableStore.publish`."""
+        """Like :meth:`made_of`, but the current folders stay as well."""
         current = self.current()
         if not self.appendable or (current and current.partition_by != list(self.partition_by)):
             raise ValueError(f"Folders cannot be added to {self.name} as it is laid out; merge or overwrite it.")
-        return self._version([*self.folders(), *folders], mark)
+        return self.made_of([*self.folders(), *folders], mark)
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Create the table or replace all its rows. ``rows`` may be derived from the table itself."""
@@ -198,7 +200,7 @@ class Table:
             touched = self._folders_with(affected(incoming)) if affected and current.appendable else current.folders
             rows = combine(self.read(replace(current, folders=touched)), incoming) if touched else incoming
             written = self.write(rows)
-        self.store.publish(self._version([*sorted(set(current.folders) - set(touched)), *written], mark))
+        self.store.publish(self.made_of([*sorted(set(current.folders) - set(touched)), *written], mark))
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder, without publishing it, and return it or its partition folders."""
@@ -219,14 +221,9 @@ class Table:
     def _columns(self) -> str:
         return ", ".join(f"{catalog.identifier(each.name)} {each.dataType.simpleString()}" for each in self.schema)
 
-    def _version(self, folders: list[str], mark: Mark | None) -> Version:
-        current = self.current()
-        marks = {**(current.marks if current else {}), **({mark.feed: mark.number} if mark else {})}
-        return Version(self.layer, self.name, self._columns, folders, list(self.partition_by), self.appendable, marks)
-
     def _folders_with(self, condition: Column) -> list[str]:
-        """The folders that hold a row for which ``condition`` is true. They are told apart by their endings."""
-        ending = F.regexp_extract(F.input_file_name(), f".*(/{WRITE_ID}=.*)/", 1)
-        found = self.read().where(condition).select(ending).distinct().collect()
-        endings = tuple(unquote(row[0]) for row in found)
-        return [folder for folder in self.folders() if folder.endswith(endings)]
+        """The folders that hold a row for which ``condition`` is true. One name per such file is fetched."""
+        found = self.read().where(condition).select(F.input_file_name()).distinct().collect()
+        paths = [files.without_scheme(unquote(uri)) for (uri,) in found]
+        holders = {holder for path in paths for holder in (path, *path.parents)}
+        return [folder for folder in self.folders() if files.without_scheme(folder) in holders]

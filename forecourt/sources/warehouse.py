@@ -94,11 +94,11 @@ class Warehouse:
         """
         in_use = {folder for version in self.store.all_current() for folder in version.folders}
         in_use |= {batch.path for batch in self.bronze.batches()}
-        partly_used = {folder[:end] for folder in in_use for end, character in enumerate(folder) if character == "/"}
+        partly_used = {parent for folder in in_use for parent in files.without_scheme(folder).parents}
         unused, pending = [], files.matching(self.spark, f"{self.root}/{{*/*/{WRITE_ID}=*,bronze/*/run_*}}")
         while pending:
             folder = pending.pop()
-            if folder in partly_used:
+            if files.without_scheme(folder) in partly_used:
                 pending += files.matching(self.spark, f"{folder}/*=*")
             elif folder not in in_use:
                 unused.append(folder)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions.dates import quarter_number, sale_date, week_start
 from forecourt.functions.sales import model_category, row_count, sums, totals
 from forecourt.operators.merge import upsert
+from forecourt.runtime.session import session_settings
 from forecourt.schemas import DATE, INT, LONG, TEXT, schema_of
 from forecourt.sources.tables import Mark, Table
 from forecourt.sources.warehouse import Warehouse
@@ -20,6 +21,9 @@ CATEGORY_WEEKS = schema_of(week_start=DATE, model_category=TEXT, row_count=LONG,
 SELLING_SPELLS = schema_of(branch_id=TEXT, first_date=DATE, last_date=DATE, row_count=LONG, revenue=LONG)
 QUIET_DAYS = 30
 
+# Weeks times categories stay few however much is sold, and every state store is checkpointed with every batch.
+_WEEK_STATE_STORES = 8
+
 
 def category_weeks(warehouse: Warehouse) -> Table:
     """Totals per week of sale, from Monday, and model category."""
@@ -42,7 +46,8 @@ def maintain_category_weeks(warehouse: Warehouse, sales: DataFrame, every: str |
     def store(batch: DataFrame, _: Mark) -> None:
         table.merge(batch, partial(upsert, keys=keys))
 
-    return for_each_batch(warehouse, table.name, changed, store, every, output_mode="update")
+    with session_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(_WEEK_STATE_STORES)}):
+        return for_each_batch(warehouse, table.name, changed, store, every, output_mode="update")
 
 
 def selling_spells(warehouse: Warehouse) -> Table:

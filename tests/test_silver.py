@@ -6,7 +6,7 @@ from collections import Counter
 
 from forecourt.plans import silver, summaries
 from forecourt.plans.bronze import load_increment
-from forecourt.plans.quality import apply_quality_gate
+from forecourt.plans.quality import apply_quality_gate, failed_sales, passed_sales
 from forecourt.sources.sales import FrameSource
 from tests.support import bag, data_files, sale, sales_frame
 
@@ -68,7 +68,6 @@ def test_the_quality_gate_stores_every_row_on_one_side_with_the_rules_that_it_fa
     sales = [sale(), sale(), sale(units_sold=None), sale(branch_id="BR1 ", units_sold=0, sale_day=31)]
     apply_quality_gate(warehouse, sales_frame(spark, *sales))
 
-    stored = {version.name: spark.read.parquet(*version.folders) for version in warehouse.store.all_current()}
-    assert bag(stored["passed_sales"]) == {tuple(sale().values()): 2}
-    failed_rules = sorted(row.failed_rules for row in stored["failed_sales"].collect())
+    assert bag(passed_sales(warehouse).read()) == {tuple(sale().values()): 2}
+    failed_rules = sorted(row.failed_rules for row in failed_sales(warehouse).read().collect())
     assert failed_rules == [["missing_measure"], ["padded_id", "zero_units", "bad_date"]]
