@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import row_count, sums, with_derived
-from forecourt.operators.joins import lookup_all
+from forecourt.operators.joins import lookup, lookup_all
 from forecourt.operators.merge import covering, stack, upsert
 from forecourt.plans.dimensions import stored_members
 from forecourt.runtime.scratch import materialise
 from forecourt.schemas import BOOKING_DATE, FACT_KEYS, LONG, MEASURES, Dimension, schema_of
+from forecourt.sources.sales import Start
 from forecourt.sources.tables import Mark
 from forecourt.sources.warehouse import Warehouse
 
@@ -31,8 +32,6 @@ class FactMode(Enum):
 
     OVERWRITE = "overwrite"
     """One row per sale; nothing of the stored fact remains."""
-    APPEND = "append"
-    """One more row per sale. For sales that the fact has not seen."""
     MERGE = "merge"
     """Sum the sales that share all four keys, and let each sum replace the stored rows with those keys."""
     STRICT_MERGE = "strict_merge"
@@ -62,8 +61,7 @@ def summed_by_keys(keyed: DataFrame) -> DataFrame:
 
 def stored_form(keyed: DataFrame) -> DataFrame:
     """Keyed measures with the derived and partition columns of the fact table."""
-    block = F.expr(f"int(pmod(coalesce({BOOKING_DATE.key}, 0) div {DATE_KEYS_PER_BLOCK}, {DATE_BLOCKS}))")
-    return with_derived(keyed.select(*MEASURES, *FACT_KEYS, block.alias("date_block")), "revenue_per_unit")
+    return with_derived(keyed.select(*MEASURES, *FACT_KEYS, _date_block()), "revenue_per_unit")
 
 
 def load_fact(
@@ -75,9 +73,6 @@ def load_fact(
     if mode is FactMode.OVERWRITE:
         fact.overwrite(stored_form(keyed), mark)
         return
-    if mode is FactMode.APPEND:
-        fact.append(stored_form(keyed), mark)
-        return
     if mode is FactMode.STRICT_MERGE:
         conflicts = materialise(merge_conflicts(keyed, fact.read()))
         if not conflicts.isEmpty():
@@ -86,9 +81,26 @@ def load_fact(
     fact.merge(stored_form(summed_by_keys(keyed)), combine, mark, affected=_has_dates_of)
 
 
-def _has_dates_of(incoming: DataFrame) -> Column:
-    """Only rows of the same dates can match, so a load of new dates rewrites nothing."""
-    return covering(incoming, ["date_block", BOOKING_DATE.key])
+def overwrite_fact_from(warehouse: Warehouse, sales: DataFrame, start: Start, mark: Mark | None = None) -> None:
+    """Replace the fact rows of the date ids from ``start`` on by one row for each of ``sales``."""
+    dimensions = warehouse.dimensions()
+    dates = dimensions[BOOKING_DATE].where(start.reached()).select(BOOKING_DATE.key)
+    fresh = stored_form(with_keys(sales, dimensions))
+
+    def change(stored: DataFrame) -> DataFrame:
+        return lookup(stored, dates, BOOKING_DATE.key, how="left_anti").unionByName(fresh)
+
+    warehouse.fact.rewrite(change, mark, _has_dates_of(dates))
+
+
+def _date_block() -> Column:
+    block = f"pmod(coalesce({BOOKING_DATE.key}, 0) div {DATE_KEYS_PER_BLOCK}, {DATE_BLOCKS})"
+    return F.expr(block).cast("int").alias("date_block")
+
+
+def _has_dates_of(rows: DataFrame) -> Column:
+    """Only fact rows of the same dates can be affected, so a load of new dates rewrites nothing."""
+    return covering(rows.select(_date_block(), BOOKING_DATE.key), ["date_block", BOOKING_DATE.key])
 
 
 def _replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:

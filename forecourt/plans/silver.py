@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.sales import with_derived
 from forecourt.schemas import ENRICHMENT, SALES_COLUMNS, SILVER
 from forecourt.sources.catalog import identifier
+from forecourt.sources.sales import Start
 from forecourt.sources.tables import Mark, Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -22,6 +23,12 @@ def rebuild_silver(warehouse: Warehouse, mark: Mark | None = None) -> None:
     warehouse.silver.overwrite(enrich(warehouse.bronze.read()), mark)
 
 
+def refresh_silver(warehouse: Warehouse, start: Start, mark: Mark | None = None) -> None:
+    """Make silver equal bronze from ``start`` on. Folders that hold only earlier sales stay as they are."""
+    fresh = enrich(warehouse.bronze.read_from(start))
+    warehouse.silver.rewrite(lambda stored: stored.where(start.not_reached()).unionByName(fresh), mark, start.reached())
+
+
 def silver_by_path(warehouse: Warehouse) -> DataFrame:
     """Query silver in SQL by its paths, as a consumer without the catalog would. A rebuild leaves just one."""
     scans = [f"SELECT * FROM parquet.{identifier(folder)}" for folder in warehouse.silver.folders()]

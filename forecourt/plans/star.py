@@ -14,11 +14,11 @@ from forecourt.functions.sales import row_count
 from forecourt.operators.merge import stack
 from forecourt.plans.bronze import load_increment
 from forecourt.plans.dimensions import RunMode, upsert_dimension
-from forecourt.plans.fact import FactMode, load_fact, stored_form
-from forecourt.plans.silver import enrich, rebuild_silver
+from forecourt.plans.fact import FactMode, load_fact, overwrite_fact_from, stored_form
+from forecourt.plans.silver import enrich, rebuild_silver, refresh_silver
 from forecourt.runtime.session import concurrently
 from forecourt.schemas import DIMENSIONS, Dimension
-from forecourt.sources.sales import SalesSource
+from forecourt.sources.sales import SalesSource, Start
 from forecourt.sources.star import Star
 from forecourt.sources.tables import Mark, Table, empty_frame
 from forecourt.sources.warehouse import Warehouse
@@ -46,10 +46,10 @@ class StarLoad:
     lookback: int = 0
     """How many of the loaded date ids to copy again; see :func:`~forecourt.plans.bronze.load_increment`."""
     only_new: bool = False
-    """Give each table only the batches that it lacks, so that a run costs the load and not the history.
+    """Redo only the date ids that were loaded or reloaded, so that a run costs the load and not the history.
 
-    The tables end up as after a full run. One is still rebuilt from all of bronze if rows that it was
-    built from have changed since, as they do in a lookback or a compaction.
+    The tables end up as after a full run, except that a member whose reloaded sales have all been deleted
+    keeps the name that they gave it. After a compaction of bronze, everything is still built again.
     """
     force: bool = False
     """Rebuild silver and gold in full even if they are up to date, for instance to apply another mode."""
@@ -80,14 +80,13 @@ class StarLoad:
 
     def build_silver(self) -> None:
         """Enrich bronze into silver."""
-        silver = self.warehouse.silver
-        if not self._is_due(silver):
+        if not self._is_due(self.warehouse.silver):
             return
-        new = self._new_sales(silver)
-        if new is None:
+        start = self._outdated_from(self.warehouse.silver)
+        if start is None:
             rebuild_silver(self.warehouse, self._mark())
         else:
-            silver.append(new, self._mark())
+            refresh_silver(self.warehouse, start, self._mark())
 
     def build_dimensions(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
         """Upsert the dimensions side by side. Each reads only its own one to three columns of the sales."""
@@ -99,30 +98,31 @@ class StarLoad:
         self._require(self.warehouse.silver, *map(self.warehouse.dimension, DIMENSIONS))
         if not self._is_due(self.warehouse.fact):
             return
-        new = self._new_sales(self.warehouse.fact)
-        if new is None:
-            load_fact(self.warehouse, self.warehouse.silver.read(), self.fact_mode, self._mark())
+        start = self._outdated_from(self.warehouse.fact)
+        if start is not None and self.fact_mode is FactMode.OVERWRITE:
+            overwrite_fact_from(self.warehouse, self._sales_from(start), start, self._mark())
         else:
-            mode = FactMode.APPEND if self.fact_mode is FactMode.OVERWRITE else self.fact_mode
-            load_fact(self.warehouse, new, mode, self._mark())
+            load_fact(self.warehouse, self._sales_from(start), self.fact_mode, self._mark())
 
     def _build_dimension(self, dimension: Dimension) -> None:
         table = self.warehouse.dimension(dimension)
         if self._is_due(table):
-            new = self._new_sales(table)
-            sales = self.warehouse.silver.read() if new is None else new
+            sales = self._sales_from(self._outdated_from(table))
             upsert_dimension(self.warehouse, dimension, sales, self.mode, self._mark())
 
-    def _new_sales(self, table: Table) -> DataFrame | None:
-        """The sales that ``table`` lacks, or None if it has to be built from all of them.
+    def _outdated_from(self, table: Table) -> Start | None:
+        """The date id from which ``table`` has to be built again; None for all of it."""
+        start = self.warehouse.bronze.changed_from(table.last_load(_FEED)) if self.only_new else None
+        _log.info("Building %s.%s from %s", table.layer, table.name, start or "all sales")
+        return start
 
-        Their date ids are above all earlier ones, so their names are the latest and they share no fact
-        keys with earlier sales.
+    def _sales_from(self, start: Start | None) -> DataFrame:
+        """All of silver, or its sales from ``start`` on, which bronze can give without a look at older files.
+
+        Those are later than all other sales, so their names are the latest and they share no fact keys
+        with the others.
         """
-        bronze = self.warehouse.bronze
-        batches = bronze.added_since(table.last_load(_FEED)) if self.only_new else None
-        _log.info("Building %s.%s from %s sales", table.layer, table.name, "all" if batches is None else "the new")
-        return None if batches is None else enrich(bronze.read(batches))
+        return self.warehouse.silver.read() if start is None else enrich(self.warehouse.bronze.read_from(start))
 
     def _require(self, *tables: Table) -> None:
         """Refuse to build on stale tables, since the result would count as up to date."""

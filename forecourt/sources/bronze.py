@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import datetime, timezone
 from functools import reduce
-from itertools import takewhile
-from operator import eq
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,21 +25,23 @@ class Batch(NamedTuple):
     last: str | None = None
     superseded_from: Start | None = None
     """Rows from here on were copied again later and no longer count."""
-    revision: int | None = None
-    """The revision at which bronze consisted of this batch and those before it, exactly as they are now."""
 
     @classmethod
     def from_record(cls, record: dict) -> Batch:
         """A batch from the manifest, where JSON has turned its starts into lists."""
         return cls(**{name: Start(*value) if isinstance(value, list) else value for name, value in record.items()})
 
+    def may_reach(self, start: Start) -> bool:
+        """Whether any row that counts could lie at or above ``start``."""
+        ends_earlier = self.last is not None and Start(self.last) < start
+        is_cut_earlier = self.superseded_from is not None and self.superseded_from <= start
+        return not (ends_earlier or is_cut_earlier)
+
     def before(self, start: Start) -> Batch | None:
         """What remains of the batch when every row from ``start`` on is superseded."""
         if self.start is not None and self.start >= start:
             return None
-        if self.last is not None and Start(self.last) < start:
-            return self
-        return self._replace(superseded_from=min(start, self.superseded_from or start))
+        return self._replace(superseded_from=start) if self.may_reach(start) else self
 
 
 class Bronze:
@@ -58,19 +58,18 @@ class Bronze:
         self._manifest = manifest
         self._spark = manifest.spark
 
-    def revision(self) -> int:
-        """A number that rises with every change, by which later stages tell if they are up to date."""
-        return self._manifest.read().get("bronze_revision", 0)
-
     def batches(self) -> list[Batch]:
         """The batches that count, oldest first."""
         return [Batch.from_record(record) for record in self._manifest.read().get("bronze_batches", [])]
 
-    def added_since(self, revision: int) -> list[Batch] | None:
-        """The batches that came after ``revision``; None if the rows of that revision have changed too."""
-        batches = self.batches()
-        revisions = [batch.revision for batch in batches]
-        return batches[revisions.index(revision) + 1 :] if revision in revisions else None
+    def revision(self) -> int:
+        """The number of changes so far, by which later stages tell if they are up to date."""
+        return len(self._changes())
+
+    def changed_from(self, revision: int) -> Start | None:
+        """Where the rows begin that may differ from those of an earlier ``revision``; None if any may."""
+        later = self._changes()[revision:] if revision > 0 else []
+        return Start(*min(later)) if later and None not in later else None
 
     def read(self, batches: list[Batch] | None = None) -> DataFrame:
         """The rows that count, of all batches or of the given ones."""
@@ -80,19 +79,23 @@ class Bronze:
         scans = [self._scan(folders, superseded_from) for superseded_from, folders in paths.items()]
         return reduce(DataFrame.unionByName, scans) if scans else empty_frame(self._spark, BRONZE)
 
+    def read_from(self, start: Start) -> DataFrame:
+        """The rows from ``start`` on. Batches that end earlier are not even listed."""
+        return self.read([batch for batch in self.batches() if batch.may_reach(start)]).where(start.reached())
+
     def add(self, sales: DataFrame, start: Start, last: str) -> Batch:
         """Store the sales of a range of date ids as a new batch."""
         name = _new_batch_name()
         batch = Batch(f"{self.folder}/{name}", start, last)
         _write(sales.withColumn("batch_name", F.lit(name)), batch.path)
-        self._store([*self._before(start), batch])
-        return self.batches()[-1]
+        self._store([*self._before(start), batch], changed_from=start)
+        return batch
 
     def discard(self, start: Start) -> None:
         """Stop counting the rows from ``start`` on."""
         remaining = self._before(start)
         if remaining != self.batches():
-            self._store(remaining)
+            self._store(remaining, changed_from=start)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Swap all batches for one folder. The old ones are served until it is complete."""
@@ -101,8 +104,8 @@ class Bronze:
         self._store([batch])
 
     def mark_as_changed(self) -> None:
-        """Start a revision that owes nothing to earlier ones, so that every table is built again in full."""
-        self._store(self.batches(), rewritten=True)
+        """Count every row as changed, so that all later tables are built again in full."""
+        self._store(self.batches())
 
     def adopt(self, path: str) -> None:
         """Count existing Parquet data as the oldest batch, where it lies. It is never written to."""
@@ -115,15 +118,13 @@ class Bronze:
         rows = self._spark.read.schema(BRONZE).parquet(*paths)
         return rows.where(superseded_from.not_reached()) if superseded_from else rows
 
-    def _store(self, batches: list[Batch], rewritten: bool = False) -> None:
-        """Make ``batches`` the next revision. Earlier revisions stay known as far as their batches are intact."""
-        revision = self.revision() + 1
-        intact = 0 if rewritten else sum(takewhile(bool, map(eq, batches, self.batches())))
-        changed = [batch._replace(revision=None) for batch in batches[intact:]]
-        if changed:
-            changed[-1] = changed[-1]._replace(revision=revision)
-        records = [batch._asdict() for batch in batches[:intact] + changed]
-        self._manifest.update({"bronze_batches": records, "bronze_revision": revision})
+    def _changes(self) -> list[list | None]:
+        """For each revision, the start of what it changed; None for everything."""
+        return self._manifest.read().get("bronze_changes", [])
+
+    def _store(self, batches: list[Batch], changed_from: Start | None = None) -> None:
+        records = [batch._asdict() for batch in batches]
+        self._manifest.update({"bronze_batches": records, "bronze_changes": [*self._changes(), changed_from]})
 
 
 def _new_batch_name() -> str:

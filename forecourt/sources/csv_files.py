@@ -1,7 +1,8 @@
 """Delivered CSV files as numbered lines, each knowing the header that it stands under.
 
 A delivery is a file, or a folder called ``file_name=NAME`` whose part files each begin with a header,
-which is how a distributed exporter writes a large one. Large files are read in parallel splits.
+which is how a distributed exporter writes a large one. Large files are read in parallel splits. As
+everywhere in Spark, files whose names begin with a dot or an underscore are hidden.
 
 Numbered lines have ``file_name``, ``line_no``, ``line_text``, ``is_header`` and ``layout``
 (see :func:`~forecourt.functions.csv.header_layout`).

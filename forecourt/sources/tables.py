@@ -176,6 +176,19 @@ class Table:
         if not self.has(mark):
             self.store.publish(self.extended_by(self.write(rows), mark))
 
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None, affected: Column | None = None
+    ) -> None:
+        """Replace stored rows by ``change(stored)``, which may also add rows.
+
+        ``affected`` is a filter that passes every row that ``change`` could alter or drop. An appendable
+        table then reads and rewrites only the folders with such rows. Adopted data is rewritten whole.
+        """
+        folders = self.folders()
+        touched = self._folders_with(affected) if affected is not None and self._is_in_parts() else folders
+        written = self.write(change(self._scan(touched)))
+        self.store.publish(self.made_of([*sorted(set(folders) - set(touched)), *written], mark))
+
     def merge(
         self,
         incoming: DataFrame,
@@ -183,24 +196,20 @@ class Table:
         mark: Mark | None = None,
         affected: Callable[[DataFrame], Column] | None = None,
     ) -> None:
-        """Replace stored rows by ``combine(stored, incoming)``, unless the table already has ``mark``.
+        """:meth:`rewrite` with ``combine(stored, incoming)`` and ``affected(incoming)``.
 
-        ``affected(incoming)`` is a filter that passes every stored row that the merge could change. An
-        appendable table then rewrites only the folders with such rows. Where there are none, or there is
-        no table yet, ``incoming`` is stored as it is. Adopted data is rewritten whole by its first merge.
+        ``incoming`` is computed once. A missing table is created from it as it is. Nothing happens if the
+        table already has ``mark``.
         """
         if self.has(mark):
             return
-        current = self.current()
-        if current is None:
+        if not self.exists():
             self.overwrite(incoming, mark)
             return
         with scratch_scope(self.store.spark):
             incoming = materialise(incoming)
-            touched = self._folders_with(affected(incoming)) if affected and current.appendable else current.folders
-            rows = combine(self.read(replace(current, folders=touched)), incoming) if touched else incoming
-            written = self.write(rows)
-        self.store.publish(self.made_of([*sorted(set(current.folders) - set(touched)), *written], mark))
+            condition = affected(incoming) if affected and self._is_in_parts() else None
+            self.rewrite(lambda stored: combine(stored, incoming), mark, condition)
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder, without publishing it, and return it or its partition folders."""
@@ -221,6 +230,16 @@ class Table:
     def _columns(self) -> str:
         return ", ".join(f"{catalog.identifier(each.name)} {each.dataType.simpleString()}" for each in self.schema)
 
+    def _is_in_parts(self) -> bool:
+        """Whether the stored folders can be replaced one by one."""
+        current = self.current()
+        return current is not None and current.appendable
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the current folders."""
+        current = self.current()
+        return self.read(current and replace(current, folders=folders))
+
     def _folders_with(self, condition: Column) -> list[str]:
         """The folders that hold a row for which ``condition`` is true. One name per such file is fetched."""
         found = self.read().where(condition).select(F.input_file_name()).distinct().collect()

@@ -19,10 +19,14 @@ from forecourt.runtime.scratch import scratch_scope
 from forecourt.sources.tables import Mark
 from forecourt.sources.warehouse import Warehouse
 
+# By default Spark ignores a file that was last written a week before the newest one, as a late delivery may be.
+_ANY_FILE_AGE = "36500d"
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes at most ``files_per_batch`` new files at a time; the rest wait their turn."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from forecourt.schemas import SALES, WATERMARK
 from forecourt.sources.sales import Start
 from tests.support import HEADER, bag, csv_line, frame, plan_of, sale, sales_frame, values
 
-# SQL's padding, UTF-16 and careless quoting would each put some of these on the wrong side of a bound.
+# Made up so that SQL's padding, UTF-16 or careless quoting would put some on the wrong side of a bound.
 DATE_IDS = ["", " ", "DT1", "DT1 ", "DT1\t", "DT1' OR '1'='1", "DT1%", "DT2", "DT\ue000", "DT😀"]
 SALES_ROWS = [
     sale(date_id=date_id, revenue=revenue, branch_name=name)

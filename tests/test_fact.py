@@ -6,8 +6,9 @@ from collections import Counter
 
 import pytest
 
-from forecourt.plans.fact import DATE_KEYS_PER_BLOCK, FactMode, MergeConflict, load_fact
+from forecourt.plans.fact import DATE_KEYS_PER_BLOCK, FactMode, MergeConflict, load_fact, overwrite_fact_from
 from forecourt.schemas import BOOKING_DATE, BRANCH
+from forecourt.sources.sales import Start
 from tests.support import bag, data_files, failing, frame, sale, sales_frame, values
 
 LATER = 1 + DATE_KEYS_PER_BLOCK
@@ -53,11 +54,16 @@ def test_a_strict_merge_refuses_sales_that_share_their_keys(warehouse, load):
     assert facts(warehouse) == {(4, 1, 2): 1, (4, LATER, 1000): 1}
 
 
-def test_sales_can_be_added_to_stored_sums_or_appended_beside_them(warehouse, load):
+def test_sales_can_be_added_to_stored_sums(warehouse, load):
     load(FactMode.ADD, sale(revenue=1), sale(revenue=2))
     load(FactMode.ADD, sale(revenue=4))
-    load(FactMode.APPEND, sale(revenue=8))
-    assert facts(warehouse) == {(4, 1, 7): 1, (4, 1, 8): 1}
+    assert facts(warehouse) == {(4, 1, 7): 1}
+
+
+def test_a_partial_overwrite_keeps_earlier_and_undated_rows(spark, warehouse, load):
+    load(FactMode.OVERWRITE, sale(), sale(date_id=None), sale(date_id="DT099"), sale(date_id="DT099", branch_id=None))
+    overwrite_fact_from(warehouse, sales_frame(spark, *[sale(date_id="DT099", revenue=8)] * 2), Start.above("DT001"))
+    assert facts(warehouse) == {(4, 1, 1000): 1, (4, None, 1000): 1, (4, LATER, 8): 2}
 
 
 def test_a_failed_merge_leaves_the_fact_whole(spark, warehouse, load):

@@ -62,10 +62,15 @@ def test_taking_only_new_batches_gives_the_star_of_one_full_run(warehouse, load_
     assert fact_files.items() < data_files(warehouse.fact.read()).items()
 
 
-def test_a_lookback_reaches_gold_even_if_only_new_batches_were_asked_for(warehouse, load_of):
-    load_of(sale(revenue=999), only_new=True).run()
+def test_a_lookback_corrects_and_deletes_in_gold_without_rewriting_older_silver(warehouse, load_of):
+    load_of(*EARLY, only_new=True).run()
+    silver_files = data_files(warehouse.silver.read())
+    load_of(*EARLY, sale(date_id="DT002", revenue=999), sale(date_id="DT003"), only_new=True).run()
     load_of(*EARLY, *LATE, only_new=True, lookback=1).run()
+
     assert flattened(warehouse) == STAR
+    assert values(warehouse.silver.read(), "revenue") == [100, 200, 300, 400]
+    assert silver_files.items() < data_files(warehouse.silver.read()).items()
 
 
 def test_a_stopped_run_is_finished_without_redoing_a_stage(warehouse, load_of):
@@ -110,7 +115,6 @@ def test_an_ordinary_run_finishes_a_forced_one_that_stopped_after_new_keys_were_
     "options",
     [
         {"fact_mode": FactMode.ADD},
-        {"fact_mode": FactMode.APPEND},
         {"mode": RunMode.INITIAL, "fact_mode": FactMode.MERGE},
         {"mode": RunMode.INITIAL, "only_new": True},
     ],

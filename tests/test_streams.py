@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date
 from uuid import uuid4
@@ -52,7 +53,7 @@ def run_with_a_stop(monkeypatch):
     return run
 
 
-def test_each_file_is_landed_and_quarantined_once(warehouse, inbox, run_with_a_stop):
+def test_each_file_is_landed_and_quarantined_once_however_old_it_is(warehouse, inbox, run_with_a_stop):
     source = warehouse.source_table()
 
     def start():
@@ -61,6 +62,7 @@ def test_each_file_is_landed_and_quarantined_once(warehouse, inbox, run_with_a_s
     (inbox / "first.csv").write_text("\n".join([HEADER, csv_line()]))
     start().awaitTermination()
     (inbox / "second.csv").write_text("\n".join([HEADER, csv_line(), "made-up bad line"]))
+    os.utime(inbox / "second.csv", (1_000_000_000, 1_000_000_000))
     run_with_a_stop(start, source)
 
     assert values(source.read(), "file_name") == ["first.csv", "second.csv"]
