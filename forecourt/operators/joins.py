@@ -72,14 +72,20 @@ class KeyJoin:
         if self._hot_keys is None:
             return self._join(rows, table, self._keys, how)
         pieces = F.coalesce("_pieces", F.lit(1))
-        # The input partition tells identical rows apart. Unlike a random number, this salt survives a retry.
+        # The input partition tells identical rows apart. Unlike a random number, this choice survives a retry.
         spread = self._salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces))
         copied = self._salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return self._join(spread, copied, [*self._keys, "_salt"], how).drop("_salt")
-
-    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.join(F.broadcast(self._hot_keys), F.xxhash64(*self._keys) == F.col("_hash"), "left")
-        return counted.withColumn("_salt", salt).drop("_hash", "_pieces")
+        # The salt goes first because the join sorts much faster on a number than on ids that begin alike.
+        return self._join(spread, copied, ["_salt", *self._keys], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, piece: Column) -> DataFrame:
+        """Add ``_salt``, a hash of the row's key and of the ``piece`` of that key to which it belongs."""
+        return (
+            side.join(F.broadcast(self._hot_keys), F.xxhash64(*self._keys) == F.col("_hash"), "left")
+            .withColumn("_piece", piece)
+            .withColumn("_salt", F.xxhash64(*self._keys, "_piece"))
+            .drop("_hash", "_pieces", "_piece")
+        )
 
     def _join(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
         theirs = {key: f"_their_{key}" for key in keys}
