@@ -41,7 +41,7 @@ class FactMode(Enum):
 
 
 class MergeConflict(ValueError):
-    """A strict merge was refused. ``conflicts`` is the result of :func:`merge_conflicts`."""
+    """A strict merge was refused. ``conflicts`` has the :func:`shared_keys` and the ``stored_rows`` of each."""
 
     def __init__(self, conflicts: DataFrame):
         super().__init__("Several incoming sales share all four keys; the fact was left unchanged.")
@@ -74,9 +74,9 @@ def load_fact(
         fact.overwrite(stored_form(keyed), mark)
         return
     if mode is FactMode.STRICT_MERGE:
-        conflicts = materialise(merge_conflicts(keyed, fact.read()))
+        conflicts = materialise(shared_keys(keyed))
         if not conflicts.isEmpty():
-            raise MergeConflict(conflicts)
+            raise MergeConflict(_with_stored_rows(conflicts, fact.read()))
     combine = _added if mode is FactMode.ADD else _replaced
     fact.merge(stored_form(summed_by_keys(keyed)), combine, mark, affected=_has_dates_of)
 
@@ -111,26 +111,32 @@ def _added(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return stored_form(summed_by_keys(stored.unionByName(incoming)))
 
 
-def merge_conflicts(keyed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The key combinations that several incoming rows share, which make a row-by-row merge ambiguous.
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """The key combinations of several ``incoming_rows``, which make a row-by-row merge ambiguous.
 
-    ``distinct_measures`` is 1 where the rows are plain copies; ``stored_rows`` is what they would replace.
+    ``distinct_measures`` is 1 where the rows are plain copies.
     """
-    incoming = keyed.groupBy(*FACT_KEYS, *MEASURES).agg(row_count("copies"))
     return (
-        stack([incoming, stored.select(FACT_KEYS)])
+        keyed.groupBy(*FACT_KEYS, *MEASURES)
+        .agg(row_count("copies"))
         .groupBy(FACT_KEYS)
-        .agg(
-            F.sum("copies").alias("incoming_rows"),
-            F.count("copies").alias("distinct_measures"),
-            F.count_if(F.isnull("copies")).alias("stored_rows"),
-        )
+        .agg(F.sum("copies").alias("incoming_rows"), row_count("distinct_measures"))
         .where(F.col("incoming_rows") > 1)
     )
 
 
+def _with_stored_rows(conflicts: DataFrame, stored: DataFrame) -> DataFrame:
+    matches = lookup(stored.select(FACT_KEYS), conflicts.select(FACT_KEYS), FACT_KEYS, "left_semi", null_safe=True)
+    stored_rows = F.count_if(F.isnull("incoming_rows")).alias("stored_rows")
+    return stack([conflicts, matches]).groupBy(FACT_KEYS).agg(*sums("incoming_rows", "distinct_measures"), stored_rows)
+
+
 def merge_changes(keyed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The inserts and real updates that merging ``keyed`` into ``stored`` makes, with old and new values."""
+    """The inserts and real updates that merging ``keyed`` into ``stored`` makes, with old and new values.
+
+    Stored rows of other dates are dropped at the scan, so a small load does not shuffle the whole fact.
+    """
+    stored = stored.where(covering(keyed, [BOOKING_DATE.key]))
     old = stored.select(*FACT_KEYS, *MEASURES, F.lit(True)).toDF(*FACT_KEYS, "old_revenue", "old_units", "is_old")
     new = keyed.select(*FACT_KEYS, *MEASURES, F.lit(False)).toDF(*FACT_KEYS, "new_revenue", "new_units", "is_old")
     values = ["old_revenue", "old_units", "new_revenue", "new_units"]

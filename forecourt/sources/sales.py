@@ -25,6 +25,9 @@ class Start(NamedTuple):
         """Everything that is not loaded yet. Without a watermark, that is every date id."""
         return cls("") if watermark is None else cls(watermark, exclusive=True)
 
+    def __str__(self) -> str:
+        return f"date ids {'above' if self.exclusive else 'starting at'} {self.date_id!r}"
+
     def reached(self) -> Column:
         """True for the rows in the range."""
         date_id = F.col("date_id")

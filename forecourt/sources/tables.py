@@ -179,14 +179,14 @@ class Table:
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None, affected: Column | None = None
     ) -> None:
-        """Replace stored rows by ``change(stored)``, which may also add rows.
+        """Replace the rows of an existing table by ``change(stored)``, which may also add rows.
 
         ``affected`` is a filter that passes every row that ``change`` could alter or drop. An appendable
         table then reads and rewrites only the folders with such rows. Adopted data is rewritten whole.
         """
         folders = self.folders()
         touched = self._folders_with(affected) if affected is not None and self._is_in_parts() else folders
-        written = self.write(change(self._scan(touched)))
+        written = self.write(change(self.read(replace(self.current(), folders=touched))))
         self.store.publish(self.made_of([*sorted(set(folders) - set(touched)), *written], mark))
 
     def merge(
@@ -235,11 +235,6 @@ class Table:
         current = self.current()
         return current is not None and current.appendable
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """The rows in some of the current folders."""
-        current = self.current()
-        return self.read(current and replace(current, folders=folders))
-
     def _folders_with(self, condition: Column) -> list[str]:
         """The folders that hold a row for which ``condition`` is true. One name per such file is fetched."""
         found = self.read().where(condition).select(F.input_file_name()).distinct().collect()
