@@ -46,8 +46,10 @@ def test_bounds_compare_by_code_point(database, bound):
 
 
 def test_the_window_is_filtered_by_the_database(database):
-    (pushed,) = [line for line in plan_of(database.rows(Start("DT1"), "DT2")).splitlines() if "PushedFilters" in line]
-    assert "GreaterThanOrEqual(DATE_ID,DT1)" in pushed
+    plan = plan_of(database.rows(Start.above("DT1"), "DT2"))
+    (pushed,) = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert "GreaterThan(DATE_ID,DT0)" in pushed
+    assert "Not(EqualTo(DATE_ID,DT1))" in pushed
     assert "LessThanOrEqual(DATE_ID,DT2)" in pushed
 
 
