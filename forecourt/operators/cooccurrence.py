@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import row_count, sum_or_zero
@@ -56,14 +56,10 @@ class Baskets:
     def together(self, at_least: int = 1) -> DataFrame:
         """``item_a <= item_b`` with ``baskets_both``, ``baskets_a`` and ``baskets_b``."""
         tiles = _parts(self.item_count, math.isqrt(self.block_cells))
-        tile, other = F.col("tile"), F.col("other")
+        tiled = self._sharded().withColumn("tile", _part_of("item", tiles)).withColumn("other", _every_part(tiles))
+        paired = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         counts = (
-            self.pairs.withColumn("tile", _part_of("item", tiles))
-            .withColumn("other", _every_part(tiles))
-            .withColumns(
-                {"shard": _part_of("basket", self.shards), "low": F.least(tile, other), "high": F.greatest(tile, other)}
-            )
-            .groupBy("shard", "low", "high")
+            self._in_blocks(paired, ["low", "high"], tiles)
             .applyInPandas(_block_counter(self.block_cells), "item_a string, item_b string, baskets_both long")
             .groupBy(F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b"))
             .agg(F.sum("baskets_both").alias("baskets_both"))
@@ -80,17 +76,26 @@ class Baskets:
         the smaller item.
         """
         tiles = _parts(self.item_count**2, self.block_cells)
-        held = self.pairs.withColumn("shard", _part_of("basket", self.shards)).withColumn("tile", _every_part(tiles))
+        held = self._sharded().withColumn("tile", _every_part(tiles))
         # Every shard gets the weights. They are spread out first, or a few tasks would make all the copies.
         spread = weights.repartition(min(self.shards, shuffle_partitions(weights.sparkSession)), "source", "item")
         offered = spread.withColumn("tile", _part_of("item", tiles)).withColumn("shard", _every_part(self.shards))
         best_of_tiles = (
-            held.groupBy("shard", "tile")
-            .cogroup(offered.groupBy("shard", "tile"))
+            self._in_blocks(held, ["tile"], tiles)
+            .cogroup(self._in_blocks(offered, ["tile"], tiles))
             .applyInPandas(_block_scorer(self.block_cells, count), "basket string, item string, score double")
         )
         return top_per_group(best_of_tiles, ["basket"], [F.desc("score"), "item"], count)
 
+    def _sharded(self) -> DataFrame:
+        return self.pairs.withColumn("shard", _part_of("basket", self.shards))
+
+    def _in_blocks(self, rows: DataFrame, tile_columns: list[str], tiles: int) -> GroupedData:
+        """Group by shard and tiles. Blocks are few and heavy, so they are dealt to tasks in turn, not by hash."""
+        tasks = min(self.shards * tiles ** len(tile_columns), shuffle_partitions(rows.sparkSession))
+        turn = F.col("shard") + F.pmod(F.hash(*tile_columns), F.lit(tasks))
+        return rows.withColumn("turn", turn).repartitionById(tasks, "turn").groupBy("turn", "shard", *tile_columns)
+
 
 def _parts(size: int, part_size: int) -> int:
     return max(1, math.ceil(size / part_size))
@@ -127,7 +132,7 @@ def _block_counter(block_cells: int):
     slices = _slicer(block_cells)
 
     def count_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        _, low, high = key
+        *_, low, high = key
         columns, items = pd.factorize(block["item"])
         product = sum(part.T @ part for _, part in slices(pd.factorize(block["basket"])[0], columns, len(items)))
         a, b = np.nonzero(np.triu(product))
