@@ -13,16 +13,15 @@ from forecourt.functions.sales import row_count, sums
 _BUCKETS_PER_RESULT = 32
 
 
-def frequent_values(rows: DataFrame, value: Column, min_share: float) -> tuple[dict[int, int], int]:
-    """How often each value occurs that holds at least ``min_share`` of ``rows``, and the number of all rows.
+def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
+    """Each ``value`` that holds at least ``min_share`` of ``rows``, with its ``row_count`` and their ``total``.
 
-    ``value`` must never be null. There are at most ``1 / min_share`` such values, so no more are fetched.
+    The executors apply the threshold, so the result has at most ``1 / min_share`` rows in all its
+    partitions together and is safe to collect, however wide the shuffle is.
     """
-    counts = rows.groupBy(value.alias("value")).agg(row_count()).rollup("value").agg(*sums("row_count"))
-    # The rollup's grand total has a null value and sorts first.
-    largest = dict(counts.orderBy(F.desc("row_count"), "value").take(math.ceil(1 / min_share) + 1))
-    total = largest.pop(None, 0)
-    return {found: count for found, count in largest.items() if count >= total * min_share}, total
+    counts = rows.select(value.alias("value")).groupBy("value").agg(row_count())
+    total = counts.agg(*sums("row_count")).scalar()
+    return counts.withColumn("total", total).where(F.col("row_count") >= F.col("total") * min_share)
 
 
 def frequent_groups(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -33,6 +32,7 @@ def frequent_groups(rows: DataFrame, columns: Sequence[str], min_share: float) -
     buckets alone. No group is missed or miscounted, and the long tail of rare ones is never shuffled.
     """
     bucket = F.pmod(F.xxhash64(*columns), F.lit(math.ceil(_BUCKETS_PER_RESULT / min_share)))
-    buckets, total = frequent_values(rows, bucket, min_share)
-    candidates = rows.where(bucket.isin(list(buckets)))
+    buckets = frequent_values(rows, bucket, min_share).collect()
+    total = buckets[0].total if buckets else 0
+    candidates = rows.where(bucket.isin([found.value for found in buckets]))
     return candidates.groupBy(*columns).agg(row_count()).where(F.col("row_count") >= total * min_share)

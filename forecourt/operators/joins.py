@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,11 +25,15 @@ _PROFILE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 4
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``table``, which rests on the files behind it."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the files behind ``table`` are small enough for it to be sent to every executor."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -36,34 +41,55 @@ def sized(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialise(table)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The ``_hash`` of each key that would crowd its task, and the ``_pieces`` to cut it into; None without any.
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would crowd its task, and the number of pieces to cut it into.
 
-    The result has at most four rows per shuffle partition, whatever the size of ``rows``. It comes from
-    a sample, which only steers where rows go: every row is joined.
+    Each of ``keys`` lists the columns of one join, and one scan profiles them all. At most four hashes per
+    join and shuffle partition leave the executors, whatever the size of ``rows``. They come from a sample,
+    which only steers where rows go: every row is joined.
     """
-    spark = rows.sparkSession
-    all_pieces = shuffle_partitions(spark) * _PIECES_PER_PARTITION
-    sample = rows.select(*keys).sample(_PROFILE_FRACTION, seed=0)
-    counts, total = frequent_values(sample, F.xxhash64(*keys), 1 / all_pieces)
-    if not counts:
-        return None
-    pieces = [math.ceil(count * all_pieces / total) for count in counts.values()]
-    return spark.createDataFrame(pa.table({"_hash": list(counts), "_pieces": pieces}))
+    if not keys:
+        return {}
+    all_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION * len(keys)
+    sample = rows.select(*dict.fromkeys(chain(*keys))).sample(_PROFILE_FRACTION, seed=0)
+    frequent = frequent_values(sample, F.explode(F.array(*map(_key_hash, keys))), 1 / all_pieces)
+    hot = frequent.where(F.col("row_count") > 1).collect()
+    return {key.value: math.ceil(key.row_count * all_pieces / key.total) for key in hot}
+
+
+def _key_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(",".join(columns)), *columns)
+
+
+def _shuffles(rows: DataFrame, table: DataFrame) -> bool:
+    return not (fits_broadcast(table) or fits_broadcast(rows))
 
 
 class KeyJoin:
     """How to join rows to a table that is unique on the join columns.
 
     The choice is made once, from ``rows`` and ``table``, and can then be applied to any frames with the
-    same keys: later links of a chain of joins, or later passes of an iteration.
+    same keys: later links of a chain of joins, or later passes of an iteration. ``hot`` passes in a
+    result of :func:`hot_keys` that is already at hand.
     """
 
-    def __init__(self, rows: DataFrame, table: DataFrame, on: str | Sequence[str], null_safe: bool = False):
+    def __init__(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        on: str | Sequence[str],
+        null_safe: bool = False,
+        hot: Mapping[int, int] | None = None,
+    ):
         self._keys = [on] if isinstance(on, str) else list(on)
         self._null_safe = null_safe
         self._broadcasts = fits_broadcast(table)
-        self._hot_keys = None if self._broadcasts or fits_broadcast(rows) else hot_keys(rows, self._keys)
+        if hot is None and _shuffles(rows, table):
+            hot = hot_keys(rows, self._keys)
+        self._hot_keys = None
+        if hot:
+            pieces = pa.table({"_hash": list(hot), "_pieces": list(hot.values())})
+            self._hot_keys = rows.sparkSession.createDataFrame(pieces)
 
     def __call__(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join; ``how`` is one of ``left``, ``inner``, ``left_semi`` and ``left_anti``."""
@@ -81,7 +107,7 @@ class KeyJoin:
     def _salted(self, side: DataFrame, piece: Column) -> DataFrame:
         """Add ``_salt``, a hash of the row's key and of the ``piece`` of that key to which it belongs."""
         return (
-            side.join(F.broadcast(self._hot_keys), F.xxhash64(*self._keys) == F.col("_hash"), "left")
+            side.join(F.broadcast(self._hot_keys), _key_hash(self._keys) == F.col("_hash"), "left")
             .withColumn("_piece", piece)
             .withColumn("_salt", F.xxhash64(*self._keys, "_piece"))
             .drop("_hash", "_pieces", "_piece")
@@ -105,7 +131,8 @@ def lookup(
 
 def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join several tables, each unique on the column that it is listed under. No row is added or lost."""
+    hot = hot_keys(rows, *[[key] for key, table in tables.items() if _shuffles(rows, table)])
     result = rows
     for key, table in tables.items():
-        result = KeyJoin(rows, table, key)(result, table)
+        result = KeyJoin(rows, table, key, hot=hot)(result, table)
     return result

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators.frequent import frequent_values
 from forecourt.operators.joins import fits_broadcast, hot_keys, lookup, sized
 from forecourt.operators.merge import covering, unseen_rows, upsert
 from forecourt.runtime.session import session_settings
@@ -45,7 +46,21 @@ def test_no_task_gets_most_of_a_hot_key(large_tables, skewed, table):
 
 
 def test_even_keys_are_not_salted(spark):
-    assert hot_keys(spark.range(ROWS), ["id"]) is None
+    assert hot_keys(spark.range(ROWS), ["id"]) == {}
+
+
+def test_only_frequent_values_leave_the_tasks_of_a_wide_shuffle(spark, large_tables):
+    value = F.when(F.col("id") % 4 == 0, -1).otherwise(F.col("id"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        frequent = frequent_values(spark.range(ROWS), value, 1 / 1200)
+        assert "TakeOrdered" not in plan_of(frequent)
+        assert frequent.collect() == [(-1, ROWS // 4, ROWS)]
+
+
+def test_one_scan_finds_the_hot_keys_of_several_joins(spark):
+    rows = spark.range(ROWS).select("id", (F.col("id") % 2).alias("a"), F.least("id", F.lit(ROWS // 2)).alias("b"))
+    assert hot_keys(rows, ["id"], ["a"], ["b"]) == hot_keys(rows, ["a"]) | hot_keys(rows, ["b"])
+    assert len(hot_keys(rows, ["a"], ["b"])) == 3
 
 
 def test_a_table_is_broadcast_only_within_the_size_limit(spark):
