@@ -43,23 +43,23 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return statuses[-1].getPath().toString() if statuses else None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     storage, target = _resolve(spark, path)
     stream = storage.open(target)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     storage, target = _resolve(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
     stream = storage.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if storage.exists(target) or not storage.rename(draft, target):

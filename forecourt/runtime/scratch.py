@@ -22,12 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return f"file://{tempfile.gettempdir()}"
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """This application's part of the shared folder, which is removed when the application ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = OwnFolder(spark, shared_folder(spark))
@@ -38,7 +39,7 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused shared path that lasts to the end of the enclosing scope, or else of the application."""
-    return f"{(_scope.get() or _application_folder(spark)).path}/{uuid4().hex}"
+    return f"{(_scope.get() or application_folder(spark)).path}/{uuid4().hex}"
 
 
 @contextmanager

@@ -33,7 +33,7 @@ class Manifest:
         state = self._last_read
         if state is None or files.exists(self.spark, self._path(state["serial"] + 1)):
             latest = files.last_matching(self.spark, f"{self._folder}/*.json")
-            state = self._last_read = json.loads(files.read_text(self.spark, latest)) if latest else {"serial": 0}
+            state = self._last_read = json.loads(files.read_bytes(self.spark, latest)) if latest else {"serial": 0}
         return state
 
     def update(self, changes: Mapping[str, Any]) -> None:
@@ -42,7 +42,7 @@ class Manifest:
             state = {**self.read(), **changes}
             state["serial"] += 1
             text = json.dumps(state, indent=1)
-            files.create_text(self.spark, self._path(state["serial"]), text)
+            files.create_file(self.spark, self._path(state["serial"]), text.encode())
             self._last_read = json.loads(text)
 
     def _path(self, serial: int) -> str:

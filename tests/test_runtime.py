@@ -35,10 +35,10 @@ def test_a_scope_frees_its_own_files_and_no_others(spark):
 
 def test_a_small_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "state.json")
-    files.create_text(spark, path, "first ✓")
+    files.create_file(spark, path, b"first")
     with pytest.raises(FileExistsError):
-        files.create_text(spark, path, "second")
-    assert files.read_text(spark, path) == "first ✓"
+        files.create_file(spark, path, b"second")
+    assert files.read_bytes(spark, path) == b"first"
 
 
 def test_settings_are_given_back_after_a_failure(spark):
