@@ -76,12 +76,14 @@ def _occurrences(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> D
     """``key``, ``item_id``, ``start_word`` and ``similarity`` for each item in each document."""
     items = _items(benchmark)
     windows = _item_windows(items, matching)
-    classes = windows.groupBy("part").agg(F.collect_set(F.struct("width", "stride")).alias("shapes")).collect()
+    parts = windows.groupBy("part").agg(F.collect_set(F.struct("width", "stride")).alias("shapes")).collect()
     documents = rows.select("key", _word_hashes(F.col("doc.text")).alias("words"))
     passages = stack(
         settle(_candidates(documents, windows.where(F.col("part") == part), sorted(shapes), matching.radius))
-        for part, shapes in classes or [(0, [(1, 1)])]
+        for part, shapes in parts or [(0, [(1, 1)])]
     )
+    if len(parts) > 1:
+        passages = passages.distinct()
     verified = _similarities(passages, items, matching.shingle_words).where(F.col("similarity") >= matching.threshold)
     start_word = F.greatest("start", F.lit(0))
     return settle(
