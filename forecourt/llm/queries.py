@@ -113,7 +113,7 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in repeated passages, and a digest of the words that stay."""
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
     cut = remove_repeats(read_table(spark, sf_dir, "documents"), window_words=35)
     return cut.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
 
