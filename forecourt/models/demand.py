@@ -6,18 +6,26 @@ market as a whole, and each category gets its recent share of the market's forec
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import has_month, month_number, sale_month_number
-from forecourt.functions.sales import model_category, sells_cars, sum_or_zero
+from forecourt.functions.sales import model_category, sells_cars
 from forecourt.runtime.scratch import materialise
 
-HISTORY_MONTHS = 36
-SHARE_HALF_LIFE = 9
-"""After this many months, a sale counts half as much towards its category's share."""
-GROWTH_LIMITS = (0.8, 1.25)
+LEVEL_HALF_LIFE = 9
+"""After this many months, a sale counts half as much towards the market's level and its category's share."""
+PATTERN_HALF_LIFE = 24
+"""The same for growth and season, which change more slowly."""
+
+# Ridge penalties: a year's growth and a month's season are expected to be a few times a month's noise.
+_GROWTH_PENALTY, _SEASON_PENALTY = 0.2, 0.1
+# A month whose log units are off the fit by this much counts half, as a partly loaded one would be.
+_OUTLIER_GAP = 0.3
+_REWEIGHTINGS = 8
 
 
 def monthly_units(sales: DataFrame) -> DataFrame:
@@ -27,17 +35,29 @@ def monthly_units(sales: DataFrame) -> DataFrame:
     return by_month.agg(F.sum("units_sold").alias("units"))
 
 
-def forecast_market(history: np.ndarray) -> np.ndarray:
-    """The next twelve monthly totals, from those of whole past years, oldest month first.
+def forecast_market(units_by_age: Mapping[int, int]) -> np.ndarray:
+    """The next twelve monthly totals, from those of all months with sales, given by their age in months.
 
-    Only years with sales in every month say anything about season and growth. Without such a year the
-    forecast is flat.
+    Growth and season are a robust ridge regression of log units, in which older months weigh less. With
+    little history they shrink towards none, and the forecast becomes flat.
     """
-    years = history.reshape(-1, 12)
-    is_complete = years.all(axis=1)
-    season = years[is_complete].sum(axis=0) if is_complete.any() else np.ones(12)
-    growth = years[-1].sum() / years[-2].sum() if is_complete[-2:].all() else 1.0
-    return years[-1].sum() * np.clip(growth, *GROWTH_LIMITS) * season / season.sum()
+    if not units_by_age:
+        return np.zeros(12)
+    ages, units = np.array(sorted(units_by_age.items()), dtype=float).T
+    latest = ages[0]
+
+    def terms(of_ages: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(of_ages)), (latest - of_ages) / 12, np.eye(12)[of_ages.astype(int) % 12]])
+
+    known, penalties = terms(ages), np.diag([0, _GROWTH_PENALTY, *[_SEASON_PENALTY] * 12])
+    weights = recency = 0.5 ** ((ages - latest) / PATTERN_HALF_LIFE)
+    for _ in range(_REWEIGHTINGS):
+        pattern = np.linalg.solve((known.T * weights) @ known + penalties, (known.T * weights) @ np.log(units))
+        gaps = np.log(units) - known @ pattern
+        trust = 1 / (1 + (gaps / _OUTLIER_GAP) ** 2)
+        weights = recency * trust
+    level = np.average(gaps, weights=trust * 0.5 ** ((ages - latest) / LEVEL_HALF_LIFE))
+    return np.exp(terms(-np.arange(1, 13)) @ pattern + level)
 
 
 def forecast_demand(sales: DataFrame, year: int, month: int, horizon: int = 6) -> DataFrame:
@@ -50,14 +70,12 @@ def forecast_demand(sales: DataFrame, year: int, month: int, horizon: int = 6) -
     cutoff = month_number(year, month)
     months = materialise(monthly_units(sales))
     past = months.withColumn("age", cutoff - F.col("month_no")).where(F.col("age") >= 0)
-    is_recent = F.col("age") < HISTORY_MONTHS
-
-    totals = dict(past.where(is_recent).groupBy("age").agg(F.sum("units")).collect())
-    market = forecast_market(np.array([totals.get(age, 0) for age in reversed(range(HISTORY_MONTHS))], dtype=float))
+    totals = dict(past.groupBy("age").agg(F.sum("units")).collect())
+    market = forecast_market(totals)
 
-    decay = 0.5 ** (1 / SHARE_HALF_LIFE)
-    market_weight = sum(units * decay**age for age, units in totals.items()) or 1.0
-    weight = sum_or_zero(F.when(is_recent, F.col("units") * F.pow(F.lit(decay), "age")))
+    decay, latest = 0.5 ** (1 / LEVEL_HALF_LIFE), min(totals, default=0)
+    market_weight = sum(units * decay ** (age - latest) for age, units in totals.items()) or 1.0
+    weight = F.sum(F.col("units") * F.pow(F.lit(decay), F.col("age") - latest))
     forecasts = (
         past.groupBy("model_category")
         .agg((weight / market_weight).alias("share"))

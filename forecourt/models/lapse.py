@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -15,14 +13,15 @@ from forecourt.runtime.scratch import materialise
 
 ACTIVE_MONTHS = 12
 OUTCOME_MONTHS = 6
-TRAINING_PERIODS = 4
+HALF_LIFE_MONTHS = 24
+"""An example from this long ago counts half as much as the latest."""
 
 
-def branch_outlooks(sales: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+def branch_outlooks(sales: DataFrame, now: int) -> DataFrame:
     """For each cutoff month and each branch that sold in the year up to it: its activity and what followed.
 
-    ``lapsed`` is true if the branch sold nothing in the half year after the cutoff. No other column
-    looks beyond the cutoff.
+    The cutoffs are the month ``now`` and every half year before it, as far back as there are sales. ``lapsed``
+    is true if the branch sold nothing in the half year after the cutoff. No other column looks beyond it.
     """
     months = (
         sales.where(F.isnotnull("branch_id") & has_month() & sells_cars())
@@ -31,9 +30,11 @@ def branch_outlooks(sales: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     )
     age = F.col("cutoff") - F.col("month_no")
     is_past = age >= 0
+    earliest, latest = F.col("month_no") - OUTCOME_MONTHS, F.col("month_no") + ACTIVE_MONTHS - 1
+    cutoffs = F.sequence(earliest + F.pmod(now - earliest, F.lit(OUTCOME_MONTHS)), latest, F.lit(OUTCOME_MONTHS))
     return (
-        months.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .where(age.between(-OUTCOME_MONTHS, ACTIVE_MONTHS - 1))
+        months.withColumn("cutoff", F.explode(cutoffs))
+        .where(F.col("cutoff") <= now)
         .groupBy("branch_id", "cutoff")
         .agg(
             F.min(F.when(is_past, age)).cast("int").alias("idle_months"),
@@ -49,18 +50,18 @@ def branch_outlooks(sales: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
 def lapse_risk(sales: DataFrame, year: int, month: int) -> DataFrame:
     """Each active branch's ``risk`` of selling nothing in the half year after ``year`` and ``month``.
 
-    The model learns from earlier cutoffs whose outcomes were known by then, so later sales affect only
-    the column ``lapsed``, which is there to judge the prediction by.
+    The model learns from all earlier cutoffs, whose outcomes were known by then, so later sales affect
+    only the column ``lapsed``, which is there to judge the prediction by.
     """
     now = month_number(year, month)
-    cutoffs = [now - OUTCOME_MONTHS * period for period in range(TRAINING_PERIODS + 1)]
-    outlooks = materialise(branch_outlooks(sales, cutoffs)).withColumn("features", _features())
+    outlooks = materialise(branch_outlooks(sales, now)).withColumn("features", _features())
     training, current = outlooks.where(F.col("cutoff") < now), outlooks.where(F.col("cutoff") == now)
 
-    examples, lapses = training.agg(row_count(), F.count_if("lapsed")).first()
+    examples, lapses, latest = training.agg(row_count(), F.count_if("lapsed"), F.max("cutoff")).first()
     if 0 < lapses < examples:
-        labelled = training.withColumn("label", F.col("lapsed").cast("double"))
-        model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(labelled)
+        weight = F.pow(F.lit(0.5), (latest - F.col("cutoff")) / HALF_LIFE_MONTHS)
+        labelled = training.withColumns({"label": F.col("lapsed").cast("double"), "weight": weight})
+        model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=50, tol=1e-4).fit(labelled)
         scored = model.transform(current).withColumn("risk", vector_to_array("probability")[1])
     else:
         # With one outcome only there is nothing to fit: spread its smoothed rate by idle time.

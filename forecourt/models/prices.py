@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +14,8 @@ from forecourt.operators.joins import KeyJoin, lookup, lookup_all, sized
 from forecourt.reports.prices import OUTLIER_FACTOR, priced_sales
 from forecourt.runtime.scratch import materialise
 
-TREND_YEARS = 5
-"""The yearly trend is fitted on, and extends back over, this many years."""
+TREND_HALF_LIFE_YEARS = 3
+"""A year this much older counts half as much towards the trend, so a placeholder such as 1900 cannot bend it."""
 
 
 def fit_effects(prices: DataFrame, passes: int, shrinkage: float = 0.0) -> tuple[DataFrame, DataFrame]:
@@ -72,16 +73,18 @@ class PriceModel:
     def fit(cls, sales: DataFrame, year: int, passes: int = 3, shrinkage: float = 1.0) -> PriceModel:
         """Learn from the sales before ``year``; later ones are never read.
 
-        Keying errors, far from their model's median, are left out. The remaining prices are carried
-        forward to ``year`` along the common yearly trend before the effects are fitted.
+        Keying errors, far from their model's median, are left out. Every year has its own price level,
+        and a trend through all of these gives the level of ``year``. Each price is carried from its year's
+        level to that one before the effects are fitted.
         """
         history = _log_prices(sales).where(F.col("sale_year") < year)
         medians = history.groupBy("model_id").agg(F.percentile_approx("log_price", 0.5, 1000).alias("median"))
-        deviation, age = F.col("log_price") - F.col("median"), year - F.col("sale_year").cast("long")
+        deviation = F.col("log_price") - F.col("median")
         plausible = lookup(history, materialise(medians), "model_id").where(F.abs(deviation) < math.log(OUTLIER_FACTOR))
 
-        slope = plausible.where(age <= TREND_YEARS).agg(F.regr_slope(deviation, age)).first()[0] or 0.0
-        carried = plausible.withColumn("log_price", F.col("log_price") - slope * F.least(age, F.lit(TREND_YEARS)))
+        years = materialise(plausible.groupBy("sale_year").agg(F.avg(deviation).alias("level"), row_count("sales")))
+        change = _level_in(year, years) - F.col("level")
+        carried = lookup(plausible, years, "sale_year").withColumn("log_price", F.col("log_price") + change)
         models, dealers = fit_effects(carried, passes, shrinkage)
         return cls(models, dealers, models.agg(_mean_model_effect()).first()[0] or 0.0)
 
@@ -108,6 +111,19 @@ def predict_year(sales: DataFrame, year: int) -> DataFrame:
     return PriceModel.fit(sales, year).predict(held_out.groupBy("dealer_id", "model_id").agg(row_count("test_rows")))
 
 
+def _level_in(year: int, years: DataFrame) -> float:
+    """The value in ``year`` of the weighted least-squares line through the ``level`` of all ``years``."""
+    known = np.array(years.select("sale_year", "level", "sales").collect(), dtype=float).reshape(-1, 3)
+    if not len(known):
+        return 0.0
+    times, levels, sales = known.T
+    weights = sales * 0.5 ** ((times.max() - times) / TREND_HALF_LIFE_YEARS)
+    middle, mean = (np.average(values, weights=weights) for values in (times, levels))
+    spread = np.sum(weights * (times - middle) ** 2)
+    slope = np.sum(weights * (times - middle) * (levels - mean)) / spread if len(known) > 1 and spread else 0.0
+    return float(mean + slope * (year - middle))
+
+
 def _log_prices(sales: DataFrame) -> DataFrame:
     priced = priced_sales(sales, "dealer_id", "model_id")
     return priced.select("dealer_id", "model_id", "sale_year", F.log("revenue_per_unit").alias("log_price"))
