@@ -1,41 +1,59 @@
 """Unusual weeks of a dealer, in volume, price or model mix.
 
-A week is compared with the same dealer's other weeks, so it cannot vouch for itself. A dealer with little
-history is judged more like the market. Each of the three scores reads roughly as standard deviations.
+A week is compared with the same dealer's other weeks, and each score is divided by how much that dealer
+usually scatters. So all three read roughly as standard deviations, for large and small dealers alike. What is
+usual comes from medians, which unusual weeks cannot shift; the week itself is scored in full.
 """
 
 from __future__ import annotations
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import sale_date, week_start
-from forecourt.functions.sales import has_price, model_category, revenue_per_unit, row_count, sum_or_zero, sums
+from forecourt.functions.sales import has_price, model_category, revenue_per_unit, row_count, sum_or_zero
 from forecourt.operators.joins import lookup, sized
+from forecourt.operators.merge import stack
 from forecourt.operators.ranking import running_totals
 from forecourt.runtime.scratch import materialise
 
 ALERT_SCORE = 4.0
-PRIOR_SALES = 10
-"""The market counts towards a dealer's usual prices and mix like this many of the dealer's own sales."""
-# Log prices are cut off this far from their model's median, so one keying error cannot dull a dealer's spread.
-_PRICE_CLIP = 0.5
-_SMALLEST_VARIANCE = 1e-6
+UNKNOWN_DATE = date(1900, 1, 1)
+"""The placeholder that the source writes for a sale whose day is not known."""
+
+_PRIOR_SALES = 10
+_PRIOR_WEEKS = 4
+# The median size of a standard normal score, and about that of the largest among a few dozen categories.
+_MEDIAN_SCORE, _MEDIAN_LARGEST_SCORE = 0.6745, 2.0
+# Counts below this are too coarse to tell a dealer's scatter.
+_STEADY_SALES = 3
+_SMALLEST_PRICE_SPREAD = 1e-3
 _WEEK = ["dealer_id", "week_start"]
-_PRICE_SUMS = ["priced", "gap_sum", "gap_squares"]
 
 
-def score_dealer_weeks(sales: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """One row per dealer and week with sales, and for the first silent week after each such week.
+class _Period(NamedTuple):
+    """A dealer's ``sales`` in some weeks, and those of the whole ``market`` in the same weeks."""
+
+    sales: Column
+    market: Column
+
+
+def score_dealer_weeks(sales: DataFrame, alert_score: float = ALERT_SCORE, nearby_weeks: int = 26) -> DataFrame:
+    """One row per dealer and week with sales, and one for each whole run of ``weeks`` without any.
 
-    ``volume_score`` and ``price_score`` are negative for too little. ``mix_score`` measures the most
-    over-represented category, ``unusual_category``. ``anomaly_score`` is the largest of the three in
-    size, ``main_signal`` names it, and ``is_alert`` says that it reaches ``alert_score``.
+    ``volume_score`` compares the dealer's share of the market with that in the ``nearby_weeks`` on either side,
+    so seasons and trends raise no alert, and a silence scores higher the longer it lasts. ``price_score``
+    compares the week's median price with the dealer's usual level. Both are negative for too little.
+    ``mix_score`` measures the most over-represented category, ``unusual_category``. ``anomaly_score`` is the
+    largest of the three in size, ``main_signal`` names it, and ``is_alert`` says that it reaches ``alert_score``.
+    Sales without a dealer or a known, real date belong to no week.
     """
-    cells = materialise(_weekly_cells(sales))
-    total_sales, priced, squares = cells.agg(*map(sum_or_zero, ["sales", "priced", "gap_squares"])).first()
-    weeks = materialise(_with_mix_scores(cells, max(total_sales, 1)))
-    scored = _with_price_scores(_with_volume_scores(weeks), max(squares / max(priced, 1), _SMALLEST_VARIANCE))
+    dated = sales.withColumn("week_start", week_start(F.nullif(sale_date(), F.lit(UNKNOWN_DATE)))).dropna(subset=_WEEK)
+    weeks = _with_price_scores(materialise(_weekly_prices(dated).join(_mix_scores(dated), _WEEK)))
+    scored = _with_volume_scores(_with_silences(weeks, nearby_weeks)).fillna(0, ["price_score", "mix_score"])
 
     signals = [
         F.struct(F.abs(f"{name}_score").alias("size"), F.lit(name).alias("name")) for name in ("volume", "price", "mix")
@@ -43,6 +61,7 @@ def score_dealer_weeks(sales: DataFrame, alert_score: float = ALERT_SCORE) -> Da
     strongest = F.greatest(*signals)
     return scored.select(
         *_WEEK,
+        "weeks",
         F.col("sales").alias("row_count"),
         "expected_rows",
         "volume_score",
@@ -55,110 +74,121 @@ def score_dealer_weeks(sales: DataFrame, alert_score: float = ALERT_SCORE) -> Da
     )
 
 
-def _weekly_cells(sales: DataFrame) -> DataFrame:
-    """Per dealer, week and category: the sales, and sums of how far their log prices are from the market."""
-    dated = sales.select(
-        "dealer_id",
-        "model_id",
-        "sale_year",
-        week_start(sale_date()).alias("week_start"),
-        F.when(has_price(), F.log(revenue_per_unit())).alias("log_price"),
-    )
-    model_year = ["model_id", "sale_year"]
-    medians = dated.groupBy(model_year).agg(F.percentile_approx("log_price", 0.5, 1000).alias("median"))
-    gap = F.col("log_price") - F.col("median")
-    clipped = F.signum(gap) * F.least(F.abs(gap), F.lit(_PRICE_CLIP))
-    return (
-        lookup(dated.dropna(subset=_WEEK), sized(medians), model_year)
-        .withColumn("gap", clipped)
-        .groupBy(*_WEEK, model_category().alias("category"))
-        .agg(
-            row_count("sales"),
-            F.count("gap").alias("priced"),
-            sum_or_zero("gap").alias("gap_sum"),
-            sum_or_zero(F.col("gap") ** 2).alias("gap_squares"),
-        )
-    )
-
-
 def _of_dealer(aggregate: Column) -> Column:
     """Windows run over weekly totals, so their size is bound by the calendar and not by the sales."""
     return aggregate.over(Window.partitionBy("dealer_id"))
 
 
-def _in_other_weeks(column: str) -> Column:
-    return _of_dealer(F.sum(column)) - F.col(column)
+def _own_scatter(score: Column, usual_median: float = _MEDIAN_SCORE) -> Column:
+    """How many times wider than expected a dealer's scores scatter. At least 1, and near 1 after few weeks."""
+    weeks, scatter = _of_dealer(F.count(score)), _of_dealer(F.median(F.abs(score))) / usual_median
+    return F.greatest((weeks * scatter + _PRIOR_WEEKS) / (weeks + _PRIOR_WEEKS), F.lit(1.0))
 
 
-def _count_score(seen: Column, expected: Column) -> Column:
-    """The signed root of the Poisson deviance, which is close to normal even for small counts."""
-    deviance = 2 * (F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) - (seen - expected))
-    return F.signum(seen - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
+def _deviance(seen: Column, expected: Column) -> Column:
+    """The Poisson deviance, whose signed root is close to normal even for small counts."""
+    return F.greatest(2 * (F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) - seen + expected), F.lit(0.0))
 
 
-def _with_mix_scores(cells: DataFrame, total_sales: int) -> DataFrame:
-    """Sum the cells up to weeks, noting the category that most exceeds its usual share."""
-    market = cells.groupBy("category").agg((F.sum("sales") / total_sales).alias("market_share"))
-    sales = F.sum("sales")
-    usual_share = (F.col("elsewhere") + PRIOR_SALES * F.col("market_share")) / (
-        F.col("dealer_sales") - F.col("week_sales") + PRIOR_SALES
-    )
-    excess = F.max(F.struct(_count_score(F.col("sales"), usual_share * F.col("week_sales")).alias("score"), "category"))
+def _weekly_prices(dated: DataFrame) -> DataFrame:
+    """Per dealer and week: the sales, and the median gap of their log prices from those of the market."""
+    priced = dated.withColumn("log_price", F.when(has_price(), F.log(revenue_per_unit())))
+    model_year = ["model_id", "sale_year"]
+    medians = priced.groupBy(model_year).agg(F.percentile_approx("log_price", 0.5, 1000).alias("median"))
+    gap = F.col("log_price") - F.col("median")
+    by_week = lookup(priced, sized(medians), model_year).groupBy(_WEEK)
+    return by_week.agg(row_count("sales"), F.count(gap).alias("priced"), F.percentile_approx(gap, 0.5).alias("gap"))
+
+
+def _with_price_scores(weeks: DataFrame) -> DataFrame:
+    deviations = weeks.withColumn("deviation", (F.col("gap") - _of_dealer(F.median("gap"))) * F.sqrt("priced"))
+    usual = deviations.where("deviation != 0").agg(F.percentile_approx(F.abs("deviation"), 0.5)).first()[0]
+    score = F.col("deviation") / max((usual or 0) / _MEDIAN_SCORE, _SMALLEST_PRICE_SPREAD)
+    return deviations.withColumn("price_score", score / _own_scatter(score))
+
+
+def _mix_scores(dated: DataFrame) -> DataFrame:
+    """Per dealer and week, the category that most exceeds its share in the dealer's other weeks.
+
+    The market counts towards that share like a few of the dealer's own sales.
+    """
+    cells = materialise(dated.groupBy(*_WEEK, model_category().alias("category")).agg(row_count("sales")))
+    sales, own = F.sum("sales"), F.col("sales")
+    market = cells.groupBy("category").agg((sales / cells.agg(sales).scalar()).alias("market_share"))
+    week_sales = sales.over(Window.partitionBy(_WEEK))
+    elsewhere = sales.over(Window.partitionBy("dealer_id", "category")) - own + _PRIOR_SALES * F.col("market_share")
+    score = F.when(own > F.col("expected"), F.sqrt(_deviance(own, F.col("expected")))).otherwise(0)
+    excess = F.max(F.struct(score.alias("score"), "category"))
     return (
         lookup(cells, sized(market), "category", null_safe=True)
         .withColumn("dealer_sales", _of_dealer(sales))
-        .withColumn("elsewhere", sales.over(Window.partitionBy("dealer_id", "category")) - F.col("sales"))
-        .withColumn("week_sales", sales.over(Window.partitionBy(_WEEK)))
+        .withColumn("expected", week_sales * elsewhere / (F.col("dealer_sales") - week_sales + _PRIOR_SALES))
         .groupBy(_WEEK)
-        .agg(
-            *sums("sales", *_PRICE_SUMS),
-            F.greatest(excess["score"], F.lit(0.0)).alias("mix_score"),
-            excess["category"].alias("unusual_category"),
-        )
+        .agg(excess["score"].alias("mix_score"), excess["category"].alias("unusual_category"))
+        .withColumn("mix_score", F.col("mix_score") / _own_scatter(F.col("mix_score"), _MEDIAN_LARGEST_SCORE))
     )
 
 
-def _with_silent_weeks(weeks: DataFrame) -> DataFrame:
-    """Follow each week after which a dealer sold nothing by a week of zeros."""
-    next_start = F.lead("week_start").over(Window.partitionBy("dealer_id").orderBy("week_start"))
-    is_own = F.col("days_on") == 0
-    return (
-        weeks.withColumn("sells_on", F.datediff(next_start, "week_start") == 7)
-        .withColumn("days_on", F.explode(F.when(F.col("sells_on"), F.lit([0])).otherwise(F.lit([0, 7]))))
-        .select(
-            "dealer_id",
-            F.date_add("week_start", "days_on").alias("week_start"),
-            F.when(is_own, F.col("unusual_category")).alias("unusual_category"),
-            *[F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in ["sales", "mix_score", *_PRICE_SUMS]],
-        )
+def _market_weeks(weeks: DataFrame, nearby_weeks: int) -> DataFrame:
+    """All dealers' sales in each week, in the nearby weeks before and after it, and up to its end."""
+    step, sales = F.col("step"), F.col("sales")
+    sides = {"market": step == 0, "market_before": step > 0, "market_after": step < 0}
+    market = (
+        weeks.groupBy("week_start")
+        .agg(F.sum("sales").alias("sales"))
+        .withColumn("step", F.explode(F.sequence(F.lit(-nearby_weeks), F.lit(nearby_weeks))))
+        .groupBy(F.date_add("week_start", 7 * step).alias("week_start"))
+        .agg(*[sum_or_zero(F.when(side, sales)).alias(name) for name, side in sides.items()])
     )
+    return running_totals(market.where("market > 0"), ["week_start"], {"market_so_far": F.col("market")})
 
 
-def _with_volume_scores(weeks: DataFrame) -> DataFrame:
-    """Add the silent weeks, and expect of each week the dealer's usual share of that week's market.
+def _with_silences(weeks: DataFrame, nearby_weeks: int) -> DataFrame:
+    """Give each week the sales before and after it, and add a like row for each run of silent weeks.
 
-    Following the market keeps a busy season from alerting for everyone. The share is taken between the
-    dealer's first and last week. Weeks in which nobody sold are not loaded yet and are left out.
+    A run lasts until the dealer sells again, or else to the market's last week.
     """
-    market = weeks.groupBy("week_start").agg(F.sum("sales").alias("market"))
-    market = running_totals(market, ["week_start"], {"market_so_far": F.col("market")})
-    market_before = F.col("market_so_far") - F.col("market")
-    market_elsewhere = _of_dealer(F.max("market_so_far")) - _of_dealer(F.min(market_before)) - F.col("market")
-    # One made-up sale in one more week keeps the expectation positive for a dealer without history.
-    expected = F.col("market") * (_in_other_weeks("sales") + 1) / (market_elsewhere + F.col("market"))
-    return (
-        lookup(_with_silent_weeks(weeks), market, "week_start", how="inner")
-        .withColumn("expected_rows", expected)
-        .withColumn("volume_score", _count_score(F.col("sales"), F.col("expected_rows")))
+    market = materialise(_market_weeks(weeks, nearby_weeks))
+    end, total = market.agg(F.unix_date(F.max("week_start")) + 7, F.sum("market")).first()
+    in_time, reach = Window.partitionBy("dealer_id").orderBy("day"), 7 * nearby_weeks
+    selling = materialise(
+        lookup(weeks, market, "week_start")
+        .withColumns({"day": F.unix_date("week_start"), "weeks": F.lit(1)})
+        .withColumn("sales_before", F.sum("sales").over(in_time.rangeBetween(-reach, 0)) - F.col("sales"))
+        .withColumn("sales_after", F.sum("sales").over(in_time.rangeBetween(0, reach)) - F.col("sales"))
     )
 
+    def of_next_week(value: str, otherwise: int | None) -> Column:
+        return F.coalesce(F.lead(F.expr(value)).over(in_time), F.lit(otherwise))
 
-def _with_price_scores(weeks: DataFrame, market_variance: float) -> DataFrame:
-    """Compare a week's mean price gap with the dealer's usual gap and spread."""
-    others, usual = F.col("other_priced"), F.col("other_gap_sum") / (F.col("other_priced") + 1)
-    scatter = F.greatest(F.col("other_gap_squares") - others * usual**2, F.lit(0.0))
-    variance = (scatter + PRIOR_SALES * market_variance) / (others + PRIOR_SALES)
-    priced = F.nullif(F.col("priced"), F.lit(0))
-    score = (F.col("gap_sum") / priced - usual) / F.sqrt(variance * (1 / priced + 1 / (others + 1)))
-    with_others = weeks.withColumns({f"other_{name}": _in_other_weeks(name) for name in _PRICE_SUMS})
-    return with_others.withColumn("price_score", F.coalesce(score, F.lit(0.0)))
+    silences = selling.select(
+        "dealer_id",
+        F.date_add("week_start", 7).alias("week_start"),
+        ((of_next_week("day", end) - F.col("day")) / 7 - 1).cast("int").alias("weeks"),
+        F.lit(0).alias("sales"),
+        (of_next_week("market_so_far - market", total) - F.col("market_so_far")).alias("market"),
+        *[F.expr(f"{name}_before + {name}").alias(f"{name}_before") for name in _Period._fields],
+        *[of_next_week(f"{name}_after + {name}", 0).alias(f"{name}_after") for name in _Period._fields],
+    )
+    return stack([selling, silences.where("market > 0")])
+
+
+def _share_score(period: _Period, other: _Period) -> Column:
+    """How surely the dealer's share of the market is higher in ``period`` than in ``other``; null without one."""
+    share = (period.sales + other.sales) / (period.market + other.market)
+    deviance = _deviance(period.sales, share * period.market) + _deviance(other.sales, share * other.market)
+    return F.when(other.market > 0, F.signum(period.sales - share * period.market) * F.sqrt(deviance))
+
+
+def _with_volume_scores(periods: DataFrame) -> DataFrame:
+    """A period has to stand out from both sides, so that an opening, or a week beside a standstill, does not."""
+    own, before, after = (_Period(F.col(f"sales{side}"), F.col(f"market{side}")) for side in ("", "_before", "_after"))
+    around = _Period(before.sales + after.sales, before.market + after.market)
+    scores, zero = [_share_score(own, before), _share_score(own, after)], F.lit(0.0)
+    milder = F.greatest(F.least(*scores), zero) + F.least(F.greatest(*scores), zero)
+    is_steady = F.col("expected_rows") >= _STEADY_SALES * F.col("weeks")
+    return (
+        periods.withColumn("expected_rows", F.coalesce(own.market * F.try_divide(*around), own.sales))
+        .withColumn("steady_score", F.when(is_steady, _share_score(own, around)))
+        .withColumn("volume_score", milder / _own_scatter(F.col("steady_score")))
+    )

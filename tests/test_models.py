@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.models.anomalies import score_dealer_weeks
-from forecourt.models.demand import forecast_demand
+from forecourt.models.demand import forecast_demand, forecast_market
 from forecourt.models.lapse import lapse_risk
 from forecourt.models.prices import PriceModel, dealer_price_factors
 from forecourt.models.recommendations import recommend_models
@@ -64,6 +65,15 @@ def test_the_price_model_follows_the_trend_and_ignores_keying_errors_and_later_s
     assert [row.predicted_price for row in predicted] == pytest.approx([1331] * 4)
 
 
+def test_the_oldest_year_bends_the_price_trend_but_a_placeholder_year_does_not(spark):
+    def predicted(*old_sales) -> float:
+        sales = sales_frame(spark, *old_sales, *[sale(sale_year=year) for year in range(2015, 2024)])
+        return PriceModel.fit(sales, 2024).predict(sales_frame(spark, sale())).first().predicted_price
+
+    assert predicted(sale(sale_year=2014, revenue=600)) > 1010
+    assert predicted(*[sale(sale_year=1900, revenue=600)] * 3) == pytest.approx(1000)
+
+
 def test_a_dealers_markup_is_told_apart_from_its_model_mix(spark, large_tables):
     prices = {("plain", "cheap"): [100], ("plain", "dear"): [1000] * 3, ("high", "cheap"): [120] * 3}
     prices["high", "dear"] = [1200]
@@ -87,6 +97,29 @@ def test_the_forecast_beats_last_years_mean_without_looking_ahead(spark, folder,
     assert blind.forecast_units.tolist() == pytest.approx(forecasts.forecast_units.tolist())
 
 
+def test_the_oldest_month_counts_in_the_forecast(spark):
+    def forecast(oldest_units: int) -> float:
+        sales = [sale(sale_year=year, sale_month=month) for year in range(2019, 2024) for month in range(1, 13)]
+        history = sales_frame(spark, *sales, sale(sale_year=2018, sale_month=1, units_sold=oldest_units))
+        return forecast_demand(history, 2023, 12, horizon=1).first().forecast_units
+
+    assert forecast(1) == pytest.approx(1) and forecast(2) > 1.001
+
+
+def test_steep_growth_is_followed_when_years_of_sales_show_it():
+    doubling = {age: round(10**6 * 0.5 ** (age / 12)) for age in range(48)}
+    assert forecast_market(doubling)[-1] == pytest.approx(2 * 10**6, rel=0.03)
+
+
+def test_the_oldest_sales_count_in_the_lapse_risk(spark):
+    def risk(*old_sales) -> float:
+        steady = [sale(sale_year=year, sale_month=month) for year in range(2020, 2025) for month in range(1, 13)]
+        sales = sales_frame(spark, *old_sales, *steady, sale(branch_id="gone", sale_year=2022))
+        return lapse_risk(sales, 2024, 6).first().risk
+
+    assert risk(*[sale(branch_id="old", sale_year=2017, sale_month=month) for month in range(1, 13)]) > 2 * risk()
+
+
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -149,3 +182,38 @@ def test_planted_weeks_raise_alerts_for_the_right_reason_and_no_others_do(spark)
 
     alerts = score_dealer_weeks(sales_frame(spark, *sales, *odd)).where("is_alert").collect()
     assert {(row.dealer_id, (row.week_start - first_monday).days // 7): row.main_signal for row in alerts} == planted
+
+
+def weekly_sales(dealer: str, counts, **changes) -> list[dict]:
+    """``counts[n]`` sales in the n-th week of 2023."""
+    days = [date(2023, 1, 2) + timedelta(weeks=week) for week, count in enumerate(counts) for _ in range(count)]
+    return [sale(dealer_id=dealer, sale_month=day.month, sale_day=day.day, **changes) for day in days]
+
+
+def test_longer_silences_and_wider_price_gaps_score_higher_and_the_placeholder_not_at_all(spark):
+    sales = weekly_sales("market", [60] * 40) + [sale(dealer_id="short", sale_year=1900, sale_month=1, sale_day=1)]
+    sales += weekly_sales("short", [5] * 15 + [0] + [5] * 24) + weekly_sales("long", [5] * 15 + [0] * 10 + [5] * 15)
+    for dealer, revenue in [("dear", 1650), ("absurd", 100_000)]:
+        sales += weekly_sales(dealer, [0] + [3] * 39) + weekly_sales(dealer, [3], revenue=revenue)
+    noisy = [row | {"revenue": row["revenue"] + no * 37 % 41} for no, row in enumerate(sales)]
+    scores = sorted(score_dealer_weeks(sales_frame(spark, *noisy)).collect(), key=lambda row: row.anomaly_score)
+    worst = {row.dealer_id: row for row in scores}
+
+    assert (worst["short"].weeks, worst["long"].weeks) == (1, 10)
+    assert worst["long"].volume_score < 2 * worst["short"].volume_score < 0
+    assert worst["absurd"].price_score > 5 * worst["dear"].price_score > 0
+    assert min(row.week_start for row in scores).year == 2023
+
+
+def test_large_and_small_dealers_raise_false_alerts_equally_rarely(spark):
+    random, sales = np.random.default_rng(1), []
+    for size, mean in [("small", 2), ("large", 80)]:
+        for no in range(12):
+            sales += weekly_sales(f"{size}{no}", random.poisson(mean * random.lognormal(0, 0.3, 50)))
+    levels = {key: random.lognormal(0, 0.02) for key in map(itemgetter("dealer_id", "sale_month", "sale_day"), sales)}
+    for row in sales:
+        level = levels[row["dealer_id"], row["sale_month"], row["sale_day"]]
+        row.update(revenue=int(1000 * level * random.lognormal(0, 0.05)), model_id=f"C{random.integers(8)}-M")
+
+    scores = score_dealer_weeks(sales_frame(spark, *sales)).toPandas()
+    assert scores.groupby(scores.dealer_id.str[:5]).is_alert.mean().max() < 0.01
