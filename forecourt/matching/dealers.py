@@ -4,39 +4,45 @@ A *record* is a distinct pair of dealer id and name, from the sales or from the
 kinds of evidence are used, from the strongest to the weakest:
 
 1. Ids that differ only in case or padding are one *account*.
-2. Accounts are one business if they supplied the same branch under the same name, give or take one typing
-   error. That finds re-coded dealers. The name alone is not enough, as unrelated firms share names.
+2. Accounts are one business if their names differ by no more than typing errors and they sell through the
+   same branches. Neither is enough alone: competitors share branches, and unrelated firms share a name and
+   often one branch as well.
 3. A record without an id joins the business that uses its name, if there is exactly one. Such records
    never tie two businesses together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import row_count, sum_or_zero, sums
-from forecourt.functions.text import normalised
-from forecourt.operators.components import group_by_shared_values
-from forecourt.operators.edit_distance import one_edit_pairs
+from forecourt.functions.text import normalised, null_if_empty
+from forecourt.operators.components import connected_components
 from forecourt.operators.grouping import aggregate_text
 from forecourt.operators.joins import lookup
 from forecourt.operators.merge import stack
 from forecourt.runtime.scratch import materialise
 
-# In a shorter name, one character is too large a part to be dismissed as a slip.
-MIN_LENGTH_FOR_TYPOS = 8
 
-
-def resolve_dealers(sales: DataFrame, stored: DataFrame) -> DataFrame:
+def resolve_dealers(
+    sales: DataFrame, stored: DataFrame, min_shared_branches: int = 2, min_overlap: float = 0.5
+) -> DataFrame:
     """One row per record, pointing to the master record of its business.
 
-    ``matched_by`` is ``master``, ``id``, ``name_and_branch``, ``name``, or ``unresolved`` for a record
+    Two accounts sell through the same branches if they have ``min_shared_branches`` in common and these carry
+    ``min_overlap`` of the smaller account's sales.
+
+    ``matched_by`` is ``master``, ``id``, ``name_and_branches``, ``name``, or ``unresolved`` for a record
     without an id whose name is missing, unknown or ambiguous; it has no master. ``sale_rows`` counts the
     record's sales.
     """
     sightings = _sightings(sales, stored)
-    businesses = materialise(group_by_shared_values(sightings, "account", ["name", "branch_id"]))
+    placed = sightings.dropna(subset=["account", "branch_id"])
+    outlets = materialise(placed.groupBy("account", "branch_id").agg(*sums("sale_rows")))
+    evidence = _shared_branches(_namesakes(placed, outlets), outlets)
+    ties = evidence.where((F.col("shared_branches") >= min_shared_branches) & (F.col("overlap") >= min_overlap))
+    businesses = materialise(connected_components(ties.select("account", "larger").toDF("a", "b")))
     records = materialise(
         lookup(sightings, businesses.select(F.col("node").alias("account"), "component"), "account")
         .groupBy("dealer_id", "dealer_name", "account", "name", F.coalesce("component", "account").alias("business"))
@@ -49,7 +55,7 @@ def resolve_dealers(sales: DataFrame, stored: DataFrame) -> DataFrame:
         .when(is_master, "master")
         .when(F.isnull("account"), "name")
         .when(F.col("account") == normalised("master_dealer_id"), "id")
-        .otherwise("name_and_branch")
+        .otherwise("name_and_branches")
     )
     return (
         lookup(_with_business_by_name(records), masters, "business")
@@ -68,32 +74,43 @@ def master_list(resolved: DataFrame) -> DataFrame:
 
 
 def _sightings(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each record at each of its branches, with its ``account`` and its normalised, corrected ``name``."""
+    """Each record at each of its branches, with its ``account`` and its ``name`` without case and spaces."""
     record_at_branch = ["dealer_id", "dealer_name", "branch_id"]
     sold = aggregate_text(sales, record_at_branch, row_count("sale_rows"), F.max("date_id").alias("last_date_id"))
-    cleaned = {"account": "dealer_id", "name": "dealer_name", "branch_id": "branch_id"}
-    sightings = materialise(
-        stack([sold, stored.select("dealer_id", "dealer_name")]).withColumns(
-            {target: normalised(source) for target, source in cleaned.items()}
-        )
-    )
-    corrected = lookup(sightings, materialise(_corrections(sightings)), "name")
-    return materialise(corrected.withColumn("name", F.coalesce("correct_name", "name")).drop("correct_name"))
+    name = null_if_empty(F.regexp_replace(F.lower("dealer_name"), r"\s+", ""))
+    cleaned = {"account": normalised("dealer_id"), "name": name, "branch_id": normalised("branch_id")}
+    return materialise(stack([sold, stored.select("dealer_id", "dealer_name")]).withColumns(cleaned))
 
 
-def _corrections(sightings: DataFrame) -> DataFrame:
-    """For each name that is one edit from a more used one, the most used of those.
+def _is_alike(name: str, other: str) -> Column:
+    """Whether typing errors can explain the difference: one in 3 letters, two in 4, three in 9 and so on."""
+    return F.levenshtein(name, other) <= F.sqrt(F.greatest(F.length(name), F.length(other)))
 
-    Corrections are not chained, so a series of small differences cannot drift from one firm to another.
+
+def _namesakes(placed: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Pairs of an ``account`` and a ``larger`` one that were seen at one branch under alike names.
+
+    Names meet on a branch and any three letters in a row. Each is compared there with the largest account alone,
+    so the work follows the number of sightings, however many dealers crowd one branch or name.
     """
-    names = (
-        sightings.where(F.length("name") >= MIN_LENGTH_FOR_TYPOS)
-        .groupBy("name")
-        .agg(sum_or_zero("sale_rows").alias("uses"))
-    )
-    a, b = (F.struct(F.col(f"uses_{side}").alias("uses"), F.col(f"name_{side}").alias("name")) for side in "ab")
-    by_rarer = one_edit_pairs(names, "name").groupBy(F.least(a, b)["name"].alias("name"))
-    return by_rarer.agg(F.max(F.greatest(a, b))["name"].alias("correct_name"))
+    sizes = materialise(outlets.groupBy("account").agg(F.sum("sale_rows").alias("size")))
+    trigrams = F.regexp_extract_all(F.concat(F.lit("  "), "name", F.lit("  ")), F.lit("(?s)(?=(...))."))
+    named = lookup(placed.select("account", "name", "branch_id", "sale_rows"), sizes, "account")
+    meetings = named.withColumn("letters", F.explode(F.array_distinct(trigrams)))
+    meetings = meetings.withColumn("place", F.xxhash64("branch_id", "letters")).drop("branch_id", "letters")
+    largest = F.max(F.struct("size", "account", "sale_rows", "name"))
+    hosts = meetings.groupBy("place").agg(largest.alias("host"), (F.min("account") < F.max("account")).alias("shared"))
+    met = lookup(meetings, materialise(hosts.where("shared")), "place", how="inner").where("account != host.account")
+    pairs = met.selectExpr("account", "name", "host.account AS larger", "host.name AS larger_name").distinct()
+    return materialise(pairs.where(_is_alike("name", "larger_name")).select("account", "larger").distinct())
+
+
+def _shared_branches(pairs: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Add to each pair its number of ``shared_branches``, and as ``overlap`` their share of the account's sales."""
+    theirs = outlets.select(F.col("account").alias("larger"), "branch_id", F.lit(1).alias("is_shared"))
+    compared = lookup(pairs.join(outlets, "account"), theirs, ["larger", "branch_id"])
+    overlap = F.sum(F.col("sale_rows") * F.col("is_shared")) / F.sum("sale_rows")
+    return compared.groupBy(pairs.columns).agg(F.count("is_shared").alias("shared_branches"), overlap.alias("overlap"))
 
 
 def _with_business_by_name(records: DataFrame) -> DataFrame:
@@ -105,10 +122,10 @@ def _with_business_by_name(records: DataFrame) -> DataFrame:
 
 
 def _master_records(records: DataFrame) -> DataFrame:
-    """Per business, the most used record among those with its most recently used name."""
-    best_record = F.max(F.struct("sale_rows", "dealer_id", "dealer_name")).alias("record")
-    names = records.groupBy("business", "name").agg(F.max("last_date_id").alias("last_use"), best_record)
-    master = F.max(F.struct(F.isnotnull("name"), "last_use", "record"))["record"]
-    return names.groupBy("business").agg(
+    """Per business, the most used record among those whose name is like its most recently used one."""
+    latest = F.max(F.struct(F.isnotnull("name"), "last_date_id", "sale_rows", "name"))["name"]
+    current = lookup(records, materialise(records.groupBy("business").agg(latest.alias("latest"))), "business")
+    master = F.max(F.struct(_is_alike("name", "latest"), "sale_rows", "dealer_id", "dealer_name"))
+    return current.groupBy("business").agg(
         master["dealer_id"].alias("master_dealer_id"), master["dealer_name"].alias("master_dealer_name")
     )

@@ -10,29 +10,41 @@ from tests.support import bag, frame, sale, sales_frame
 
 
 def test_each_record_finds_the_master_of_its_business(spark):
-    harbour, quay = ("DL1", "Harbour Supply"), ("DL5", "Quay Trading")
-    # Each record with its branch and its number of sales, then its expected master and the evidence for it.
+    harbour, namesake, quay = ("DL1", "Harbour Supply"), ("DL3", "Harbour Supply"), ("DL5", "Quay Trading")
+    short, rival, passer_by = ("DL6", "Ora"), ("DL9", "Oslo Ltd"), ("DL10", "Ora")
+    # Each record with the branch of each of its sales, then its expected master and the evidence for it.
     records = {
-        harbour: ("BR1", 9, harbour, "master"),
-        (" dl1", "HARBOUR  SUPPLY"): ("BR2", 1, harbour, "id"),
-        ("DL1", None): ("BR3", 1, harbour, "id"),
-        ("DL2", "Harbor Supply"): ("BR1", 2, harbour, "name_and_branch"),
-        ("DL3", "Harbour Supply"): ("BR9", 3, ("DL3", "Harbour Supply"), "master"),
-        quay: ("BR1", 2, quay, "master"),
-        (None, "quay trading"): ("BR7", 1, quay, "name"),
-        (None, "Harbour Supply"): ("BR1", 1, (None, None), "unresolved"),
-        (None, None): ("BR1", 1, (None, None), "unresolved"),
+        harbour: ("AAAAABBBB", harbour, "master"),
+        (" dl1", "HARBOUR  SUPPLY"): ("B", harbour, "id"),
+        ("DL1", None): ("C", harbour, "id"),
+        ("DL2", "HarborSuply"): ("AB", harbour, "name_and_branches"),
+        namesake: ("AAAXY", namesake, "master"),
+        quay: ("AB", quay, "master"),
+        short: ("MMMNNN", short, "master"),
+        ("DL7", "Oba"): ("MN", short, "name_and_branches"),
+        rival: ("MMMMNNNN", rival, "master"),
+        passer_by: ("MNZZZ", passer_by, "master"),
+        (None, "quay trading"): ("G", quay, "name"),
+        (None, "Harbour Supply"): ("A", (None, None), "unresolved"),
+        (None, None): ("A", (None, None), "unresolved"),
     }
     sales = [
         sale(dealer_id=dealer_id, dealer_name=name, branch_id=branch)
-        for (dealer_id, name), (branch, count, _, _) in records.items()
-        for _ in range(count)
+        for (dealer_id, name), (branches, _, _) in records.items()
+        for branch in branches
     ]
     stored = frame(spark, [(1, "DL5", "Former Name"), (2, "DL8", "Retired")], DEALER.schema)
     resolved = resolve_dealers(sales_frame(spark, *sales), stored)
 
-    expected = [(*record, count, *master, evidence) for record, (_, count, master, evidence) in records.items()]
+    expected = [(*record, len(sold), *master, evidence) for record, (sold, master, evidence) in records.items()]
     expected += [("DL5", "Former Name", 0, *quay, "id"), ("DL8", "Retired", 0, "DL8", "Retired", "master")]
     assert bag(resolved) == Counter(expected)
-    masters = [(*harbour, 3, 4, 13), ("DL3", "Harbour Supply", 1, 1, 3), (*quay, 1, 3, 3), ("DL8", "Retired", 1, 1, 0)]
+    masters = [(*harbour, 3, 4, 13), (*namesake, 1, 1, 5), (*quay, 1, 3, 3), ("DL8", "Retired", 1, 1, 0)]
+    masters += [(*short, 2, 2, 8), (*rival, 1, 1, 8), (*passer_by, 1, 1, 5)]
     assert bag(master_list(resolved)) == Counter(masters)
+
+
+def test_the_master_has_the_latest_name_in_its_usual_spelling(spark):
+    names = [("DT1", "Old Town Cars")] * 5 + [("DT2", "Quay Trading")] * 2 + [("DT3", "Quay Tradng")]
+    sales = sales_frame(spark, *[sale(date_id=date_id, dealer_name=name) for date_id, name in names])
+    assert bag(resolve_dealers(sales, frame(spark, [], DEALER.schema)), "master_dealer_name") == {("Quay Trading",): 3}
