@@ -19,6 +19,7 @@ from forecourt.queries.registry import QUERIES
 from forecourt.runtime.scratch import materialise
 from forecourt.runtime.session import build_session
 from forecourt.schemas import BRONZE, SALES
+from forecourt.sources.control import DatabaseControlTable
 from forecourt.sources.database import SalesDatabase
 from forecourt.sources.sales import FrameSource, SalesSource
 from forecourt.sources.warehouse import SOURCE_TABLE, Warehouse
@@ -82,14 +83,16 @@ def _load(options: Namespace) -> int | None:
     if options.watermark_table and not options.jdbc_url:
         raise SystemExit("--watermark-table needs --jdbc-url.")
     warehouse = _warehouse(options)
+    source = _source(warehouse, options)
     load = StarLoad(
         warehouse,
-        _source(warehouse, options),
+        source,
         mode=RunMode(options.mode),
         fact_mode=FactMode(options.fact),
         lookback=options.lookback,
         only_new=options.only_new,
         force=options.force,
+        control=DatabaseControlTable(source, options.watermark_table) if options.watermark_table else None,
     )
     try:
         load.run()
@@ -97,8 +100,6 @@ def _load(options: Namespace) -> int | None:
         print(refusal, file=sys.stderr)
         refusal.conflicts.show(truncate=False)
         return REFUSED
-    if options.watermark_table:
-        _database(warehouse, options).record_watermark(options.watermark_table, warehouse.watermark())
     return None
 
 
@@ -207,7 +208,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--lookback", type=_positive, default=0, help="copy this many loaded date ids again")
     load.add_argument("--only-new", action="store_true", help="take only the new batch through silver and gold")
     load.add_argument("--force", action="store_true", help="rebuild silver and gold even if they are up to date")
-    load.add_argument("--watermark-table", help="a table of the database in which to record the watermark as well")
+    load.add_argument("--watermark-table", help="start above the last_load of this table of the database, and update it")
     _add_source_options(load)
 
     history = add("backfill", _backfill)

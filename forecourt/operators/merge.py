@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 
-LISTED_VALUES = 200
-
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update all columns where the keys match and insert the rest.
@@ -29,17 +27,14 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return both.groupBy(incoming.columns).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
-def covering(rows: DataFrame, columns: Sequence[str], listed: int = LISTED_VALUES) -> Column:
-    """A filter that passes every row whose ``columns`` equal those of one of ``rows``, and perhaps others.
+def covering(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter that passes exactly the rows that have, in each of ``columns``, a value that ``rows`` have there.
 
-    It consists of literals, so a scan can skip files by it. Up to ``listed`` values are named; beyond
-    that the filter takes their whole range.
+    It lists those values, so a scan can skip partitions and files by it. They are collected, so the
+    columns must be ones that the calendar bounds, such as date ids, their keys or years.
     """
-    found = rows.select(*columns).distinct().take(listed + 1)
-    if len(found) <= listed:
-        return reduce(and_, [_is_among(name, {row[name] for row in found}) for name in columns])
-    ranges = rows.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns]).first()
-    return reduce(and_, [F.col(name).between(*ranges[name]) | F.isnull(name) for name in columns])
+    found = rows.select(*columns).distinct().collect()
+    return reduce(and_, [_is_among(name, {row[name] for row in found}) for name in columns])
 
 
 def _is_among(column: str, values: set) -> Column:

@@ -14,7 +14,7 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import Numbered, number_rows
 from forecourt.runtime.scratch import materialise, scratch_scope
 from forecourt.schemas import Dimension
-from forecourt.sources.tables import Mark
+from forecourt.sources.tables import Mark, Version
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -85,16 +85,26 @@ def with_current_names(stored: DataFrame, members: DataFrame, dimension: Dimensi
     return lookup(known, names, dimension.id).withColumn(dimension.label, name).drop("incoming")
 
 
-def store_members(
+def has_new_names(stored: DataFrame, members: DataFrame, dimension: Dimension) -> bool:
+    """Whether :func:`with_current_names` would change any stored row."""
+    if not dimension.label:
+        return False
+    names = members.select(dimension.id, F.col(dimension.label).alias("incoming"))
+    known = lookup(stored, names, dimension.id, how="inner")
+    return not known.where(~F.equal_null(dimension.label, "incoming")).isEmpty()
+
+
+def stage_members(
     warehouse: Warehouse,
     dimension: Dimension,
     members: DataFrame,
     mode: RunMode = RunMode.INCREMENTAL,
     mark: Mark | None = None,
-) -> None:
-    """Create the gold dimension from ``members``, or merge them into the stored one.
+) -> Version:
+    """The gold dimension made from ``members``, or the stored one merged with them, ready to be published.
 
-    The greatest key is stored with the table, so only the first merge into an inherited star searches for it.
+    Nothing is written if no member is new or renamed. The greatest key is stored with the table, so only the
+    first merge into an inherited star searches for it.
     """
     table = warehouse.dimension(dimension)
     current = table.current()
@@ -108,11 +118,22 @@ def store_members(
         stored = table.read()
         added, greatest = with_new_keys(new_members(stored, members, dimension), dimension, after)
         rows = with_current_names(stored, members, dimension).unionByName(added)
-        is_unchanged = knows_keys and greatest == after and not dimension.label
+        is_unchanged = knows_keys and greatest == after and not has_new_names(stored, members, dimension)
 
     rows = with_derived(rows, *dimension.derived)
     version = table.made_of(current.folders, mark) if is_unchanged else table.stage(rows, mark)
-    warehouse.store.publish(replace(version, greatest_key=greatest))
+    return replace(version, greatest_key=greatest)
+
+
+def stage_dimension(
+    warehouse: Warehouse, dimension: Dimension, sales: DataFrame, mode: RunMode, mark: Mark | None
+) -> Version:
+    """:func:`stage_members` for the members of ``sales``, which are scanned once."""
+    with scratch_scope(warehouse.spark):
+        members = members_of(sales, dimension)
+        if dimension.label and warehouse.dimension(dimension).exists():
+            members = materialise(members)
+        return stage_members(warehouse, dimension, members, mode, mark)
 
 
 def upsert_dimension(
@@ -122,9 +143,5 @@ def upsert_dimension(
     mode: RunMode = RunMode.INCREMENTAL,
     mark: Mark | None = None,
 ) -> None:
-    """Bring one gold dimension up to date with ``sales``, which are scanned once."""
-    with scratch_scope(warehouse.spark):
-        members = members_of(sales, dimension)
-        if dimension.label and warehouse.dimension(dimension).exists():
-            members = materialise(members)
-        store_members(warehouse, dimension, members, mode, mark)
+    """Bring one gold dimension up to date with ``sales``."""
+    warehouse.store.publish(stage_dimension(warehouse, dimension, sales, mode, mark))

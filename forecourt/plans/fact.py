@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import row_count, sums, with_derived
-from forecourt.operators.joins import lookup, lookup_all
+from forecourt.operators.joins import fits_broadcast, lookup, lookup_all
 from forecourt.operators.merge import covering, stack, upsert
 from forecourt.plans.dimensions import stored_members
 from forecourt.runtime.scratch import materialise
@@ -18,11 +18,9 @@ from forecourt.sources.sales import Start
 from forecourt.sources.tables import Mark
 from forecourt.sources.warehouse import Warehouse
 
-# New date ids get consecutive keys, so a block is about a month of bookings and a load touches one or
-# two. Blocks wrap around so that sparse inherited keys cannot make a partition each. Stored facts are
-# laid out by these numbers: changing them calls for an overwrite.
+# A block holds at most this many date ids, however long the history is. New date ids get consecutive keys,
+# so a load touches one block or two. Stored facts are laid out by this number: changing it calls for an overwrite.
 DATE_KEYS_PER_BLOCK = 32
-DATE_BLOCKS = 32
 
 CONFLICTS = schema_of(**dict.fromkeys([*FACT_KEYS, "incoming_rows", "distinct_measures", "stored_rows"], LONG))
 
@@ -78,24 +76,24 @@ def load_fact(
         if not conflicts.isEmpty():
             raise MergeConflict(_with_stored_rows(conflicts, fact.read()))
     combine = _added if mode is FactMode.ADD else _replaced
-    fact.merge(stored_form(summed_by_keys(keyed)), combine, mark, affected=_has_dates_of)
+    fact.merge(stored_form(summed_by_keys(keyed)), combine, mark, _has_dates_of, by_lookup=combine is _replaced)
 
 
 def overwrite_fact_from(warehouse: Warehouse, sales: DataFrame, start: Start, mark: Mark | None = None) -> None:
     """Replace the fact rows of the date ids from ``start`` on by one row for each of ``sales``."""
     dimensions = warehouse.dimensions()
     dates = dimensions[BOOKING_DATE].where(start.reached()).select(BOOKING_DATE.key)
-    fresh = stored_form(with_keys(sales, dimensions))
+    fresh = stored_form(with_keys(sales, dimensions)).hint("rebalance", "date_block")
 
     def change(stored: DataFrame) -> DataFrame:
         return lookup(stored, dates, BOOKING_DATE.key, how="left_anti").unionByName(fresh)
 
-    warehouse.fact.rewrite(change, mark, _has_dates_of(dates))
+    warehouse.fact.rewrite(change, mark, _has_dates_of(dates), is_grouped=fits_broadcast(dates))
 
 
 def _date_block() -> Column:
-    block = f"pmod(coalesce({BOOKING_DATE.key}, 0) div {DATE_KEYS_PER_BLOCK}, {DATE_BLOCKS})"
-    return F.expr(block).cast("int").alias("date_block")
+    """Sales without a date key get a block of their own, as they pile up over the whole history."""
+    return F.expr(f"coalesce({BOOKING_DATE.key} div {DATE_KEYS_PER_BLOCK}, -1)").alias("date_block")
 
 
 def _has_dates_of(rows: DataFrame) -> Column:

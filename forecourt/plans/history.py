@@ -1,4 +1,8 @@
-"""Name history as a slowly changing dimension of type 2."""
+"""Name history as a slowly changing dimension of type 2.
+
+A late sale can split or shift any version, which the versions alone do not show. So each load adds the names
+that it saw per member and date id to a side table, and the members that it touches get their versions anew.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from forecourt.operators.grouping import aggregate_text
-from forecourt.operators.merge import stack
+from forecourt.operators.joins import lookup
+from forecourt.runtime.scratch import materialise, scratch_scope
 from forecourt.schemas import INT, TEXT, Dimension, schema_of
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
@@ -20,36 +25,38 @@ def history_table(warehouse: Warehouse, dimension: Dimension) -> Table:
     return warehouse.table("gold", f"{dimension.table}_history", schema)
 
 
-def extend_history(history: DataFrame, sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """Close and add versions for the names in ``sales``.
+def named_days(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each member's name at each date id: the greatest on its sales there. The result can be fed in again."""
+    named = sales.select(dimension.id, "date_id", dimension.label).dropna()
+    return aggregate_text(named, [dimension.id, "date_id"], F.max(dimension.label).alias(dimension.label))
 
-    A member's name at a date id is the greatest one on its sales there. Sales that are not later than
-    the start of the member's current version are ignored: history is not rewritten, and merging a load
-    twice changes nothing. Sales are first reduced to one row per member and date id, so even the busiest
-    member's window has no more rows than there are booking days.
-    """
-    member, name = dimension.id, dimension.label
-    named = sales.select(member, F.col("date_id").alias("valid_from"), name).dropna()
-    named_days = aggregate_text(named, [member, "valid_from"], F.max(name).alias(name))
-    current = history.where("is_current").select(member, "valid_from", name, F.col("version_no").alias("stored_no"))
-
-    is_stored = F.isnotnull("stored_no")
-    in_time = Window.partitionBy(member).orderBy("valid_from")
-    current_since = F.max(F.when(is_stored, F.col("valid_from"))).over(Window.partitionBy(member))
-    version_no = F.coalesce(F.first("stored_no").over(in_time) - 1, F.lit(0)) + F.row_number().over(in_time)
-    versions = (
-        stack([current, named_days])
-        .withColumn("is_later", F.coalesce(F.col("valid_from") > current_since, F.lit(True)))
-        .where(is_stored | F.col("is_later"))
-        .withColumn("previous_name", F.lag(name).over(in_time))
-        .where(~F.equal_null(name, "previous_name"))
-        .withColumns({"version_no": version_no, "valid_to": F.lead("valid_from").over(in_time)})
+
+def name_versions(days: DataFrame, dimension: Dimension) -> DataFrame:
+    """The versions that :func:`named_days` make up. No window has more rows than there are booking days."""
+    in_time = Window.partitionBy(dimension.id).orderBy("valid_from")
+    return (
+        days.withColumnRenamed("date_id", "valid_from")
+        .withColumn("previous_name", F.lag(dimension.label).over(in_time))
+        .where(~F.equal_null(dimension.label, "previous_name"))
+        .withColumns({"version_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)})
         .withColumn("is_current", F.isnull("valid_to"))
+        .drop("previous_name")
     )
-    return history.where(~F.col("is_current")).unionByName(versions.select(history.columns))
 
 
 def merge_history(warehouse: Warehouse, dimension: Dimension, sales: DataFrame) -> None:
-    """Merge one load into the history of the branch or dealer dimension, creating it if need be."""
-    table = history_table(warehouse, dimension)
-    table.overwrite(extend_history(table.read(), sales, dimension))
+    """Merge one load into the history of the branch or dealer dimension, creating it if need be.
+
+    The history depends only on the sales seen so far, not on how they were split, ordered or repeated.
+    """
+    history, member = history_table(warehouse, dimension), dimension.id
+    schema = schema_of(**dict.fromkeys([member, "date_id", dimension.label], TEXT))
+    days = warehouse.table("history", f"{dimension.name}_named_days", schema, appendable=True)
+    added = days.write(named_days(sales, dimension))
+    all_days = days.extended_by(added)
+    with scratch_scope(warehouse.spark):
+        touched = materialise(days.read(days.made_of(added)).select(member).distinct())
+        theirs = lookup(days.read(all_days), touched, member, how="left_semi")
+        untouched = lookup(history.read(), touched, member, how="left_anti")
+        versions = untouched.unionByName(name_versions(named_days(theirs, dimension), dimension))
+        warehouse.store.publish(all_days, history.stage(versions))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from forecourt.runtime.scratch import materialise
 from forecourt.schemas import CSV_MAPPING, DELIVERIES, SALES, SALES_COLUMNS, TEXT
 from forecourt.sources.csv_files import file_fingerprints, open_csv_files
 from forecourt.sources.database import SalesDatabase
-from forecourt.sources.tables import Mark, Table, Version, new_write_folder
+from forecourt.sources.layers import new_write_folder
+from forecourt.sources.tables import Mark, Table, Version
 from forecourt.sources.warehouse import Warehouse
 
 HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
@@ -78,13 +79,13 @@ def land_lines(
     target: Table | SalesDatabase,
     all_or_nothing: bool = False,
     mark: Mark | None = None,
-    together_with: Sequence[Version] = (),
+    record: Callable[[DataFrame], Version] | None = None,
 ) -> DataFrame:
     """Append the good ``lines`` to ``target`` and quarantine the bad ones. Returns :func:`file_verdicts`.
 
     Each line is parsed once and written once, to a folder for its outcome. These folders then join the
-    target and the quarantine in one step, which also publishes ``together_with``. With ``all_or_nothing``,
-    a file that is not clean adds no row.
+    target and the quarantine in one step, together with what ``record`` makes of the verdicts. With
+    ``all_or_nothing``, a file that is not clean adds no row.
     """
     spark, folder = warehouse.spark, new_write_folder(f"{warehouse.root}/landing/checked_lines")
     checked = check_lines(lines)
@@ -96,6 +97,7 @@ def land_lines(
         sales = lookup(sales, verdicts.where("is_clean").select("file_name"), "file_name", how="left_semi")
 
     quarantine = warehouse.quarantine.extended_by(files.matching(spark, f"{folder}/outcome={REJECTED}"), mark)
+    together_with = [record(verdicts)] if record else []
     if isinstance(target, SalesDatabase):
         target.append(sales)
         warehouse.store.publish(quarantine, *together_with)
@@ -119,8 +121,8 @@ def land_files(
 def land_new_files(warehouse: Warehouse, path: str, target: Table, all_or_nothing: bool = False) -> DataFrame:
     """:func:`land_files`, without the files that are delivered again, under whatever name.
 
-    The fingerprints of the landed files are stored together with their rows, so a call can be repeated.
-    Of several new files with the same content, the first by name is landed.
+    The fingerprints of the landed files are stored together with their rows, so a call can be repeated,
+    and a file that was refused is tried again. Of several new files with one content, the first by name is landed.
     """
     deliveries = warehouse.table("landing", f"{target.name}_deliveries", DELIVERIES, appendable=True)
     with open_csv_files(warehouse.spark, path) as lines:
@@ -129,5 +131,9 @@ def land_new_files(warehouse: Warehouse, path: str, target: Table, all_or_nothin
         originals = file_fingerprints(content).groupBy("fingerprint").agg(F.min("file_name").alias("file_name"))
         new = materialise(originals.join(deliveries.read(), "fingerprint", "left_anti"))
         new_lines = lookup(lines, new.select("file_name"), "file_name", how="left_semi")
-        recorded = deliveries.extended_by(deliveries.write(new))
-        return land_lines(warehouse, new_lines, target, all_or_nothing, together_with=[recorded])
+
+        def record(verdicts: DataFrame) -> Version:
+            landed = new.join(verdicts.where("is_clean"), "file_name", "left_semi") if all_or_nothing else new
+            return deliveries.extended_by(deliveries.write(landed))
+
+        return land_lines(warehouse, new_lines, target, all_or_nothing, record=record)

@@ -16,7 +16,8 @@ from forecourt.functions.text import null_if_empty
 from forecourt.operators.merge import stack
 from forecourt.runtime import files
 from forecourt.schemas import IDS, MEASURES, SALES, TEXT, schema_of
-from forecourt.sources.tables import Table, new_write_folder
+from forecourt.sources.layers import new_write_folder
+from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 
 

@@ -30,11 +30,9 @@ def refresh_silver(warehouse: Warehouse, start: Start, mark: Mark | None = None)
 
 
 def silver_by_path(warehouse: Warehouse) -> DataFrame:
-    """Query silver in SQL by its paths, as a consumer without the catalog would. A rebuild leaves just one."""
-    scans = [f"SELECT * FROM parquet.{identifier(folder)}" for folder in warehouse.silver.folders()]
-    if not scans:
-        raise FileNotFoundError(f"{warehouse.root} has no silver yet.")
-    return warehouse.spark.sql(" UNION ALL ".join(scans))
+    """Query the silver folder in SQL by its path, as a consumer without the catalog would."""
+    columns = ", ".join(SILVER.fieldNames())
+    return warehouse.spark.sql(f"SELECT {columns} FROM parquet.{identifier(warehouse.silver.path)}")
 
 
 def units_as_text(silver: DataFrame) -> DataFrame:

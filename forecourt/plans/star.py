@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from forecourt.functions.sales import row_count
 from forecourt.operators.merge import stack
 from forecourt.plans.bronze import load_increment
-from forecourt.plans.dimensions import RunMode, upsert_dimension
-from forecourt.plans.fact import FactMode, load_fact, overwrite_fact_from, stored_form
+from forecourt.plans.dimensions import RunMode, stage_dimension, upsert_dimension
+from forecourt.plans.fact import FactMode, load_fact, overwrite_fact_from, stored_form, with_keys
 from forecourt.plans.silver import enrich, rebuild_silver, refresh_silver
 from forecourt.runtime.session import concurrently
 from forecourt.schemas import DIMENSIONS, Dimension
+from forecourt.sources.control import ControlTable
 from forecourt.sources.sales import SalesSource, Start
 from forecourt.sources.star import Star
 from forecourt.sources.tables import Mark, Table, empty_frame
@@ -53,6 +54,8 @@ class StarLoad:
     """
     force: bool = False
     """Rebuild silver and gold in full even if they are up to date, for instance to apply another mode."""
+    control: ControlTable | None = None
+    """Take the lower bound from this table instead of the warehouse, and keep it up to date."""
 
     def __post_init__(self) -> None:
         if self.fact_mode not in FACT_MODES:
@@ -74,7 +77,7 @@ class StarLoad:
 
     def load_bronze(self) -> None:
         """Copy the source's new rows to bronze, then advance the watermark."""
-        load_increment(self.warehouse, self.source, self.lookback)
+        load_increment(self.warehouse, self.source, self.lookback, self.control)
         if self.force:
             self.warehouse.bronze.mark_as_changed()
 
@@ -89,12 +92,18 @@ class StarLoad:
             refresh_silver(self.warehouse, start, self._mark())
 
     def build_dimensions(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
-        """Upsert the dimensions side by side. Each reads only its own one to three columns of the sales."""
+        """Upsert the dimensions side by side. Each reads only its own one to three columns of the sales.
+
+        An initial run leaves them to :meth:`build_fact`, as their new keys must not show before the fact has them.
+        """
         self._require(self.warehouse.silver)
-        concurrently(self.warehouse.spark, *[partial(self._build_dimension, each) for each in dimensions])
+        if self.mode is RunMode.INCREMENTAL:
+            concurrently(self.warehouse.spark, *[partial(self._build_dimension, each) for each in dimensions])
 
     def build_fact(self) -> None:
         """Give the sales their keys and write the fact. All four dimensions have to be up to date."""
+        if self.mode is RunMode.INITIAL and self._is_due(self.warehouse.fact):
+            self._build_new_star()
         self._require(self.warehouse.silver, *map(self.warehouse.dimension, DIMENSIONS))
         if not self._is_due(self.warehouse.fact):
             return
@@ -104,6 +113,16 @@ class StarLoad:
         else:
             load_fact(self.warehouse, self._sales_from(start), self.fact_mode, self._mark())
 
+    def _build_new_star(self) -> None:
+        """Write four fresh dimensions and then their fact, and publish all five in one step."""
+        warehouse, mark = self.warehouse, self._mark()
+        self._require(warehouse.silver)
+        sales = warehouse.silver.read()
+        jobs = [partial(stage_dimension, warehouse, each, sales, RunMode.INITIAL, mark) for each in DIMENSIONS]
+        staged = concurrently(warehouse.spark, *jobs)
+        dimensions = {each: warehouse.dimension(each).read(version) for each, version in zip(DIMENSIONS, staged)}
+        warehouse.store.publish(*staged, warehouse.fact.stage(stored_form(with_keys(sales, dimensions)), mark))
+
     def _build_dimension(self, dimension: Dimension) -> None:
         table = self.warehouse.dimension(dimension)
         if self._is_due(table):

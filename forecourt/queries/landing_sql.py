@@ -3,9 +3,8 @@
 from forecourt.queries.common_sql import SALES_COLUMNS, ascii_lower
 
 _LINES = r"""(
-    SELECT *, regexp_replace(line_text, '\r$', '') AS text,
-           line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header
-    FROM csv_lines)"""
+    SELECT *, regexp_replace(line_text, if(is_header, '^\x{FEFF}|\r$', '\r$'), '', 'g') AS text
+    FROM (SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header FROM csv_lines))"""
 
 _NAMES = "branch_id dealer_id model_id revenue units_sold date_id day month year branchname dealername".split()
 _NUMBERS = {"Revenue": "BIGINT", "Units_Sold": "BIGINT", "Day": "INT", "Month": "INT", "Year": "INT"}

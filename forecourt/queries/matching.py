@@ -9,6 +9,7 @@ from forecourt.matching.dealers import master_list, resolve_dealers
 from forecourt.queries.rehearsal import empty_warehouse
 from forecourt.schemas import DEALER
 from forecourt.sources.snapshot import Snapshot
+from forecourt.sources.tables import empty_frame
 
 
 def branch_name_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +24,17 @@ def branch_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def dealer_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Every dealer id and spelling with the master record of its business. Both lists are written to gold."""
-    snapshot, warehouse = Snapshot(spark, folder), empty_warehouse(spark)
-    resolved = warehouse.save("gold", "dealer_records", resolve_dealers(snapshot.sales(), snapshot.dimension(DEALER)))
+    snapshot = Snapshot(spark, folder)
+    return _resolved(snapshot.sales(), snapshot.dimension(DEALER))
+
+
+def partner_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dealer id and spelling of the partner network with the master record of its business."""
+    return _resolved(Snapshot(spark, folder).partner_sales(), empty_frame(spark, DEALER.schema))
+
+
+def _resolved(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    warehouse = empty_warehouse(sales.sparkSession)
+    resolved = warehouse.save("gold", "dealer_records", resolve_dealers(sales, stored))
     warehouse.save("gold", "dealer_masters", master_list(resolved))
     return resolved

@@ -50,3 +50,8 @@ def branch_lapse_risk(spark: SparkSession, folder: str) -> DataFrame:
 def dealer_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each dealer's weeks are in volume, price and model mix."""
     return score_dealer_weeks(Snapshot(spark, folder).sales())
+
+
+def partner_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual the weeks of each dealer in the partner network are."""
+    return score_dealer_weeks(Snapshot(spark, folder).partner_sales())

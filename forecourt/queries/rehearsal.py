@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.runtime import files
 from forecourt.runtime.scratch import scratch_path
 from forecourt.schemas import Dimension
+from forecourt.sources.csv_files import FILE_NAMES_TABLE
 from forecourt.sources.database import SalesDatabase
 from forecourt.sources.snapshot import Snapshot
 from forecourt.sources.warehouse import Warehouse
@@ -21,7 +22,6 @@ from forecourt.streaming.runner import parquet_stream
 
 MICRO_BATCHES = 3
 LINES_PER_PART = 50_000
-WATERMARK_TABLE = "load_watermark"
 
 # More connections only wait for each other inside an embedded database.
 _DATABASE_CONNECTIONS = 2
@@ -30,7 +30,7 @@ _DATABASE_TABLES = [
     f"""CREATE TABLE {Snapshot.SALES_TABLE} (
         branch_id CLOB, dealer_id CLOB, model_id CLOB, revenue BIGINT, units_sold BIGINT, date_id VARCHAR(32672),
         sale_day INT, sale_month INT, sale_year INT, branch_name CLOB, dealer_name CLOB)""",
-    f"CREATE TABLE {WATERMARK_TABLE} (last_load CLOB)",
+    f"CREATE TABLE {Snapshot.CONTROL_TABLE} (last_load CLOB)",
 ]
 
 
@@ -62,7 +62,10 @@ def reopened(warehouse: Warehouse) -> Warehouse:
 
 
 def csv_inbox(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
-    """Unpack archived lines into a folder of real deliveries, large ones in several parts."""
+    """Unpack archived lines into a folder of real deliveries, large ones in several parts.
+
+    Any text may be a file's name here, so the folders go by its digest.
+    """
     part = ["file_name", "part"]
     parts = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
     # Every part after the first repeats its file's header.
@@ -73,9 +76,12 @@ def csv_inbox(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
         .where(F.col("first_line") != F.col("header"))
         .select(*part, "header.*")
     )
-    inbox = scratch_path(lines.sparkSession)
-    in_order = parts.unionByName(headers).repartition(*part).sortWithinPartitions(*part, "line_no")
-    in_order.drop("line_no").write.partitionBy(part).option("maxRecordsPerFile", 0).text(inbox)
+    inbox, digest = scratch_path(lines.sparkSession), F.sha2("file_name", 256)
+    renamed = parts.unionByName(headers).repartition(*part).withColumn("file_name", digest)
+    in_order = renamed.sortWithinPartitions(*part, "line_no").drop("line_no")
+    in_order.write.partitionBy(part).option("maxRecordsPerFile", 0).text(inbox)
+    names = lines.select("file_name").distinct().select(digest, "file_name").toDF("file_name", "full_name")
+    names.write.parquet(f"{inbox}/{FILE_NAMES_TABLE}")
     return inbox
 
 
@@ -123,7 +129,7 @@ def embedded_database(sales: DataFrame, watermarks: DataFrame) -> Iterator[Sales
         database.append(sales.where(F.isnotnull("date_id")))
         # Spark sends a null string to Derby as a CLOB, which a VARCHAR refuses; an omitted column is null too.
         sales.where(F.isnull("date_id")).drop("date_id").write.jdbc(url, database.table, mode="append")
-        watermarks.write.jdbc(url, WATERMARK_TABLE, mode="append")
+        watermarks.write.jdbc(url, Snapshot.CONTROL_TABLE, mode="append")
         yield database
     finally:
         # Derby reports even a successful drop as an exception.

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.functions.sales import row_count, sums
 from forecourt.plans.dimensions import RunMode
 from forecourt.plans.fact import FactMode
 from forecourt.plans.landing import land_files
 from forecourt.plans.star import StarLoad, import_star, star_inventory
 from forecourt.queries.rehearsal import csv_inbox, empty_warehouse, reopened, restored_warehouse
 from forecourt.reports.star import dealer_totals, totals_by_date_id, wide_sales
-from forecourt.schemas import DIMENSIONS
+from forecourt.schemas import BOOKING_DATE, DEALER, DIMENSIONS, MEASURES, WATERMARK
+from forecourt.sources.control import StoredControlTable
 from forecourt.sources.sales import FrameSource, Start
 from forecourt.sources.snapshot import Snapshot
 
+REPLAY_ABOVE = "DT30395"
+
 
 def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Which tables each schema has, and their sizes, after the stored star was published in a new warehouse."""
@@ -74,6 +79,24 @@ def star_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     return totals_by_date_id(warehouse.star())
 
 
+def star_control_table_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """A new star per date id after a load from the control table's bound, and after a replay from an earlier one."""
+    snapshot, warehouse = Snapshot(spark, folder), empty_warehouse(spark)
+    control = StoredControlTable(empty_warehouse(spark).table("source", snapshot.CONTROL_TABLE, WATERMARK))
+    control.table.adopt(snapshot.path(snapshot.CONTROL_TABLE))
+
+    def after_run(run_no: int) -> DataFrame:
+        StarLoad(warehouse, FrameSource(snapshot.sales()), control=control).run()
+        days = warehouse.star().fact_with_ids(BOOKING_DATE, DEALER).groupBy("date_id")
+        totals = days.agg(row_count(), F.count_distinct("dealer_id").alias("dealer_count"), *sums(*MEASURES))
+        last_load = F.lit(control.last_load()).cast("string")
+        return totals.select(F.lit(run_no).alias("run_no"), "*", last_load.alias("last_load"))
+
+    first = after_run(1)
+    control.set_last_load(REPLAY_ABOVE)
+    return first.unionByName(after_run(2))
+
+
 def csv_to_star_run(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per dealer from a new star that was loaded with nothing but the CSV deliveries."""
     warehouse = empty_warehouse(spark)

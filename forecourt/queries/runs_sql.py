@@ -3,6 +3,7 @@
 from forecourt.queries.common_sql import (
     CATEGORY,
     DIMENSION_NAMES,
+    IS_PENDING,
     LOADED_SALES,
     PRICE,
     SUMS,
@@ -52,6 +53,14 @@ STAR_RUN_RESTART = f"""
           UNION ALL SELECT date_id, revenue, units_sold FROM kept LEFT JOIN prior_dim_date USING (dim_date_key))
     GROUP BY date_id"""
 
+STAR_CONTROL_TABLE_REPLAY = f"""
+    WITH loaded AS (
+        SELECT 1 AS run_no, *, max(date_id) OVER () AS last_load FROM car_source WHERE {IS_PENDING}
+        UNION ALL SELECT 2, *, greatest(max(date_id) OVER (), 'DT30395')
+        FROM car_source WHERE {IS_PENDING} OR date_id > 'DT30395')
+    SELECT run_no, date_id, count(*) AS row_count, count(DISTINCT dealer_id) AS dealer_count, {SUMS}, last_load
+    FROM loaded GROUP BY run_no, date_id, last_load"""
+
 CSV_TO_STAR_RUN = f"""
     SELECT dealer_id, count(*) AS row_count, count(DISTINCT branch_id) AS branch_count,
            count(DISTINCT model_id) AS model_count, {SUMS}

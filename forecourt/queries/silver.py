@@ -8,6 +8,7 @@ from forecourt.audits.profile import profile_columns
 from forecourt.functions.sales import row_count, sum_or_zero, sums
 from forecourt.operators.merge import stack
 from forecourt.plans import silver, summaries
+from forecourt.plans.cleanse import cleanse_sales
 from forecourt.plans.quality import apply_quality_gate
 from forecourt.queries.rehearsal import empty_warehouse, restored_warehouse
 from forecourt.sources.sales import Start
@@ -75,6 +76,13 @@ def source_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return apply_quality_gate(empty_warehouse(spark), Snapshot(spark, folder).sales())
 
 
+def sales_cleanse(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleansed sales table: every source row, with miskeyed ids repaired and missing names filled in."""
+    snapshot = Snapshot(spark, folder)
+    cleansed = cleanse_sales(snapshot.sales(), snapshot.dimensions())
+    return empty_warehouse(spark).save("silver", "cleansed_sales", cleansed)
+
+
 def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, range, longest and most frequent value of every source column."""
     return profile_columns(Snapshot(spark, folder).sales())

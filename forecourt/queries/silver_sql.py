@@ -1,6 +1,17 @@
 """Expected results of :mod:`forecourt.queries.silver`."""
 
-from forecourt.queries.common_sql import ENRICHMENT, LOADED_SALES, PRICE, SALE_DATE, SALES_COLUMNS, TOTALS, for_each
+from forecourt.queries.common_sql import (
+    DIMENSION_NAMES,
+    ENRICHMENT,
+    LOADED_SALES,
+    PRICE,
+    SALE_DATE,
+    SALES_COLUMNS,
+    TOTALS,
+    ascii_lower,
+    for_each,
+    latest_names,
+)
 
 SILVER_REBUILD = f"SELECT {SALES_COLUMNS}, {ENRICHMENT} FROM bronze_rows"
 
@@ -34,6 +45,29 @@ SOURCE_QUALITY_GATE = f"""
         FROM car_source)
     {for_each(_RULE_COUNTS, _RULES)}"""
 
+_PLAIN_ID = ascii_lower("trim(#_id, ' ')")
+_RIGHT_SPELLING = f"""
+    LEFT JOIN (
+        SELECT {_PLAIN_ID} AS plain_#, first(#_id ORDER BY uses DESC NULLS FIRST, #_id) AS right_#
+        FROM (SELECT #_id, count(*) AS uses FROM car_source GROUP BY #_id UNION ALL SELECT #_id, NULL FROM prior_dim_#)
+        WHERE trim(#_id, ' ') <> '' GROUP BY plain_#) ON plain_# = {_PLAIN_ID}"""
+
+SALES_CLEANSE = f"""
+    WITH mended AS (
+        SELECT {", ".join(f"right_{name} AS {name}_id" for name in DIMENSION_NAMES)}, s AS given,
+               if(trim(branch_name, ' ') = '', NULL, branch_name) AS branch_name,
+               if(trim(dealer_name, ' ') = '', NULL, dealer_name) AS dealer_name,
+               revenue, units_sold, sale_day, sale_month, sale_year
+        FROM car_source s {"".join(_RIGHT_SPELLING.replace("#", name) for name in DIMENSION_NAMES)}),
+    filled AS (
+        SELECT m.* REPLACE (
+            coalesce(m.branch_name, b.branch_name) AS branch_name,
+            coalesce(m.dealer_name, d.dealer_name) AS dealer_name)
+        FROM mended m
+        LEFT JOIN {latest_names("branch", "(FROM mended WHERE branch_name IS NOT NULL)")} b USING (branch_id)
+        LEFT JOIN {latest_names("dealer", "(FROM mended WHERE dealer_name IS NOT NULL)")} d USING (dealer_id))
+    SELECT {SALES_COLUMNS}, struct_pack({SALES_COLUMNS}) IS DISTINCT FROM given AS repaired FROM filled"""
+
 SOURCE_COLUMN_PROFILE = for_each(
     """
     WITH top AS (

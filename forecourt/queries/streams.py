@@ -14,7 +14,7 @@ from forecourt.queries.rehearsal import (
     sales_stream,
 )
 from forecourt.runtime import files
-from forecourt.schemas import BRONZE, DEALER, DIMENSIONS, ENRICHMENT, IDS, MEASURES, schema_of
+from forecourt.schemas import BRONZE, DEALER, DIMENSIONS, ENRICHMENT, IDS, MEASURES, SALES_COLUMNS, schema_of
 from forecourt.sources.snapshot import Snapshot
 from forecourt.streaming import ingest, star, totals
 
@@ -38,7 +38,7 @@ def stream_distinct_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct sale of bronze, passed on once however often it arrived."""
     warehouse = empty_warehouse(spark)
     ingest.pass_on_distinct_sales(warehouse, bronze_stream(Snapshot(spark, folder))).awaitTermination()
-    return ingest.distinct_sales(warehouse).read()
+    return ingest.distinct_sales(warehouse).read().select(SALES_COLUMNS)
 
 
 def stream_dim_dealer_upsert(spark: SparkSession, folder: str) -> DataFrame:

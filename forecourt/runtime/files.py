@@ -66,6 +66,14 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another place on the same storage. Nothing that exists is ever replaced."""
+    (storage, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    storage.mkdirs(target.getParent())
+    if storage.exists(target) or not storage.rename(source, target):
+        raise OSError(f"{path} could not be moved to {new_path}.")
+
+
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
 

@@ -101,3 +101,4 @@ BRONZE = schema_of(SALES, batch_name=TEXT)
 ENRICHMENT = schema_of(model_category=TEXT, revenue_per_unit=DOUBLE)
 SILVER = schema_of(SALES, ENRICHMENT)
 FACT = schema_of(revenue=LONG, units_sold=LONG, revenue_per_unit=DOUBLE, **dict.fromkeys(FACT_KEYS, LONG))
+STORED_FACT = schema_of(FACT, date_block=LONG)

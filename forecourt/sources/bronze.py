@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import reduce
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.runtime import files
 from forecourt.schemas import BRONZE
+from forecourt.sources.layers import LayerFolder
 from forecourt.sources.manifest import Manifest
 from forecourt.sources.sales import Start
 from forecourt.sources.tables import empty_frame
@@ -24,7 +26,7 @@ class Batch(NamedTuple):
     start: Start | None = None
     last: str | None = None
     superseded_from: Start | None = None
-    """Rows from here on were copied again later and no longer count."""
+    """Rows from here on were copied again later. Only adopted data still holds any, and they do not count."""
 
     @classmethod
     def from_record(cls, record: dict) -> Batch:
@@ -37,24 +39,17 @@ class Batch(NamedTuple):
         is_cut_earlier = self.superseded_from is not None and self.superseded_from <= start
         return not (ends_earlier or is_cut_earlier)
 
-    def before(self, start: Start) -> Batch | None:
-        """What remains of the batch when every row from ``start`` on is superseded."""
-        if self.start is not None and self.start >= start:
-            return None
-        return self._replace(superseded_from=start) if self.may_reach(start) else self
-
 
 class Bronze:
-    """The batches of a warehouse.
+    """The batches of a warehouse. ``folder`` holds exactly the finished ones, for plain readers and streams.
 
-    A new batch supersedes whatever older batches hold from its start on. That one rule covers the
-    leftovers of a load that stopped and a deliberate reload. It is applied as a filter when reading, so
-    loading neither scans nor rewrites a stored file.
+    A new batch replaces whatever older batches hold from its start on. That one rule covers a replay, a
+    lookback and the leftovers in inherited data. A batch that is cut in two is written anew, but adopted data
+    is never written to: its replaced rows are filtered out when reading.
     """
 
     def __init__(self, manifest: Manifest):
-        self.folder = f"{manifest.root}/bronze/batches"
-        self.compacted_folder = f"{manifest.root}/bronze/compacted"
+        self.folder = LayerFolder(manifest.spark, manifest.root, "bronze/batches")
         self._manifest = manifest
         self._spark = manifest.spark
 
@@ -83,25 +78,27 @@ class Bronze:
         """The rows from ``start`` on. Batches that end earlier are not even listed."""
         return self.read([batch for batch in self.batches() if batch.may_reach(start)]).where(start.reached())
 
-    def add(self, sales: DataFrame, start: Start, last: str) -> Batch:
-        """Store the sales of a range of date ids as a new batch."""
-        name = _new_batch_name()
-        batch = Batch(f"{self.folder}/{name}", start, last)
-        _write(sales.withColumn("batch_name", F.lit(name)), batch.path)
-        self._store([*self._before(start), batch], changed_from=start)
-        return batch
+    def stage(self, sales: DataFrame, start: Start, last: str) -> Batch:
+        """Write the sales of a range of date ids as a new batch, which nobody sees until :meth:`publish`."""
+        return Batch(self._write(sales.withColumn("batch_name", F.lit(_new_batch_name()))), start, last)
+
+    def publish(self, batch: Batch, together_with: Mapping[str, str]) -> None:
+        """Let a staged batch count, in the same instant as other entries of the manifest."""
+        self._store([*self._before(batch.start), batch], batch.start, together_with)
 
     def discard(self, start: Start) -> None:
-        """Stop counting the rows from ``start`` on."""
+        """Take out the rows from ``start`` on."""
         remaining = self._before(start)
         if remaining != self.batches():
             self._store(remaining, changed_from=start)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Swap all batches for one folder. The old ones are served until it is complete."""
-        batch = Batch(f"{self.compacted_folder}/{_new_batch_name()}")
-        _write(rows, batch.path)
-        self._store([batch])
+        self._store([Batch(self._write(rows))])
+
+    def arrange(self) -> None:
+        """Bring ``folder`` in line with the manifest, in case a job stopped between the two."""
+        self.folder.show([batch.path for batch in self.batches()])
 
     def mark_as_changed(self) -> None:
         """Count every row as changed, so that all later tables are built again in full."""
@@ -112,25 +109,35 @@ class Bronze:
         self._store([Batch(files.qualified(self._spark, path)), *self.batches()])
 
     def _before(self, start: Start) -> list[Batch]:
-        return [remains for batch in self.batches() if (remains := batch.before(start))]
+        """What remains of the batches without the rows from ``start`` on."""
+        earlier = [batch for batch in self.batches() if batch.start is None or batch.start < start]
+        return [self._cut(batch, start) if batch.may_reach(start) else batch for batch in earlier]
+
+    def _cut(self, batch: Batch, start: Start) -> Batch:
+        remains = batch._replace(superseded_from=start)
+        if self.folder.owns(batch.path) and not self.read([batch]).where(start.reached()).isEmpty():
+            return remains._replace(path=self._write(self.read([remains])))
+        return remains
+
+    def _write(self, rows: DataFrame) -> str:
+        return self.folder.write(rows.to(BRONZE))
 
     def _scan(self, paths: list[str], superseded_from: Start | None) -> DataFrame:
-        rows = self._spark.read.schema(BRONZE).parquet(*paths)
+        rows = self._spark.read.schema(BRONZE).parquet(*self.folder.locate(paths))
         return rows.where(superseded_from.not_reached()) if superseded_from else rows
 
     def _changes(self) -> list[list | None]:
         """For each revision, the start of what it changed; None for everything."""
         return self._manifest.read().get("bronze_changes", [])
 
-    def _store(self, batches: list[Batch], changed_from: Start | None = None) -> None:
-        records = [batch._asdict() for batch in batches]
-        self._manifest.update({"bronze_batches": records, "bronze_changes": [*self._changes(), changed_from]})
+    def _store(
+        self, batches: list[Batch], changed_from: Start | None = None, together_with: Mapping[str, str] | None = None
+    ) -> None:
+        records, changes = [batch._asdict() for batch in batches], [*self._changes(), changed_from]
+        self._manifest.update({"bronze_batches": records, "bronze_changes": changes, **(together_with or {})})
+        self.arrange()
 
 
 def _new_batch_name() -> str:
     """Later runs get greater names."""
     return datetime.now(timezone.utc).strftime("run_%Y%m%dT%H%M%S_%f")
-
-
-def _write(rows: DataFrame, path: str) -> None:
-    rows.to(BRONZE).write.parquet(path, compression="snappy")

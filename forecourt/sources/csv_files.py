@@ -2,7 +2,9 @@
 
 A delivery is a file, or a folder called ``file_name=NAME`` whose part files each begin with a header,
 which is how a distributed exporter writes a large one. Large files are read in parallel splits. As
-everywhere in Spark, files whose names begin with a dot or an underscore are hidden.
+everywhere in Spark, files whose names begin with a dot or an underscore are hidden. A name that no folder
+can have, such as a very long one, may be kept in a Parquet table ``_file_names`` beside the deliveries,
+which gives the ``full_name`` for a ``file_name``.
 
 Numbered lines have ``file_name``, ``line_no``, ``line_text``, ``is_header`` and ``layout``
 (see :func:`~forecourt.functions.csv.header_layout`).
@@ -24,6 +26,8 @@ from forecourt.operators.joins import lookup, sized
 from forecourt.runtime import files
 from forecourt.runtime.session import session_settings
 
+FILE_NAMES_TABLE = "_file_names"
+
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -71,6 +75,7 @@ def number_lines(scanned: DataFrame, path: str) -> DataFrame:
         .withColumn("file_name", _delivery_name(F.col("path"), files.qualified(scanned.sparkSession, path)))
         .withColumns({"lines_before": F.sum("row_count").over(earlier_splits), "header": header})
         .withColumn("layout", header_layout(F.col("header")))
+        .transform(_with_full_names, path)
         .select("path", "split_start", "file_name", "first_id", "lines_before", "layout")
     )
     place_in_split = F.col("row_id") - F.col("first_id")
@@ -84,10 +89,12 @@ def number_lines(scanned: DataFrame, path: str) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """``file_name``, ``header_no`` and ``header``: each file's line with the lowest number."""
-    return lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
-    )
+    """``file_name``, ``header_no`` and ``header``: each file's line with the lowest number.
+
+    A byte-order mark that opens a file is no part of its header, just as when Spark reads the file itself.
+    """
+    header = F.regexp_replace(F.min_by("line_text", "line_no"), "^\ufeff", "")
+    return lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"), header.alias("header"))
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
@@ -111,6 +118,14 @@ def from_line_table(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_full_names(splits: DataFrame, path: str) -> DataFrame:
+    spark, table = splits.sparkSession, f"{path}/{FILE_NAMES_TABLE}"
+    if not files.exists(spark, table):
+        return splits
+    names = spark.read.schema("file_name string, full_name string").parquet(f"{table}/*.parquet")
+    return splits.join(names, "file_name", "left").withColumn("file_name", F.coalesce("full_name", "file_name"))
+
+
 def _delivery_name(uri: Column, root: str) -> Column:
     """The NAME of a ``file_name=NAME`` folder, else the path below ``root``, else the file's own name."""
     path = _percent_decoded(uri)

@@ -44,6 +44,9 @@ class SalesSource(Protocol):
     def greatest_date_id(self, start: Start) -> str | None:
         """The greatest date id from ``start`` on; None if there is none."""
 
+    def date_ids(self) -> DataFrame:
+        """Each non-null ``date_id`` once, found where the sales lie."""
+
     def rows(self, start: Start, last: str | None = None) -> DataFrame:
         """The sales from ``start`` on, up to and including the date id ``last`` if one is given."""
 
@@ -58,6 +61,10 @@ class FrameSource:
         """The greatest date id from ``start`` on. The filter spares the files of older sales."""
         return self.rows(start).agg(F.max("date_id")).first()[0]
 
+    def date_ids(self) -> DataFrame:
+        """Each non-null ``date_id`` once. Only that column is read."""
+        return self._sales.select("date_id").dropna().distinct()
+
     def rows(self, start: Start, last: str | None = None) -> DataFrame:
         """The sales from ``start`` up to ``last``."""
         rows = self._sales.where(start.reached())

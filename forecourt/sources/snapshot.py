@@ -23,6 +23,7 @@ class Snapshot:
     SALES_TABLE = "car_source"
     BRONZE_TABLE = "bronze_rows"
     FACT_TABLE = "prior_fact"
+    CONTROL_TABLE = "load_watermark"
 
     @staticmethod
     def dimension_table(dimension: Dimension) -> str:
@@ -37,13 +38,17 @@ class Snapshot:
         """The operational sales table."""
         return self._read(self.SALES_TABLE, SALES)
 
+    def partner_sales(self) -> DataFrame:
+        """The sales of the partner network, which has dealer and branch ids of its own and is never loaded."""
+        return self._read("partner_sales", SALES)
+
     def csv_lines(self) -> DataFrame:
         """The deliveries that wait to be landed, one row per line."""
         return self._read("csv_lines", CSV_LINES)
 
     def watermark_table(self) -> DataFrame:
         """The control table, whose greatest ``last_load`` is the watermark."""
-        return self._read("load_watermark", WATERMARK)
+        return self._read(self.CONTROL_TABLE, WATERMARK)
 
     def watermark(self) -> str | None:
         """The greatest date id of the last finished load; None before the first."""

@@ -11,30 +11,24 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.joins import fits_broadcast
 from forecourt.runtime import files
 from forecourt.runtime.scratch import materialise, scratch_scope
 from forecourt.sources import catalog
+from forecourt.sources.layers import WRITE_ID, LayerFolder, new_write_folder
 from forecourt.sources.manifest import Manifest
 
-WRITE_ID = "write_id"
-
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed result without rows. The limit lets the optimizer fold it out of joins and unions."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def new_write_folder(parent: str) -> str:
-    """An unused path below ``parent``, named like a partition so that the catalog can list it as one."""
-    return f"{parent}/{WRITE_ID}=w{uuid4().hex}"
-
-
 class Mark(NamedTuple):
     """A numbered load of some feed. It is stored with the rows it wrote, which makes retries harmless."""
 
@@ -55,6 +49,7 @@ class Version:
     marks: dict[str, int] = field(default_factory=dict)
     greatest_key: int | None = None
     """For a dimension that a load wrote: the greatest surrogate key that was ever handed out."""
+    read_by_path: bool = False
 
 
 class TableStore:
@@ -83,9 +78,25 @@ class TableStore:
         # Entries are altered one at a time, so tables that change together are registered anew instead.
         old = self.current(listed[0].layer, listed[0].name) if len(listed) == 1 else None
         self._manifest.update({f"{self._PREFIX}{each.layer}/{each.name}": asdict(each) for each in versions})
+        self.arrange(versions)
         if old is None or not catalog.alter(self.spark, self._external(old), self._external(listed[0])):
             self.register(listed)
 
+    def arrange(self, versions: Sequence[Version]) -> None:
+        """Bring the folders of the tables that are read by path in line with the given versions."""
+        for version in versions:
+            if version.read_by_path:
+                self.folder(version.layer, version.name).show(version.folders)
+
+    def folder(self, layer: str, name: str) -> LayerFolder:
+        """The folder below which a table's parts lie."""
+        return LayerFolder(self.spark, self.root, f"{layer}/{name}")
+
+    def locate(self, version: Version) -> list[str]:
+        """Where the folders of a version lie now."""
+        folder = self.folder(version.layer, version.name)
+        return folder.locate(version.folders) if version.read_by_path else version.folders
+
     def register(self, versions: Sequence[Version]) -> None:
         """Bring the catalog in line with the given versions."""
         catalog.register(self.spark, [self._external(each) for each in versions if each.layer in self.sql_schemas])
@@ -97,7 +108,7 @@ class TableStore:
             name=version.name,
             columns=f"{version.columns}, {WRITE_ID} STRING" if version.appendable else version.columns,
             partition_by=[WRITE_ID, *version.partition_by] if version.appendable else version.partition_by,
-            root=f"{self.root}/{version.layer}/{version.name}",
+            root=self.folder(version.layer, version.name).path,
             folders=version.folders,
         )
 
@@ -113,6 +124,10 @@ class Table:
     partition_by: Sequence[str] = ()
     appendable: bool = False
     """Whether rows can be added as new folders. SQL then shows the ``write_id`` of every row."""
+    sort_by: Sequence[str] = ()
+    """The order of rows within the files of a partition, which lets readers skip by Parquet's statistics."""
+    read_by_path: bool = False
+    """Whether the table's folder holds only its current rows, for plain readers. Not for partitioned tables."""
 
     def current(self) -> Version | None:
         """What is stored about the table now; None if it does not exist."""
@@ -143,8 +158,8 @@ class Table:
             return empty_frame(self.store.spark, self.schema)
         reader = self.store.spark.read.schema(self.schema)
         if version.partition_by:
-            return reader.option("basePath", self._root).parquet(*version.folders).drop(WRITE_ID).to(self.schema)
-        return reader.parquet(*version.folders)
+            return reader.option("basePath", self.path).parquet(*version.folders).drop(WRITE_ID).to(self.schema)
+        return reader.parquet(*self.store.locate(version))
 
     def adopt(self, path: str) -> None:
         """Take existing Parquet data as the table's content, where it lies. It is never written to."""
@@ -158,7 +173,8 @@ class Table:
         """The table as the given, already written folders, ready for :meth:`TableStore.publish`."""
         current = self.current()
         marks = {**(current.marks if current else {}), **({mark.feed: mark.number} if mark else {})}
-        return Version(self.layer, self.name, self._columns, folders, list(self.partition_by), self.appendable, marks)
+        version = Version(self.layer, self.name, self._columns, folders, list(self.partition_by), self.appendable)
+        return replace(version, marks=marks, read_by_path=self.read_by_path)
 
     def extended_by(self, folders: Sequence[str], mark: Mark | None = None) -> Version:
         """Like :meth:`made_of`, but the current folders stay as well."""
@@ -177,16 +193,21 @@ class Table:
             self.store.publish(self.extended_by(self.write(rows), mark))
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None, affected: Column | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        mark: Mark | None = None,
+        affected: Column | None = None,
+        is_grouped: bool = False,
     ) -> None:
         """Replace the rows of an existing table by ``change(stored)``, which may also add rows.
 
         ``affected`` is a filter that passes every row that ``change`` could alter or drop. An appendable
         table then reads and rewrites only the folders with such rows. Adopted data is rewritten whole.
+        ``is_grouped`` says that ``change`` shuffles no stored row; see :meth:`write`.
         """
-        folders = self.folders()
-        touched = self._folders_with(affected) if affected is not None and self._is_in_parts() else folders
-        written = self.write(change(self.read(replace(self.current(), folders=touched))))
+        folders, in_parts = self.folders(), self._is_in_parts()
+        touched = self._folders_with(affected) if affected is not None and in_parts else folders
+        written = self.write(change(self.read(replace(self.current(), folders=touched))), is_grouped and in_parts)
         self.store.publish(self.made_of([*sorted(set(folders) - set(touched)), *written], mark))
 
     def merge(
@@ -195,11 +216,13 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         mark: Mark | None = None,
         affected: Callable[[DataFrame], Column] | None = None,
+        by_lookup: bool = False,
     ) -> None:
         """:meth:`rewrite` with ``combine(stored, incoming)`` and ``affected(incoming)``.
 
         ``incoming`` is computed once. A missing table is created from it as it is. Nothing happens if the
-        table already has ``mark``.
+        table already has ``mark``. ``by_lookup`` says that ``combine`` merely looks stored rows up in
+        ``incoming``; if that is small enough to broadcast, they are then copied without any shuffle.
         """
         if self.has(mark):
             return
@@ -209,22 +232,31 @@ class Table:
         with scratch_scope(self.store.spark):
             incoming = materialise(incoming)
             condition = affected(incoming) if affected and self._is_in_parts() else None
-            self.rewrite(lambda stored: combine(stored, incoming), mark, condition)
+            is_grouped = by_lookup and fits_broadcast(incoming)
+            self.rewrite(lambda stored: combine(stored, incoming), mark, condition, is_grouped)
 
-    def write(self, rows: DataFrame) -> list[str]:
-        """Write ``rows`` to a new folder, without publishing it, and return it or its partition folders."""
-        folder = new_write_folder(self._root)
+    def write(self, rows: DataFrame, is_grouped: bool = False) -> list[str]:
+        """Write ``rows`` to a new folder, without publishing it, and return it or its partition folders.
+
+        Rows are first shuffled by partition, to keep files large, unless they come ``is_grouped`` that way.
+        """
         rows = rows.to(self.schema)
+        if self.read_by_path:
+            return [self.store.folder(self.layer, self.name).write(rows)]
+        folder = new_write_folder(self.path)
         if not self.partition_by:
             rows.write.parquet(folder)
             return [folder]
         # Unlike repartition, rebalance splits a partition that is too large for one task.
-        rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(folder)
+        grouped = rows if is_grouped else rows.hint("rebalance", *self.partition_by)
+        in_order = grouped.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        in_order.write.partitionBy(*self.partition_by).parquet(folder)
         return files.matching(self.store.spark, folder + "/*=*" * len(self.partition_by))
 
     @property
-    def _root(self) -> str:
-        return f"{self.store.root}/{self.layer}/{self.name}"
+    def path(self) -> str:
+        """The table's own folder. Unless it is ``read_by_path``, replaced rows lie in there as well."""
+        return self.store.folder(self.layer, self.name).path
 
     @property
     def _columns(self) -> str:
@@ -236,8 +268,10 @@ class Table:
         return current is not None and current.appendable
 
     def _folders_with(self, condition: Column) -> list[str]:
-        """The folders that hold a row for which ``condition`` is true. One name per such file is fetched."""
-        found = self.read().where(condition).select(F.input_file_name()).distinct().collect()
-        paths = [files.without_scheme(unquote(uri)) for (uri,) in found]
+        """The folders that hold a row for which ``condition`` is true. One name per such folder is fetched."""
+        parent = F.regexp_replace("file", "/[^/]*$", "")
+        found = self.read().where(condition).select(F.input_file_name().alias("file")).distinct()
+        paths = [files.without_scheme(unquote(uri)) for _, uri in found.groupBy(parent).agg(F.min("file")).collect()]
         holders = {holder for path in paths for holder in (path, *path.parents)}
-        return [folder for folder in self.folders() if files.without_scheme(folder) in holders]
+        places = zip(self.folders(), self.store.locate(self.current()))
+        return [folder for folder, place in places if files.without_scheme(place) in holders]

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.runtime import files
-from forecourt.schemas import CSV_QUARANTINE, DIMENSIONS, FACT, INT, LANDED, SILVER, Dimension, schema_of
+from forecourt.schemas import BOOKING_DATE, CSV_QUARANTINE, DIMENSIONS, FACT, LANDED, SILVER, STORED_FACT, Dimension
 from forecourt.sources import catalog
-from forecourt.sources.bronze import Bronze
+from forecourt.sources.bronze import Batch, Bronze
+from forecourt.sources.layers import WRITE_ID
 from forecourt.sources.manifest import Manifest
 from forecourt.sources.star import Star
-from forecourt.sources.tables import WRITE_ID, Table, TableStore
+from forecourt.sources.tables import Table, TableStore
 
 SQL_LAYERS = ("silver", "gold")
 SOURCE_TABLE = "car_sales"
@@ -34,14 +35,18 @@ class Warehouse:
         self.store = TableStore(self._manifest, {layer: schema_prefix + layer for layer in SQL_LAYERS})
         self.quarantine = self.table("landing", "rejected_lines", CSV_QUARANTINE, appendable=True)
         self.bronze = Bronze(self._manifest)
-        self.silver = self.table("silver", "car_sales", SILVER, appendable=True)
-        self.fact = self.table("gold", "fact_sales", schema_of(FACT, date_block=INT), ["date_block"], appendable=True)
+        self.silver = Table(self.store, "silver", "car_sales", SILVER, appendable=True, read_by_path=True)
+        self.fact = Table(
+            self.store, "gold", "fact_sales", STORED_FACT, ["date_block"], appendable=True, sort_by=[BOOKING_DATE.key]
+        )
 
     def set_up(self) -> None:
-        """Create the schemas if missing and register the stored tables. Safe to repeat."""
+        """Create the schemas if missing, and bring folders and catalog in line with the manifest. Safe to repeat."""
         for layer, name in self.store.sql_schemas.items():
             # Dropping a schema deletes its folder, so that is kept apart from the tables' folders.
             catalog.create_schema(self.spark, name, f"{self.root}/_schemas/{layer}")
+        self.bronze.arrange()
+        self.store.arrange(self.store.all_current())
         self.store.register(self.store.all_current())
 
     def sql_name(self, layer: str, table: str) -> str:
@@ -86,16 +91,20 @@ class Warehouse:
         if date_id is not None and (stored is None or date_id > stored):
             self._manifest.update({"watermark": date_id})
 
+    def finish_load(self, batch: Batch) -> None:
+        """Publish a staged bronze batch and advance the watermark over it, both in the same instant."""
+        self.bronze.publish(batch, {"watermark": max(batch.last, self.watermark() or "")})
+
     def unused_folders(self) -> list[str]:
         """The folders that jobs wrote here and that no table or batch uses any more.
 
         Ask between runs, as a write under way is not in use yet either. Deleting them is left to the
         owner, who knows how long old readers may last.
         """
-        in_use = {folder for version in self.store.all_current() for folder in version.folders}
-        in_use |= {batch.path for batch in self.bronze.batches()}
+        in_use = {folder for version in self.store.all_current() for folder in self.store.locate(version)}
+        in_use.update(self.bronze.folder.locate([batch.path for batch in self.bronze.batches()]))
         partly_used = {parent for folder in in_use for parent in files.without_scheme(folder).parents}
-        unused, pending = [], files.matching(self.spark, f"{self.root}/{{*/*/{WRITE_ID}=*,bronze/*/run_*}}")
+        unused, pending = [], files.matching(self.spark, f"{self.root}/*/*/{WRITE_ID}=*")
         while pending:
             folder = pending.pop()
             if files.without_scheme(folder) in partly_used:

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.sales import with_derived
+from forecourt.functions.text import embedded_number
 from forecourt.operators.merge import covering, unseen_rows
 from forecourt.plans.landing import land_lines
-from forecourt.schemas import ENRICHMENT, SALES, SALES_COLUMNS
+from forecourt.schemas import ENRICHMENT, LONG, SALES, SALES_COLUMNS, schema_of
 from forecourt.sources.csv_files import number_lines, scan_text
 from forecourt.sources.tables import Mark, Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import append_to_folder, file_reader, for_each_batch
 
+# Date ids count days, so a partition holds 2 ** 6 of them: about two months.
+_DATE_BLOCK_BITS = 6
+
 
 def land_arriving_files(
     warehouse: Warehouse, inbox: str, target: Table, files_per_batch: int | None = None, every: str | None = None
@@ -34,27 +39,33 @@ def streamed_silver_folder(warehouse: Warehouse) -> str:
 
 
 def enrich_arriving_batches(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each arriving bronze row to silver, with its batch name, instead of rebuilding silver."""
+    """Append each arriving bronze row to silver, with its batch name, instead of rebuilding silver.
+
+    A warehouse's own bronze folder shows finished batches only, so stopped loads double nothing. But a replay, a
+    lookback or a compaction brings old rows in new files; after those, rebuild silver or pass on distinct sales.
+    """
     enriched = with_derived(bronze, *ENRICHMENT.fieldNames())
     return append_to_folder(warehouse, "silver", enriched, streamed_silver_folder(warehouse), every)
 
 
 def distinct_sales(warehouse: Warehouse) -> Table:
-    """Each sale that :func:`pass_on_distinct_sales` has seen, once."""
-    return warehouse.table("streamed", "distinct_sales", SALES, appendable=True)
+    """Each sale that :func:`pass_on_distinct_sales` has seen, once, partitioned by the number in its date id."""
+    schema = schema_of(SALES, date_block=LONG)
+    return warehouse.table("streamed", "distinct_sales", schema, ["date_block"], appendable=True)
 
 
 def pass_on_distinct_sales(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each sale when it is first seen and drop every later copy, however late it comes.
 
-    The table itself is the memory, and a batch reads only the files with its own date ids. A streaming
+    The table itself is the memory, and a batch reads only the partitions of its own date ids. A streaming
     ``dropDuplicates`` would keep a second copy of all sales in its state store for good, and would send
     all copies of one sale to the same task.
     """
     table = distinct_sales(warehouse)
 
     def append_unseen(batch: DataFrame, mark: Mark) -> None:
-        seen = table.read().where(covering(batch, ["date_id"])) if table.exists() else table.read()
+        seen = table.read().where(covering(batch, ["date_block", "date_id"])) if table.exists() else table.read()
         table.append(unseen_rows(batch, seen), mark)
 
-    return for_each_batch(warehouse, table.name, bronze.select(SALES_COLUMNS), append_unseen, every)
+    date_block = F.shiftright(embedded_number(F.col("date_id")), _DATE_BLOCK_BITS).alias("date_block")
+    return for_each_batch(warehouse, table.name, bronze.select(*SALES_COLUMNS, date_block), append_unseen, every)

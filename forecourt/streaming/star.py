@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.plans.dimensions import latest_names, members_of, store_members
+from forecourt.operators.joins import lookup
+from forecourt.plans.dimensions import latest_names, members_of, stage_members
 from forecourt.plans.fact import FactMode, load_fact
 from forecourt.runtime.scratch import materialise
 from forecourt.runtime.session import concurrently
@@ -16,6 +17,8 @@ from forecourt.sources.tables import Mark
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import for_each_batch
 
+_BATCHES_BETWEEN_FOLDS = 32
+
 
 def maintain_dimension(
     warehouse: Warehouse, sales: DataFrame, dimension: Dimension, every: str | None = None
@@ -41,16 +44,21 @@ def maintain_star(warehouse: Warehouse, sales: DataFrame, every: str | None = No
 
 def _upsert(warehouse: Warehouse, dimension: Dimension, batch: DataFrame, mark: Mark) -> None:
     members = _names_so_far(warehouse, dimension, batch) if dimension.label else members_of(batch, dimension)
-    store_members(warehouse, dimension, members, mark=mark)
+    warehouse.store.publish(stage_members(warehouse, dimension, members, mark=mark))
 
 
 def _names_so_far(warehouse: Warehouse, dimension: Dimension, batch: DataFrame) -> DataFrame:
-    """Each streamed member with its latest name.
+    """Each member of the batch with its latest name in the whole stream.
 
-    The dimension does not say how recent a name is, so a side table keeps the date id with it. Taking
-    the maximum twice changes nothing, which makes a replayed batch harmless.
+    The dimension does not say how recent a name is, so every batch appends its names with their date ids to a
+    side table, which is folded now and then. Taking the maximum twice changes nothing, which makes a replayed
+    batch harmless.
     """
     schema = schema_of(**dict.fromkeys([dimension.id, "date_id", dimension.label], TEXT))
-    table = warehouse.table("streamed", f"{dimension.name}_names", schema)
-    table.overwrite(latest_names(table.read().unionByName(batch.select(schema.fieldNames())), dimension))
-    return table.read().drop("date_id")
+    table = warehouse.table("streamed", f"{dimension.name}_names", schema, appendable=True)
+    if len(table.folders()) > _BATCHES_BETWEEN_FOLDS:
+        table.overwrite(latest_names(table.read(), dimension))
+    added = table.write(latest_names(batch, dimension))
+    warehouse.store.publish(table.extended_by(added))
+    theirs = lookup(table.read(), table.read(table.made_of(added)).select(dimension.id), dimension.id, how="left_semi")
+    return materialise(latest_names(theirs, dimension).drop("date_id"))

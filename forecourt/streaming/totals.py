@@ -88,19 +88,21 @@ def maintain_selling_spells(
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return unite_spells(stored.unionByName(incoming), quiet_days)
 
-    def is_near(incoming: DataFrame) -> Column:
-        (quarters,) = incoming.select(F.explode(_quarters_spanned()).alias("no")).agg(F.collect_set("no")).first()
-        return F.arrays_overlap(_quarters_spanned(margin=quiet_days), F.lit(quarters))
-
     def merge(batch: DataFrame, mark: Mark) -> None:
         days = batch.groupBy("branch_id", "first_date").agg(row_count(), *sums("revenue"))
         spells = unite_spells(days.withColumn("last_date", F.col("first_date")), quiet_days)
-        table.merge(spells, combine, mark, affected=is_near)
+        table.merge(spells, combine, mark, affected=partial(near_spells, quiet_days=quiet_days))
 
     dated = sales.select("branch_id", sale_date().alias("first_date"), "revenue")
     return for_each_batch(warehouse, table.name, dated.dropna(subset=["branch_id", "first_date"]), merge, every)
 
 
+def near_spells(spells: DataFrame, quiet_days: int = QUIET_DAYS) -> Column:
+    """A filter for the stored spells that ``spells`` may join. Those that ended earlier are not even scanned."""
+    (quarters,) = spells.select(F.explode(_quarters_spanned(quiet_days)).alias("no")).agg(F.collect_set("no")).first()
+    return (F.col("last_quarter") >= min(quarters, default=0)) & F.arrays_overlap(_quarters_spanned(), F.lit(quarters))
+
+
 def _quarters_spanned(margin: int = 0) -> Column:
     """The quarters from ``margin`` days before a spell to as many days after it."""
     return F.sequence(quarter_number(F.date_sub("first_date", margin)), quarter_number(F.date_add("last_date", margin)))

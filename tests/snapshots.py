@@ -1,4 +1,4 @@
-"""Two snapshots for the edges: one without rows, and one of deliberately damaged, made-up values."""
+"""Snapshots for tests: of given rows, without rows, and of deliberately damaged, made-up values."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tests.support import HEADER, arrow_table, csv_line, sale
 
 _SCHEMAS = {
     "car_source": SALES,
+    "partner_sales": SALES,
     "csv_lines": CSV_LINES,
     "load_watermark": WATERMARK,
     "bronze_rows": BRONZE,
@@ -44,7 +45,7 @@ _VALUES = {
 
 
 def write_empty_snapshot(folder: Path) -> Path:
-    return _write(folder, dict.fromkeys(_SCHEMAS, ()))
+    return write_snapshot(folder, {})
 
 
 def write_odd_snapshot(folder: Path) -> Path:
@@ -56,6 +57,7 @@ def write_odd_snapshot(folder: Path) -> Path:
     deleted_since = [_random_sale(random) for _ in range(10)]
     tables = {
         "car_source": sales,
+        "partner_sales": loaded,
         "csv_lines": _csv_lines(),
         "load_watermark": [("DT010",), (None,), (_WATERMARK,), (_WATERMARK,)],
         "bronze_rows": [row | {"batch_name": random.choice(["run_1", "run_2"])} for row in loaded + deleted_since],
@@ -73,7 +75,7 @@ def write_odd_snapshot(folder: Path) -> Path:
         for each in DIMENSIONS
     }
     tables["prior_fact"] = facts + facts[:20] + [of_usual_sale] * 2 + [{}]
-    return _write(folder, tables)
+    return write_snapshot(folder, tables)
 
 
 def _random_sale(random: Random) -> dict:
@@ -103,6 +105,8 @@ def _csv_lines() -> list[tuple]:
         "extra.csv": [f"Note,{HEADER},Note", f"a,{csv_line()},b"],
         "twice.csv": [f"{HEADER},revenue", csv_line() + ",5"],
         "lacking.csv": [HEADER.replace("Day,", ""), csv_line()],
+        "marked.csv": ["\ufeff" + HEADER, csv_line()],
+        "ü" * 300: [HEADER, csv_line(revenue=300)],
         "header_only.csv": [HEADER],
         "no_header.csv": ["", csv_line()],
     }
@@ -110,9 +114,10 @@ def _csv_lines() -> list[tuple]:
     return [(name, no * 70_000 - 1, text) for name, lines in deliveries.items() for no, text in enumerate(lines)]
 
 
-def _write(folder: Path, tables: dict) -> Path:
-    for name, rows in tables.items():
-        table = arrow_table(rows, _SCHEMAS[name])
+def write_snapshot(folder: Path, tables: dict) -> Path:
+    """The tables that are not given are empty."""
+    for name, schema in _SCHEMAS.items():
+        table = arrow_table(tables.get(name, ()), schema)
         exported = [column for column in table.column_names if column not in _NOT_EXPORTED]
         pq.write_table(table.select(exported), folder / f"{name}.parquet")
     return folder

@@ -70,6 +70,11 @@ def data_files(rows: DataFrame) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in paths}
 
 
+def plain_read(rows: DataFrame, folder: str) -> Counter:
+    """What any Parquet reader finds in ``folder``, in the columns of ``rows``."""
+    return bag(rows.sparkSession.read.schema(rows.schema).parquet(folder), *rows.columns)
+
+
 def duckdb_over(snapshot: Path) -> duckdb.DuckDBPyConnection:
     """A connection in which every table of a snapshot is a view."""
     connection = duckdb.connect()

@@ -11,7 +11,7 @@ from forecourt.queries.rehearsal import reopened
 from forecourt.schemas import BRONZE
 from forecourt.sources.sales import FrameSource, Start
 from forecourt.sources.snapshot import Snapshot
-from tests.support import bag, data_files, failing, frame, plan_of, sale, sales_frame, values
+from tests.support import bag, data_files, failing, frame, plain_read, plan_of, sale, sales_frame, values
 
 
 @pytest.fixture
@@ -20,7 +20,10 @@ def source_with(spark):
 
 
 def loaded(warehouse) -> list[str]:
-    return values(warehouse.bronze.read(), "date_id")
+    """The date ids in bronze, once a plain read of its folder is known to agree with the library's."""
+    rows = warehouse.bronze.read()
+    assert plain_read(rows, warehouse.bronze.folder.path) == bag(rows)
+    return values(rows, "date_id")
 
 
 def test_only_rows_above_the_watermark_are_loaded(warehouse, source_with):
@@ -49,6 +52,7 @@ def test_stops_before_the_watermark_moves_double_no_row(warehouse, source_with):
     finished = data_files(warehouse.bronze.read())
     for _ in range(2):
         copy_to_bronze(warehouse, source_with("DT1", "DT2", "DT2"), Start.above(warehouse.watermark()))
+        assert loaded(warehouse) == ["DT1"]
     load_increment(reopened(warehouse), source_with("DT1", "DT2", "DT2", "DT3"))
 
     assert loaded(warehouse) == ["DT1", "DT2", "DT2", "DT3"]
@@ -56,6 +60,16 @@ def test_stops_before_the_watermark_moves_double_no_row(warehouse, source_with):
     assert len(warehouse.unused_folders()) == 2
 
 
+def test_a_stop_before_the_batch_is_moved_into_place_loses_nothing(warehouse, source_with, monkeypatch):
+    load_increment(warehouse, source_with("DT1", "DT2"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("forecourt.runtime.files.move", lambda *_: 1 / 0)
+        load_increment(warehouse, source_with("DT1", "DT2", "DT2", "DT3"), lookback=1)
+    assert values(reopened(warehouse).bronze.read(), "date_id") == ["DT1", "DT2", "DT2", "DT3"]
+    reopened(warehouse).set_up()
+    assert loaded(warehouse) == ["DT1", "DT2", "DT2", "DT3"]
+
+
 def test_leftovers_go_even_if_the_source_no_longer_has_them(warehouse, source_with):
     load_increment(warehouse, source_with("DT1"))
     copy_to_bronze(warehouse, source_with("DT1", "DT2"), Start.above("DT1"))

@@ -7,11 +7,14 @@ from dataclasses import replace
 
 import pytest
 
+from forecourt.cli import main
 from forecourt.plans.bronze import load_increment
 from forecourt.plans.landing import land_files
-from forecourt.queries.rehearsal import WATERMARK_TABLE, embedded_database
-from forecourt.schemas import SALES, WATERMARK
+from forecourt.queries.rehearsal import embedded_database
+from forecourt.schemas import BRANCH, SALES, WATERMARK
+from forecourt.sources.control import DatabaseControlTable
 from forecourt.sources.sales import Start
+from forecourt.sources.snapshot import Snapshot
 from tests.support import HEADER, bag, csv_line, frame, plan_of, sale, sales_frame, values
 
 # Made up so that SQL's padding, UTF-16 or careless quoting would put some on the wrong side of a bound.
@@ -56,11 +59,27 @@ def test_the_window_is_filtered_by_the_database(database):
 def test_files_are_landed_in_a_database_and_loaded_from_it(spark, warehouse, tmp_path):
     (tmp_path / "sales.csv").write_text("\n".join([HEADER, csv_line(date_id="DT002"), "broken"]))
     with embedded_database(sales_frame(spark, sale(date_id="DT001")), frame(spark, [], WATERMARK)) as database:
-        assert database.watermark(WATERMARK_TABLE) is None
+        control = DatabaseControlTable(database, Snapshot.CONTROL_TABLE)
+        assert control.last_load() is None
         land_files(warehouse, str(tmp_path / "sales.csv"), database)
-        load_increment(warehouse, database)
-        database.record_watermark(WATERMARK_TABLE, warehouse.watermark())
-        assert database.watermark(WATERMARK_TABLE) == "DT002"
+        for lookback in (0, 1):
+            load_increment(warehouse, database, lookback, control)
+            assert control.last_load() == "DT002"
 
     assert values(warehouse.bronze.read(), "date_id") == ["DT001", "DT002"]
     assert values(warehouse.quarantine.read(), "line_text") == ["broken"]
+
+
+def test_a_load_starts_and_replays_from_the_control_table(spark, warehouse):
+    sales = sales_frame(spark, *[sale(date_id=f"DT{no}", branch_id=f"BR{no}", revenue=no) for no in (1, 2, 3, 3)])
+    with embedded_database(sales, frame(spark, [("DT0",), ("DT2",)], WATERMARK)) as database:
+        command = ["load", warehouse.root, "--schema-prefix", warehouse.schema_prefix, "--jdbc-url", database.url]
+        command += ["--table", database.table, "--watermark-table", Snapshot.CONTROL_TABLE]
+        assert main(command) == 0
+        assert values(warehouse.fact.read(), "revenue") == [3, 3]
+        assert values(database.read(Snapshot.CONTROL_TABLE), "last_load") == ["DT3"]
+
+        DatabaseControlTable(database, Snapshot.CONTROL_TABLE).set_last_load("DT1")
+        assert main(command) == 0
+    assert values(warehouse.fact.read(), "revenue") == [2, 3, 3]
+    assert bag(warehouse.star().ids(BRANCH)) == Counter([(1, "BR3"), (2, "BR2")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -79,6 +80,17 @@ def test_a_dimension_without_new_members_or_names_is_not_rewritten(spark, wareho
     assert bag(table.read()) == Counter([(1, "Van-M1", "Van"), (2, "Cab-M2", "Cab")])
 
 
+def test_a_named_dimension_is_rewritten_only_for_a_changed_name(warehouse, sales_of):
+    table = warehouse.dimension(BRANCH)
+    upsert_dimension(warehouse, BRANCH, sales_of(("A", "DT1", "Same"), ("B", "DT1", None), ("C", "DT1", "C")))
+    folders = table.folders()
+    upsert_dimension(warehouse, BRANCH, sales_of(("A", "DT2", "Same"), ("B", "DT2", None)))
+    assert table.folders() == folders
+
+    upsert_dimension(warehouse, BRANCH, sales_of(("A", "DT3", None)))
+    assert branches(warehouse) == [(1, "A", None), (2, "B", None), (3, "C", "C")]
+
+
 def test_a_failed_upsert_leaves_the_dimension_whole(warehouse, sales_of):
     store_branches(warehouse, (1, "A", "Old"))
     with pytest.raises(Exception, match="planned failure"):
@@ -86,11 +98,13 @@ def test_a_failed_upsert_leaves_the_dimension_whole(warehouse, sales_of):
     assert branches(warehouse) == [(1, "A", "Old")]
 
 
-def test_history_does_not_depend_on_how_loads_are_split_or_repeated(warehouse, sales_of):
-    first = sales_of(("A", "DT1", "X"), ("A", "DT2", "X"), ("A", "DT2", "Y"))
-    second = sales_of(("A", "DT3", "Y"), ("A", "DT4", None), ("A", "DT5", "X"), ("B", "DT5", "Z"), ("B", None, "Q"))
-    for load in (first, second, second, first):
-        merge_history(warehouse, BRANCH, load)
+@pytest.mark.parametrize("seed", range(3))
+def test_history_does_not_depend_on_how_loads_are_split_ordered_or_repeated(warehouse, sales_of, seed):
+    rows = [("A", "DT1", "X"), ("A", "DT2", "X"), ("A", "DT2", "Y"), ("A", "DT3", "Y"), ("A", "DT4", None)]
+    rows += [("A", "DT5", "X"), ("B", "DT5", "Z"), ("B", None, "Q")]
+    Random(seed).shuffle(rows)
+    for load in ([("A", "DT1", "X"), ("A", "DT5", "X")], rows[:4], rows[3:]):
+        merge_history(warehouse, BRANCH, sales_of(*load))
     assert bag(history_table(warehouse, BRANCH).read()) == {
         ("A", 1, "X", "DT1", "DT2", False): 1,
         ("A", 2, "Y", "DT2", "DT5", False): 1,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.plans.fact import DATE_KEYS_PER_BLOCK, FactMode, MergeConflict, load_fact, overwrite_fact_from
@@ -43,6 +44,18 @@ def test_a_merge_sums_and_replaces_matches_and_leaves_other_blocks_of_dates_alon
     assert values(warehouse.fact.read(), "revenue_per_unit") == [None, 1.0, 1000.0, 1000.0]
 
 
+@pytest.mark.parametrize("years", [1, 10])
+def test_a_one_day_merge_rewrites_one_block_however_long_the_history_is(spark, warehouse, years):
+    dates = [(no, f"DT{no:05d}") for no in range(1, 365 * years)]
+    warehouse.dimension(BOOKING_DATE).overwrite(frame(spark, dates, BOOKING_DATE.schema))
+    load_fact(warehouse, sales_frame(spark, *[sale(date_id=date_id) for _, date_id in dates]), FactMode.OVERWRITE)
+    before = data_files(warehouse.fact.read())
+    load_fact(warehouse, sales_frame(spark, sale(date_id="DT00100", revenue=1)), FactMode.MERGE)
+
+    written = data_files(warehouse.fact.read()).keys() - before.keys()
+    assert sum(pq.read_metadata(path).num_rows for path in written) == DATE_KEYS_PER_BLOCK
+
+
 def test_a_strict_merge_refuses_sales_that_share_their_keys(warehouse, load):
     load(FactMode.STRICT_MERGE, sale(revenue=1))
     with pytest.raises(MergeConflict) as refusal:

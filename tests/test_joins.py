@@ -97,11 +97,8 @@ def test_unseen_rows_are_a_set_difference_in_which_nulls_are_equal(spark):
     assert bag(unseen) == Counter(set(incoming) - set(stored))
 
 
-@pytest.mark.parametrize(
-    ("wanted", "listed", "passed"),
-    [([2, 4, 4], 2, {2, 4}), ([2, None], 2, {2, None}), ([], 2, set()), ([2, 4, None], 2, {2, 3, 4, None})],
-)
-def test_a_covering_filter_lists_a_few_values_and_takes_the_range_of_many(spark, wanted, listed, passed):
-    stored = frame(spark, [(value,) for value in [None, 1, 2, 3, 4, 5]], "x int")
-    condition = covering(frame(spark, [(value,) for value in wanted], "x int"), ["x"], listed)
-    assert {row.x for row in stored.where(condition).collect()} == passed
+@pytest.mark.parametrize("wanted", [[2, 4, 4], [2, None], [], [0, *range(700, 1000)]], ids=len)
+def test_a_covering_filter_passes_only_the_wanted_values_however_many_they_are(spark, wanted):
+    stored = frame(spark, [(value,) for value in [None, *range(1000)]], "x int")
+    condition = covering(frame(spark, [(value,) for value in wanted], "x int"), ["x"])
+    assert {row.x for row in stored.where(condition).collect()} == set(wanted)

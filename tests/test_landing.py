@@ -64,6 +64,17 @@ def test_content_that_was_landed_before_is_skipped_under_any_name(warehouse, inb
     assert values(source.read(), "file_name") == ["b.csv", "b.csv", "cut.csv"]
 
 
+def test_a_refused_file_is_landed_by_a_lenient_retry_and_only_once(warehouse, inbox):
+    deliver(inbox / "clean.csv", HEADER, csv_line())
+    deliver(inbox / "faulty.csv", HEADER, csv_line(), "short")
+    source = warehouse.source_table()
+    land_new_files(warehouse, str(inbox), source, all_or_nothing=True)
+    assert values(source.read(), "file_name") == ["clean.csv"]
+    for _ in range(2):
+        land_new_files(warehouse, str(inbox), source)
+        assert values(source.read(), "file_name") == ["clean.csv", "faulty.csv"]
+
+
 def test_single_files_append_even_if_compressed_or_opened_by_a_byte_order_mark(warehouse, inbox):
     deliver(inbox / "marked.csv", "\ufeff" + HEADER, csv_line())
     (inbox / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line()}\n".encode()))

@@ -16,7 +16,8 @@ def test_a_rebuild_replaces_silver_and_sql_finds_it_by_path_and_by_name(spark, w
     load_increment(warehouse, FrameSource(sales))
     for _ in range(2):
         silver.rebuild_silver(warehouse)
-    for rows in (silver.silver_by_path(warehouse), spark.table(warehouse.sql_name("silver", "car_sales"))):
+    by_path = spark.sql(f"SELECT * FROM parquet.`{warehouse.root}/silver/car_sales`")
+    for rows in (by_path, silver.silver_by_path(warehouse), spark.table(warehouse.sql_name("silver", "car_sales"))):
         assert bag(rows, "model_category", "revenue_per_unit") == Counter([("Van", 2.5), ("Solo", None)])
 
     warehouse.silver.append(silver.enrich(sales))

@@ -9,13 +9,13 @@ import pytest
 from pyspark import TaskContext
 
 from forecourt.plans.dimensions import RunMode
-from forecourt.plans.fact import FactMode
+from forecourt.plans.fact import FactMode, stored_form
 from forecourt.plans.star import StarLoad
 from forecourt.queries.rehearsal import reopened
 from forecourt.reports.star import wide_sales
 from forecourt.schemas import BRANCH, DIMENSIONS
 from forecourt.sources.sales import FrameSource
-from tests.support import bag, data_files, sale, sales_frame, values
+from tests.support import bag, data_files, failing, sale, sales_frame, values
 
 EARLY = [sale(revenue=100, branch_name="Old name"), sale(branch_id=None, model_id="Solo", revenue=200, units_sold=0)]
 LATE = [sale(date_id="DT002", revenue=300, units_sold=2), sale(date_id="DT002", branch_id="BR0", revenue=400)]
@@ -98,16 +98,19 @@ def test_tasks_that_die_halfway_and_are_tried_again_double_no_row(spark, warehou
     assert flattened(warehouse) == STAR
 
 
-def test_an_ordinary_run_finishes_a_forced_one_that_stopped_after_new_keys_were_assigned(warehouse, load_of):
+@pytest.mark.parametrize(("mode", "keys"), [(RunMode.INCREMENTAL, [1, 2]), (RunMode.INITIAL, [3, 4])])
+def test_an_initial_run_that_stops_after_its_dimensions_leaves_the_star_whole(
+    warehouse, load_of, monkeypatch, mode, keys
+):
     load = load_of(*EARLY, *LATE)
     load.run()
-    forced = replace(load, mode=RunMode.INITIAL, force=True)
-    forced.load_bronze()
-    forced.build_silver()
-    forced.build_dimensions([BRANCH])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="planned failure"):
+        patch.setattr("forecourt.plans.star.stored_form", lambda keyed: failing(stored_form(keyed)))
+        replace(load, mode=RunMode.INITIAL, force=True).run()
+    assert flattened(warehouse) == STAR
 
-    replace(load, only_new=True).run()
-    assert values(warehouse.star().ids(BRANCH), BRANCH.key) == [3, 4]
+    replace(load, mode=mode, only_new=mode is RunMode.INCREMENTAL).run()
+    assert values(warehouse.star().ids(BRANCH), BRANCH.key) == keys
     assert flattened(warehouse) == STAR
 
 

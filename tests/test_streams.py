@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from datetime import date
 from uuid import uuid4
@@ -11,11 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.operators.merge import unseen_rows
+from forecourt.plans.bronze import copy_to_bronze, load_increment
 from forecourt.schemas import BRONZE, DEALER, DIMENSIONS
+from forecourt.sources.sales import FrameSource, Start
 from forecourt.sources.tables import TableStore
 from forecourt.streaming import ingest, star, totals
 from forecourt.streaming.runner import parquet_stream
-from tests.support import HEADER, arrow_table, bag, csv_line, data_files, frame, sale, values
+from tests.support import HEADER, arrow_table, bag, csv_line, data_files, frame, plan_of, sale, sales_frame, values
 
 
 @pytest.fixture
@@ -77,6 +81,32 @@ def test_silver_takes_up_where_it_left_off(spark, warehouse, stream, arrive):
     assert bag(silver, "model_category", "revenue_per_unit") == {("Van", 1.0): 2, ("Van", 2.0): 2}
 
 
+def test_a_stream_over_the_bronze_folder_sees_nothing_of_a_stopped_load(spark, warehouse):
+    source = FrameSource(sales_frame(spark, sale(), sale(date_id="DT002")))
+    load_increment(warehouse, FrameSource(sales_frame(spark, sale())))
+    bronze = parquet_stream(spark, warehouse.bronze.folder.path, BRONZE)
+    copy_to_bronze(warehouse, source, Start.above(warehouse.watermark()))
+    ingest.enrich_arriving_batches(warehouse, bronze).awaitTermination()
+    load_increment(warehouse, source)
+    ingest.enrich_arriving_batches(warehouse, bronze).awaitTermination()
+    assert values(spark.read.parquet(ingest.streamed_silver_folder(warehouse)), "date_id") == ["DT001", "DT002"]
+
+
+def test_a_batch_is_compared_with_the_partitions_of_its_own_dates_only(warehouse, stream, arrive, monkeypatch):
+    compared = []
+
+    def watched(incoming, stored):
+        compared.append((plan_of(stored), stored.count()))
+        return unseen_rows(incoming, stored)
+
+    monkeypatch.setattr(ingest, "unseen_rows", watched)
+    for numbers in (range(1000), [0, *range(750, 1000)]):
+        arrive(*[sale(date_id=f"DT{no:04d}") for no in numbers])
+        ingest.pass_on_distinct_sales(warehouse, stream).awaitTermination()
+    plan, rows = compared[-1]
+    assert re.search(r"PartitionFilters: \[.*date_block", plan) and rows == 251
+
+
 def test_earlier_sales_are_recognised_after_a_restart(warehouse, stream, arrive, run_with_a_stop):
     table = ingest.distinct_sales(warehouse)
     arrive(sale(), sale(), sale(date_id=None), sale(date_id="DT003"))
@@ -136,3 +166,5 @@ def test_a_late_sale_unites_two_spells_across_quarters_and_leaves_old_ones_alone
         (date(2023, 6, 1), date(2023, 6, 1), 1): 1,
     }
     assert len(data_files(table.read()).items() & before.items()) == 1
+    near = totals.near_spells(table.read().where("year(first_date) = 2023"))
+    assert re.search(r"PartitionFilters: \[.*last_quarter#\d+ >= ", plan_of(table.read().where(near)))
