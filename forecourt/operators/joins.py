@@ -51,7 +51,7 @@ def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> dict[int, int]:
     if not keys:
         return {}
     all_pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION * len(keys)
-    sample = rows.select(*dict.fromkeys(chain(*keys))).sample(_PROFILE_FRACTION, seed=0)
+    sample = rows.select(*dict.fromkeys(chain(*keys))).sample(fraction=_PROFILE_FRACTION, seed=0)
     frequent = frequent_values(sample, F.explode(F.array(*map(_key_hash, keys))), 1 / all_pieces)
     hot = frequent.where(F.col("row_count") > 1).collect()
     return {key.value: math.ceil(key.row_count * all_pieces / key.total) for key in hot}
