@@ -110,19 +110,27 @@ def _with_price_scores(weeks: DataFrame) -> DataFrame:
 def _mix_scores(dated: DataFrame) -> DataFrame:
     """Per dealer and week, the category that most exceeds its share in the dealer's other weeks.
 
-    The market counts towards that share like a few of the dealer's own sales.
+    The market counts towards that share like a few of the dealer's own sales. In a week in which a category is
+    in demand everywhere, as after its launch, that much more of it is expected.
     """
     cells = materialise(dated.groupBy(*_WEEK, model_category().alias("category")).agg(row_count("sales")))
     sales, own = F.sum("sales"), F.col("sales")
-    market = cells.groupBy("category").agg((sales / cells.agg(sales).scalar()).alias("market_share"))
+    market = (
+        cells.groupBy("week_start", "category")
+        .agg(sales.alias("sales"))
+        .withColumn("market_share", sales.over(Window.partitionBy("category")) / cells.agg(sales).scalar())
+        .withColumn("demand", own / sales.over(Window.partitionBy("week_start")) / F.col("market_share"))
+        .drop("sales")
+    )
     week_sales = sales.over(Window.partitionBy(_WEEK))
     elsewhere = sales.over(Window.partitionBy("dealer_id", "category")) - own + _PRIOR_SALES * F.col("market_share")
     score = F.when(own > F.col("expected"), F.sqrt(_deviance(own, F.col("expected")))).otherwise(0)
     excess = F.max(F.struct(score.alias("score"), "category"))
     return (
-        lookup(cells, sized(market), "category", null_safe=True)
+        lookup(cells, sized(market), ["week_start", "category"], null_safe=True)
         .withColumn("dealer_sales", _of_dealer(sales))
-        .withColumn("expected", week_sales * elsewhere / (F.col("dealer_sales") - week_sales + _PRIOR_SALES))
+        .withColumn("usual", week_sales * elsewhere / (F.col("dealer_sales") - week_sales + _PRIOR_SALES))
+        .withColumn("expected", F.col("usual") * F.greatest("demand", F.lit(1.0)))
         .groupBy(_WEEK)
         .agg(excess["score"].alias("mix_score"), excess["category"].alias("unusual_category"))
         .withColumn("mix_score", F.col("mix_score") / _own_scatter(F.col("mix_score"), _MEDIAN_LARGEST_SCORE))
