@@ -1,10 +1,12 @@
-"""Each corpus operator applied to its whole table in a folder of Parquet tables, as a function of both.
+"""Each corpus operator applied to a whole table. Most take a session and the folder of the corpus's tables.
 
 Where an operator returns whole texts, the query reports digests of them, which are easy to compare between runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,8 @@ from forecourt.llm.secret_scan import BASE_RULES, SecretLedger
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.substrings import remove_repeats
 from forecourt.llm.tokenizer import PieceTokenizer
-from forecourt.llm.url_labels import starter_labels
 from forecourt.llm.urls import UrlRule, filter_urls, train_url_classifier
 
-URL_RULES = (
-    UrlRule("allow", "org", "/"),
-    UrlRule("block", "example.org", "/es/"),
-    UrlRule("block", "example.org", "/en/1"),
-    UrlRule("allow", "com", "/fr/"),
-    UrlRule("block", "com", "/de/"),
-)
-
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a corpus folder."""
@@ -42,9 +35,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, by ``URL_RULES`` or else by the classifier."""
-    judged = filter_urls(read_table(spark, sf_dir, "pages"), train_url_classifier(starter_labels(spark)), URL_RULES)
+def url_verdicts(pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by ``rules`` or else by a classifier trained on ``labelled``."""
+    judged = filter_urls(pages, train_url_classifier(labelled), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

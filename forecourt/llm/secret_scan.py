@@ -21,6 +21,7 @@ from forecourt.llm.frames import keyed, settle, unpack
 from forecourt.operators.joins import lookup
 from forecourt.runtime import files
 from forecourt.runtime.scratch import scratch_path
+from forecourt.sources.tables import empty_frame
 
 
 class SecretRule(NamedTuple):
@@ -83,7 +84,7 @@ class SecretLedger:
     def entries(self) -> DataFrame:
         """One row for each time a ``blob`` was read, with the rule ``versions`` applied and their ``findings``."""
         if not files.exists(self._spark, self._path):
-            return self._spark.createDataFrame([], _LEDGER).limit(0)
+            return empty_frame(self._spark, _LEDGER)
         return self._spark.read.schema(_LEDGER).parquet(self._path)
 
     def scan(self, docs: DataFrame) -> DataFrame:

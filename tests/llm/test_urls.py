@@ -4,16 +4,27 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 
-from forecourt.llm.queries import URL_RULES, url_verdicts
-from forecourt.llm.url_labels import starter_labels
 from forecourt.llm.urls import UrlClassifier, UrlRule, filter_urls, train_url_classifier
-from tests.llm.corpora import sample_rows, with_clashing_columns
+from tests.llm.corpora import with_clashing_columns, words
 from tests.support import bag, frame, plan_of, values
 
 ALLOW_ALL = UrlClassifier(None)
+RULES = [UrlRule("allow", "org"), UrlRule("block", "example.org", "/en/1"), UrlRule("block", "com", "/de/")]
+LABELLED = "url string, blocked boolean"
+
+
+def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
+    """URLs of random words. Every other one has a telltale word hidden in its host or path."""
+    random, rows = Random(seed), []
+    for no in range(count):
+        parts = words(random.getrandbits(32), 2)
+        parts[random.randrange(2)] += random.choice(["casino", "cheap-pills", "adtrack"]) * (no % 2)
+        rows.append(("https://{}.test/{}".format(*parts), no % 2 == 1))
+    return rows
 
 
 def pages(spark, *urls):
@@ -22,14 +33,14 @@ def pages(spark, *urls):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    return train_url_classifier(starter_labels(spark))
+    return train_url_classifier(frame(spark, labelled_urls(1, 200), LABELLED))
 
 
 def test_the_longest_rule_that_fits_wins(spark):
     expected = [
         ("https://WWW.Example.ORG/en/12?x=/es/", "www.example.org", "/en/12", "example.org/en/1", "block"),
         ("https://example.org/en/21#1", "example.org", "/en/21", "org/", "allow"),
-        ("https://myexample.org/es/", "myexample.org", "/es/", "org/", "allow"),
+        ("https://myexample.org/en/1", "myexample.org", "/en/1", "org/", "allow"),
         ("https://example.org?/es/", "example.org", "", None, "allow"),
         ("https://example.com/DE/", "example.com", "/DE/", None, "allow"),
         ("https://example.com:80/de/", "example.com:80", "/de/", None, "allow"),
@@ -38,7 +49,7 @@ def test_the_longest_rule_that_fits_wins(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ] * 2
-    judged = filter_urls(pages(spark, *[row[0] for row in expected]), ALLOW_ALL, URL_RULES)
+    judged = filter_urls(pages(spark, *[row[0] for row in expected]), ALLOW_ALL, RULES)
     assert bag(judged, "url", "host", "path", "rule", "verdict") == Counter(expected)
 
 
@@ -48,12 +59,11 @@ def test_of_equally_long_rules_the_first_wins(spark):
         assert values(filter_urls(pages(spark, "http://a.org/xy"), ALLOW_ALL, listed), "verdict") == [listed[0].verdict]
 
 
-def test_unseen_urls_are_judged_by_their_words(spark, classifier):
-    unwanted = ["megacasinos.test/slots", "cheap-viagra.test/pills", "news.test/free-poker-bonus", "xxx-adult.test/"]
-    wanted = ["river-maps.test/walks", "qzwvk.test/9", "schule.test/lehrplan", "chess-history.test/openings"]
-    judged = filter_urls(pages(spark, *[f"https://{url}" for url in unwanted + wanted]), classifier)
-    expected = dict.fromkeys(unwanted, "block") | dict.fromkeys(wanted, "allow")
-    assert {row.host + row.path: row.verdict for row in judged.collect()} == expected
+def test_held_out_urls_are_judged_by_parts_of_their_words_unless_a_rule_fits(spark, classifier):
+    held_out = frame(spark, labelled_urls(2, 200), LABELLED)
+    judged = filter_urls(held_out, classifier)
+    assert bag(judged, "blocked", "verdict") == {(True, "block"): 100, (False, "allow"): 100}
+    assert set(values(filter_urls(held_out, classifier, [UrlRule("allow", "test")]), "verdict")) == {"allow"}
     assert not re.search("Exchange|Python", plan_of(judged))
 
 
@@ -66,17 +76,5 @@ def test_odd_urls_are_scored_and_other_columns_passed_on(spark, classifier):
 @pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([False, None], "allow"), ([True, True], "block")])
 def test_labels_of_one_kind_give_one_verdict(spark, labels, verdict):
     rows = [*[("http://a.test/", label) for label in labels], (None, True), (None, False)]
-    learned = train_url_classifier(frame(spark, rows, "url string, blocked boolean"))
+    learned = train_url_classifier(frame(spark, rows, LABELLED))
     assert values(filter_urls(pages(spark, "http://b.test/"), learned), "verdict") == [verdict]
-
-
-def test_every_sample_page_gets_the_verdict_of_its_rule_or_its_score(spark, corpus):
-    found = {row.page_id: row for row in url_verdicts(spark, corpus).collect()}
-    for page in sample_rows(corpus, "pages"):
-        row = found.pop(page["page_id"])
-        host, path = re.search(r"://([^/?#]*)([^?#]*)", page["url"]).groups()
-        fits = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
-        rule = max(fits, key=lambda rule: len(rule.name), default=None)
-        ruling = (rule.name, rule.verdict) if rule else (None, "block" if row.block_score > 0.5 else "allow")
-        assert row[1:5] == (host, path, *ruling)
-    assert not found
