@@ -23,8 +23,8 @@ from forecourt.llm.frames import keyed, settle, unpack
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import number_rows
 
-# A position is a coordinate in its upper bits and a hash that breaks ties in its lower bits.
-_COORDINATE_BITS, _TIE_BITS = 20, 42
+# A position is a coordinate followed by a hash that breaks ties. Its last bits can tell copies apart.
+_COORDINATE_BITS, _TIE_BITS, _COPY_BITS = 20, 42, 24
 _HISTOGRAM_CELLS = 4096
 _WHOLE_GROUP_SHARE = 0.01
 
@@ -47,9 +47,9 @@ def assign_shards(
     UTF-8 length of its text, if any, plus 1. Numbers and times among ``dimensions`` are kept together by value,
     all else by equality; nulls and values that are not finite come first. Widths are relative to the corpus.
 
-    Equal texts, repeated rows among them, share a shard and adjacent slots as long as together they are no
-    larger than the largest document or a hundredth of a shard. Larger groups are dealt out in pieces of about
-    that size, which is also how far a shard can be off its target. With few documents, shards may stay empty.
+    Equal texts, repeated rows among them, get adjacent slots in one shard. A median cuts through such a group
+    only if it is larger than both the largest document and a hundredth of a shard, which is also how far a shard
+    can be off its target. With few documents, shards may stay empty.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("Sharding needs a dimension, and a positive size or number of shards.")
@@ -65,7 +65,7 @@ def assign_shards(
     )
     total, largest = (value or 0 for value in described.agg(F.sum("size"), F.max("size")).first())
     shards = shards or max(math.ceil(total / target_bytes), 1)
-    points = _points(described, axes, max(largest, total / shards * _WHOLE_GROUP_SHARE, 1))
+    points = _points(described, axes, max(largest, total / shards * _WHOLE_GROUP_SHARE))
     placed = _with_slots(_grow_tree(points, len(axes), shards, total))
     return unpack(rows.join(placed, "key"), **{name: F.col(name) for name in ("size", "shard", "slot")})
 
@@ -86,16 +86,16 @@ def _coordinate(rows: DataFrame, name: str) -> Column:
     return F.when(value.isNotNull(), F.xxhash64(value).cast("double"))
 
 
-def _points(described: DataFrame, axes: Sequence[str], piece_bytes: float) -> DataFrame:
-    """Each document's ``positions`` on all axes. The documents of one piece of a group have the same."""
+def _points(described: DataFrame, axes: Sequence[str], whole_bytes: float) -> DataFrame:
+    """Each document's ``positions`` on all axes. Copies take those of the first, exactly up to ``whole_bytes``."""
     groups = described.groupBy("content").agg(
         F.count("*").alias("copies"),
-        F.ceil(F.sum("size") / piece_bytes).alias("pieces"),
+        (F.sum("size") > whole_bytes).alias("may_be_cut"),
         F.min_by(F.struct(*axes), "key").alias("first"),
     )
     grouped = lookup(described, settle(groups.where("copies > 1")), "content")
-    piece = F.pmod(F.xxhash64("key"), F.coalesce("pieces", F.lit(1)))
-    tie = F.shiftrightunsigned(F.xxhash64("content", piece), 64 - _TIE_BITS)
+    copy = F.when(F.col("may_be_cut"), F.shiftrightunsigned(F.xxhash64("key"), 64 - _COPY_BITS)).otherwise(0)
+    tie = F.shiftrightunsigned("content", 64 - _TIE_BITS).bitwiseXOR(copy)
     extents = described.agg(*[F.array(F.min(axis), F.max(axis)) for axis in axes]).first()
 
     def position(axis: str, low: float | None, high: float | None) -> Column:
