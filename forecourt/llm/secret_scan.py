@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import keyed, settle, unpack
+from forecourt.llm.frames import settle, spread, unpack
 from forecourt.operators.joins import lookup
 from forecourt.runtime import files
 from forecourt.runtime.scratch import scratch_path
@@ -104,13 +104,17 @@ class SecretLedger:
         return unpack(self._with_spans(docs), text=_masked(F.col("doc.text"), F.col("spans"), mask))
 
     def _with_spans(self, docs: DataFrame) -> DataFrame:
-        rows = keyed(docs)
+        # Only the versions of one path have to differ in this hash, and structs compare nulls as equal.
+        key = F.struct(F.xxhash64("text").alias("revision"), "doc_id")
+        rows = spread(docs).select(key.alias("key"), F.struct("*").alias("doc"))
         texts = rows.select("key", F.coalesce("doc.text", F.lit("")).alias("text"))
         addresses = settle(texts.select("key", F.unhex(F.sha2("text", 256)).alias("blob")))
         unseen = settle(self._unseen(addresses))
         if not unseen.isEmpty():
-            self._read_blobs(texts.join(unseen, "key")).write.mode("append").parquet(self._path)
-        found = settle(lookup(addresses, settle(self._spans()), "blob", how="inner").drop("blob"))
+            blobs = texts.join(unseen, "key").dropDuplicates(["key"])
+            self._read_blobs(blobs).write.mode("append").parquet(self._path)
+        found = lookup(addresses, settle(self._spans()), "blob", how="inner")
+        found = settle(found.select("key", "spans").distinct())
         return rows.join(found, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
     def _unseen(self, addresses: DataFrame) -> DataFrame:
