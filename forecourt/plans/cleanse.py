@@ -33,7 +33,7 @@ def cleanse_sales(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -
     right_ids = {name: F.coalesce(f"right_{name}", _given(name)) for name in IDS}
     mended = materialise(_changed(lookup_all(sales, dict(zip(IDS, respellings))), right_ids, F.lit(False)))
 
-    # Only the few sales without a name take part in the second round of lookups.
+    # Only the few sales without a name take part in the lookups of names.
     is_named = F.isnotnull(_given(_NAMED[0].label)) & F.isnotnull(_given(_NAMED[1].label))
     names = concurrently(spark, *[partial(_wanted_names, mended, each) for each in _NAMED])
     nameless = lookup_all(mended.where(~is_named), {each.id: table for each, table in zip(_NAMED, names)})
