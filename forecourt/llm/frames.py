@@ -43,6 +43,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return spread(settle(in_order.select(F.monotonically_increasing_id().alias("key"), doc)))
 
 
+def attach(rows: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join :func:`keyed` rows to ``notes`` on a large share of them.
+
+    Such notes grow with the corpus, so they are never broadcast: a trial run then has the plan of a full one.
+    """
+    return rows.join(notes.hint("merge"), "key", how)
+
+
 def unpack(rows: DataFrame, **added: Column) -> DataFrame:
     """The fields of the struct ``doc`` as columns, with ``added`` in place of namesakes or else at the end."""
     names = [name.lower() if name.lower() in added else name for name in rows.schema["doc"].dataType.names]

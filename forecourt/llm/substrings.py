@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import group_offsets, offsets_of, prepare_workers, ranges, starts_group
-from forecourt.llm.frames import keyed, settle
+from forecourt.llm.frames import attach, keyed, settle
 from forecourt.llm.words import hash_words, mix, split_words, window_hashes
 from forecourt.runtime.session import shuffle_partitions
 
@@ -68,7 +68,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, shortest_window: int
         raise ValueError("A window has at least one word.")
     prepare_workers(docs.sparkSession)
     rows = keyed(docs).select("key", "doc.doc_id", "doc.text")
-    marked = rows.join(_repeated_stretches(rows, window_lengths(window_words, shortest_window)), "key", "left")
+    marked = attach(rows, _repeated_stretches(rows, window_lengths(window_words, shortest_window)), "left")
     schema = f"{rows.select('doc_id').schema.toDDL()}, text string, n_words long, n_removed long, removed {_STRETCHES}"
     return marked.mapInArrow(partial(map, _cut_batch), schema)
 
@@ -83,7 +83,7 @@ def _repeated_stretches(rows: DataFrame, lengths: list[int]) -> DataFrame:
         survivors = settle(_run_level(candidates, _Level(length, next_length, buckets)))
         if length == next_length or survivors.isEmpty():
             break
-        candidates = settle(candidates.drop("stretches").join(survivors, "key"))
+        candidates = settle(attach(candidates.drop("stretches"), survivors))
     return survivors
 
 
