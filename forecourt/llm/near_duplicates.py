@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import group_offsets, portions, prepare_workers, ranges, utf8_bytes, whole_groups
-from forecourt.llm.frames import keyed, settle
+from forecourt.llm.frames import attach, keyed, settle
 from forecourt.llm.minhash import VALUE_TYPE, Similarity, exact_jaccard
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup
@@ -71,7 +71,7 @@ class JaccardJoin:
     def representatives(self) -> DataFrame:
         """The documents, unchanged, that are not duplicates: exactly one row of each class."""
         duplicates = settle(self._keyed_classes().where("is_duplicate").select("key"))
-        return self._docs.join(duplicates, "key", "left_anti").select("doc.*")
+        return attach(self._docs, duplicates, "left_anti").select("doc.*")
 
     def links(self) -> DataFrame:
         """Every link between different texts, once: ``text_id_a``, the greater ``text_id_b`` and ``similarity``."""
