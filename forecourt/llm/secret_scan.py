@@ -63,6 +63,8 @@ FORMAT_RULES = (
 
 RULES = BASE_RULES + FORMAT_RULES
 
+# What tells the versions of files apart in joins. Unlike the digest, it spreads the copies of one text.
+_KEY = ["path_hash", "text_hash"]
 _LEDGER = "blob binary, versions array<string>, findings array<struct<version: string, start: long, end: long>>"
 
 
@@ -104,25 +106,23 @@ class SecretLedger:
         return unpack(self._with_spans(docs), text=_masked(F.col("doc.text"), F.col("spans"), mask))
 
     def _with_spans(self, docs: DataFrame) -> DataFrame:
-        # Only the versions of one path have to differ in this hash, and structs compare nulls as equal.
-        key = F.struct(F.xxhash64("text").alias("revision"), "doc_id")
-        rows = spread(docs).select(key.alias("key"), F.struct("*").alias("doc"))
-        texts = rows.select("key", F.coalesce("doc.text", F.lit("")).alias("text"))
-        addresses = settle(texts.select("key", F.unhex(F.sha2("text", 256)).alias("blob")))
+        rows = spread(docs).select(F.xxhash64("doc_id"), F.xxhash64("text"), F.struct("*")).toDF(*_KEY, "doc")
+        texts = rows.select(*_KEY, F.coalesce("doc.text", F.lit("")).alias("text"))
+        addresses = settle(texts.select(*_KEY, F.unhex(F.sha2("text", 256)).alias("blob")))
         unseen = settle(self._unseen(addresses))
         if not unseen.isEmpty():
-            blobs = texts.join(unseen, "key").dropDuplicates(["key"])
+            blobs = texts.join(unseen, _KEY).dropDuplicates(_KEY)
             self._read_blobs(blobs).write.mode("append").parquet(self._path)
         found = lookup(addresses, settle(self._spans()), "blob", how="inner")
-        found = settle(found.select("key", "spans").distinct())
-        return rows.join(found, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+        found = settle(found.select(*_KEY, "spans").distinct())
+        return rows.join(found, _KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
 
     def _unseen(self, addresses: DataFrame) -> DataFrame:
-        """Each ``blob`` with the rule ``versions`` that have yet to see it, and the ``key`` of one row that has it."""
+        """Each ``blob`` with the rule ``versions`` that have yet to see it, and the key of one row that has it."""
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
-        blobs = addresses.groupBy("blob").agg(F.min("key").alias("key")).join(seen, "blob", "left")
+        blobs = addresses.groupBy("blob").agg(*[F.min(name).alias(name) for name in _KEY]).join(seen, "blob", "left")
         missing = F.array_except(self._versions, F.coalesce("seen", F.array()))
-        return blobs.select("key", "blob", missing.alias("versions")).where(F.size("versions") > 0)
+        return blobs.select(*_KEY, "blob", missing.alias("versions")).where(F.size("versions") > 0)
 
     def _read_blobs(self, blobs: DataFrame) -> DataFrame:
         """New ledger rows. Spark tells no positions of matches, so they are summed from the lengths between."""
