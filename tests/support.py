@@ -12,6 +12,7 @@ from urllib.parse import unquote, urlparse
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,6 +55,17 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "planned failure").isNull())
 
 
+def losing_tasks(rows: DataFrame) -> DataFrame:
+    """``rows``, except that each task that computes them dies at the end of its first attempt."""
+
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned loss")
+
+    return rows.mapInArrow(lost_on_first_attempt, rows.schema)
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """How often each row occurs, as tuples of the given columns or of all."""
     return Counter(map(tuple, rows.select(*columns or "*").collect()))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
+from zipfile import ZipFile
 
 import pytest
 
 from forecourt.runtime import files
 from forecourt.runtime.scratch import materialise, scratch_scope, shared_folder
 from forecourt.runtime.session import concurrently, session_settings
+from forecourt.runtime.shipping import ship_package
 from tests.support import data_files, values
 
 
@@ -41,6 +44,15 @@ def test_a_small_file_is_never_replaced(spark, tmp_path):
     assert files.read_bytes(spark, path) == b"first"
 
 
+def test_the_package_is_shipped_once_from_the_shared_folder(spark):
+    with scratch_scope(spark):
+        ship_package(spark)
+    ship_package(spark)
+    (shipped,) = [urlparse(uri).path for uri in spark.sparkContext.listFiles]
+    assert shipped.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert "forecourt/runtime/shipping.py" in ZipFile(shipped).namelist()
+
+
 def test_settings_are_given_back_after_a_failure(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "3"}
     before = {key: spark.conf.get(key, None) for key in changed}

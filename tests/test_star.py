@@ -6,7 +6,6 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
-from pyspark import TaskContext
 
 from forecourt.plans.dimensions import RunMode
 from forecourt.plans.fact import FactMode, stored_form
@@ -15,7 +14,7 @@ from forecourt.queries.rehearsal import reopened
 from forecourt.reports.star import wide_sales
 from forecourt.schemas import BRANCH, DIMENSIONS
 from forecourt.sources.sales import FrameSource
-from tests.support import bag, data_files, failing, sale, sales_frame, values
+from tests.support import bag, data_files, failing, losing_tasks, sale, sales_frame, values
 
 EARLY = [sale(revenue=100, branch_name="Old name"), sale(branch_id=None, model_id="Solo", revenue=200, units_sold=0)]
 LATE = [sale(date_id="DT002", revenue=300, units_sold=2), sale(date_id="DT002", branch_id="BR0", revenue=400)]
@@ -88,13 +87,7 @@ def test_a_stopped_run_is_finished_without_redoing_a_stage(warehouse, load_of):
 
 
 def test_tasks_that_die_halfway_and_are_tried_again_double_no_row(spark, warehouse):
-    def lost_on_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("planned loss")
-
-    sales = sales_frame(spark, *EARLY, *LATE)
-    StarLoad(warehouse, FrameSource(sales.mapInArrow(lost_on_first_attempt, sales.schema))).run()
+    StarLoad(warehouse, FrameSource(losing_tasks(sales_frame(spark, *EARLY, *LATE)))).run()
     assert flattened(warehouse) == STAR
 
 
