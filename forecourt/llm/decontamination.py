@@ -37,14 +37,14 @@ class Matching:
     ``radius`` is the number of its 64 bits in which a candidate's fingerprint may differ. ``threshold`` is the
     least weighted Jaccard similarity between the sets of ``shingle_words`` consecutive words. A shingle of the
     item weighs 1 divided by the number of distinct items that have it, so a template that many items share
-    proves little; any other shingle of the passage weighs 1.
+    proves little; any other shingle of the passage weighs 1. The default is met by half of an item's shingles.
 
     ``max_index_rows`` bounds what is broadcast at once and has no effect on results. A radius of 3 or less
     takes 4 rows per item window, and one of up to 7 takes 68.
     """
 
     radius: int = 7
-    threshold: float = 0.5
+    threshold: float = 1 / 3
     shingle_words: int = 3
     max_index_rows: int = 2_000_000
 

@@ -70,6 +70,11 @@ def test_altered_copies_get_their_exact_similarity_and_lookalikes_none(spark):
     assert found == [[(7, 0, 1.0)], [(7, 0, 41 / 47)], [(7, 0, 40 / 44)], [(7, 200_000, 1.0)], [], [], [], []]
 
 
+def test_a_quotation_of_half_the_shingles_of_a_long_item_is_enough(spark):
+    texts = [f"{prose(1, length)} {prose(2, 99)}" for length in (62, 61)]
+    assert matches(spark, texts, [(1, prose(1, 122))]) == [[(1, 0, 1 / 3)], []]
+
+
 def test_a_template_that_many_items_share_proves_nothing(spark):
     template = prose(1, 30)
     items = [(no, f"{template} {prose(no, 6)}") for no in range(2, 12)]
