@@ -208,7 +208,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--lookback", type=_positive, default=0, help="copy this many loaded date ids again")
     load.add_argument("--only-new", action="store_true", help="take only the new batch through silver and gold")
     load.add_argument("--force", action="store_true", help="rebuild silver and gold even if they are up to date")
-    load.add_argument("--watermark-table", help="start above the last_load of this table of the database, and update it")
+    load.add_argument("--watermark-table", help="start above the last_load of this database table, and update it")
     _add_source_options(load)
 
     history = add("backfill", _backfill)

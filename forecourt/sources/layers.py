@@ -37,7 +37,7 @@ class LayerFolder:
 
     def owns(self, path: str) -> bool:
         """Whether ``path`` is a part of this layer, as opposed to adopted data elsewhere."""
-        return path.startswith(f"{self.path}/")
+        return path.startswith(f"{self.path}/{WRITE_ID}=")
 
     def show(self, parts: Collection[str]) -> None:
         """Make the folder hold exactly ``parts``. Old ones leave first, so no row ever shows twice. Safe to repeat."""

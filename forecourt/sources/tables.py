@@ -263,9 +263,9 @@ class Table:
         return ", ".join(f"{catalog.identifier(each.name)} {each.dataType.simpleString()}" for each in self.schema)
 
     def _is_in_parts(self) -> bool:
-        """Whether the stored folders can be replaced one by one."""
+        """Whether the stored folders can be replaced one by one, which those of another layout cannot."""
         current = self.current()
-        return current is not None and current.appendable
+        return current is not None and current.appendable and current.columns == self._columns
 
     def _folders_with(self, condition: Column) -> list[str]:
         """The folders that hold a row for which ``condition`` is true. One name per such folder is fetched."""
