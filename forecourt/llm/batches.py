@@ -10,18 +10,18 @@ from pyspark.sql import SparkSession
 
 from forecourt.runtime.shipping import ship_package
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package, and lower the session's Arrow batch size to ``BATCH_BYTES``.
+def prepare_workers(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> None:
+    """Let Python workers import this package, and lower the session's Arrow batch size to ``batch_bytes``.
 
     A task's arrays take many times the bytes of the texts that they describe, so the size of a batch
     bounds a worker's memory. It is read when a job runs and therefore stays set.
     """
     ship_package(spark)
-    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > batch_bytes:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", batch_bytes)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ VALUE_TYPE = np.dtype("<u2")
 """Signatures keep 16 bits of each minimum. A match by chance can only save a pair from pruning."""
 
 _VALUES_PER_LOOK = 32
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)

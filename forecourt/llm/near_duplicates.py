@@ -30,7 +30,7 @@ from forecourt.operators.joins import lookup
 
 BLOCK_TEXTS = 512
 
-_BLOCK_SHINGLES = 500_000
+_BLOCK_SHINGLES = 200_000
 _PAIRS_AT_ONCE = 20_000
 _TILE = ["bucket", "band", "low_block", "high_block"]
 

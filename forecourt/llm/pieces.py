@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from forecourt.llm.batches import utf8_bytes
 
 _SPACE_MARK = "\u2581"
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 170_000
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 # Spaces at the ends and in a row, a tab and a ligature: any normalisation would change this text.
 _PROBE = " A  \ufb01\t "

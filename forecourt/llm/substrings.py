@@ -27,6 +27,8 @@ from forecourt.llm.frames import attach, keyed, settle
 from forecourt.llm.words import hash_words, mix, split_words, window_hashes
 from forecourt.runtime.session import shuffle_partitions
 
+# Larger batches than usual make fewer and fuller parcels.
+_BATCH_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 6 << 20
 _STRETCHES = "array<struct<start: int, end: int>>"
 _STRETCH_LISTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -66,7 +68,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 35, shortest_window: int
     """
     if window_words < 1:
         raise ValueError("A window has at least one word.")
-    prepare_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession, _BATCH_BYTES)
     rows = keyed(docs).select("key", "doc.doc_id", "doc.text")
     marked = attach(rows, _repeated_stretches(rows, window_lengths(window_words, shortest_window)), "left")
     schema = f"{rows.select('doc_id').schema.toDDL()}, text string, n_words long, n_removed long, removed {_STRETCHES}"
