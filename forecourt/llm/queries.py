@@ -50,15 +50,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     whole = F.when(F.col("is_whole"), F.col("text"))
     examples = chat.expand_conversations(turns, keep_unanswered=True).withColumn("turns", chat.parse_turns(whole))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    replies = F.sort_array(F.collect_list(F.struct("n_turns", chat.trainable_text().alias("reply"))))["reply"]
-    return examples.groupBy("conv_id").agg(
-        F.max(F.size("turns")).cast("long").alias("n_turns"),
-        F.max(_sha256(F.array_join(lines, ""))).alias("turns_sha256"),
-        F.length(F.array_join(replies, "")).cast("long").alias("loss_chars"),
-        _sha256(F.array_join(replies, "")).alias("loss_sha256"),
-        F.max(F.length(whole)).cast("long").alias("formatted_chars"),
+    read_back = examples.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.struct("n_turns", chat.trainable_text().alias("text")).alias("reply"),
+        F.length("text").cast("long").alias("chars"),
+    )
+    replies = F.array_join(F.sort_array(F.collect_list("reply"))["text"], "")
+    return read_back.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.length(replies).cast("long").alias("loss_chars"),
+        _sha256(replies).alias("loss_sha256"),
+        F.max("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
-        F.sum(F.length("text")).alias("example_chars"),
+        F.sum("chars").alias("example_chars"),
     )
 
 
