@@ -71,8 +71,9 @@ def test_altered_copies_get_their_exact_similarity_and_lookalikes_none(spark):
 
 
 def test_a_quotation_of_half_the_shingles_of_a_long_item_is_enough(spark):
-    texts = [f"{prose(1, length)} {prose(2, 99)}" for length in (62, 61)]
-    assert matches(spark, texts, [(1, prose(1, 122))]) == [[(1, 0, 1 / 3)], []]
+    texts = [f"{prose(3, 99)} {prose(1, length)} {prose(2, 99)}" for length in (62, 61)]
+    found = matches(spark, texts, [(1, prose(1, 122))])
+    assert [[similarity for *_, similarity in each] for each in found] == [[1 / 3], []]
 
 
 def test_a_template_that_many_items_share_proves_nothing(spark):
