@@ -7,8 +7,9 @@
    until the posterior probability of reaching the threshold falls below the tolerance.
 4. Only texts with a surviving partner travel to their tile, where the pair is verified on its shingles.
 
-For classes, pairs never leave their task: a tile reports a link count and one edge for each text. The work in
-a group of different but similar texts still grows with its square, because every link is counted.
+For classes, pairs never leave their task: a tile reports a link count and one edge for each text. Nor are pairs
+formed inside a *clique* of close variants of one text (see :mod:`forecourt.llm.cliques`), whose links follow from
+its size. Only the texts of a bucket that are outside its largest clique meet all the others.
 """
 
 from __future__ import annotations
@@ -23,20 +24,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import group_offsets, portions, prepare_workers, ranges, utf8_bytes, whole_groups
+from forecourt.llm.cliques import find_cliques
 from forecourt.llm.frames import attach, keyed, settle
 from forecourt.llm.minhash import VALUE_TYPE, Similarity, exact_jaccard
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup
+from forecourt.sources.tables import empty_frame
 
 BLOCK_TEXTS = 512
 
 _BLOCK_SHINGLES = 200_000
 _PAIRS_AT_ONCE = 20_000
 _TILE = ["bucket", "band", "low_block", "high_block"]
+_Report = Callable[[Similarity, pa.RecordBatch], pa.Table]
 
 
 class JaccardJoin:
-    """The links between the documents of a corpus. Creating it finds and prunes the candidates.
+    """The links between the documents of a corpus. Creating it sketches the texts and finds their buckets.
 
     Documents with the same words, whatever their case and spacing, are copies and linked with each other; so
     are repeated rows. A text that is null or has no word is linked with nothing. A similarity exactly at the
@@ -45,7 +49,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS):
         prepare_workers(docs.sparkSession)
-        self._similarity = similarity
+        self._similarity, self._block_texts = similarity, block_texts
         self._docs = keyed(docs)
         given = self._docs.select("key", "doc.doc_id", "doc.text")
         schema = f"{given.drop('text').schema.toDDL()}, content binary, shingles long, signature binary"
@@ -55,9 +59,7 @@ class JaccardJoin:
             .groupBy("content", "shingles", "signature")
             .agg(F.min("key").alias("key"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
-        tiles = _tiles(self._texts, similarity, block_texts)
-        in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-        self._candidates = settle(in_order.mapInArrow(partial(_with_partners, similarity), tiles.schema))
+        self._members = settle(_bucket_members(self._texts, similarity, block_texts))
 
     def classes(self) -> DataFrame:
         """For each document: ``doc_id``, ``class_id``, ``n_links``, ``is_duplicate`` and ``text_id``.
@@ -75,23 +77,38 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between different texts, once: ``text_id_a``, the greater ``text_id_b`` and ``similarity``."""
-        links = self._verified(_list_links, "key_a long, key_b long, similarity double")
+        no_cliques = empty_frame(self._docs.sparkSession, "key long, clique long")
+        links = self._verified(no_cliques, _list_links, "key_a long, key_b long, similarity double")
         for side in "ab":
             names = self._texts.select("key", "doc_id").toDF(f"key_{side}", f"text_id_{side}")
             links = links.join(names, f"key_{side}")
         return links.select("text_id_a", "text_id_b", "similarity")
 
-    def _verified(self, report: Callable[[Similarity, pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+    def _verified(self, cliques: DataFrame, report: _Report, schema: str) -> DataFrame:
+        """Each tile's ``report`` on its links, apart from those inside one of ``cliques``."""
         similarity = self._similarity
 
         def verify(tile: pa.Table) -> pa.Table:
             return report(similarity, tile.sort_by("block").combine_chunks().to_batches()[0])
 
-        with_texts = self._candidates.join(self._docs.select("key", "doc.text"), "key")
+        tiles = _tiles(self._members, cliques, self._texts, self._block_texts)
+        in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+        candidates = settle(in_order.mapInArrow(partial(_with_partners, similarity), tiles.schema))
+        with_texts = candidates.join(self._docs.select("key", "doc.text"), "key")
         return with_texts.groupBy(*_TILE).applyInArrow(verify, schema)
 
+    def _link_reports(self) -> DataFrame:
+        """For each text in each clique and tile: its ``key``, a ``hub`` of its class and its ``partners`` there."""
+        crowded = self._members.where(F.col("load") > self._block_texts)
+        cliques = find_cliques(crowded, self._docs.select("key", "doc.text"), self._similarity)
+        inside = settle(cliques.join(self._texts.select("key", "copies"), "key"))
+        totals = settle(inside.groupBy("clique").agg(F.min("key").alias("hub"), F.sum("copies").alias("documents")))
+        counted = lookup(inside, totals, "clique").selectExpr("key", "hub", "documents - copies AS partners")
+        compared = self._verified(cliques, _summarise_links, "key long, hub long, partners long")
+        return settle(compared.unionByName(counted))
+
     def _keyed_classes(self) -> DataFrame:
-        reports = settle(self._verified(_summarise_links, "key long, hub long, partners long"))
+        reports = self._link_reports()
         components = connected_components(reports.where("key != hub").select("key", "hub").toDF("a", "b"))
         named = lookup(components, self._texts.select("key", "doc_id").toDF("component", "class_id"), "component")
         partners = reports.groupBy("key").agg(F.sum("partners").alias("partners"))
@@ -123,28 +140,51 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch(columns, ["key", "doc_id", "content", "shingles", "signature"])
 
 
-def _tiles(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Each text's signature, once for every tile of every bucket in which it is not alone."""
+def _bucket_members(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Each text's ``key`` and ``room`` in every ``bucket`` that it shares. A bucket's ``load`` is all its room."""
     width = similarity.band_values * VALUE_TYPE.itemsize
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     banded = texts.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     banded = banded.withColumn("bucket", bucket)
     # A block is full with either many short texts or a few long ones.
     room = F.ceil(F.least(F.col("shingles") / _BLOCK_SHINGLES, F.lit(1)) * block_texts)
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum(room).alias("room"))
-    shared = settle(buckets.where("texts > 1").select("bucket", F.ceil(F.col("room") / block_texts).alias("blocks")))
+    members = banded.select("bucket", "band", "key", room.alias("room"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("room").alias("load"))
+    return lookup(members, settle(buckets.where("texts > 1").drop("texts")), "bucket", how="inner")
+
+
+def _tiles(members: DataFrame, cliques: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
+    """Each text's signature, once for every tile of each of its buckets.
+
+    In a bucket of several blocks, the largest clique gets *inner* blocks of its own. They meet only the other,
+    outer blocks, so a bucket that holds nothing but a clique has no tile at all.
+    """
+    members = members.join(cliques, "key", "left")
+    crowded = members.where(F.isnotnull("clique") & (F.col("load") > block_texts))
+    shares = crowded.groupBy("bucket", "clique").agg(F.sum("room").alias("load"))
+    largest = settle(shares.groupBy("bucket").agg(F.max(F.struct("load", "clique")).alias("largest")))
+
+    inner_load = F.coalesce("largest.load", F.lit(0))
+    inner, outer = (F.ceil(load / block_texts) for load in (inner_load, F.col("load") - inner_load))
+    is_inner, lot = F.col("clique") == F.col("largest.clique"), F.xxhash64("key")
+    block = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    blocks_met = F.when(is_inner, outer).otherwise(outer + inner)
     return (
-        lookup(banded.select("bucket", "band", "key"), shared, "bucket", how="inner")
+        lookup(members, largest, "bucket")
+        .select("bucket", "band", "key", "clique", block.alias("block"), blocks_met.alias("blocks_met"))
+        .where("blocks_met > 0")
         .join(texts.select("key", "copies", "signature"), "key")
-        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks_met") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*_TILE, "block", "key", "copies", "signature")
+        .select(*_TILE, "block", "key", "clique", "copies", "signature")
     )
 
 
 def _surviving_pairs(similarity: Similarity, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The pairs of row numbers that pruning leaves in whole tiles, which are sorted by tile and block."""
+    """The pairs of row numbers that pruning leaves in whole tiles, which are sorted by tile and block.
+
+    Two texts of one clique are no pair.
+    """
     *tile, block = (rows[name].to_numpy() for name in [*_TILE, "block"])
     _, band, low_block, high_block = tile
     tile_end, block_end = (
@@ -156,8 +196,10 @@ def _surviving_pairs(similarity: Similarity, rows: pa.RecordBatch) -> Iterator[n
 
     signatures = utf8_bytes(rows["signature"])[0].view(VALUE_TYPE).reshape(len(rows), -1)
     codes = similarity.band_codes(signatures)[:, : band.max() + 1]
+    cliques = rows["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
     for part in portions(counts, _PAIRS_AT_ONCE):
         pairs = np.stack([np.repeat(numbers[part], counts[part]), ranges(first_partner[part], counts[part])])
+        pairs = pairs[:, (cliques[pairs[0]] < 0) | (cliques[pairs[0]] != cliques[pairs[1]])]
         first_common_band = (codes[pairs[0]] == codes[pairs[1]]).argmax(axis=1)
         yield similarity.prune(signatures, pairs[:, first_common_band == band[pairs[0]]])
 

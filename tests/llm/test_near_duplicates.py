@@ -9,12 +9,14 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from forecourt.llm.cliques import find_cliques
 from forecourt.llm.minhash import Similarity, fewest_matches
 from forecourt.llm.near_duplicates import JaccardJoin
 from forecourt.llm.queries import near_duplicate_classes
 from tests.llm.corpora import BLANK_TEXTS, altered, documents, prose, sample_rows
-from tests.support import bag
+from tests.support import bag, values
 
 
 def all_links(texts: dict[int, str | None]) -> dict[tuple[int, int], float]:
@@ -51,6 +53,31 @@ def test_links_and_classes_are_whole_when_a_crowd_of_near_copies_is_cut_into_til
     assert 0.8 in all_links(distinct).values()
 
 
+def test_counts_stay_exact_where_cliques_meet_copies_stragglers_and_each_other(spark):
+    random, first, second = Random(2), prose(1, 200), f"{prose(1, 186)} {prose(2, 14)}"
+    close = [altered(original, place) for original in (first, second, prose(3, 200)) for place in range(0, 200, 6)]
+    stragglers = [altered(first, *random.sample(range(200), edits)) for edits in (3, 4, 5, 9) for _ in range(4)]
+    texts = dict(enumerate([*close, *stragglers, *close[::7], stragglers[0]]))
+    classes = JaccardJoin(documents(spark, texts.items()), block_texts=8).classes()
+    assert bag(classes.drop("text_id")) == all_classes(texts)
+
+
+def test_a_crowd_with_far_too_many_pairs_to_compare_gets_all_its_links(spark):
+    count = 30_000
+    text = F.concat_ws(" ", F.lit(prose(1, 30)), "id", F.lit(prose(2, 30)))
+    classes = JaccardJoin(spark.range(count).select(F.col("id").alias("doc_id"), text.alias("text"))).classes()
+    assert bag(classes.groupBy("class_id", "n_links").count()) == Counter([(0, count - 1, count)])
+
+
+def test_a_clique_holds_just_the_texts_that_are_certain_to_be_linked(spark):
+    # With 12 words of their own, two texts share 96 of 120 shingles, which is exactly the threshold.
+    texts = {no: f"{prose(0, 100)} {prose(no, 12 if no <= 10 else 13)}" for no in range(1, 21)}
+    docs = documents(spark, texts.items()).select(F.col("doc_id").alias("key"), "text")
+    crowded = docs.selectExpr("key", "7L AS bucket", "20L AS load")
+    assert values(find_cliques(crowded, docs, Similarity()), "key") == list(range(1, 11))
+    assert set(all_links(texts)) == set(combinations(range(1, 11), 2))
+
+
 def test_exactly_one_row_of_a_class_stays_whatever_its_ids(spark):
     first, second = prose(1, 80), prose(2, 80)
     kept = [(1, first), (1, second), (None, prose(3, 80)), (4, None), (4, None)]
