@@ -106,7 +106,8 @@ class SecretLedger:
         return unpack(self._with_spans(docs), text=_masked(F.col("doc.text"), F.col("spans"), mask))
 
     def _with_spans(self, docs: DataFrame) -> DataFrame:
-        rows = spread(docs).select(F.xxhash64("doc_id"), F.xxhash64("text"), F.struct("*")).toDF(*_KEY, "doc")
+        text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+        rows = spread(docs).select(F.xxhash64("doc_id"), text_hash, F.struct("*")).toDF(*_KEY, "doc")
         texts = rows.select(*_KEY, F.coalesce("doc.text", F.lit("")).alias("text"))
         addresses = settle(texts.select(*_KEY, F.unhex(F.sha2("text", 256)).alias("blob")))
         unseen = settle(self._unseen(addresses))
