@@ -8,12 +8,14 @@ and an empty table; what it makes of them is stated with it.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import decontaminate
-from forecourt.llm.frames import settle
+from forecourt.llm.frames import release_finished_jobs, settle
 from forecourt.llm.language import keep_identified, train_language_model
 from forecourt.llm.near_duplicates import JaccardJoin
 from forecourt.llm.queries import read_table
@@ -21,7 +23,21 @@ from forecourt.llm.secret_scan import SecretLedger
 from forecourt.llm.tokenizer import PieceTokenizer
 from forecourt.runtime.session import build_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _starts_afresh(stage: Stage) -> Stage:
+    """Have a stage first free what those before it left in memory, so that their needs do not add up."""
+
+    @wraps(stage)
+    def started(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_jobs(spark)
+        return stage(spark, docs, sf_dir)
+
+    return started
+
+
+@_starts_afresh
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are recognisably in none of them.
 
@@ -31,21 +47,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, train_language_model(docs))
 
 
+@_starts_afresh
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each class of similar texts. Texts without words all stay."""
     return JaccardJoin(docs).representatives()
 
 
+@_starts_afresh
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that contains an item of the folder's benchmark. Texts without words stay."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_starts_afresh
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in all texts and count ``n_chars`` anew. No row goes, and a null text stays null."""
     return SecretLedger(spark).redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_starts_afresh
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token ``ids`` and ``n_tokens``. A null or empty text is the end id alone."""
     return PieceTokenizer(spark).tokenize(docs).drop("text")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -22,6 +22,14 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialise(rows)
 
 
+def release_finished_jobs(spark: SparkSession) -> None:
+    """Free the broadcasts that earlier jobs left behind, and let the heap that held them shrink.
+
+    Spark learns that a broadcast is unused only from a garbage collection, and asks for one every half hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out to all cores if their files are too small for Spark to split that often."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
