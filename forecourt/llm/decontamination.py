@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.frames import keyed, settle
-from forecourt.llm.simhash import BLOCKS, block_keys, block_variants, hamming_distance, simhash
+from forecourt.llm.simhash import BLOCKS, block_keys, block_variants, hamming_distance, with_fingerprint
 from forecourt.operators.joins import lookup
 from forecourt.operators.merge import stack
 from forecourt.operators.ranking import running_totals
@@ -114,8 +114,8 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     """The fingerprint of each window of each item, and the ``part`` of the index to which it belongs."""
     windows = items.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))))
     widest, count = windows.agg(F.max("width"), F.count("*")).first()
-    fingerprint = simhash("words", "offset", "width", widest or 1).alias("item_fingerprint")
-    length = F.size("words").alias("length")
+    windows = with_fingerprint(windows, "words", "offset", "width", widest or 1)
+    length, fingerprint = F.size("words").alias("length"), F.col("fingerprint").alias("item_fingerprint")
     windows = settle(windows.select("item_no", length, "width", "stride", "offset", fingerprint))
     per_part = math.ceil(matching.max_index_rows / (BLOCKS * len(block_variants(matching.radius))))
     if count <= per_part:
@@ -141,11 +141,13 @@ def _candidates(documents: DataFrame, item_windows: DataFrame, shapes: list[tupl
     )
     listed = [F.struct(F.lit(width).alias("width"), F.lit(stride).alias("stride")) for width, stride in shapes]
     # These rows exist only inside one generated loop, which hands the array of words on without copying it.
-    probes = (
+    windows = (
         documents.select("*", F.inline(F.array(*listed)))
         .where(F.col("width") <= F.size("words"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"), "stride")))
-        .withColumn("fingerprint", simhash("words", "place", "width", max(shapes)[0]))
+    )
+    probes = (
+        with_fingerprint(windows, "words", "place", "width", max(shapes)[0])
         .withColumn("block_key", slots("fingerprint"))
         .withColumn("slot", slot(F.col("block_key")))
     )

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.runtime.session import session_settings
+
 MAX_WIDTH = 127
 """Votes are counted in the bytes of a long, which a wider window would overflow."""
 
@@ -45,6 +47,17 @@ def simhash(hashes: str, start: str, width: str, max_width: int) -> Column:
     return F.expr(" | ".join(map(majority, range(8))))
 
 
+def with_fingerprint(windows: DataFrame, hashes: str, start: str, width: str, max_width: int) -> DataFrame:
+    """Add the :func:`simhash` of each window as ``fingerprint``, without checks for overflow.
+
+    Its hundreds of sums cannot overflow. Checking them nearly doubles the time of a scan, and compiling the checks
+    takes every executor over 100 MB outside its heap. A sum keeps the ANSI mode under which it was created, so the
+    rest of the plan is checked as the session asks.
+    """
+    with session_settings(windows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return windows.withColumn("fingerprint", simhash(hashes, start, width, max_width))
+
+
 def block_keys(fingerprint: Column) -> Column:
     """The keys under which a fingerprint is looked up: each block's bits, tagged with the block's number."""
     blocks = [F.shiftrightunsigned(fingerprint, block * _BLOCK_BITS) for block in range(BLOCKS)]

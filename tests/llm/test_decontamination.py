@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import Matching, decontaminate, flag_contamination
 from forecourt.llm.queries import benchmark_contamination
-from forecourt.llm.simhash import block_keys, block_variants, simhash
+from forecourt.llm.simhash import block_keys, block_variants, simhash, with_fingerprint
 from tests.llm.corpora import BLANK_TEXTS, altered, documents, prose, sample_rows, with_clashing_columns
 from tests.support import bag, frame, values
 
@@ -33,9 +33,21 @@ def test_a_fingerprint_has_the_bits_that_most_elements_have(spark):
     lists = [[signed(random.getrandbits(64)) for _ in range(52)], [-1] * 52, [0] * 52]
     windows = [(hashes, start, width) for hashes in lists for start in (0, 3) for width in (1, 2, 7, 8, 25, 48, 49)]
     rows = frame(spark, windows, "hashes array<long>, start int, width int")
-    for hashes, start, width, fingerprint in rows.select("*", simhash("hashes", "start", "width", 49)).collect():
+    rows = rows.withColumn("checked", simhash("hashes", "start", "width", 49))
+    for hashes, start, width, checked, fingerprint in with_fingerprint(rows, "hashes", "start", "width", 49).collect():
         votes = [sum(each >> bit & 1 for each in hashes[start : start + width]) for bit in range(64)]
-        assert fingerprint == signed(sum(1 << bit for bit, count in enumerate(votes) if 2 * count > width))
+        assert fingerprint == checked == signed(sum(1 << bit for bit, count in enumerate(votes) if 2 * count > width))
+
+
+def test_only_the_fingerprint_goes_without_overflow_checks(spark, capsys):
+    def is_checked(rows) -> bool:
+        rows.explain("codegen")
+        return "addExact" in capsys.readouterr().out
+
+    windows = spark.range(3).selectExpr("array(id, id, id) AS hashes", "int(id) AS start", "int(id) AS width")
+    fingerprinted = with_fingerprint(windows, "hashes", "start", "width", 3)
+    assert not is_checked(fingerprinted)
+    assert is_checked(fingerprinted.selectExpr("fingerprint + 1"))
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 8])
