@@ -1,13 +1,12 @@
 """Finds benchmark items inside documents, also when slightly altered, in DataFrame functions alone.
 
-Items fall into classes by their number of words. For each class, windows of about that size slide over every
-document and are reduced to SimHash fingerprints. A multi-index lookup finds every item window within a Hamming
-radius. The stretch of the document that lines up with the whole item is then compared with it exactly.
+Windows of a few widths start at every word of every document and are reduced to SimHash fingerprints. A
+multi-index lookup finds every item window within a Hamming radius. The stretch of the document that lines up with
+the whole item is then compared with it exactly.
 
-Document windows advance by a quarter of the class size, while an item's windows are indexed at every word. A
-window is just so much shorter than its class that any copy of an item contains a whole document window, so
-a copy that differs only in case, spacing and punctuation is always found. A copy with altered words is found
-if one of its windows stays within the radius.
+The window at each word of an item is no wider than the shortest quotation from there on that could meet the
+threshold. So an unbroken quotation that meets it is always found, whatever its case, spacing and punctuation. A
+copy with altered words is found if one of its windows stays within the radius.
 
 The corpus is never shuffled: the index is broadcast, in parts of a bounded size with one scan for each.
 """
@@ -26,8 +25,8 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.merge import stack
 from forecourt.operators.ranking import running_totals
 
-CLASS_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
-"""An item belongs to the largest class that it fills. The windows of the last class cover any longer item."""
+WIDTHS = (1, 2, 3, 5, 7, 11, 23, 47)
+"""An item's windows are rounded down to these widths, since each width in use costs a probe at every word."""
 
 
 @dataclass(frozen=True)
@@ -75,16 +74,19 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 def _occurrences(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """``key``, ``item_id``, ``start_word`` and ``similarity`` for each item in each document."""
     items = _items(benchmark)
-    windows = _item_windows(items, matching)
-    parts = windows.groupBy("part").agg(F.collect_set(F.struct("width", "stride")).alias("shapes")).collect()
+    weights = _shingle_weights(items, matching.shingle_words)
+    totals = settle(weights.groupBy("item_no", "item_id").agg(F.sum("weight").alias("item_weight")))
+    windows = _item_windows(_with_widths(items, weights, totals, matching), matching)
+    parts = windows.groupBy("part").agg(F.collect_set("width").alias("widths")).collect()
     documents = rows.select("key", _word_hashes(F.col("doc.text")).alias("words"))
     passages = stack(
-        settle(_candidates(documents, windows.where(F.col("part") == part), sorted(shapes), matching.radius))
-        for part, shapes in parts or [(0, [(1, 1)])]
+        settle(_candidates(documents, windows.where(F.col("part") == part), sorted(widths), matching.radius))
+        for part, widths in parts or [(0, [1])]
     )
     if len(parts) > 1:
         passages = passages.distinct()
-    verified = _similarities(passages, items, matching.shingle_words).where(F.col("similarity") >= matching.threshold)
+    compared = _similarities(passages, weights, totals, matching.shingle_words)
+    verified = compared.where(F.col("similarity") >= matching.threshold)
     start_word = F.greatest("start", F.lit(0))
     return settle(
         verified.groupBy("key", "item_no", "item_id")
@@ -102,21 +104,52 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items, numbered, with their ``words`` and the ``width`` and ``stride`` of their class."""
+    """The distinct items, numbered, with their ``words``."""
     distinct = benchmark.groupBy(_word_hashes(F.col("text")).alias("words")).agg(F.min("item_id").alias("item_id"))
-    class_size = F.array_max(F.filter(F.lit(list(CLASS_SIZES)), lambda size: size <= F.size("words")))
-    stride = F.greatest(F.shiftright(class_size, 2), F.lit(1))
-    shape = {"item_no": F.monotonically_increasing_id(), "width": class_size - stride + 1, "stride": stride}
-    return settle(distinct.where(F.size("words") > 0).withColumns(shape))
+    return settle(distinct.where(F.size("words") > 0).withColumn("item_no", F.monotonically_increasing_id()))
+
+
+def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``weight`` of each distinct ``shingle`` of each item."""
+    owned = items.select("item_no", "item_id", _each_distinct_shingle(shingle_words))
+    # Decimal weights add up to the same in any order, so no retry can move a passage across the threshold.
+    rarity = settle(owned.groupBy("shingle").agg((1 / F.count("*")).cast("decimal(13, 12)").alias("weight")))
+    return settle(lookup(owned, rarity, "shingle"))
+
+
+def _with_widths(items: DataFrame, weights: DataFrame, totals: DataFrame, matching: Matching) -> DataFrame:
+    """The ``words`` of each item with the ``widths`` of the windows that start at them.
+
+    A quotation is at its most similar when it is a document by itself, so none meets the threshold with a smaller
+    share of the item's weight. Where shingles are rarer than in the rest of the item, few words carry that share.
+    """
+    size, threshold, length = matching.shingle_words, matching.threshold, F.size("words")
+    placed = items.select("item_no", F.posexplode(_shingles(F.col("words"), size)).alias("offset", "shingle"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "weight")))["weight"].alias("weights")
+    listed = settle(lookup(placed, weights, ["item_no", "shingle"]).groupBy("item_no").agg(in_order))
+    at_equal_weights = F.least(F.greatest(F.ceil((length - size + 1) * threshold), F.lit(1)) + size - 1, length)
+
+    def width_at(offset: Column) -> Column:
+        def misses_nothing(width: Column) -> Column:
+            shorter_run, exact = F.slice("weights", offset + 1, F.greatest(width - size, F.lit(0))), "decimal(15, 12)"
+            weight = F.aggregate(shorter_run, F.lit(0).cast(exact), lambda total, each: (total + each).cast(exact))
+            share = weight.cast("double") / F.col("item_weight").cast("double")
+            return (width <= at_equal_weights) & ((width <= size) | (share < threshold))
+
+        return F.array_max(F.filter(F.lit(list(WIDTHS)), misses_nothing))
+
+    widths = F.transform(F.sequence(F.lit(0), length - 1), width_at).alias("widths")
+    return settle(lookup(lookup(items, listed, "item_no"), totals, "item_no").select("item_no", "words", widths))
 
 
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     """The fingerprint of each window of each item, and the ``part`` of the index to which it belongs."""
-    windows = items.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))))
+    windows = items.select("item_no", "words", F.posexplode("widths").alias("offset", "width"))
+    windows = windows.where(F.col("offset") + F.col("width") <= F.size("words"))
     widest, count = windows.agg(F.max("width"), F.count("*")).first()
-    windows = with_fingerprint(windows, "words", "offset", "width", widest or 1)
+    windows = with_fingerprint(windows, "words", "offset", "width", widest or 1, ordered=True)
     length, fingerprint = F.size("words").alias("length"), F.col("fingerprint").alias("item_fingerprint")
-    windows = settle(windows.select("item_no", length, "width", "stride", "offset", fingerprint))
+    windows = settle(windows.select("item_no", length, "width", "offset", fingerprint))
     per_part = math.ceil(matching.max_index_rows / (BLOCKS * len(block_variants(matching.radius))))
     if count <= per_part:
         return windows.withColumn("part", F.lit(0))
@@ -124,7 +157,7 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
     return settle(numbered.withColumn("part", F.floor((F.col("number") - 1) / per_part)).drop("number"))
 
 
-def _candidates(documents: DataFrame, item_windows: DataFrame, shapes: list[tuple[int, int]], radius: int) -> DataFrame:
+def _candidates(documents: DataFrame, item_windows: DataFrame, widths: list[int], radius: int) -> DataFrame:
     """The distinct passages (``key``, ``item_no``, ``start``, ``words``) with a window near one of the item's."""
 
     def slots(fingerprint: str) -> Column:
@@ -139,15 +172,14 @@ def _candidates(documents: DataFrame, item_windows: DataFrame, shapes: list[tupl
         .withColumn("slot", slot(F.col("block_key").bitwiseXOR(F.col("variant"))))
         .select("slot", "item_fingerprint", "item_no", "offset", "length")
     )
-    listed = [F.struct(F.lit(width).alias("width"), F.lit(stride).alias("stride")) for width, stride in shapes]
     # These rows exist only inside one generated loop, which hands the array of words on without copying it.
     windows = (
-        documents.select("*", F.inline(F.array(*listed)))
+        documents.withColumn("width", F.explode(F.lit(widths)))
         .where(F.col("width") <= F.size("words"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"), "stride")))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))))
     )
     probes = (
-        with_fingerprint(windows, "words", "place", "width", max(shapes)[0])
+        with_fingerprint(windows, "words", "place", "width", max(widths), ordered=True)
         .withColumn("block_key", slots("fingerprint"))
         .withColumn("slot", slot(F.col("block_key")))
     )
@@ -159,21 +191,18 @@ def _candidates(documents: DataFrame, item_windows: DataFrame, shapes: list[tupl
 
 
 def _shingles(words: Column, length: int) -> Column:
-    """The distinct hashed shingles of ``words``. Fewer words than a shingle has are one shingle."""
+    """The hashed shingles of ``words``, in their order. Fewer words than a shingle has are one shingle."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, length))))
+    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, length)))
 
 
-def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The weighted Jaccard ``similarity`` of each passage with its item."""
-    shingle = F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle")
-    owned = items.select("item_no", "item_id", shingle)
-    # Decimal weights add up to the same in any order, so no retry can move a passage across the threshold.
-    rarity = settle(owned.groupBy("shingle").agg((1 / F.count("*")).cast("decimal(13, 12)").alias("weight")))
-    weights = settle(lookup(owned, rarity, "shingle"))
-    totals = settle(weights.groupBy("item_no", "item_id").agg(F.sum("weight").alias("item_weight")))
+def _each_distinct_shingle(length: int) -> Column:
+    return F.explode(F.array_distinct(_shingles(F.col("words"), length))).alias("shingle")
 
-    found = passages.select("key", "item_no", "start", shingle)
+
+def _similarities(passages: DataFrame, weights: DataFrame, totals: DataFrame, shingle_words: int) -> DataFrame:
+    """The weighted Jaccard ``similarity`` of each passage with its item."""
+    found = passages.select("key", "item_no", "start", _each_distinct_shingle(shingle_words))
     weighed = lookup(found, weights.drop("item_id"), ["item_no", "shingle"])
     sums = weighed.groupBy("key", "item_no", "start").agg(
         F.coalesce(F.sum("weight"), F.lit(0)).alias("shared"), F.count_if(F.isnull("weight")).alias("foreign")

@@ -25,16 +25,21 @@ _EVERY_NIBBLE = 0x1111111111111111
 _VOTES_PER_NIBBLE = 7
 
 
-def simhash(hashes: str, start: str, width: str, max_width: int) -> Column:
+def simhash(hashes: str, start: str, width: str, max_width: int, ordered: bool = False) -> Column:
     """The fingerprint of ``width`` elements of the array ``hashes`` from ``start`` on, all given by column name.
 
     Each of its 64 bits is set if most of the elements have that bit set. The votes for sixteen bits at a time
     are added in the nibbles of one long, then widened to bytes. The loop over at most ``max_width`` elements is
     written out, because Spark compiles plain arithmetic but interprets functions over arrays.
+
+    With ``ordered``, each element is rotated by its place in the window. Otherwise a common word that occurs a few
+    times outvotes the rest of a narrow window, and unrelated windows come out alike.
     """
     if not 0 < max_width <= MAX_WIDTH:
         raise ValueError(f"A window has 1 to {MAX_WIDTH} elements.")
     elements = [f"if({place} < {width}, coalesce({hashes}[{start} + {place}], 0L), 0L)" for place in range(max_width)]
+    if ordered:
+        elements = [f"({each} << {place % 64} | {each} >>> {-place % 64})" for place, each in enumerate(elements)]
     groups = [elements[first : first + _VOTES_PER_NIBBLE] for first in range(0, max_width, _VOTES_PER_NIBBLE)]
 
     def majority(bit: int) -> str:
@@ -47,7 +52,9 @@ def simhash(hashes: str, start: str, width: str, max_width: int) -> Column:
     return F.expr(" | ".join(map(majority, range(8))))
 
 
-def with_fingerprint(windows: DataFrame, hashes: str, start: str, width: str, max_width: int) -> DataFrame:
+def with_fingerprint(
+    windows: DataFrame, hashes: str, start: str, width: str, max_width: int, ordered: bool = False
+) -> DataFrame:
     """Add the :func:`simhash` of each window as ``fingerprint``, without checks for overflow.
 
     Its hundreds of sums cannot overflow. Checking them nearly doubles the time of a scan, and compiling the checks
@@ -55,7 +62,7 @@ def with_fingerprint(windows: DataFrame, hashes: str, start: str, width: str, ma
     rest of the plan is checked as the session asks.
     """
     with session_settings(windows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        return windows.withColumn("fingerprint", simhash(hashes, start, width, max_width))
+        return windows.withColumn("fingerprint", simhash(hashes, start, width, max_width, ordered))
 
 
 def block_keys(fingerprint: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from random import Random
 
@@ -88,6 +89,25 @@ def test_a_quotation_of_half_the_shingles_of_a_long_item_is_enough(spark):
     assert [[similarity for *_, similarity in each] for each in found] == [[1 / 3], []]
 
 
+@pytest.mark.parametrize("share, around", [(1 / 2, 70), (2 / 3, 70), (1 / 3, 0)])
+def test_a_quotation_that_meets_the_threshold_is_found_from_any_word_of_an_item(spark, share, around):
+    items = [(length, prose(length, length)) for length in (*range(15, 60), 65, 137)]
+    texts, expected = [], []
+    for length, item in items:
+        shingles = length - 2
+        quoted = math.ceil(share * shingles)
+        for offset in range(shingles - quoted + 1):
+            quotation = " ".join(item.split()[offset : offset + quoted + 2])
+            texts.append(f"{prose(1000, around and around + len(texts) % 13)} {quotation} {prose(1001, around)}")
+            expected.append([(length, quoted / (2 * shingles - quoted if around else shingles))])
+    assert [[(no, similarity) for no, _, similarity in each] for each in matches(spark, texts, items)] == expected
+
+
+def test_a_few_words_that_carry_enough_of_the_weight_of_an_item_are_found(spark):
+    items = [(no, f"{prose(1, 30)} {prose(no, 6)}") for no in range(2, 12)]
+    assert matches(spark, [prose(2, 5), prose(2, 4)], items) == [[(2, 0, 3 / 8.8)], []]
+
+
 def test_a_template_that_many_items_share_proves_nothing(spark):
     template = prose(1, 30)
     items = [(no, f"{template} {prose(no, 6)}") for no in range(2, 12)]
