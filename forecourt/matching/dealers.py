@@ -24,6 +24,8 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.merge import stack
 from forecourt.runtime.scratch import materialise
 
+_TILE_SPELLINGS = 512
+
 
 def resolve_dealers(
     sales: DataFrame, stored: DataFrame, min_shared_branches: int = 2, min_overlap: float = 0.5
@@ -40,11 +42,9 @@ def resolve_dealers(
     sightings = _sightings(sales, stored)
     placed = sightings.dropna(subset=["account", "branch_id"])
     outlets = materialise(placed.groupBy("account", "branch_id").agg(*sums("sale_rows")))
-    evidence = _shared_branches(_namesakes(placed, outlets), outlets)
-    ties = evidence.where((F.col("shared_branches") >= min_shared_branches) & (F.col("overlap") >= min_overlap))
-    businesses = materialise(connected_components(ties.select("account", "larger").toDF("a", "b")))
+    businesses = _businesses(placed, outlets, min_shared_branches, min_overlap)
     records = materialise(
-        lookup(sightings, businesses.select(F.col("node").alias("account"), "component"), "account")
+        lookup(sightings, businesses, "account")
         .groupBy("dealer_id", "dealer_name", "account", "name", F.coalesce("component", "account").alias("business"))
         .agg(sum_or_zero("sale_rows").alias("sale_rows"), F.max("last_date_id").alias("last_date_id"))
     )
@@ -87,15 +87,36 @@ def _is_alike(name: str, other: str) -> Column:
     return F.levenshtein(name, other) <= F.sqrt(F.greatest(F.length(name), F.length(other)))
 
 
-def _namesakes(placed: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Pairs of an ``account`` and a ``larger`` one that were seen at one branch under alike names.
+def _businesses(placed: DataFrame, outlets: DataFrame, min_shared_branches: int, min_overlap: float) -> DataFrame:
+    """The ``component`` of each ``account`` that alike names and shared branches tie to another.
+
+    A cheap first pass finds most ties. The second compares all accounts that the first has left apart.
+    """
+
+    def ties(pairs: DataFrame) -> DataFrame:
+        is_enough = (F.col("shared_branches") >= min_shared_branches) & (F.col("overlap") >= min_overlap)
+        return materialise(_shared_branches(pairs, outlets).where(is_enough).select("account", "larger").toDF("a", "b"))
+
+    def components(edges: DataFrame) -> DataFrame:
+        return materialise(connected_components(edges).select(F.col("node").alias("account"), "component"))
+
+    sizes = outlets.groupBy("account").agg(F.sum("sale_rows").alias("size"), row_count("branches"))
+    sizes = materialise(sizes.where(F.col("branches") >= min_shared_branches).drop("branches"))
+    spellings = placed.dropna(subset=["name"]).groupBy("account", "name", "branch_id").agg(*sums("sale_rows"))
+    named = materialise(lookup(spellings, sizes, "account", how="inner"))
+    first = ties(_largest_namesakes(named))
+    so_far = components(first)
+    further = ties(_remaining_namesakes(named, so_far))
+    return so_far if further.isEmpty() else components(stack([first, further]))
+
+
+def _largest_namesakes(named: DataFrame) -> DataFrame:
+    """Some of the pairs of an ``account`` and a ``larger`` one that were seen at one branch under alike names.
 
     Names meet on a branch and any three letters in a row. Each is compared there with the largest account alone,
     so the work follows the number of sightings, however many dealers crowd one branch or name.
     """
-    sizes = materialise(outlets.groupBy("account").agg(F.sum("sale_rows").alias("size")))
     trigrams = F.regexp_extract_all(F.concat(F.lit("  "), "name", F.lit("  ")), F.lit("(?s)(?=(...))."))
-    named = lookup(placed.select("account", "name", "branch_id", "sale_rows"), sizes, "account")
     meetings = named.withColumn("letters", F.explode(F.array_distinct(trigrams)))
     meetings = meetings.withColumn("place", F.xxhash64("branch_id", "letters")).drop("branch_id", "letters")
     largest = F.max(F.struct("size", "account", "sale_rows", "name"))
@@ -105,6 +126,38 @@ def _namesakes(placed: DataFrame, outlets: DataFrame) -> DataFrame:
     return materialise(pairs.where(_is_alike("name", "larger_name")).select("account", "larger").distinct())
 
 
+def _remaining_namesakes(named: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs of an ``account`` and a ``larger`` one in another component, seen at one branch under alike names.
+
+    Names meet on the branch alone, as short ones can be alike without three letters in common. Every pair has a
+    member outside the branch's main component, so the ids of one huge business are not paired with each other.
+    The pairs of a crowded branch are cut into tiles, which different tasks compare.
+    """
+    spellings = lookup(named, components, "account").withColumn("component", F.coalesce("component", "account"))
+    members = spellings.groupBy("branch_id", "component").agg(row_count("members"))
+    crowds = members.groupBy("branch_id").agg(
+        F.max(F.struct("members", "component"))["component"].alias("main"),
+        F.ceil((F.sum("members") - F.max("members")) / _TILE_SPELLINGS).alias("tile_rows"),
+        F.ceil(F.sum("members") / _TILE_SPELLINGS).alias("tile_columns"),
+    )
+    mixed = materialise(lookup(spellings, materialise(crowds.where("tile_rows > 0")), "branch_id", how="inner"))
+
+    def tiled(rows: DataFrame, side: str, own: str, every: str) -> DataFrame:
+        return rows.select(
+            "branch_id",
+            F.pmod(F.xxhash64("account", "name"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
+            F.struct("size", "account", "name", "component", F.expr("component = main").alias("is_main")).alias(side),
+        )
+
+    outsiders = tiled(mixed.where("component != main"), "one", "tile_row", "tile_column")
+    everyone = tiled(mixed, "other", "tile_column", "tile_row")
+    met = outsiders.join(everyone.hint("merge"), ["branch_id", "tile_row", "tile_column"])
+    alike = met.where(F.expr("other.is_main OR one.component < other.component") & _is_alike("one.name", "other.name"))
+    smaller, larger = F.least("one", "other")["account"], F.greatest("one", "other")["account"]
+    return materialise(alike.select(smaller.alias("account"), larger.alias("larger")).distinct())
+
+
 def _shared_branches(pairs: DataFrame, outlets: DataFrame) -> DataFrame:
     """Add to each pair its number of ``shared_branches``, and as ``overlap`` their share of the account's sales."""
     theirs = outlets.select(F.col("account").alias("larger"), "branch_id", F.lit(1).alias("is_shared"))

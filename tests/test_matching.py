@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from hashlib import sha256
 
 from forecourt.matching.dealers import master_list, resolve_dealers
 from forecourt.schemas import DEALER
@@ -11,7 +12,8 @@ from tests.support import bag, frame, sale, sales_frame
 
 def test_each_record_finds_the_master_of_its_business(spark):
     harbour, namesake, quay = ("DL1", "Harbour Supply"), ("DL3", "Harbour Supply"), ("DL5", "Quay Trading")
-    short, rival, passer_by = ("DL6", "Ora"), ("DL9", "Oslo Ltd"), ("DL10", "Ora")
+    short, rival = ("DL6", "Ora"), ("DL9", "Oslo Ltd")
+    resident, passer_by = ("DL11", "Uma"), ("DL12", "Uma")
     # Each record with the branch of each of its sales, then its expected master and the evidence for it.
     records = {
         harbour: ("AAAAABBBB", harbour, "master"),
@@ -23,7 +25,10 @@ def test_each_record_finds_the_master_of_its_business(spark):
         short: ("MMMNNN", short, "master"),
         ("DL7", "Oba"): ("MN", short, "name_and_branches"),
         rival: ("MMMMNNNN", rival, "master"),
-        passer_by: ("MNZZZ", passer_by, "master"),
+        # Tied through DL7, which has an alike name and makes all its sales at M and N.
+        ("DL10", "Ora"): ("MNZZZ", short, "name_and_branches"),
+        resident: ("PPPQQQ", resident, "master"),
+        passer_by: ("PQZZZ", passer_by, "master"),
         (None, "quay trading"): ("G", quay, "name"),
         (None, "Harbour Supply"): ("A", (None, None), "unresolved"),
         (None, None): ("A", (None, None), "unresolved"),
@@ -40,10 +45,32 @@ def test_each_record_finds_the_master_of_its_business(spark):
     expected += [("DL5", "Former Name", 0, *quay, "id"), ("DL8", "Retired", 0, "DL8", "Retired", "master")]
     assert bag(resolved) == Counter(expected)
     masters = [(*harbour, 3, 4, 13), (*namesake, 1, 1, 5), (*quay, 1, 3, 3), ("DL8", "Retired", 1, 1, 0)]
-    masters += [(*short, 2, 2, 8), (*rival, 1, 1, 8), (*passer_by, 1, 1, 5)]
+    masters += [(*short, 3, 3, 13), (*rival, 1, 1, 8), (*resident, 1, 1, 6), (*passer_by, 1, 1, 5)]
     assert bag(master_list(resolved)) == Counter(masters)
 
 
+def master_ids(spark, dealers) -> dict[str, str]:
+    sales = [sale(dealer_id=no, dealer_name=name, branch_id=at) for no, name, branches in dealers for at in branches]
+    resolved = resolve_dealers(sales_frame(spark, *sales), frame(spark, [], DEALER.schema))
+    return dict(resolved.select("dealer_id", "master_dealer_id").collect())
+
+
+def test_matching_ids_are_joined_behind_larger_namesakes_and_without_three_letters_in_common(spark):
+    dealers = [("DL1", "Harbour", "AAB"), ("DL2", "Harbour", "AB")]
+    dealers += [("DL3", "Harbour", "AXXXX"), ("DL4", "Harbour", "BYYYY")]
+    dealers += [("DL5", "Kora", "MMN"), ("DL6", "Coro", "MN")]
+    expected = {"DL1": "DL1", "DL2": "DL1", "DL3": "DL3", "DL4": "DL4", "DL5": "DL5", "DL6": "DL5"}
+    assert master_ids(spark, dealers) == expected
+
+
+def test_no_pair_is_lost_on_branches_that_fill_several_tiles(spark, large_tables):
+    names = [sha256(str(no).encode()).hexdigest()[:15] for no in range(600)]
+    dealers = [(f"A{no}", name, "AAB") for no, name in enumerate(names)]
+    dealers += [(f"B{no}", name, "AB") for no, name in enumerate(names)]
+    dealers += [(f"C{at}{no}", name, at + other * 4) for no, name in enumerate(names) for at, other in ("AX", "BY")]
+    assert master_ids(spark, dealers) == {no: f"A{no[1:]}" if no[0] == "B" else no for no, _, _ in dealers}
+
+
 def test_the_master_has_the_latest_name_in_its_usual_spelling(spark):
     names = [("DT1", "Old Town Cars")] * 5 + [("DT2", "Quay Trading")] * 2 + [("DT3", "Quay Tradng")]
     sales = sales_frame(spark, *[sale(date_id=date_id, dealer_name=name) for date_id, name in names])
