@@ -21,12 +21,12 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 class PieceTokenizer:
     """The tokenizer of a model file, by default ``DEFAULT_MODEL`` in the local folder ``$TOKENIZER_DIR``.
 
-    The file is read once and broadcast, so executors need no access to it. In each Arrow batch, the first text
-    and every ``check_every``-th after it also go through the sentencepiece library, and the job fails if the two
-    disagree. With 1 all texts are checked, at about twice the cost.
+    The file is read once and broadcast, so executors need no access to it. Every text also goes through the
+    sentencepiece library, and the job fails if the two disagree. A ``check_every`` above 1 saves time by checking
+    only the first text of each Arrow batch and every ``check_every``-th after it.
     """
 
-    def __init__(self, spark: SparkSession, model_path: str | None = None, check_every: int = 16):
+    def __init__(self, spark: SparkSession, model_path: str | None = None, check_every: int = 1):
         model_path = model_path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
         model = files.read_bytes(spark, model_path)
         library = _vocabulary(model).library

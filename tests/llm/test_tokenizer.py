@@ -63,6 +63,23 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary):
     assert tokenizer.tokenize(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("direction, column", [("encode", "text"), ("decode", "ids")])
+def test_one_disagreement_inside_a_batch_fails_the_job(spark, monkeypatch, direction, column):
+    # A fault made up for the test: the text "a" is taken for "b".
+    class Faulty(Vocabulary):
+        def encode(self, texts):
+            return super().encode(pa.array(["b" if text == "a" else text for text in texts.to_pylist()]))
+
+        def decode(self, ids):
+            return super().decode(ids).replace("a", "b")
+
+    monkeypatch.setattr("forecourt.llm.tokenizer._vocabulary", Faulty)
+    rows = spark.range(3, numPartitions=1)
+    rows = rows.selectExpr("if(id = 1, 'a', '') AS text", "array(if(id = 1, 264, 2)) AS ids")
+    with pytest.raises(Exception, match="gives another result"):
+        rows.select(getattr(PieceTokenizer(spark), direction)(F.col(column))).collect()
+
+
 def test_start_and_end_ids_are_added_on_request(spark):
     tokenizer, texts = PieceTokenizer(spark), frame(spark, [(None,), ("",), ("a",)], "text string").coalesce(1)
     both, neither = (tokenizer.encode(F.col("text"), wanted, wanted) for wanted in (True, False))
