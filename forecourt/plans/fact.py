@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from forecourt.functions.sales import row_count, sums, with_derived
 from forecourt.operators.joins import fits_broadcast, lookup, lookup_all
 from forecourt.operators.merge import covering, stack, upsert
+from forecourt.operators.sizing import small_tasks
 from forecourt.plans.dimensions import stored_members
 from forecourt.runtime.scratch import materialise
 from forecourt.schemas import BOOKING_DATE, FACT_KEYS, LONG, MEASURES, Dimension, schema_of
 from forecourt.sources.sales import Start
-from forecourt.sources.tables import Mark
+from forecourt.sources.tables import Mark, Table
 from forecourt.sources.warehouse import Warehouse
 
 # A block holds at most this many date ids, however long the history is. New date ids get consecutive keys,
@@ -66,8 +67,12 @@ def load_fact(
     warehouse: Warehouse, sales: DataFrame, mode: FactMode = FactMode.MERGE, mark: Mark | None = None
 ) -> None:
     """Look up the keys of ``sales`` in the gold dimensions and write them to the gold fact."""
-    fact = warehouse.fact
-    keyed = with_keys(sales, warehouse.dimensions())
+    dimensions = warehouse.dimensions()
+    with small_tasks(sales, *dimensions.values()):
+        _write_keyed(warehouse.fact, with_keys(sales, dimensions), mode, mark)
+
+
+def _write_keyed(fact: Table, keyed: DataFrame, mode: FactMode, mark: Mark | None) -> None:
     if mode is FactMode.OVERWRITE:
         fact.overwrite(stored_form(keyed), mark)
         return

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = Lock()
+# Per session and key: the caller's own value, then that of each open block.
+_held_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Memory, shuffle width and the checkpoint folder are left to the cluster."""
@@ -36,18 +41,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then give the caller's values back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings for the length of a block, then give the caller's values back.
+
+    Blocks of different threads may end in any order; the latest one that is still open holds.
+    """
+    block = object()
     try:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            _hold(spark, key, block, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in settings:
+            _hold(spark, key, block, None)
+
+
+def _hold(spark: SparkSession, key: str, block: object, value: str | None) -> None:
+    """Note the ``value`` of a block, or with None its end, and apply the value that holds now."""
+    with _settings_lock:
+        held = _held_values.pop((spark, key), None) or {None: spark.conf.get(key, None)}
+        held[block] = value
+        if value is None:
+            del held[block]
+        if len(held) > 1:
+            _held_values[spark, key] = held
+        *_, current = held.values()
+        if current is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, current)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

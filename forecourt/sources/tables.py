@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.joins import fits_broadcast
+from forecourt.operators.sizing import small_tasks
 from forecourt.runtime import files
 from forecourt.runtime.scratch import materialise, scratch_scope
 from forecourt.sources import catalog
@@ -207,7 +208,9 @@ class Table:
         """
         folders, in_parts = self.folders(), self._is_in_parts()
         touched = self._folders_with(affected) if affected is not None and in_parts else folders
-        written = self.write(change(self.read(replace(self.current(), folders=touched))), is_grouped and in_parts)
+        changed = change(self.read(replace(self.current(), folders=touched)))
+        with small_tasks(changed):
+            written = self.write(changed, is_grouped and in_parts)
         self.store.publish(self.made_of([*sorted(set(folders) - set(touched)), *written], mark))
 
     def merge(
@@ -270,7 +273,9 @@ class Table:
     def _folders_with(self, condition: Column) -> list[str]:
         """The folders that hold a row for which ``condition`` is true. One name per such folder is fetched."""
         parent = F.regexp_replace("file", "/[^/]*$", "")
-        found = self.read().where(condition).select(F.input_file_name().alias("file")).distinct()
+        names = self.read().where(condition).select(F.input_file_name().alias("file"))
+        # Spark would drop a plain distinct() before the next grouping, which then sorts a file name for every row.
+        found = names.groupBy("file").count().where("count > 0")
         paths = [files.without_scheme(unquote(uri)) for _, uri in found.groupBy(parent).agg(F.min("file")).collect()]
         holders = {holder for path in paths for holder in (path, *path.parents)}
         places = zip(self.folders(), self.store.locate(self.current()))

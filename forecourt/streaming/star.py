@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.joins import lookup
+from forecourt.operators.sizing import small_tasks
 from forecourt.plans.dimensions import latest_names, members_of, stage_members
 from forecourt.plans.fact import FactMode, load_fact
 from forecourt.runtime.scratch import materialise
@@ -35,8 +36,10 @@ def maintain_star(warehouse: Warehouse, sales: DataFrame, every: str | None = No
         if warehouse.fact.has(mark):
             return
         # Five jobs read the batch, each only a few columns, and a micro-batch cannot be pruned.
-        batch = materialise(batch)
-        concurrently(warehouse.spark, *[partial(_upsert, warehouse, each, batch, mark) for each in DIMENSIONS])
+        with small_tasks(batch):
+            batch = materialise(batch)
+        with small_tasks(batch, *warehouse.dimensions().values()):
+            concurrently(warehouse.spark, *[partial(_upsert, warehouse, each, batch, mark) for each in DIMENSIONS])
         load_fact(warehouse, batch, FactMode.ADD, mark)
 
     return for_each_batch(warehouse, "star", sales.drop("sale_day", "sale_month", "sale_year"), merge, every)
