@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.sales import checksum, row_count, sum_or_zero, sums, totals
 from forecourt.functions.text import embedded_number
 from forecourt.operators.merge import stack
+from forecourt.operators.sizing import small_tasks
 from forecourt.reports.star import totals_by_date_id
+from forecourt.runtime.scratch import materialise
 from forecourt.schemas import SALES_COLUMNS
 from forecourt.sources.sales import Start
 from forecourt.sources.star import Star
@@ -54,7 +56,8 @@ def missed_rows(sales: DataFrame, bronze: DataFrame, watermark: str | None) -> D
     """Source rows that no later load will take, with how many copies of each bronze lacks."""
     signed = stack([sales.withColumn("missing_count", F.lit(1)), bronze.withColumn("missing_count", F.lit(-1))])
     balance = signed.where(Start.above(watermark).not_reached()).groupBy(SALES_COLUMNS).agg(*sums("missing_count"))
-    return balance.where(F.col("missing_count") > 0)
+    with small_tasks(sales, bronze):
+        return materialise(balance.where(F.col("missing_count") > 0))
 
 
 def drifted_date_ids(sales: DataFrame, bronze: DataFrame, watermark: str | None) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.audits.loads import missed_rows
 from forecourt.operators.sizing import small_tasks
 from forecourt.runtime.session import session_settings, shuffle_partitions
 from forecourt.schemas import LONG, SALES, schema_of
@@ -72,3 +73,10 @@ def test_finding_the_folders_to_rewrite_takes_no_memory_per_row(spark, warehouse
         return max(task["Peak Execution Memory"] for task in tasks)
 
     assert peak_memory(400_000) == peak_memory(10)
+
+
+def test_no_task_holds_all_sales_to_find_missed_rows(spark, large_file, tmp_path):
+    sales = spark.read.parquet(large_file)
+    with task_metrics(spark, tmp_path) as tasks:
+        assert bag(missed_rows(sales, sales.where("revenue != 7"), "DT001"), "revenue", "missing_count") == {(7, 1): 1}
+    assert most_rows_held(tasks) <= ROWS / 2
