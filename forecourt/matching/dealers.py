@@ -25,6 +25,8 @@ from forecourt.operators.merge import stack
 from forecourt.runtime.scratch import materialise
 
 _TILE_SPELLINGS = 512
+# Up to here a spelling has about as many others at its branch as it has trigrams, so comparing it with all is cheaper.
+_UNCROWDED_SPELLINGS = 32
 
 
 def resolve_dealers(
@@ -90,7 +92,8 @@ def _is_alike(name: str, other: str) -> Column:
 def _businesses(placed: DataFrame, outlets: DataFrame, min_shared_branches: int, min_overlap: float) -> DataFrame:
     """The ``component`` of each ``account`` that alike names and shared branches tie to another.
 
-    A cheap first pass finds most ties. The second compares all accounts that the first has left apart.
+    A first pass finds most ties at crowded branches. The second compares, at every branch, all accounts that the
+    first has left apart.
     """
 
     def ties(pairs: DataFrame) -> DataFrame:
@@ -104,12 +107,20 @@ def _businesses(placed: DataFrame, outlets: DataFrame, min_shared_branches: int,
     sizes = materialise(sizes.where(F.col("branches") >= min_shared_branches).drop("branches"))
     spellings = placed.dropna(subset=["name"]).groupBy("account", "name", "branch_id").agg(*sums("sale_rows"))
     named = materialise(lookup(spellings, sizes, "account", how="inner"))
-    first = ties(_largest_namesakes(named))
+    first = ties(_largest_namesakes(_at_crowded_branches(named)))
     so_far = components(first)
     further = ties(_remaining_namesakes(named, so_far))
     return so_far if further.isEmpty() else components(stack([first, further]))
 
 
+def _at_crowded_branches(named: DataFrame) -> DataFrame:
+    """The spellings at the branches that have many of them, from more than one account."""
+    members = named.groupBy("branch_id", "account").agg(row_count("spellings"))
+    crowds = members.groupBy("branch_id").agg(row_count("accounts"), *sums("spellings"))
+    crowded = crowds.where((F.col("accounts") > 1) & (F.col("spellings") > _UNCROWDED_SPELLINGS))
+    return materialise(lookup(named, materialise(crowded.select("branch_id")), "branch_id", how="left_semi"))
+
+
 def _largest_namesakes(named: DataFrame) -> DataFrame:
     """Some of the pairs of an ``account`` and a ``larger`` one that were seen at one branch under alike names.
 

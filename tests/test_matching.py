@@ -7,6 +7,7 @@ from hashlib import sha256
 
 from forecourt.matching.dealers import master_list, resolve_dealers
 from forecourt.schemas import DEALER
+from tests.metrics import task_metrics
 from tests.support import bag, frame, sale, sales_frame
 
 
@@ -75,3 +76,14 @@ def test_the_master_has_the_latest_name_in_its_usual_spelling(spark):
     names = [("DT1", "Old Town Cars")] * 5 + [("DT2", "Quay Trading")] * 2 + [("DT3", "Quay Tradng")]
     sales = sales_frame(spark, *[sale(date_id=date_id, dealer_name=name) for date_id, name in names])
     assert bag(resolve_dealers(sales, frame(spark, [], DEALER.schema)), "master_dealer_name") == {("Quay Trading",): 3}
+
+
+def test_longer_names_shuffle_no_more_rows_at_branches_with_few_dealers(spark, tmp_path):
+    def shuffled_rows(letters: int) -> int:
+        names = [sha256(str(no).encode()).hexdigest()[:letters] for no in range(100)]
+        dealers = [(f"{kind}{no}", name, [f"X{no}", f"Y{no}"]) for no, name in enumerate(names) for kind in "AB"]
+        with task_metrics(spark, tmp_path) as tasks:
+            assert master_ids(spark, dealers) == {no: f"B{no[1:]}" for no, _, _ in dealers}
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    assert shuffled_rows(60) < 1.1 * shuffled_rows(6)
