@@ -18,6 +18,7 @@ from forecourt.functions.sales import has_price, model_category, revenue_per_uni
 from forecourt.operators.joins import lookup, sized
 from forecourt.operators.merge import stack
 from forecourt.operators.ranking import running_totals
+from forecourt.operators.sizing import small_tasks
 from forecourt.runtime.scratch import materialise
 
 ALERT_SCORE = 4.0
@@ -31,6 +32,8 @@ _MEDIAN_SCORE, _MEDIAN_LARGEST_SCORE = 0.6745, 2.0
 # Counts below this are too coarse to tell a dealer's scatter.
 _STEADY_SALES = 3
 _SMALLEST_PRICE_SPREAD = 1e-3
+# Weekly totals compress well, and one task holds them in several sorts at once.
+_SHUFFLE_BYTES_PER_TASK = 4 << 20
 _WEEK = ["dealer_id", "week_start"]
 
 
@@ -51,6 +54,11 @@ def score_dealer_weeks(sales: DataFrame, alert_score: float = ALERT_SCORE, nearb
     largest of the three in size, ``main_signal`` names it, and ``is_alert`` says that it reaches ``alert_score``.
     Sales without a dealer or a known, real date belong to no week.
     """
+    with small_tasks(sales, shuffle_bytes=_SHUFFLE_BYTES_PER_TASK):
+        return materialise(_scored_weeks(sales, alert_score, nearby_weeks))
+
+
+def _scored_weeks(sales: DataFrame, alert_score: float, nearby_weeks: int) -> DataFrame:
     dated = sales.withColumn("week_start", week_start(F.nullif(sale_date(), F.lit(UNKNOWN_DATE)))).dropna(subset=_WEEK)
     weeks = _with_price_scores(materialise(_weekly_prices(dated).join(_mix_scores(dated), _WEEK)))
     scored = _with_volume_scores(_with_silences(weeks, nearby_weeks)).fillna(0, ["price_score", "mix_score"])

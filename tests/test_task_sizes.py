@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.audits.loads import missed_rows
+from forecourt.models.anomalies import score_dealer_weeks
 from forecourt.operators.sizing import small_tasks
 from forecourt.runtime.session import session_settings, shuffle_partitions
 from forecourt.schemas import LONG, SALES, schema_of
@@ -75,6 +76,12 @@ def test_finding_the_folders_to_rewrite_takes_no_memory_per_row(spark, warehouse
     assert peak_memory(400_000) == peak_memory(10)
 
 
+def test_no_task_holds_all_sales_to_score_dealer_weeks(spark, large_file, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        assert bag(score_dealer_weeks(spark.read.parquet(large_file)), "dealer_id", "row_count") == {("DL1", ROWS): 1}
+    assert most_rows_held(tasks) <= ROWS / 2
+
+
 def test_no_task_holds_all_sales_to_find_missed_rows(spark, large_file, tmp_path):
     sales = spark.read.parquet(large_file)
     with task_metrics(spark, tmp_path) as tasks:
