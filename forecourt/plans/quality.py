@@ -15,11 +15,15 @@ from forecourt.functions.sales import row_count
 from forecourt.functions.text import null_if_empty
 from forecourt.operators.merge import stack
 from forecourt.runtime import files
+from forecourt.runtime.session import session_settings
 from forecourt.schemas import IDS, MEASURES, SALES, TEXT, schema_of
 from forecourt.sources.layers import new_write_folder
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 
+# Unless a task may keep more files open than there are sides, it holds all its rows to sort them by side.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def quality_rules() -> dict[str, Column]:
     """Each rule's name and the condition under which a sale fails it."""
@@ -44,7 +48,7 @@ def failed_sales(warehouse: Warehouse) -> Table:
 
 
 def apply_quality_gate(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Split ``sales`` into :func:`passed_sales` and :func:`failed_sales`, in one scan and without a shuffle.
+    """Split ``sales`` into :func:`passed_sales` and :func:`failed_sales`, in one scan, without a shuffle or a sort.
 
     Returns how many of the written rows fail and pass each rule, and ``any`` rule.
     """
@@ -52,7 +56,8 @@ def apply_quality_gate(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     names = F.concat_ws(",", *[F.when(failure, name) for name, failure in rules.items()])
     judged = sales.withColumn("failed_rules", F.split(null_if_empty(names), ","))
     folder = new_write_folder(f"{warehouse.root}/quality/judged_sales")
-    judged.withColumn("passed", F.isnull("failed_rules")).write.partitionBy("passed").parquet(folder)
+    with session_settings(judged.sparkSession, _WRITE_UNSORTED):
+        judged.withColumn("passed", F.isnull("failed_rules")).write.partitionBy("passed").parquet(folder)
 
     sides = {f"{folder}/passed=true": passed_sales(warehouse), f"{folder}/passed=false": failed_sales(warehouse)}
     warehouse.store.publish(*[table.made_of(files.matching(warehouse.spark, path)) for path, table in sides.items()])

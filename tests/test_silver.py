@@ -8,6 +8,7 @@ from forecourt.plans import silver, summaries
 from forecourt.plans.bronze import load_increment
 from forecourt.plans.quality import apply_quality_gate, failed_sales, passed_sales
 from forecourt.sources.sales import FrameSource
+from tests.metrics import task_metrics
 from tests.support import bag, data_files, sale, sales_frame
 
 
@@ -72,3 +73,12 @@ def test_the_quality_gate_stores_every_row_on_one_side_with_the_rules_that_it_fa
     assert bag(passed_sales(warehouse).read()) == {tuple(sale().values()): 2}
     failed_rules = sorted(row.failed_rules for row in failed_sales(warehouse).read().collect())
     assert failed_rules == [["missing_measure"], ["padded_id", "zero_units", "bad_date"]]
+
+
+def test_the_gate_writes_both_sides_without_holding_rows(spark, warehouse, tmp_path):
+    sales = sales_frame(spark, *[sale(units_sold=no % 2) for no in range(100)]).coalesce(1)
+    with task_metrics(spark, tmp_path) as tasks:
+        apply_quality_gate(warehouse, sales)
+    assert {task["Peak Execution Memory"] for task in tasks} == {0}
+    assert bag(passed_sales(warehouse).read(), "units_sold") == {(1,): 50}
+    assert bag(failed_sales(warehouse).read(), "units_sold") == {(0,): 50}
