@@ -5,25 +5,27 @@ the highest score is merged, the leftmost among equals, and its new neighbours j
 that is no piece falls back to its bytes.
 
 No merge can cross a place whose two neighbouring bytes stand together in no piece. Texts are cut at all such
-places, which leaves mostly words, and the agenda runs once for each distinct word.
+places, which leaves mostly words, and the agenda runs once for each distinct word. The agendas of short
+words are the rows of an array and advance together; a long word has a heap.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from forecourt.llm.batches import utf8_bytes
+from forecourt.llm.batches import offsets_of, ranges, utf8_bytes
 
 _SPACE_MARK = "\u2581"
-_REMEMBERED_WORDS = 170_000
+# Short words are padded to the first of these widths that exceeds their length.
+_WIDTHS = (8, 12, 16, 32, 64)
+_NO_PAIR = np.iinfo(np.int32).max
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 # Spaces at the ends and in a row, a tab and a ligature: any normalisation would change this text.
 _PROBE = " A  \ufb01\t "
@@ -56,7 +58,8 @@ class Vocabulary:
         self._inseparable[:, 0x80:0xC0] = True
         for before, after in {pair for piece in map(str.encode, self._ids) for pair in zip(piece, piece[1:])}:
             self._inseparable[before, after] = True
-        self._encode_word = lru_cache(_REMEMBERED_WORDS)(self._word_ids)
+        self._fallback = np.array([self._byte_ids[value] for value in range(256)], np.int32)
+        self._agendas = _Agendas(self._ids, self._ranks)
 
     def merge(self, text: str) -> list[str]:
         """The symbols that are left of ``text`` when the agenda is empty."""
@@ -87,10 +90,8 @@ class Vocabulary:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        encoded = list(map(self._encode_word, words.dictionary.to_numpy(zero_copy_only=False)))
-        ids, word_offsets = utf8_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-        text_offsets = word_offsets[np.searchsorted(cuts, offsets)] // 4
-        return pa.ListArray.from_arrays(pa.array(text_offsets, pa.int32()), ids.view(np.int32))
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, offsets)), encoded.values)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for. Control ids give nothing, and each stray byte gives U+FFFD."""
@@ -101,14 +102,86 @@ class Vocabulary:
         text = "".join(map(_decode_utf8, runs))
         return text[1:] if text and ids[is_control.argmin()] in self._starts_word else text
 
-    def _word_ids(self, word: str) -> bytes:
-        ids = array("i")
-        for symbol in self.merge(word):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids.extend(self._byte_ids[value] for value in symbol.encode())
-        return ids.tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = utf8_bytes(words)
+        starts_character = data & 0xC0 != 0x80
+        characters = offsets_of(starts_character)
+        symbols = self._merged_symbols(data.tobytes().decode(), characters[offsets])[characters[1:] - 1]
+        falls_back = symbols >= self._agendas.unknown
+        is_kept = falls_back | (starts_character & (symbols != self._agendas.blank))
+        ids = np.where(falls_back, self._fallback[data], symbols)[is_kept]
+        return pa.ListArray.from_arrays(pa.array(offsets_of(is_kept)[offsets], pa.int32()), ids)
+
+    def _merged_symbols(self, words: str, offsets: np.ndarray) -> np.ndarray:
+        """The symbol that starts at each character of the words, which lie end to end, or else a blank."""
+        agendas, starts, lengths = self._agendas, offsets[:-1], np.diff(offsets)
+        symbols, sizes = agendas.symbols_of(words), np.searchsorted(_WIDTHS, lengths, side="right")
+        for size, width in enumerate(_WIDTHS):
+            chosen = np.flatnonzero(sizes == size)
+            places, is_filled = ranges(starts[chosen], lengths[chosen]), np.arange(width) < lengths[chosen, None]
+            rows = np.full(is_filled.shape, agendas.blank, np.int32)
+            rows[is_filled] = symbols[places]
+            symbols[places] = agendas.merge(rows)[is_filled]
+        for word in np.flatnonzero(sizes == len(_WIDTHS)):
+            start, stop = offsets[word : word + 2]
+            merged = self.merge(words[start:stop])
+            places = start + offsets_of(list(map(len, merged)))[:-1]
+            symbols[start:stop] = agendas.blank
+            symbols[places] = [self._ids.get(symbol, agendas.unknown) for symbol in merged]
+        return symbols
+
+
+class _Agendas:
+    """Merges in many words at once, on numbered symbols.
+
+    A piece goes by its id, and a place where no symbol starts by ``blank``. The numbers from ``unknown`` on are
+    for characters that are no piece; those that occur inside a piece have one each.
+    """
+
+    def __init__(self, ids: dict[str, int], ranks: dict[str, float]):
+        self.blank = max(ids.values()) + 1
+        self.unknown = self.blank + 1
+        characters = set("".join(ids))
+        numbers = ids | {char: no for no, char in enumerate(sorted(characters - ids.keys()), self.unknown + 1)}
+        self._by_code_point = np.full(ord(max(characters)) + 2, self.unknown, np.int32)
+        self._by_code_point[list(map(ord, characters))] = [numbers[char] for char in characters]
+        pairs = {
+            numbers[piece[:at]] << 32 | numbers[piece[at:]]: number
+            for piece, number in ids.items()
+            for at in range(1, len(piece))
+            if piece[:at] in numbers and piece[at:] in numbers
+        }
+        self._pairs = pd.Index(list(pairs), np.int64)
+        self._pieces = np.array([*pairs.values(), self.blank], np.int32)
+        self._ranks = np.full(self.blank + 1, _NO_PAIR, np.int32)
+        self._ranks[[ids[piece] for piece in ranks]] = np.unique(list(ranks.values()), return_inverse=True)[1]
+
+    def symbols_of(self, text: str) -> np.ndarray:
+        """The number of each character."""
+        return self._by_code_point.take(np.frombuffer(text.encode("utf-32-le"), "<i4"), mode="clip")
+
+    def merge(self, words: np.ndarray) -> np.ndarray:
+        """What is left of each row of symbols when its agenda is empty. Every row must end in a blank."""
+        symbols, places = words.flatten(), np.arange(words.size)
+        following, previous = places + 1, places - 1
+        pieces = self._spelt_by(symbols, np.roll(symbols, -1))
+        agenda, busy = self._ranks[pieces], np.arange(len(words))
+        while len(busy):
+            start = busy * words.shape[1] + agenda.reshape(words.shape).take(busy, axis=0).argmin(axis=1)
+            has_pair = agenda[start] != _NO_PAIR
+            busy, start = busy[has_pair], start[has_pair]
+            middle = following[start]
+            stop = following[middle]
+            symbols[start], symbols[middle], agenda[middle] = pieces[start], self.blank, _NO_PAIR
+            following[start], previous[stop] = stop, start
+            for left, right in ((previous[start], start), (start, stop)):
+                spelt = self._spelt_by(symbols[left], symbols[right])
+                pieces[left], agenda[left] = spelt, self._ranks[spelt]
+        return symbols.reshape(words.shape)
+
+    def _spelt_by(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair of symbols spells, or else a blank."""
+        return self._pieces[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
 
 def _decode_utf8(data: bytes) -> str:

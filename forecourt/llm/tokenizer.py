@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -37,18 +38,7 @@ class PieceTokenizer:
 
     def encode(self, text: Column, add_start: bool = False, add_end: bool = True) -> Column:
         """The ids of the whole ``text``, between the start and end ids asked for. A null text is empty."""
-        model, step = self._model, self._check_every
-        before, after = [self.start_id] * add_start, [self.end_id] * add_end
-
-        @F.arrow_udf("array<int>")
-        def encode_pieces(texts: pa.Array) -> pa.Array:
-            vocabulary = _vocabulary(model.value)
-            encoded = vocabulary.encode(texts)
-            expected = vocabulary.library.encode(texts[::step].fill_null("").to_pylist(), num_threads=1)
-            _require_agreement(encoded[::step], expected)
-            return _surrounded(encoded, before, after)
-
-        return encode_pieces(text)
+        return self._encoder(add_start, add_end)(text)
 
     def decode(self, ids: Column) -> Column:
         """The text that ``ids`` stand for; empty for null. It is what was encoded, with spaces for any U+2581."""
@@ -59,20 +49,37 @@ class PieceTokenizer:
             vocabulary = _vocabulary(model.value)
             rows = lists.fill_null([]).to_numpy(zero_copy_only=False)
             decoded = pa.array(map(vocabulary.decode, rows), pa.string())
-            _require_agreement(decoded[::step], [vocabulary.library.decode(row.tolist()) or "" for row in rows[::step]])
+            _require_agreement(decoded[::step], [vocabulary.library.decode(row) for row in rows[::step]])
             return decoded
 
         return decode_pieces(ids)
 
     def tokenize(self, docs: DataFrame) -> DataFrame:
         """Add to each row, repeated or not, the ``ids`` of its ``text`` with an end id, and ``n_tokens``."""
-        encoded = spread(docs).withColumn("ids", self.encode(F.col("text")))
+        # Otherwise Spark copies the call into any Python function that reads ``ids``, and encodes each text again.
+        encode_once = self._encoder(add_start=False, add_end=True).asNondeterministic()
+        encoded = spread(docs).withColumn("ids", encode_once("text"))
         return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
+    def _encoder(self, add_start: bool, add_end: bool) -> Callable[..., Column]:
+        model, step = self._model, self._check_every
+        before, after = [self.start_id] * add_start, [self.end_id] * add_end
+
+        @F.arrow_udf("array<int>")
+        def encode_pieces(texts: pa.Array) -> pa.Array:
+            vocabulary = _vocabulary(model.value)
+            encoded = vocabulary.encode(texts)
+            checked = texts[::step].fill_null("").to_pylist()
+            expected = vocabulary.library.encode(checked, num_threads=1, return_type="numpy")
+            _require_agreement(encoded[::step], expected)
+            return _surrounded(encoded, before, after)
+
+        return encode_pieces
+
 
 @lru_cache(maxsize=2)
 def _vocabulary(model: bytes) -> Vocabulary:
-    """A worker process keeps its vocabulary, and with it the words that it has encoded, from task to task."""
+    """A worker process keeps its vocabulary from task to task."""
     return Vocabulary(model)
 
 

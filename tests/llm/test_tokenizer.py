@@ -17,7 +17,7 @@ from forecourt.llm.pieces import Vocabulary
 from forecourt.llm.queries import piece_round_trip
 from forecourt.llm.tokenizer import DEFAULT_MODEL, PieceTokenizer
 from tests.llm.corpora import BLANK_TEXTS, digest, documents, prose, sample_rows
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 PARTS = [" ", "   ", "\u2581", "a", "in", "the", "=", "\r\n", "\0", "é", "梦", "😀", "<s>", "<0x41>", "\ufffd"]
 thoroughly = settings(deadline=None, database=None, max_examples=300)
@@ -40,6 +40,14 @@ def test_ties_in_runs_and_every_piece_are_encoded_as_by_the_library(vocabulary):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == vocabulary.library.encode(texts)
 
 
+def test_words_of_every_length_agree_with_the_library_and_only_long_ones_are_merged_singly(vocabulary, monkeypatch):
+    merge, merged_singly = vocabulary.merge, []
+    monkeypatch.setattr(vocabulary, "merge", lambda word: merged_singly.append(word) or merge(word))
+    texts = [(part * 90)[:length] for part in ("internationalisation", "été", "=") for length in range(90)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == vocabulary.library.encode(texts)
+    assert min(map(len, merged_singly)) == 64
+
+
 @thoroughly
 @given(st.lists(st.integers(0, 31_999) | st.integers(0, 270) | st.sampled_from([1, 2, 229, 153, 132]), min_size=1))
 def test_any_ids_are_decoded_as_by_the_library(vocabulary, ids):
@@ -80,6 +88,12 @@ def test_one_disagreement_inside_a_batch_fails_the_job(spark, monkeypatch, direc
         rows.select(getattr(PieceTokenizer(spark), direction)(F.col(column))).collect()
 
 
+def test_a_round_trip_encodes_each_text_once(spark):
+    tokenizer = PieceTokenizer(spark)
+    encoded = tokenizer.tokenize(documents(spark, [(1, "a")]))
+    assert plan_of(encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))).count("encode_pieces(") == 1
+
+
 def test_start_and_end_ids_are_added_on_request(spark):
     tokenizer, texts = PieceTokenizer(spark), frame(spark, [(None,), ("",), ("a",)], "text string").coalesce(1)
     both, neither = (tokenizer.encode(F.col("text"), wanted, wanted) for wanted in (True, False))
